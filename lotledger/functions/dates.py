@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
+from lotledger.rules import HOUSE_RULES
+
 MONTH_NAMES = (
     "January",
     "February",
@@ -22,7 +24,8 @@ PAYMENT_DATE_WIDTH = 20
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r" (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-_NUMBERED = rf"\A\d\d?(?:/\d\d?/{_YEAR}(?:{_CLOCK})?|([-.])\d\d?\1{_YEAR})\z"
+_SLASHED = rf"\A\d\d?/\d\d?/{_YEAR}(?:{_CLOCK})?\z"
+_DASHED_OR_DOTTED = rf"\A(\d\d?)([-.])(\d\d?)\2({_YEAR})\z"
 _YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d\z"
 _SHORT_MONTH = rf"(?i)\A\d\d? (?:{'|'.join(name[:3] for name in MONTH_NAMES)}) {_YEAR}\z"
 _LONG_MONTH = rf"(?i)\A\d\d? (?:{'|'.join(MONTH_NAMES)}) {_YEAR}\z"
@@ -36,9 +39,10 @@ def parse_uk_date(text: Column | str = "statement_date_text", strict: bool = Fal
     is parsed, because a failed parse costs a JVM exception and Spark's parsers accept more than these forms.
     """
     typed = F.trim(text)
-    year_first = F.regexp_replace(typed, r"\A(\d+).(\d+).(\d+).*", "$3-$2-$1")
+    slashed = F.array_join(F.reverse(F.split(F.substring_index(typed, " ", 1), "/")), "-")
     parsed = (
-        F.when(typed.rlike(_NUMBERED), year_first.try_cast("date"))
+        F.when(typed.rlike(_SLASHED), slashed.try_cast("date"))
+        .when(typed.rlike(_DASHED_OR_DOTTED), F.regexp_replace(typed, _DASHED_OR_DOTTED, "$4-$3-$1").try_cast("date"))
         .when(typed.rlike(_YEAR_FIRST), typed.try_cast("date"))
         .when(typed.rlike(_SHORT_MONTH), F.try_to_date(typed, "d MMM yyyy"))
         .when(typed.rlike(_LONG_MONTH), F.try_to_date(typed, "d MMMM yyyy"))
@@ -48,6 +52,11 @@ def parse_uk_date(text: Column | str = "statement_date_text", strict: bool = Fal
     return F.coalesce(parsed, F.when(typed.isNotNull(), F.raise_error(F.concat(F.lit("Unreadable date: "), typed))))
 
 
+def lookback_cutoff(as_of: Column | str, days: int = HOUSE_RULES.lookback_days) -> Column:
+    """The last statement date that is too old for a report on the day ``as_of``. It counts days, not months."""
+    return F.date_sub(as_of, days)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

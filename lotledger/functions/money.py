@@ -1,5 +1,7 @@
 """Exact decimal money: summing, rounding, showing and reading it."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,23 @@ def sum_or_zero(amount: Column | str, data_type: str = TOTAL) -> Column:
     return or_zero(F.sum(amount), data_type)
 
 
+def split_amount(amount: str) -> tuple[Column, Column]:
+    """The stored amount that a SQL expression gives, exactly, as whole pounds and ten-thousandths of a pound.
+
+    Spark sums and shuffles integers several times faster than decimals of more than 18 digits. Below a hundred
+    billion pounds a double tells ten-thousandths apart, which spares the decimal arithmetic here as well.
+    """
+    rough = f"double({amount})"
+    pounds = f"bigint({rough})"
+    rest = f"if(abs({rough}) < 1e11, rint(({rough} - {pounds}) * 10000), double(({amount} - {pounds}) * 10000))"
+    return F.expr(pounds), F.expr(f"bigint({rest})")
+
+
+def join_amount(pounds: Column, ten_thousandths: Column) -> Column:
+    """The total that sums of the two parts of ``split_amount`` stand for."""
+    return (pounds + ten_thousandths * Decimal("0.0001")).cast(TOTAL)
+
+
 def to_pennies(amount: Column | str) -> Column:
     """The amount to two places, halves away from zero."""
     return F.round(amount, 2).cast(PENNIES)

@@ -5,6 +5,8 @@ a band, and the transfer scores the logarithm of how much rarer its band is than
 The model is a few hundred counts, learned in one pass, and every score can be traced to its traits.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,16 +29,16 @@ _SHOWN = ("statement_no", "vendor_ref", "pay_date", "pay_type", "amount", "enter
 def payment_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct transfer with its ``copies``, ``anomaly_score``, ``main_reason`` and ``review_rank`` from 1."""
     traits = _traits()
-    bands = F.array(*(F.coalesce(band.cast("int"), F.lit(-MAX_BAND)) for band in traits.values())).alias("bands")
+    bands = F.array(*(band.cast("int") + MAX_BAND for band in traits.values())).alias("bands")
     transfers = materialize(_transfers_in_context(Ledger(spark, source)).select(*_SHOWN, "copies", bands))
 
-    rarity = _learn_rarity(transfers)
-    parts = [F.lit(rarity[trait])[F.col("bands")[trait] + MAX_BAND] for trait in range(len(traits))]
-    reasons = (F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(parts, traits, strict=True))
-    scored = transfers.select(
-        *_SHOWN, "copies", F.round(sum(parts), 6).alias("anomaly_score"), F.greatest(*reasons)["name"].alias("main_reason")
-    )
-    return with_position(scored, [F.desc("anomaly_score"), *_SHOWN], "review_rank")
+    parts = {
+        name: F.coalesce(F.from_json(F.lit(json.dumps(scores)), "array<double>")[F.col("bands")[trait]], F.lit(0.0))
+        for trait, (name, scores) in enumerate(zip(traits, _learn_rarity(transfers, len(traits)), strict=True))
+    }
+    largest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()))
+    scored = transfers.withColumns({"anomaly_score": F.round(sum(parts.values()), 6), "main_reason": largest["name"]})
+    return with_position(scored.drop("bands"), [F.desc("anomaly_score"), *_SHOWN], "review_rank")
 
 
 def _transfers_in_context(ledger: Ledger) -> DataFrame:
@@ -65,7 +67,11 @@ def _transfers_in_context(ledger: Ledger) -> DataFrame:
 
 
 def _traits() -> dict[str, Column]:
-    """The band of each trait, under the name that ``main_reason`` gives it. Null is a band of its own."""
+    """The band of each trait, under the name that ``main_reason`` gives it.
+
+    A trait that cannot be worked out scores nothing, so that missing details count once and not in every trait.
+    """
+    needed = ("amount", "pay_date", "statement_date", "payee_accounts")
     return {
         "amount_for_vendor": F.round(F.col("size") - F.col("usual_size")),
         "amount_for_statement": _magnitude(F.try_divide(F.col("amount").cast("double"), "total") * 2),
@@ -76,6 +82,7 @@ def _traits() -> dict[str, Column]:
         "payment_type": F.xxhash64(F.lower(F.trim("pay_type"))) % MAX_BAND,
         "shared_payee": _magnitude(F.col("payee_accounts")),
         "repeated_row": _magnitude(F.col("copies") - 1),
+        "missing_details": F.greatest(*map(F.isnull, needed)),
     }
 
 
@@ -84,15 +91,11 @@ def _magnitude(value: Column) -> Column:
     return F.signum(value) * F.least(F.floor(F.log2(1 + F.abs(value))), F.lit(MAX_BAND - 1))
 
 
-def _learn_rarity(transfers: DataFrame) -> list[list[float]]:
-    """For each trait, the score of every band from ``-MAX_BAND`` up."""
-    counts = (
-        transfers.select("copies", F.posexplode("bands").alias("trait", "band"))
-        .groupBy("trait", "band")
-        .agg(F.count("*").alias("transfers"))
-    )
-    score = F.log(F.max("transfers").over(Window.partitionBy("trait")) / F.col("transfers"))
-    rarity = [[0.0] * (2 * MAX_BAND + 1) for _ in _traits()]
+def _learn_rarity(transfers: DataFrame, traits: int) -> list[list[float]]:
+    """For each trait, the score of every band. It is collected because its size is fixed."""
+    counts = transfers.select(F.posexplode("bands").alias("trait", "band")).dropna().groupBy("trait", "band").count()
+    score = F.log(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
+    rarity = [[0.0] * (2 * MAX_BAND + 1) for _ in range(traits)]
     for trait, band, value in counts.select("trait", "band", score).collect():
-        rarity[trait][band + MAX_BAND] = value
+        rarity[trait][band] = value
     return rarity

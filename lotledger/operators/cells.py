@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import format_payment_date, format_statement_date
 from lotledger.functions.money import format_money, parse_money
-from lotledger.functions.text import or_blank
 from lotledger.sources.schemas import MONEY_COLUMNS, REPORT_COLUMNS
 
 
 def to_cells(rows: DataFrame) -> DataFrame:
     """Show the 13 report columns as text, with null as the empty string. Other columns pass through."""
     shown = {
-        **{column: F.col(column).cast("string") for column in REPORT_COLUMNS},
+        **{column: F.col(column).cast("string") for column in ("sale_date", "vendor_ref", "statement_no")},
         **{column: format_money(column) for column in MONEY_COLUMNS},
         "statement_date": format_statement_date("statement_date"),
         "pay_date": format_payment_date(F.col("pay_date"), rows.schema["pay_date"].dataType),
     }
-    return rows.withColumns({column: or_blank(text) for column, text in shown.items()})
+    return rows.withColumns(shown).fillna("", list(REPORT_COLUMNS))
 
 
 def unseen_rows(current: DataFrame, previous: DataFrame | None) -> DataFrame:

@@ -5,14 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.dates import parse_uk_date
+from lotledger.functions.dates import lookback_cutoff, parse_uk_date
 from lotledger.functions.text import is_one_of
 from lotledger.rules import HOUSE_RULES, ReportRules
 
 
 def with_statement_date(statements: DataFrame) -> DataFrame:
-    """Add ``statement_date``, which is null where the typed text names no date."""
-    return statements.withColumn("statement_date", parse_uk_date())
+    """Add ``statement_date``, which is null where the typed text names no date.
+
+    Exploding a one-element array parses each text once. As a plain column, the parse would be copied into
+    every filter on the date.
+    """
+    return statements.withColumn("statement_date", F.explode_outer(F.array(parse_uk_date())))
 
 
 def has_positive_total() -> Column:
@@ -32,7 +36,7 @@ def is_sale_held(as_of: date, rules: ReportRules = HOUSE_RULES) -> Column:
 
 def is_within_lookback(as_of: date, rules: ReportRules = HOUSE_RULES) -> Column:
     """The statement is dated after the lookback's cutoff. There is no upper bound."""
-    return F.col("statement_date") > rules.lookback_cutoff(as_of)
+    return F.col("statement_date") > lookback_cutoff(F.lit(as_of), rules.lookback_days)
 
 
 def has_bank_transfer() -> Column:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import account_name, or_blank, sale_type
 
-MAX_BROADCAST_ROWS = 100_000
+# The session setting for the most short rows that are marked for broadcast, and its default.
+MAX_BROADCAST_ROWS_SETTING = "spark.lotledger.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,7 +42,8 @@ def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a materialized table of short rows for broadcast if counting shows it to be small."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def join_sale(statements: DataFrame, auctions: DataFrame) -> DataFrame:

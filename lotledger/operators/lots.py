@@ -4,12 +4,13 @@ A sold line matches every lot row with its number in its statement's auction, an
 are summed per lot before the join, so repeated lines and repeated lots multiply the amounts but never the rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import TOTAL
+from lotledger.functions.money import TOTAL, join_amount, split_amount
 from lotledger.operators.joins import join_statement, join_vat_rate, lookup
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.sources.ledger import Ledger
@@ -18,49 +19,47 @@ from lotledger.sources.schemas import LOT_KEY
 
 @dataclass(frozen=True)
 class Measure:
-    """A sum over a statement's lines: what a matched lot row adds, and what a line without a match adds."""
-
-    name: str
-    per_lot: Column
-    unmatched: int | None = None
-
-
-def goods_measures() -> list[Measure]:
-    """Hammer price and its VAT."""
-    return [Measure("goods", F.col("hammer_ex_vat")), Measure("goods_vat", F.col("hammer_vat"))]
-
-
-def liability_measures() -> list[Measure]:
-    """Hammer price of the lots that bear VAT, and of those that bear none."""
-    return [
-        Measure("hammer_liable", F.when(F.col("hammer_vat") != 0, F.col("hammer_ex_vat"))),
-        Measure("hammer_not_liable", F.when(F.col("hammer_vat") == 0, F.col("hammer_ex_vat"))),
-    ]
-
-
-def commission_measures(name: str, separated: bool) -> list[Measure]:
-    """Commission and its VAT on the lots whose VAT is, or is not, shown separately. An unknown flag is neither."""
-    applies = (F.col("vat_shown_separately") != 0) == separated
-    return [
-        Measure(name, F.when(applies, F.col("commission_ex_vat")).otherwise(0), unmatched=0),
-        Measure(f"{name}_vat", F.when(applies, F.col("commission_vat")).otherwise(0), unmatched=0),
-    ]
+    """A sum over a statement's lines of one ``amount`` column of the lot rows that they match.
 
+    Rows that fail the SQL condition ``counts_if``, and lines without a match, add zero if ``others_add_zero``
+    and nothing otherwise. The difference shows where there is nothing else to add: the sum is then zero or null.
+    """
 
-def net_measures() -> list[Measure]:
-    """The four sums behind a statement's net total. Only commission whose VAT is shown separately is deducted."""
-    return goods_measures() + commission_measures("commission", separated=True)
+    name: str
+    amount: str
+    counts_if: str = "true"
+    others_add_zero: bool = False
+
+    @property
+    def per_row(self) -> str:
+        return f"if({self.counts_if}, {self.amount}, {0 if self.others_add_zero else 'null'})"
+
+
+GOODS = (Measure("goods", "hammer_ex_vat"), Measure("goods_vat", "hammer_vat"))
+VAT_LIABILITY = (
+    Measure("hammer_liable", "hammer_ex_vat", "hammer_vat != 0"),
+    Measure("hammer_not_liable", "hammer_ex_vat", "hammer_vat = 0"),
+)
+# Commission counts as separated or unseparated by whether its VAT is shown separately. An unknown flag is neither.
+SEPARATED = (
+    Measure("separated", "commission_ex_vat", "vat_shown_separately != 0", others_add_zero=True),
+    Measure("separated_vat", "commission_vat", "vat_shown_separately != 0", others_add_zero=True),
+)
+UNSEPARATED = (
+    Measure("unseparated", "commission_ex_vat", "vat_shown_separately = 0", others_add_zero=True),
+    Measure("unseparated_vat", "commission_vat", "vat_shown_separately = 0", others_add_zero=True),
+)
 
 
 def proceeds(goods: Column, goods_vat: Column, commission: Column, commission_vat: Column) -> Column:
-    """What the lots earn their vendor before other charges."""
+    """What the lots earn their vendor before other charges. Only separated commission is deducted."""
     return goods + goods_vat - commission - commission_vat
 
 
 def net_total(lot_proceeds: Column | None = None) -> Column:
-    """Proceeds, by default from the columns of ``net_measures``, less other charges; null if any part is null."""
+    """Proceeds, by default from the ``GOODS`` and ``SEPARATED`` columns, less other charges; null if any is null."""
     if lot_proceeds is None:
-        lot_proceeds = proceeds(*(F.col(measure.name) for measure in net_measures()))
+        lot_proceeds = proceeds(*(F.col(measure.name) for measure in GOODS + SEPARATED))
     return (lot_proceeds - F.col("vendor_charges") - F.col("vendor_charges_vat")).cast(TOTAL)
 
 
@@ -80,23 +79,25 @@ def join_line_lot(lines: DataFrame, per_lot: DataFrame, rules: ReportRules = HOU
     return joined.withColumn("matched", F.col("matched").isNotNull()).drop("sold_in")
 
 
-def sum_per_lot(lots: DataFrame, measures: list[Measure], *keys: str) -> DataFrame:
-    """The measures summed over the rows of each lot, and of each value of any further ``keys``."""
-    return lots.groupBy(*LOT_KEY, *keys).agg(*(F.sum(measure.per_lot).alias(measure.name) for measure in measures))
-
-
-def lot_totals(lines: DataFrame, lots: DataFrame, measures: list[Measure]) -> DataFrame:
-    """The measures per ``statement_no`` of ``lines``. A sum with nothing to add is null."""
-    totals = (
-        F.sum(F.when(F.col("matched"), F.col(measure.name)).otherwise(measure.unmatched))
-        .cast(TOTAL)
-        .alias(measure.name)
-        for measure in measures
-    )
-    return join_line_lot(lines, sum_per_lot(lots, measures)).groupBy("statement_no").agg(*totals)
-
-
-def join_lot_totals(ledger: Ledger, measures: list[Measure]) -> DataFrame:
+def lot_totals(
+    lines: DataFrame,
+    lots: DataFrame,
+    measures: Sequence[Measure],
+    line_keys: Sequence[str] = ("statement_no",),
+    lot_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The number of ``matches`` and the measures, per statement or per other columns of the lines and lots."""
+    parts, totals = [], []
+    for measure in measures:
+        names = [f"{measure.name}_pounds", f"{measure.name}_rest"]
+        parts += (F.sum(part).alias(name) for name, part in zip(names, split_amount(measure.per_row), strict=True))
+        sums = (F.expr(f"sum(if(matched, {name}, 0))") if measure.others_add_zero else F.sum(name) for name in names)
+        totals.append(join_amount(*sums).alias(measure.name))
+    per_lot = lots.groupBy(*LOT_KEY, *lot_keys).agg(F.count("*").alias("matches"), *parts)
+    return join_line_lot(lines, per_lot).groupBy(*line_keys, *lot_keys).agg(F.sum("matches").alias("matches"), *totals)
+
+
+def join_lot_totals(ledger: Ledger, measures: Sequence[Measure]) -> DataFrame:
     """Every statement with its measures, which are null for a statement without lines."""
     lines = join_statement(ledger.lines, ledger.statements, "inner")
     totals = lot_totals(lines, join_vat_rate(ledger.lots, ledger.vat_rates), measures)
@@ -104,19 +105,23 @@ def join_lot_totals(ledger: Ledger, measures: list[Measure]) -> DataFrame:
 
 
 def statement_proceeds(lines: DataFrame, lots: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """``proceeds`` per ``statement_no``, equal to what the four sums of ``net_measures`` give.
+    """``proceeds`` per ``statement_no``, equal to what the four sums of ``GOODS`` and ``SEPARATED`` give.
 
-    Wide decimals dominate the cost of this join, so it carries one signed sum in place of four. A bit per
-    measure records that the measure had something to add, since the proceeds are null unless all four did.
+    This is the extract's largest join, so it carries one signed sum in place of four. A bit per measure
+    records that the measure had something to add, since the proceeds are null unless all four did.
     """
-    measures = net_measures()
-    signed = proceeds(*(F.coalesce(measure.per_lot, F.lit(0)) for measure in measures))
-    present = sum(F.when(m.per_lot.isNotNull(), 1 << bit).otherwise(0) for bit, m in enumerate(measures))
-    present_if_unmatched = sum(1 << bit for bit, m in enumerate(measures) if m.unmatched is not None)
-    per_lot = lots.groupBy(*LOT_KEY).agg(F.sum(signed).alias("proceeds"), F.bit_or(present).alias("present"))
-    complete = F.bit_or(F.coalesce("present", F.lit(present_if_unmatched))) == (1 << len(measures)) - 1
+    bits = {measure: 1 << place for place, measure in enumerate(GOODS + SEPARATED)}
+    pounds, rests = zip(*(split_amount(f"coalesce({measure.per_row}, 0)") for measure in bits), strict=True)
+    present = " + ".join(f"if(isnull({measure.per_row}), 0, {bit})" for measure, bit in bits.items())
+    per_lot = lots.groupBy(*LOT_KEY).agg(
+        F.sum(proceeds(*pounds)).alias("pounds"),
+        F.sum(proceeds(*rests)).alias("rest"),
+        F.bit_or(F.expr(present)).alias("present"),
+    )
+    present_if_unmatched = sum(bit for measure, bit in bits.items() if measure.others_add_zero)
+    complete = F.bit_or(F.coalesce("present", F.lit(present_if_unmatched))) == sum(bits.values())
     return (
         join_line_lot(lines, per_lot, rules)
         .groupBy("statement_no")
-        .agg(F.when(complete, F.sum("proceeds")).cast(TOTAL).alias("proceeds"))
+        .agg(F.when(complete, join_amount(F.sum("pounds"), F.sum("rest"))).alias("proceeds"))
     )

@@ -10,7 +10,7 @@ from lotledger.functions.dates import month_start
 from lotledger.functions.money import TOTAL, or_zero, sum_or_zero
 from lotledger.functions.payments import entry_date, payment_kind
 from lotledger.operators.joins import broadcast_if_small, join_statement, lookup
-from lotledger.operators.lots import commission_measures, is_sold, join_line_lot, join_lot_totals, net_measures, net_total
+from lotledger.operators.lots import GOODS, SEPARATED, UNSEPARATED, is_sold, join_line_lot, join_lot_totals, net_total
 from lotledger.operators.payments import dated_payments
 from lotledger.rules import HALF_PENNY
 from lotledger.session import materialize, work_folder
@@ -25,12 +25,11 @@ def total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     The recomputed total does not deduct commission whose VAT is not shown separately. A difference that
     this commission accounts for is marked, so that the unexplained ones stand out.
     """
-    measures = net_measures() + commission_measures("unseparated", separated=False)
     difference = F.col("difference")
     explained = _is_negligible(difference + or_zero("unseparated") + or_zero("unseparated_vat"))
     status = F.when(difference.isNull(), "not_comparable").when(explained, "unseparated_commission")
     return (
-        join_lot_totals(Ledger(spark, source), measures)
+        join_lot_totals(Ledger(spark, source), GOODS + SEPARATED + UNSEPARATED)
         .withColumn("net_total", net_total())
         .withColumn("difference", (F.col("total") - F.col("net_total")).cast(TOTAL))
         .where(~_is_negligible(difference))

@@ -5,10 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import to_pennies
-from lotledger.functions.text import or_blank
 from lotledger.operators.extract import extract
-from lotledger.operators.layout import lay_out, sale_blocks, sale_type_order, split_by_sale_type
+from lotledger.operators.layout import lay_out, sale_amounts, sale_blocks, sale_type_order
 from lotledger.operators.ordering import with_position
 from lotledger.operators.outbox import run_problems
 from lotledger.plans.extracts import new_entries
@@ -53,12 +51,7 @@ def sale_subtotals(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY
 
     Values are rounded to pennies before they are added, so a subtotal equals the sum of what a reader sees.
     """
-    rows = extract(Ledger(spark, source), as_of).select(
-        or_blank("sale_no").alias("sale_no"),
-        or_blank(F.col("sale_date").cast("string")).alias("sale_date"),
-        *(to_pennies(column).alias(column) for column in MONEY_COLUMNS),
-    )
-    blocks = materialize(sale_blocks(split_by_sale_type(materialize(rows))))
+    blocks = materialize(sale_blocks(sale_amounts(extract(Ledger(spark, source), as_of))))
     types = sale_type_order(blocks).select("sale_type", "type_seq", "blocks_before")
     return with_position(blocks.join(types, "sale_type"), ["type_seq", "first_date", "sale_no"]).select(
         "sale_type",

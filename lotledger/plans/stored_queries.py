@@ -1,7 +1,7 @@
 """Running stored Spark SQL text over the ledger, with values bound as parameters."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from importlib import resources
 from string import Formatter
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.functions.text import sale_type
 from lotledger.operators.filters import is_standing_sale, with_statement_date
 from lotledger.operators.payments import daily_transfers
-from lotledger.rules import REPORT_DAY, ReportRules
+from lotledger.rules import REPORT_DAY
 from lotledger.sources.ledger import Ledger
 
 
@@ -38,5 +38,5 @@ def lookback_query(
     """Paid statements per sale type over several lookback periods, from one stored query with a bound cutoff."""
     ledger = Ledger(spark, source)
     text = (resources.files(__package__) / "stored" / "paid_by_sale_type.sql").read_text("utf-8")
-    cutoffs = (ReportRules(lookback_days=days).lookback_cutoff(as_of) for days in lookbacks)
+    cutoffs = (as_of - timedelta(days=days) for days in lookbacks)
     return reduce(DataFrame.union, (param_query(ledger, text, {"as_of": as_of, "cutoff": day}) for day in cutoffs))

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_uk_date
-from lotledger.functions.money import sum_or_zero
+from lotledger.functions.money import or_zero
 from lotledger.operators.joins import join_statement, join_vat_rate
 from lotledger.operators.lots import (
+    GOODS,
+    SEPARATED,
+    UNSEPARATED,
+    VAT_LIABILITY,
     Measure,
-    commission_measures,
     is_sold,
-    join_line_lot,
     join_lot_totals,
-    liability_measures,
     lot_totals,
-    net_measures,
     net_total,
-    sum_per_lot,
 )
 from lotledger.operators.payments import totals_by_kind
 from lotledger.sources.ledger import Ledger
@@ -29,42 +28,41 @@ def payment_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def statement_net_totals(spark: SparkSession, source: str) -> DataFrame:
     """What is due on every statement, recomputed from its sold lots, commission and charges."""
-    measures = net_measures()
-    return join_lot_totals(Ledger(spark, source), measures).select(
-        "statement_no", *(measure.name for measure in measures), net_total().alias("net_total")
+    return join_lot_totals(Ledger(spark, source), GOODS + SEPARATED).select(
+        "statement_no",
+        "goods",
+        "goods_vat",
+        F.col("separated").alias("commission"),
+        F.col("separated_vat").alias("commission_vat"),
+        net_total().alias("net_total"),
     )
 
 
 def vat_liability_split(spark: SparkSession, source: str) -> DataFrame:
     """Each statement's hammer value, split into the part that bears VAT and the part that does not."""
     ledger = Ledger(spark, source)
-    return lot_totals(join_statement(ledger.lines, ledger.statements), ledger.lots, liability_measures())
+    return lot_totals(join_statement(ledger.lines, ledger.statements), ledger.lots, VAT_LIABILITY).drop("matches")
 
 
 def commission_split(spark: SparkSession, source: str) -> DataFrame:
     """Each statement's commission and its VAT, split by whether the VAT is shown separately."""
     ledger = Ledger(spark, source)
-    measures = commission_measures("separated", separated=True) + commission_measures("unseparated", separated=False)
     lots = join_vat_rate(ledger.lots, ledger.vat_rates)
-    return lot_totals(join_statement(ledger.lines, ledger.statements), lots, measures)
+    return lot_totals(join_statement(ledger.lines, ledger.statements), lots, SEPARATED + UNSEPARATED).drop("matches")
 
 
 def vat_summary(spark: SparkSession, source: str) -> DataFrame:
     """Hammer, commission and their VAT per quarter of the statement date and VAT treatment, for the tax return."""
     ledger = Ledger(spark, source)
-    as_stored = [Measure(column, F.col(column)) for column in ("hammer_vat", "commission_ex_vat", "commission_vat")]
-    amounts = liability_measures() + as_stored
-    quarters = ledger.statements.select(
-        "statement_no", "sale_id", F.trunc(parse_uk_date(), "quarter").alias("quarter_start")
-    )
+    as_stored = (Measure(column, column) for column in ("hammer_vat", "commission_ex_vat", "commission_vat"))
+    measures = (*VAT_LIABILITY, *as_stored)
+    quarters = ledger.statements.withColumn("quarter_start", F.trunc(parse_uk_date(), "quarter"))
     lines = ledger.lines.where(is_sold()).join(quarters, "statement_no")
-    per_lot = sum_per_lot(ledger.lots, [Measure("lots", F.lit(1)), *amounts], "vat_id")
-    totals = (
-        join_line_lot(lines, per_lot)
-        .where("matched")
-        .groupBy("quarter_start", "vat_id")
-        .agg(F.sum("lots").alias("lots"), *(sum_or_zero(measure.name).alias(measure.name) for measure in amounts))
-    )
-    return join_vat_rate(totals, ledger.vat_rates).select(
-        "quarter_start", "vat_id", "vat_shown_separately", "lots", *(measure.name for measure in amounts)
+    totals = lot_totals(lines, ledger.lots, measures, line_keys=["quarter_start"], lot_keys=["vat_id"])
+    return join_vat_rate(totals.where(F.col("matches") > 0), ledger.vat_rates).select(
+        "quarter_start",
+        "vat_id",
+        "vat_shown_separately",
+        F.col("matches").alias("lots"),
+        *(or_zero(measure.name).alias(measure.name) for measure in measures),
     )

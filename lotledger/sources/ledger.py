@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.functions.payments import entry_date
+from lotledger.session import side_by_side
 from lotledger.sources.schemas import SCHEMAS, check_schema
 
 
@@ -42,8 +43,7 @@ class Ledger:
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail on a missing or mistyped column, which a plain read would fill with nulls or find only later."""
-        for name in names:
-            check_schema(name, self.spark.read.parquet(self.path(name)).schema)
+        side_by_side(self.spark, lambda name: check_schema(name, self.spark.read.parquet(self.path(name)).schema), names)
 
     def replacing(self, **tables: DataFrame) -> Ledger:
         """The same ledger with other contents for some tables."""
