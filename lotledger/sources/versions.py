@@ -60,7 +60,7 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         try:
             yield f"{self.path}/{name}"
-        except Exception:
+        except (Exception, KeyboardInterrupt, SystemExit):
             self._fs.delete(self._child(name), True)
             raise
 
