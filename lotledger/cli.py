@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="folder for the reports and the outbox")
     daily.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     daily.add_argument("--lookback-days", type=int, default=HOUSE_RULES.lookback_days)
-    daily.add_argument("--strict", action="store_true", help="stop on unreadable dates, empty amounts or missing routes")
+    daily.add_argument("--strict", action="store_true", help="stop on unreadable dates, empty amounts or no route")
     daily.add_argument("--require-baseline", action="store_true", help="stop if there is no earlier run")
     daily.set_defaults(command=_daily)
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.payments import entry_date, is_transfer
-from lotledger.functions.text import plain_form, sale_type
+from lotledger.functions.text import plain_form
 from lotledger.operators.filters import with_statement_date
-from lotledger.operators.joins import join_sale, lookup
+from lotledger.operators.joins import join_sale_type, lookup
 from lotledger.operators.ordering import with_position
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
@@ -46,9 +46,9 @@ def _transfers_in_context(ledger: Ledger) -> DataFrame:
     accounts = ledger.clients.select(F.col("client_ref").alias("vendor_ref"), plain_form("payee_name").alias("payee"))
     sharing = lookup(accounts, accounts.groupBy("payee").agg(F.count("payee").alias("payee_accounts")), ["payee"])
     statements = (
-        join_sale(with_statement_date(ledger.statements), ledger.auctions)
+        join_sale_type(with_statement_date(ledger.statements), ledger.auctions)
         .join(sharing, "vendor_ref", "left")
-        .select("statement_no", "vendor_ref", "statement_date", "total", "payee_accounts", sale_type().alias("sale_type"))
+        .select("statement_no", "vendor_ref", "statement_date", "total", "payee_accounts", "sale_type")
     )
     distinct = ledger.payments.where(is_transfer()).groupBy(*ledger.payments.columns).agg(F.count("*").alias("copies"))
     size = F.log1p(F.abs("amount")).cast("decimal(8,5)")
@@ -63,7 +63,8 @@ def _transfers_in_context(ledger: Ledger) -> DataFrame:
     # A transfer is left out of its own vendor's history, or a lone large one would make itself look usual.
     others, other_sizes = F.coalesce(F.col("sized") - 1, F.lit(0)), F.coalesce(F.col("sizes") - F.col("size"), F.lit(0))
     usual = (other_sizes + VENDOR_PRIOR * F.col("department_size")) / (others + VENDOR_PRIOR)
-    return lookup(lookup(transfers, vendors, ["vendor_ref"]), departments, ["sale_type"]).withColumn("usual_size", usual)
+    with_history = lookup(lookup(transfers, vendors, ["vendor_ref"]), departments, ["sale_type"])
+    return with_history.withColumn("usual_size", usual)
 
 
 def _traits() -> dict[str, Column]:

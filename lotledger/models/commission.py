@@ -1,12 +1,13 @@
 """The commission usually charged on a lot. The ledger holds no tariff, so one is learned from past lots."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import sale_type
-from lotledger.operators.joins import join_statement, lookup
+from lotledger.operators.joins import broadcast_if_small, join_statement, lookup
 from lotledger.operators.lots import is_sold
 from lotledger.rules import TRAINING_END
 from lotledger.session import materialize
@@ -19,6 +20,8 @@ MINIMUM_FEE_SHARE = 0.001
 RATIO_PLACES = 4
 RATIO_LIMIT = 10
 
+_AMOUNTS = ("hammer_ex_vat", "commission_ex_vat")
+
 
 def commission_model(spark: SparkSession, source: str, *, training_end: date = TRAINING_END) -> DataFrame:
     """The expected commission beside the charged one, for every sold lot of the auctions from ``training_end`` on.
@@ -27,27 +30,40 @@ def commission_model(spark: SparkSession, source: str, *, training_end: date = T
     earlier auctions by alternating medians, so the odd charges that it is meant to expose do not distort it.
     """
     lots = materialize(_charged_lots(Ledger(spark, source), training_end))
-    training = lots.where("is_training")
-    minimum_fee = _minimum_fee(training)
-    hammer, fee, rate = F.col("hammer_ex_vat").cast("double"), F.col("commission_ex_vat").cast("double"), F.col("rate")
-    above_minimum = training.where(fee > minimum_fee) if minimum_fee else training
-    rates = materialize(above_minimum.groupBy("department", "vendor_ref", _binned(fee / hammer).alias("rate")).count())
-
-    def factors(departments: DataFrame) -> DataFrame:
-        known = lookup(rates.where(F.col("vendor_ref").isNotNull()), departments, ["department"])
-        return _median(known, ["vendor_ref"], F.try_divide(rate, "usual_rate"), "factor")
-
-    def usual_rates(factor: Column, rows: DataFrame, *keys: str) -> DataFrame:
-        return _median(rows, list(keys), F.try_divide(rate, factor), "usual_rate")
-
-    vendors = materialize(factors(usual_rates(F.lit(1), rates, "department")))
-    factor = F.coalesce("factor", F.lit(1.0))
-    departments = usual_rates(factor, lookup(rates, vendors, ["vendor_ref"]), "department")
-    house_rate = usual_rates(F.lit(1), rates).scalar()
-    expected = F.greatest(hammer * F.coalesce("usual_rate", house_rate) * factor, F.lit(minimum_fee))
-    return lookup(lookup(lots.where(~F.col("is_training")), vendors, ["vendor_ref"]), departments, ["department"]).select(
-        *LOT_KEY, "hammer_ex_vat", "commission_ex_vat", expected.alias("expected_commission")
-    )
+    tariff = Tariff.learn(lots.where("is_training"))
+    return tariff.apply(lots.where(~F.col("is_training"))).select(*LOT_KEY, *_AMOUNTS, "expected_commission")
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """A ``usual_rate`` per department and for the whole house, a ``factor`` per vendor, and a minimum fee."""
+
+    departments: DataFrame
+    vendors: DataFrame
+    house_rate: float
+    minimum_fee: float
+
+    @classmethod
+    def learn(cls, lots: DataFrame) -> "Tariff":
+        minimum_fee = _minimum_fee(lots)
+        hammer, fee = (F.col(column).cast("double") for column in _AMOUNTS)
+        by_rate = lots.where(fee > minimum_fee) if minimum_fee else lots
+        rates = materialize(by_rate.groupBy("department", "vendor_ref", _binned(fee / hammer).alias("rate")).count())
+
+        first_guess = _median(rates, ["department"], F.col("rate"), "usual_rate")
+        compared = lookup(rates.where(F.col("vendor_ref").isNotNull()), first_guess, ["department"])
+        vendors = materialize(_median(compared, ["vendor_ref"], F.try_divide("rate", "usual_rate"), "factor"))
+        undiscounted = F.try_divide("rate", F.coalesce("factor", F.lit(1.0)))
+        departments = _median(lookup(rates, vendors, ["vendor_ref"]), ["department"], undiscounted, "usual_rate")
+        [house_rate] = _median(rates, [], F.col("rate"), "usual_rate").first()
+        return cls(broadcast_if_small(materialize(departments)), vendors, house_rate or 0.0, minimum_fee)
+
+    def apply(self, lots: DataFrame) -> DataFrame:
+        """Add ``expected_commission``. An unseen department gets the house's rate, and an unseen vendor no discount."""
+        rate = F.coalesce("usual_rate", F.lit(self.house_rate)) * F.coalesce("factor", F.lit(1.0))
+        expected = F.greatest(F.col("hammer_ex_vat") * rate, F.lit(self.minimum_fee))
+        rated = lookup(lookup(lots, self.vendors, ["vendor_ref"]), self.departments, ["department"])
+        return rated.withColumn("expected_commission", expected)
 
 
 def _charged_lots(ledger: Ledger, training_end: date) -> DataFrame:
@@ -56,13 +72,9 @@ def _charged_lots(ledger: Ledger, training_end: date) -> DataFrame:
         "sale_id", F.upper(sale_type()).alias("department"), (F.col("sale_date") < training_end).alias("is_training")
     )
     listed = join_statement(ledger.lines, ledger.statements, "inner")
-    return (
-        ledger.lots.where(is_sold("hammer_ex_vat") & F.col("commission_ex_vat").isNotNull())
-        .select(*LOT_KEY, "hammer_ex_vat", "commission_ex_vat")
-        .join(auctions, "sale_id")
-        .distinct()
-        .transform(lookup, listed.groupBy(*LOT_KEY).agg(F.min("vendor_ref").alias("vendor_ref")), LOT_KEY)
-    )
+    vendors = listed.groupBy(*LOT_KEY).agg(F.min("vendor_ref").alias("vendor_ref"))
+    charged = ledger.lots.where(is_sold("hammer_ex_vat") & F.col("commission_ex_vat").isNotNull())
+    return lookup(charged.select(*LOT_KEY, *_AMOUNTS).distinct(), vendors, LOT_KEY).join(auctions, "sale_id")
 
 
 def _minimum_fee(training: DataFrame) -> float:
@@ -86,4 +98,5 @@ def _median(rows: DataFrame, keys: list[str], ratio: Column, name: str) -> DataF
     histogram = rows.where(ratio.isNotNull()).groupBy(*keys, _binned(ratio).alias("bin")).agg(F.sum("count").alias("n"))
     group = Window.partitionBy(*keys)
     reaches_half = 2 * F.sum("n").over(group.orderBy("bin")) >= F.sum("n").over(group)
-    return histogram.withColumn("upper", F.when(reaches_half, F.col("bin"))).groupBy(*keys).agg(F.min("upper").alias(name))
+    upper_half = histogram.withColumn("upper", F.when(reaches_half, F.col("bin")))
+    return upper_half.groupBy(*keys).agg(F.min("upper").alias(name))

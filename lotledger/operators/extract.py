@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import clean_notes
 from lotledger.operators.filters import has_positive_total, is_sale_held, is_within_lookback, with_statement_date
-from lotledger.operators.joins import join_client, join_sale, join_statement, join_vat_rate
+from lotledger.operators.joins import join_client, join_sale, join_statement, join_vat_rate, lookup
 from lotledger.operators.lots import net_total, statement_proceeds
 from lotledger.operators.payments import daily_transfers
 from lotledger.rules import HOUSE_RULES, ReportRules
@@ -32,8 +32,9 @@ def describe_statements(ledger: Ledger, statements: DataFrame, rules: ReportRule
     Lines and lots are cut down to these statements and their auctions before anything is summed, so the
     heavy part of the work follows the lookback and not the whole history.
     """
+    # Taking the ids from the auctions gives Spark a size for them in advance, so it can filter lots as it scans.
     sales = ledger.auctions.select("sale_id").join(statements.select("sale_id").distinct(), "sale_id", "left_semi")
-    lots = join_vat_rate(ledger.lots.join(sales, "sale_id", "left_semi"), ledger.vat_rates)
+    lots = join_vat_rate(lookup(ledger.lots, sales, ["sale_id"], "left_semi"), ledger.vat_rates)
     proceeds = statement_proceeds(join_statement(ledger.lines, statements, "inner"), lots, rules)
     return (
         join_client(statements, ledger.clients)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,12 +43,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     The sort is materialized first: its boundaries come from a sample and would differ if it ran again.
     """
     numbered = materialize(rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: index_in_task()}))
-    earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = numbered.groupBy(_SLICE).count()
-    shifts = sizes.select(_SLICE, (F.sum("count").over(earlier) - F.col("count") + 1).alias("_shift"))
-    # There is one shift per partition, whatever the size of the data.
-    shifted = numbered.join(F.broadcast(shifts), _SLICE)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+    # One count per partition is collected, whatever the size of the data.
+    sizes = dict(numbered.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(map(str, starts))})")[F.col(_SLICE)]
+    return numbered.withColumn(name, start + F.col(name)).drop(_SLICE)
 
 
 @dataclass(frozen=True)

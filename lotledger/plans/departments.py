@@ -30,7 +30,8 @@ def settlement_rollup(spark: SparkSession, source: str, *, as_of: date = REPORT_
     sales = (
         extract(Ledger(spark, source), as_of)
         .groupBy("statement_no", or_blank("sale_no").alias("sale_no"), *once)
-        .agg(F.lit(1).alias("statements"), F.count("*").alias("paid_rows"), F.sum("bank_transfer").alias("bank_transfer"))
+        .agg(F.count("*").alias("paid_rows"), F.sum("bank_transfer").alias("bank_transfer"))
+        .withColumn("statements", F.lit(1))
         .groupBy(sale_type().alias("sale_type"), "sale_no")
         .agg(*sums)
     )

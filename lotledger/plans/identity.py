@@ -49,10 +49,11 @@ def vendor_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     same groups as linking all pairs, with at most two links per account however many share a payee.
     """
     clients = Ledger(spark, source).clients
-    forms = materialize(plain_accounts(clients).unpivot("client_ref", ["name_key", "payee_key"], "kind", "form"))
+    forms = plain_accounts(clients).unpivot("client_ref", ["name_key", "payee_key"], "kind", "form")
+    forms = materialize(forms.dropna())
     firsts = (
         forms.groupBy("kind", "form")
-        .agg(F.min("client_ref").alias("other"), F.count("form").alias("accounts"))
+        .agg(F.min("client_ref").alias("other"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
     links = lookup(forms, firsts, ["kind", "form"], "inner").withColumnRenamed("client_ref", "node")

@@ -93,7 +93,7 @@ def debt_carry_forward(spark: SparkSession, source: str) -> DataFrame:
     The debt at any point is how far the vendor's running total stands below its highest level so far. That
     turns a row-by-row rule into two running aggregates, which a large vendor can have computed in slices.
     """
-    statements = _booked_statements(Ledger(spark, source)).select("statement_no", "vendor_ref", "statement_date", "total")
+    statements = _booked_statements(Ledger(spark, source))
     total, debt, zero = F.col("total"), F.col("debt_before"), F.lit(0)
     return (
         OrderedGroups.of(statements, ["vendor_ref"], ["statement_date", "statement_no"])
@@ -112,7 +112,8 @@ def debt_carry_forward(spark: SparkSession, source: str) -> DataFrame:
 def _booked_statements(ledger: Ledger) -> DataFrame:
     """The statements that have a place in a vendor's account: those with a vendor, a total and a date."""
     known = ledger.statements.where(F.col("vendor_ref").isNotNull() & F.col("total").isNotNull())
-    return with_statement_date(known).where(F.col("statement_date").isNotNull())
+    dated = with_statement_date(known).where(F.col("statement_date").isNotNull())
+    return dated.select("statement_no", "vendor_ref", "statement_date", "total")
 
 
 def remittance_advices(

@@ -43,7 +43,8 @@ class Ledger:
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail on a missing or mistyped column, which a plain read would fill with nulls or find only later."""
-        side_by_side(self.spark, lambda name: check_schema(name, self.spark.read.parquet(self.path(name)).schema), names)
+        spark = self.spark
+        side_by_side(spark, lambda name: check_schema(name, spark.read.parquet(self.path(name)).schema), names)
 
     def replacing(self, **tables: DataFrame) -> Ledger:
         """The same ledger with other contents for some tables."""

@@ -103,7 +103,8 @@ class QuickReversals(BatchwiseJob):
         if self.events.has_batch(batch):
             return
         transfers = rows.where(is_transfer() & F.col("statement_no").isNotNull() & (F.col("amount") != 0))
-        new = materialize(transfers.select("statement_no", "amount", "entered_at", entry_date().alias("day")).distinct())
+        arrived = transfers.select("statement_no", "amount", "entered_at").distinct()
+        new = materialize(arrived.withColumn("day", entry_date()))
         known = new.limit(0)
         if self.events.exists():
             margin = self.reach.days + 1

@@ -30,8 +30,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests plan much and compute little, so quick compilation matters more than fast code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,8 @@
 """Comparing results without regard to the order of their rows."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,12 @@ def assert_matches_sql(result, source, sql: str) -> None:
     assert (list((found - expected).items())[:3], list((expected - found).items())[:3]) == ([], [])
 
 
+def plan_text(result) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def report_text(folder) -> str:
     """A written report: its parts joined in order."""
     return "".join(part.read_bytes().decode("utf-8") for part in sorted(Path(folder).glob("part-*")))

@@ -45,7 +45,8 @@ def test_every_other_transfer_is_explained(spark, small_ledger):
 
 def test_the_day_and_the_rules_are_parameters(spark, small_ledger):
     rules = ReportRules(lookback_days=365, standing_sales=(), min_hammer=Decimal(0), contra_types=("contra",))
-    rows = {r.statement_no: r for r in paid_statements(spark, small_ledger, as_of=date(2024, 7, 1), rules=rules).collect()}
+    result = paid_statements(spark, small_ledger, as_of=date(2024, 7, 1), rules=rules)
+    rows = {row.statement_no: row for row in result.collect()}
     assert sorted(rows) == [100, 101, 102, 103, 105, 106, 109]
     assert rows[100].net_total == 1268 + 999
 

@@ -91,7 +91,8 @@ def test_a_known_tariff_is_recovered(spark, make_ledger):
             statements.append((number, sale_id, vendor, *[None] * 6))
             for lot_no, hammer in enumerate([10, 20, 1000, 3000, 7000], 100 * vendor):
                 lines.append((number, lot_no, hammer))
-                lots.append((sale_id, lot_no, hammer, 0, max(5, hammer * factor / (10 if "AA" in sale_no else 5)), 0, 1))
+                fee = max(5, hammer * factor / (10 if "AA" in sale_no else 5))
+                lots.append((sale_id, lot_no, hammer, 0, fee, 0, 1))
     source = make_ledger(auctions=auctions, vendor_statements=statements, statement_lines=lines, auction_lots=lots)
     rows = commission_model(spark, source).collect()
     assert [row.expected_commission for row in rows] == pytest.approx([float(row.commission_ex_vat) for row in rows])
