@@ -70,7 +70,7 @@ def format_statement_date(day: Column | str) -> Column:
 def format_payment_date(value: Column, data_type: DataType) -> Column:
     """A payment date as reports show it: ``2024-01-05``, or ``Jan  5 2024  9:30AM`` if it is stored with a time."""
     if isinstance(data_type, TimestampNTZType | TimestampType):
-        day = F.lpad(F.date_format(value, "d"), 2, " ")
-        clock = F.lpad(F.date_format(value, "h:mma"), 7, " ")
-        return F.concat(F.date_format(value, "MMM "), day, F.date_format(value, " yyyy "), clock)
+        day = F.monthname(value), F.day(value), F.year(value)
+        clock = (F.hour(value) + 11) % 12 + 1, F.minute(value), F.when(F.hour(value) < 12, "AM").otherwise("PM")
+        return F.when(value.isNotNull(), F.format_string("%s %2d %04d %2d:%02d%s", *day, *clock))
     return F.substring(value.cast("string"), 1, PAYMENT_DATE_WIDTH)

@@ -24,6 +24,11 @@ def clean_notes(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"), F.lit(" "))
 
 
+def is_on_hold(notes: Column | str = "notes") -> Column:
+    """Whether a statement's notes have the word "hold", by which staff stop its payment."""
+    return or_blank(notes).rlike(r"(?i)\bhold\b")
+
+
 def is_one_of(text: Column | str, words: Sequence[str]) -> Column:
     """Whether the text is one of ``words``, ignoring case and trailing spaces as the ledger's database does."""
     choices = "|".join(map(re.escape, words)) if words else "(?!)"

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import or_blank, trim_or_blank
+from lotledger.functions.text import is_on_hold, trim_or_blank
 from lotledger.operators.filters import payable_statements
 from lotledger.operators.joins import join_sale_type, lookup
 from lotledger.rules import PREVIOUS_REPORT_DAY, TRAINING_END
@@ -58,7 +58,7 @@ def _labelled_statements(ledger: Ledger, as_of: date, grace_days: int) -> DataFr
         F.col("client_ref").alias("vendor_ref"), (trim_or_blank("company_name") != "").alias("is_company")
     )
     statements = payable_statements(ledger.statements).where(F.col("statement_date") <= as_of)
-    statements = statements.withColumn("on_hold", or_blank("notes").rlike(r"(?i)\bhold\b"))
+    statements = statements.withColumn("on_hold", is_on_hold())
     return (
         join_sale_type(statements, ledger.auctions)
         .join(vendors, "vendor_ref", "left")

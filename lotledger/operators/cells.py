@@ -27,7 +27,11 @@ def unseen_rows(current: DataFrame, previous: DataFrame | None) -> DataFrame:
 
     Every copy of an unseen row is kept and every copy of a seen one is dropped.
     """
-    return current if previous is None else current.join(previous, list(REPORT_COLUMNS), "left_anti")
+    if previous is None:
+        return current
+    # The join sorts by its keys in this order, and the statement number settles nearly every comparison.
+    cells = ["statement_no", *(column for column in REPORT_COLUMNS if column != "statement_no")]
+    return current.join(previous, cells, "left_anti").select(*current.columns)
 
 
 def with_money_as_numbers(cells: DataFrame) -> DataFrame:

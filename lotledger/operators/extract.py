@@ -1,14 +1,15 @@
 """The main extract: recent statements paid by bank transfer, one row per statement and payment day."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import clean_notes
 from lotledger.operators.filters import has_positive_total, is_sale_held, is_within_lookback, with_statement_date
-from lotledger.operators.joins import join_client, join_sale, join_statement, join_vat_rate, lookup
-from lotledger.operators.lots import net_total, statement_proceeds
+from lotledger.operators.joins import is_small, join_client, join_sale, join_vat_rate, lookup
+from lotledger.operators.lots import join_line_statement, net_total, statement_proceeds
 from lotledger.operators.payments import daily_transfers
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize
@@ -26,53 +27,59 @@ def reportable_statements(
     return join_sale(recent, ledger.auctions).where(is_sale_held(last_day, rules))
 
 
-def describe_statements(ledger: Ledger, statements: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """The eleven report columns that do not depend on payments, for each of the reportable ``statements``.
-
-    Lines and lots are cut down to these statements and their auctions before anything is summed, so the
-    heavy part of the work follows the lookback and not the whole history.
-    """
-    # Taking the ids from the auctions gives Spark a size for them in advance, so it can filter lots as it scans.
-    sales = ledger.auctions.select("sale_id").join(statements.select("sale_id").distinct(), "sale_id", "left_semi")
-    lots = join_vat_rate(lookup(ledger.lots, sales, ["sale_id"], "left_semi"), ledger.vat_rates)
-    proceeds = statement_proceeds(join_statement(ledger.lines, statements, "inner"), lots, rules)
-    return (
-        join_client(statements, ledger.clients)
-        .join(proceeds, "statement_no", "left")
-        .withColumns(
-            {"amount": F.col("total"), "notes": clean_notes("notes"), "net_total": net_total(F.col("proceeds"))}
-        )
-        .select(*(column for column in REPORT_COLUMNS if column not in ("pay_date", "bank_transfer")))
-    )
-
-
-def join_transfers(statements: DataFrame, payments: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """One row per statement and day with a non-zero ``bank_transfer``; the statement's values repeat on each."""
-    return statements.join(daily_transfers(payments, rules), "statement_no")
+def reported_transfers(ledger: Ledger, as_of: date, rules: ReportRules = HOUSE_RULES) -> DataFrame:
+    """The rows of the extract without vendor names and net totals, which spares reading clients, lines and lots."""
+    statements = reportable_statements(ledger, as_of, as_of, rules)
+    return statements.join(daily_transfers(ledger.payments, rules), "statement_no")
 
 
 def extract(ledger: Ledger, as_of: date, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """The 13 report columns as of a day: typed, unrounded and in no particular order."""
-    statements = materialize(reportable_statements(ledger, as_of, as_of, rules))
-    described = describe_statements(ledger, statements, rules)
-    return join_transfers(described, ledger.payments, rules).select(*REPORT_COLUMNS)
+    return ReportPeriod(ledger, [as_of], rules).extract(as_of, ledger.payments)
 
 
-def reported_transfers(ledger: Ledger, as_of: date, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """The rows of the extract without vendor names and net totals, which spares reading clients, lines and lots."""
-    return join_transfers(reportable_statements(ledger, as_of, as_of, rules), ledger.payments, rules)
+class ReportPeriod:
+    """The extracts of one or more report days, which share one pass over statements, clients, lines and lots.
 
+    The reportable statements are picked first. Lines, lots and payments are cut down to them before anything
+    is summed, so the heavy part of the work follows the lookback and not the whole history.
 
-class ReportPeriod:
-    """The extracts of several report days, which share one pass over statements, clients, lines and lots."""
+    ``statements`` has the eleven report columns that do not depend on payments. If the ledger holds several
+    versions of a statement, ``versions`` names the columns that tell them apart; these are kept too.
+    """
 
-    def __init__(self, ledger: Ledger, days: list[date], rules: ReportRules = HOUSE_RULES):
+    def __init__(
+        self, ledger: Ledger, days: Sequence[date], rules: ReportRules = HOUSE_RULES, versions: Sequence[str] = ()
+    ):
         self.ledger = ledger
         self.rules = rules
-        statements = materialize(reportable_statements(ledger, min(days), max(days), rules))
-        self.statements = materialize(describe_statements(ledger, statements, rules))
+        picked = materialize(reportable_statements(ledger, min(days), max(days), rules).drop("statement_date_text"))
+        self._keys, sales = picked.select("statement_no", "sale_id", *versions), picked.select("sale_id")
+        if is_small(self._keys):
+            self._keys, sales = F.broadcast(self._keys), F.broadcast(sales)
+        else:
+            # Taken from the auctions, the ids have a size that Spark knows in advance and may still find small.
+            sales = ledger.auctions.select("sale_id").join(sales.distinct(), "sale_id", "left_semi")
+
+        key = ["statement_no", *versions]
+        lines = join_line_statement(ledger.lines, self._keys, "inner", rules)
+        lots = join_vat_rate(lookup(ledger.lots, sales, ["sale_id"], "left_semi"), ledger.vat_rates)
+        derived = {"amount": F.col("total"), "notes": clean_notes("notes"), "net_total": net_total(F.col("proceeds"))}
+        statements = (
+            join_client(picked, ledger.clients)
+            .join(statement_proceeds(lines, lots, key), key, "left")
+            .withColumns(derived)
+            .select(*(column for column in REPORT_COLUMNS if column not in ("pay_date", "bank_transfer")), *versions)
+        )
+        self.statements = materialize(statements) if len(days) > 1 else statements
+
+    def extract(self, day: date, payments: DataFrame, version: Column | None = None) -> DataFrame:
+        """The extract as of one of the days, from the given payments and the statements that meet ``version``."""
+        statements = self.statements if version is None else self.statements.where(version)
+        shown = statements.where(is_within_lookback(day, self.rules) & is_sale_held(day, self.rules))
+        transfers = daily_transfers(lookup(payments, self._keys, ["statement_no"], "left_semi"), self.rules)
+        return shown.join(transfers, "statement_no").select(*REPORT_COLUMNS)
 
     def run_on(self, day: date) -> DataFrame:
         """The extract that a run at the end of one of the days sees: only payments entered by then count."""
-        shown = self.statements.where(is_within_lookback(day, self.rules) & is_sale_held(day, self.rules))
-        return join_transfers(shown, self.ledger.entered_by(day).payments, self.rules).select(*REPORT_COLUMNS)
+        return self.extract(day, self.ledger.entered_by(day).payments)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import account_name, or_blank, sale_type
 
-# The session setting for the most short rows that are marked for broadcast, and its default.
-MAX_BROADCAST_ROWS_SETTING = "spark.lotledger.maxBroadcastRows"
-MAX_BROADCAST_ROWS = 500_000
+# The session setting for the largest table that is marked for broadcast, and its default.
+MAX_BROADCAST_BYTES_SETTING = "spark.lotledger.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,10 +40,16 @@ def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a materialized table is small enough to broadcast. Spark knows no size for it, so it is measured."""
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name, kind in table.dtypes if kind != "bigint"]
+    [size] = table.selectExpr(f"sum({' + '.join([str(8 * len(table.columns)), *lengths])})").first()
+    return (size or 0) <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table of short rows for broadcast if counting shows it to be small."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    return F.broadcast(table) if table.count() <= limit else table
+    """Mark a materialized table for broadcast if it measures as small. A larger one is shuffled as usual."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_sale(statements: DataFrame, auctions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import TOTAL, join_amount, split_amount
-from lotledger.operators.joins import join_statement, join_vat_rate, lookup
+from lotledger.operators.joins import join_vat_rate, lookup
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY
@@ -68,12 +68,19 @@ def is_sold(hammer: str = "hammer", rules: ReportRules = HOUSE_RULES) -> Column:
     return F.col(hammer) > rules.min_hammer
 
 
-def join_line_lot(lines: DataFrame, per_lot: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """Add to each sold line its row of ``per_lot``, and ``matched``. No line is lost.
+def join_line_statement(
+    lines: DataFrame, statements: DataFrame, how: str = "left", rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
+    """Add to each line the columns of its statement, and ``sold``, which spares the joins carrying the price."""
+    return lines.withColumn("sold", is_sold(rules=rules)).join(statements, "statement_no", how)
+
+
+def join_line_lot(lines: DataFrame, per_lot: DataFrame) -> DataFrame:
+    """Add to each sold line of ``join_line_statement`` its lot's row of ``per_lot``, and ``matched``.
 
-    ``lines`` carry their statement's ``sale_id``; ``per_lot`` has one row per auction and lot number.
+    No line is lost: an unsold one, or one whose lot is not found, stays with nulls.
     """
-    keyed = lines.withColumn("sold_in", F.when(is_sold(rules=rules), F.col("sale_id")))
+    keyed = lines.withColumn("sold_in", F.when(F.col("sold"), F.col("sale_id")))
     table = per_lot.withColumnRenamed("sale_id", "sold_in").withColumn("matched", F.lit(True))
     joined = lookup(keyed, table.where(F.col("sold_in").isNotNull()), ["sold_in", "lot_no"])
     return joined.withColumn("matched", F.col("matched").isNotNull()).drop("sold_in")
@@ -99,13 +106,13 @@ def lot_totals(
 
 def join_lot_totals(ledger: Ledger, measures: Sequence[Measure]) -> DataFrame:
     """Every statement with its measures, which are null for a statement without lines."""
-    lines = join_statement(ledger.lines, ledger.statements, "inner")
+    lines = join_line_statement(ledger.lines, ledger.statements, "inner")
     totals = lot_totals(lines, join_vat_rate(ledger.lots, ledger.vat_rates), measures)
     return ledger.statements.join(totals, "statement_no", "left")
 
 
-def statement_proceeds(lines: DataFrame, lots: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """``proceeds`` per ``statement_no``, equal to what the four sums of ``GOODS`` and ``SEPARATED`` give.
+def statement_proceeds(lines: DataFrame, lots: DataFrame, keys: Sequence[str] = ("statement_no",)) -> DataFrame:
+    """``proceeds`` per statement, equal to what the four sums of ``GOODS`` and ``SEPARATED`` give.
 
     This is the extract's largest join, so it carries one signed sum in place of four. A bit per measure
     records that the measure had something to add, since the proceeds are null unless all four did.
@@ -121,7 +128,7 @@ def statement_proceeds(lines: DataFrame, lots: DataFrame, rules: ReportRules = H
     present_if_unmatched = sum(bit for measure, bit in bits.items() if measure.others_add_zero)
     complete = F.bit_or(F.coalesce("present", F.lit(present_if_unmatched))) == sum(bits.values())
     return (
-        join_line_lot(lines, per_lot, rules)
-        .groupBy("statement_no")
+        join_line_lot(lines, per_lot)
+        .groupBy(*keys)
         .agg(F.when(complete, join_amount(F.sum("pounds"), F.sum("rest"))).alias("proceeds"))
     )

@@ -16,7 +16,8 @@ def one_slip_pairs(texts: DataFrame) -> DataFrame:
     shortened = texts.select("id", "text", F.explode(F.sequence(F.lit(1), F.length(text))).alias("at")).select(
         "id", "at", F.xxhash64(F.overlay(text, F.lit(""), at, 1)).alias("rest")
     )
-    replaced = shortened.join(shortened.withColumnRenamed("id", "other_id").hint("shuffle_hash"), ["rest", "at"])
+    # Spark's size estimate ignores the explode, so without the hint it might broadcast a side.
+    replaced = shortened.join(shortened.withColumnRenamed("id", "other_id").hint("merge"), ["rest", "at"])
     inserted = shortened.join(texts.select(F.col("id").alias("other_id"), F.xxhash64(text).alias("rest")), "rest")
     candidates = (
         replaced.where(F.col("id") < F.col("other_id"))

@@ -1,18 +1,19 @@
-"""Controls on payments: repeats, reversals, outliers and the auditors' sample."""
+"""Audit controls: repeated, reversed, outsized and held payments, missing statements, and the auditors' sample."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import AMOUNT, TOTAL, or_zero
 from lotledger.functions.payments import is_transfer, payment_kind
+from lotledger.functions.text import is_on_hold
 from lotledger.operators.extract import reported_transfers
 from lotledger.operators.joins import join_statement, lookup
 from lotledger.operators.ordering import OrderedGroups
 from lotledger.operators.payments import dated_payments
 from lotledger.operators.summaries import lower_median
-from lotledger.rules import REPORT_DAY
+from lotledger.rules import HALF_PENNY, REPORT_DAY
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY
@@ -114,3 +115,41 @@ def audit_sample(
         .where(F.col("hits") > 0)
         .drop("earlier")
     )
+
+
+def payments_on_hold(spark: SparkSession, source: str) -> DataFrame:
+    """Statements whose notes still put them on hold, although money was sent by transfer or cheque and kept."""
+    ledger = Ledger(spark, source)
+    sent = (
+        ledger.payments.where(payment_kind().isin("transfer", "cheque"))
+        .groupBy("statement_no")
+        .agg(F.sum("amount").alias("paid_out"), F.min(F.when(F.col("amount") > 0, F.col("entered_at"))).alias("since"))
+        .where(F.col("paid_out") > HALF_PENNY)
+    )
+    held = ledger.statements.where(is_on_hold()).select("statement_no", "vendor_ref", "total", "notes")
+    return held.join(sent, "statement_no")
+
+
+def statement_number_gaps(spark: SparkSession, source: str, *, block_bits: int = 16) -> DataFrame:
+    """The stretches of numbers that are missing between statements, which may be statements lost or removed.
+
+    Only a statement that starts or ends an unbroken stretch can border a gap. Those are found within fixed
+    blocks of numbers, and only they are then put in one order.
+    """
+    number = F.col("statement_no")
+    in_block = Window.partitionBy(F.shiftright(number, block_bits)).orderBy(number)
+    ends = (
+        Ledger(spark, source)
+        .statements.select(
+            number,
+            (number - F.lag(number).over(in_block)).eqNullSafe(1).alias("follows_on"),
+            (F.lead(number).over(in_block) - number).eqNullSafe(1).alias("is_followed"),
+        )
+        .where(~(F.col("follows_on") & F.col("is_followed")))
+    )
+    return (
+        OrderedGroups.of(ends, [], ["statement_no"])
+        .before(previous=(F.max, number))
+        .rows.where(~F.col("follows_on") & (F.col("previous") + 1 < number))
+        .select((F.col("previous") + 1).alias("first_missing"), (number - 1).alias("last_missing"))
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.money import parse_money
 from lotledger.operators.cells import to_cells
-from lotledger.operators.edits import EDIT_ORDER, apply_edits, as_unedited, live_statements, newer_edits
-from lotledger.operators.extract import extract
+from lotledger.operators.edits import EDIT_ORDER, as_unedited, deciding_edits, live_statements, newer_edits
+from lotledger.operators.extract import ReportPeriod
 from lotledger.operators.joins import differing_rows
 from lotledger.operators.ordering import OrderedGroups
 from lotledger.rules import NEXT_REPORT_DAY, PREVIOUS_REPORT_DAY, REPORT_DAY
@@ -80,10 +80,8 @@ def new_entries_after_edits(spark: SparkSession, source: str, *, as_of: date = R
     """
     ledger = Ledger(spark, source)
     edited = ledger.statements.join(ledger.edits.select("statement_no").distinct(), "statement_no", "left_semi")
-    before = to_cells(extract(ledger.replacing(vendor_statements=edited), as_of))
-    after = to_cells(extract(ledger.replacing(vendor_statements=apply_edits(edited, ledger.edits)), as_of))
     return (
-        differing_rows(before, after, PAYMENT_DAY_KEY)
+        _changes_across_edits(ledger.replacing(vendor_statements=edited), as_of, ledger.payments, as_of)
         .where(F.col("new").isNotNull())
         .select("new.*", F.col("old").isNotNull().alias("reported_before"))
     )
@@ -94,11 +92,9 @@ def snapshot_changes(
 ) -> DataFrame:
     """The rows added, removed and changed between an earlier run and a run after the edits, with the changed cells."""
     ledger = Ledger(spark, source)
-    before = to_cells(extract(ledger.entered_by(previous), previous))
-    after = to_cells(extract(ledger.replacing(vendor_statements=apply_edits(ledger.statements, ledger.edits)), as_of))
     old, new = F.col("old"), F.col("new")
     changed_cells = (F.when(old[column] != new[column], column) for column in sorted(REPORT_COLUMNS))
-    return differing_rows(before, after, PAYMENT_DAY_KEY).select(
+    return _changes_across_edits(ledger, previous, ledger.entered_by(previous).payments, as_of).select(
         F.col("statement_no").cast("bigint"),
         F.nullif("pay_date", F.lit("")).cast("date").alias("pay_date"),
         F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_kind"),
@@ -106,3 +102,18 @@ def snapshot_changes(
         parse_money("old.bank_transfer").alias("old_transfer"),
         parse_money("new.bank_transfer").alias("new_transfer"),
     )
+
+
+def _changes_across_edits(ledger: Ledger, old_day: date, old_payments: DataFrame, new_day: date) -> DataFrame:
+    """The cells that differ between an extract of the stored statements and one of the edited statements.
+
+    A statement without edits is on both sides, and its lots are summed only once.
+    """
+    edits = deciding_edits(ledger.edits)
+    replaced = ledger.edits.select("statement_no", F.lit("old").alias("side")).distinct()
+    stored = ledger.statements.join(replaced, "statement_no", "left").fillna("both", ["side"])
+    versions = stored.unionByName(live_statements(edits, [F.lit("new").alias("side")]))
+    period = ReportPeriod(ledger.replacing(vendor_statements=versions), [old_day, new_day], versions=["side"])
+    old = period.extract(old_day, old_payments, F.col("side") != "new")
+    new = period.extract(new_day, ledger.payments, F.col("side") != "old")
+    return differing_rows(to_cells(old), to_cells(new), PAYMENT_DAY_KEY)

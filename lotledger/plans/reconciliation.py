@@ -1,22 +1,27 @@
 """Checks that the ledger's tables agree with each other."""
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import month_start
-from lotledger.functions.money import TOTAL, or_zero, sum_or_zero
+from lotledger.functions.money import TOTAL, or_zero
 from lotledger.functions.payments import entry_date, payment_kind
 from lotledger.operators.joins import broadcast_if_small, join_statement, lookup
-from lotledger.operators.lots import GOODS, SEPARATED, UNSEPARATED, is_sold, join_line_lot, join_lot_totals, net_total
+from lotledger.operators.lots import (
+    GOODS,
+    SEPARATED,
+    UNSEPARATED,
+    is_sold,
+    join_line_lot,
+    join_line_statement,
+    join_lot_totals,
+    net_total,
+)
 from lotledger.operators.payments import dated_payments
 from lotledger.rules import HALF_PENNY
-from lotledger.session import materialize, work_folder
+from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY
-from lotledger.sources.tables import Table
 
 
 def total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +76,7 @@ def hammer_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Sold statement lines whose lot is missing, or whose lot's rows all show another hammer price."""
     ledger = Ledger(spark, source)
     lines = ledger.lines.where(is_sold()).groupBy(*ledger.lines.columns).agg(F.count("*").alias("copies"))
-    priced = join_line_lot(join_statement(lines, ledger.statements, "inner"), _price_ranges(ledger.lots))
+    priced = join_line_lot(join_line_statement(lines, ledger.statements, "inner"), _price_ranges(ledger.lots))
     suspects = materialize(priced.where(~_is_at_end_of_range()))
     return suspects.join(_matching_inner_price(suspects, ledger.lots), ledger.lines.columns, "left_anti").select(
         *ledger.lines.columns,
@@ -137,74 +142,3 @@ def lot_settlement_exceptions(spark: SparkSession, source: str) -> DataFrame:
             "status": F.when(F.col("line_count") == 0, "unsettled").otherwise("settled_repeatedly"),
         }
     )
-
-
-@dataclass(frozen=True)
-class _Link:
-    """Rows of one kind that point at a parent through ``keys``."""
-
-    name: str
-    kind: str
-    children: DataFrame
-    parents: DataFrame
-    keys: list[str]
-
-    def tally(self) -> DataFrame:
-        """Child rows counted per key, with the key kept only where it finds no parent."""
-        is_null = reduce(Column.__or__, map(F.isnull, self.keys))
-        parents = self.parents.select(*self.keys, F.lit(True).alias("is_parent"))
-        return (
-            self.children.select(*self.keys, F.lit(False).alias("is_parent"))
-            .union(parents)
-            .groupBy(*self.keys)
-            .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent"))
-            .select(
-                F.lit(self.name).alias("link"),
-                is_null.alias("is_null"),
-                F.when(~is_null & ~F.col("has_parent"), F.array(*self.keys)).alias("orphan_key"),
-                "rows",
-            )
-        )
-
-    def orphans(self, orphan_keys: DataFrame) -> DataFrame:
-        """The child rows with one of the keys, each whole in a column named for its kind."""
-        marked = self.children.select(
-            F.lit(self.name).alias("link"), F.array(*self.keys).alias("orphan_key"), F.struct("*").alias(self.kind)
-        )
-        return marked.join(orphan_keys, ["link", "orphan_key"], "left_semi")
-
-
-def ledger_orphans(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Count the rows without a parent on each link between ledger tables, and store those rows in quarantine."""
-    ledger = Ledger(spark, source)
-    vendors = ledger.clients.withColumnRenamed("client_ref", "vendor_ref")
-    sold_lines = join_statement(ledger.lines.where(is_sold()), ledger.statements, "inner")
-    links = [
-        _Link("statement_auction", "statement", ledger.statements, ledger.auctions, ["sale_id"]),
-        _Link("statement_vendor", "statement", ledger.statements, vendors, ["vendor_ref"]),
-        _Link("payment_statement", "payment", ledger.payments, ledger.statements, ["statement_no"]),
-        _Link("line_statement", "line", ledger.lines, ledger.statements, ["statement_no"]),
-        _Link("lot_auction", "lot", ledger.lots, ledger.auctions, ["sale_id"]),
-        _Link("lot_vat_rate", "lot", ledger.lots, ledger.vat_rates, ["vat_id"]),
-        _Link("line_lot", "sold_line", sold_lines, ledger.lots, list(LOT_KEY)),
-    ]
-    tallies = reduce(DataFrame.union, (link.tally() for link in links))
-    tallies = materialize(tallies.groupBy("link", "is_null", "orphan_key").agg(F.sum("rows").alias("rows")))
-    is_orphan = F.col("orphan_key").isNotNull()
-
-    orphan_keys = broadcast_if_small(tallies.where(is_orphan).select("link", "orphan_key"))
-    orphans = (link.orphans(orphan_keys) for link in links)
-    quarantine = Table(spark, location or work_folder(spark, "orphans"))
-    quarantine.replace(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), orphans))
-
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit([link.name for link in links])).alias("link"))
-    return (
-        tallies.unionByName(names, allowMissingColumns=True)
-        .groupBy("link")
-        .agg(
-            sum_or_zero("rows", "bigint").alias("child_rows"),
-            sum_or_zero(F.when(F.col("is_null"), F.col("rows")), "bigint").alias("null_keys"),
-            sum_or_zero(F.when(is_orphan, F.col("rows")), "bigint").alias("orphan_rows"),
-            F.count("orphan_key").alias("orphan_keys"),
-        )
-    )

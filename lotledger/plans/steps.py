@@ -116,9 +116,9 @@ def statements_with_lot_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lines_with_statement(spark: SparkSession, source: str) -> DataFrame:
-    """Every line with the auction and vendor of its statement."""
+    """Every line with the auction and vendor of its statement, and whether it counts as sold."""
     ledger = Ledger(spark, source)
-    return joins.join_statement(ledger.lines, ledger.statements)
+    return lots.join_line_statement(ledger.lines, ledger.statements.select("statement_no", "sale_id", "vendor_ref"))
 
 
 def lines_with_lot(spark: SparkSession, source: str) -> DataFrame:
@@ -142,7 +142,7 @@ def goods_totals(spark: SparkSession, source: str) -> DataFrame:
 def net_totals(spark: SparkSession, source: str) -> DataFrame:
     """Every statement's proceeds, charges and net total, by the calculation that the extract uses."""
     ledger = Ledger(spark, source)
-    lines = joins.join_statement(ledger.lines, ledger.statements, "inner")
+    lines = lots.join_line_statement(ledger.lines, ledger.statements, "inner")
     proceeds = lots.statement_proceeds(lines, joins.join_vat_rate(ledger.lots, ledger.vat_rates))
     return (
         ledger.statements.join(proceeds, "statement_no", "left")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_uk_date
 from lotledger.functions.money import or_zero
-from lotledger.operators.joins import join_statement, join_vat_rate
+from lotledger.operators.joins import join_vat_rate
 from lotledger.operators.lots import (
     GOODS,
     SEPARATED,
     UNSEPARATED,
     VAT_LIABILITY,
     Measure,
-    is_sold,
+    join_line_statement,
     join_lot_totals,
     lot_totals,
     net_total,
@@ -41,14 +41,15 @@ def statement_net_totals(spark: SparkSession, source: str) -> DataFrame:
 def vat_liability_split(spark: SparkSession, source: str) -> DataFrame:
     """Each statement's hammer value, split into the part that bears VAT and the part that does not."""
     ledger = Ledger(spark, source)
-    return lot_totals(join_statement(ledger.lines, ledger.statements), ledger.lots, VAT_LIABILITY).drop("matches")
+    lines = join_line_statement(ledger.lines, ledger.statements)
+    return lot_totals(lines, ledger.lots, VAT_LIABILITY).drop("matches")
 
 
 def commission_split(spark: SparkSession, source: str) -> DataFrame:
     """Each statement's commission and its VAT, split by whether the VAT is shown separately."""
     ledger = Ledger(spark, source)
-    lots = join_vat_rate(ledger.lots, ledger.vat_rates)
-    return lot_totals(join_statement(ledger.lines, ledger.statements), lots, SEPARATED + UNSEPARATED).drop("matches")
+    lines = join_line_statement(ledger.lines, ledger.statements)
+    return lot_totals(lines, join_vat_rate(ledger.lots, ledger.vat_rates), SEPARATED + UNSEPARATED).drop("matches")
 
 
 def vat_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -57,7 +58,7 @@ def vat_summary(spark: SparkSession, source: str) -> DataFrame:
     as_stored = (Measure(column, column) for column in ("hammer_vat", "commission_ex_vat", "commission_vat"))
     measures = (*VAT_LIABILITY, *as_stored)
     quarters = ledger.statements.withColumn("quarter_start", F.trunc(parse_uk_date(), "quarter"))
-    lines = ledger.lines.where(is_sold()).join(quarters, "statement_no")
+    lines = join_line_statement(ledger.lines, quarters, "inner").where("sold")
     totals = lot_totals(lines, ledger.lots, measures, line_keys=["quarter_start"], lot_keys=["vat_id"])
     return join_vat_rate(totals.where(F.col("matches") > 0), ledger.vat_rates).select(
         "quarter_start",

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import PENNIES, TOTAL, or_zero, sum_or_zero, to_pennies
+from lotledger.functions.text import is_on_hold, trim_or_blank
 from lotledger.operators.extract import reported_transfers
 from lotledger.operators.filters import with_statement_date
 from lotledger.operators.joins import join_client, join_statement
 from lotledger.operators.lots import is_sold
 from lotledger.operators.ordering import OrderedGroups
 from lotledger.operators.payments import KIND_TOTALS, dated_payments, totals_by_kind
-from lotledger.rules import REPORT_DAY
+from lotledger.rules import HALF_PENNY, REPORT_DAY
 from lotledger.session import work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.tables import Table
@@ -116,6 +117,35 @@ def _booked_statements(ledger: Ledger) -> DataFrame:
     return dated.select("statement_no", "vendor_ref", "statement_date", "total")
 
 
+def payment_proposal(spark: SparkSession, source: str) -> DataFrame:
+    """What the next payment run should send each vendor, worked out from the payments and not the stored balances.
+
+    Open statements are ``due`` unless their notes put them on hold. Whatever the vendor owes back, on overpaid
+    or negative statements, is ``offset`` against that. Vendors with no open statement are left out.
+    """
+    ledger = Ledger(spark, source)
+    paid = ledger.payments.groupBy("statement_no").agg(F.sum("amount").alias("paid"))
+    balance, on_hold = F.col("balance"), F.col("on_hold")
+    vendors = (
+        ledger.statements.select("statement_no", "vendor_ref", "total", is_on_hold().alias("on_hold"))
+        .where(F.col("vendor_ref").isNotNull())
+        .join(paid, "statement_no", "left")
+        .withColumn("balance", F.col("total") - or_zero("paid"))
+        .where(F.abs(balance) > HALF_PENNY)
+        .groupBy("vendor_ref")
+        .agg(
+            F.count_if(balance > 0).alias("open_statements"),
+            sum_or_zero(F.when((balance > 0) & ~on_hold, balance)).alias("due"),
+            sum_or_zero(F.when((balance > 0) & on_hold, balance)).alias("held"),
+            sum_or_zero(F.when(balance < 0, -balance)).alias("offset"),
+        )
+        .where(F.col("open_statements") > 0)
+        .withColumn("to_pay", to_pennies(F.greatest(F.col("due") - F.col("offset"), F.lit(0))))
+    )
+    status = F.when(F.col("to_pay") == 0, "nothing_to_pay").when(trim_or_blank("payee") == "", "no_payee")
+    return join_client(vendors, ledger.clients).withColumn("status", status.otherwise("ready"))
+
+
 def remittance_advices(
     spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, location: str | None = None
 ) -> DataFrame:

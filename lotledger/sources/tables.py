@@ -62,6 +62,17 @@ class Table(_Stored):
         latest = self._latest()
         return self._scan(self._schema(latest), latest.name)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier writes that are no longer part of the table."""
+        latest = self._latest()
+        earlier = (name for name in self.versions.names() if name < latest.name)
+        return [self.versions.path(name) for name in earlier if name not in self._layers(latest)]
+
+    @staticmethod
+    def _layers(version: Version) -> list[str]:
+        """The writes that make up a version: a full one, then any change sets."""
+        return [*version.notes.get("beneath", []), version.name]
+
 
 class AppendTable(_Stored):
     """A table that grows by numbered batches, each of which counts once however often it is delivered."""
@@ -127,7 +138,3 @@ class KeyedTable(Table):
         numbered = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(change_sets)))
         newest = F.min_by(F.struct(*values), "_age").alias("newest")
         return reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-
-    @staticmethod
-    def _layers(version: Version) -> list[str]:
-        return [*version.notes.get("beneath", []), version.name]

@@ -124,7 +124,7 @@ class QuickReversals(BatchwiseJob):
         slot_seconds = max(1, int(self.reach.total_seconds()) // _SLOTS_PER_REACH)
 
         def slot(moment: Column) -> Column:
-            return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment) / slot_seconds)
+            return F.floor((moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") / slot_seconds)
 
         paid = events.where(amount > 0).select(
             "statement_no", amount, slot(time).alias("slot"), time.alias("paid_at"), "is_new"

@@ -155,7 +155,8 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return draw.sample(rows, len(rows))
 
     sale_numbers = ["CV1", "CV1", "CV2", "cv1", "VT1", "Z", "", None, 'Ж,"1', "/%1", "to010100 ", "PM281299"]
-    statements = {number: statement() for number in range(-1, 150)}
+    numbers = [*range(-1, 70), *range(73, 150), 65_535, 65_536, 65_538, 2**62]
+    statements = {number: statement() for number in numbers}
     edits = []
     for edit_id in draw.sample(range(1000), 90):
         number = key(160)

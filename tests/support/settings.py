@@ -2,7 +2,7 @@
 
 from contextlib import contextmanager
 
-from lotledger.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from lotledger.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from lotledger.operators.ordering import MAX_GROUP_ROWS_SETTING
 
 # Makes small data take the paths of large data: no broadcasts, many partitions, and groups cut into slices.
@@ -10,7 +10,7 @@ CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
-    MAX_BROADCAST_ROWS_SETTING: "0",
+    MAX_BROADCAST_BYTES_SETTING: "0",
     MAX_GROUP_ROWS_SETTING: "3",
 }
 

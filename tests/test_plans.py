@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.extract import reportable_statements
-from lotledger.operators.joins import broadcast_if_small, lookup
+from lotledger.operators.joins import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small, lookup
 from lotledger.plans.departments import top_vendors
 from lotledger.plans.totals import vat_liability_split
 from lotledger.rules import REPORT_DAY
@@ -33,10 +33,11 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, how):
         assert "skew=true" in plan_text(result)
 
 
-def test_only_a_table_counted_as_small_is_broadcast(spark):
-    with session_settings(spark, {**TINY_SKEW_LIMITS, "spark.lotledger.maxBroadcastRows": "10"}):
-        joins = (spark.range(99).join(broadcast_if_small(spark.range(size)), "id") for size in (10, 11))
-        assert ["Broadcast" in plan_text(join) for join in joins] == [True, False]
+def test_only_a_table_measured_as_small_is_broadcast(spark):
+    one_long_row = spark.range(1).withColumn("notes", F.lit("x" * 80))
+    with session_settings(spark, {**TINY_SKEW_LIMITS, MAX_BROADCAST_BYTES_SETTING: "80"}):
+        tables = map(broadcast_if_small, [spark.range(10), spark.range(11), one_long_row])
+        assert ["Broadcast" in plan_text(spark.range(99).join(table, "id")) for table in tables] == [True, False, False]
 
 
 def test_filters_reach_the_scan_and_dates_are_parsed_once(spark, small_ledger):

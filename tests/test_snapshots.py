@@ -67,6 +67,8 @@ def test_a_new_snapshot_replaces_the_earlier_one(spark, tmp_path):
     baseline.promote(cells(spark, [row_of("a"), row_of("b")]), date(2024, 6, 1))
     baseline.promote(cells(spark, [row_of("c")]), date(2024, 6, 2))
     assert (baseline.day(), bag(baseline.read())) == (date(2024, 6, 2), bag([row_of("c")]))
+    [earlier] = baseline.superseded()
+    assert bag(read_snapshot(spark, earlier)) == bag([row_of("a"), row_of("b")])
 
 
 def test_all_copies_of_an_unseen_row_are_new_and_none_of_a_seen_one(spark):

@@ -40,6 +40,8 @@ def test_merges_act_like_a_dictionary_through_folding_and_compaction(spark, tmp_
         table.merge(frame(spark, upserts, SCHEMA), frame(spark, [(key,) for key in keys[3:]], "key int"), batch=batch)
         expected = {key: value for key, value in [*expected.items(), *upserts] if key not in keys[3:]}
         assert bag(table.read()) == bag(list(expected.items()))
+    in_use = {Path(file.removeprefix("file://")).parent for file in table.read().inputFiles()}
+    assert set(map(Path, table.superseded())) == set(tmp_path.glob("*/data")) - in_use != set()
     table.compact()
     assert bag(table.read()) == bag(list(expected.items()))
     assert table.has_batch(8) and not table.has_batch(9)
