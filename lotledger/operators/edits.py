@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.joins import KeysOf
 from lotledger.sources.schemas import STATEMENT_VALUES
 
 EDIT_ORDER = ("edited_at", "edit_id")
@@ -43,7 +44,7 @@ def newer_edits(states: DataFrame, edits: DataFrame) -> DataFrame:
     ``states`` has one edit-shaped row per statement. It keeps deletions too, so that an outdated edit which
     arrives late cannot bring a statement back.
     """
-    stored = states.select("statement_no", _all_but_key(states).alias("replaced"))
+    stored = KeysOf(edits, "statement_no").pick(states).select("statement_no", _all_but_key(states).alias("replaced"))
     stored_order = F.struct(*(F.col("replaced")[column].alias(column) for column in EDIT_ORDER))
     return deciding_edits(edits).join(stored, "statement_no", "left").where(F.struct(*EDIT_ORDER) > stored_order)
 

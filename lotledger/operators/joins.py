@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import account_name, or_blank, sale_type
+from lotledger.session import materialize
 
 # The session setting for the largest table that is marked for broadcast, and its default.
 MAX_BROADCAST_BYTES_SETTING = "spark.lotledger.maxBroadcastBytes"
@@ -52,6 +53,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+class KeysOf:
+    """The distinct keys of a batch, for picking the rows that it concerns out of much larger tables.
+
+    While the keys are few enough to broadcast, a table is filtered as it is scanned and is never shuffled whole.
+    """
+
+    def __init__(self, batch: DataFrame, *keys: str):
+        self.keys = keys
+        self.values = broadcast_if_small(materialize(batch.select(*keys).distinct()))
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        return lookup(table, self.values, self.keys, "left_semi")
+
+
 def join_sale(statements: DataFrame, auctions: DataFrame) -> DataFrame:
     """Add ``sale_no`` and ``sale_date``; both are null for an unknown auction."""
     return statements.join(auctions, "sale_id", "left")

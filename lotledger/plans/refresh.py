@@ -10,7 +10,7 @@ from lotledger.functions.payments import entry_date
 from lotledger.operators.edits import apply_edits
 from lotledger.operators.extract import extract
 from lotledger.operators.filters import is_within_lookback
-from lotledger.operators.joins import differing_rows, lookup
+from lotledger.operators.joins import KeysOf, differing_rows, lookup
 from lotledger.operators.payments import KIND_TOTALS, totals_by_kind
 from lotledger.rules import NEXT_REPORT_DAY, PREVIOUS_REPORT_DAY
 from lotledger.session import materialize, work_folder
@@ -45,9 +45,8 @@ class StoredExtract:
             held_since = ledger.auctions.where((F.col("sale_date") > last_day) & (F.col("sale_date") <= as_of))
             coming_in = ledger.statements.join(held_since, "sale_id", "left_semi").select("statement_no")
             going_out = stored.where(~is_within_lookback(as_of)).select("statement_no")
-            affected = materialize(changed.select("statement_no").union(coming_in).union(going_out).distinct())
-            ledger = ledger.replacing(vendor_statements=ledger.statements.join(affected, "statement_no", "left_semi"))
-            stored = stored.join(affected, "statement_no", "left_semi").select(*REPORT_COLUMNS)
+            affected = KeysOf(changed.select("statement_no").union(coming_in).union(going_out), "statement_no")
+            ledger, stored = ledger.replacing(vendor_statements=affected.pick(ledger.statements)), affected.pick(stored)
 
         differences = materialize(differing_rows(stored, extract(ledger, as_of), PAYMENT_DAY_KEY))
         row_state = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("row_state")
@@ -91,7 +90,7 @@ class StoredPaymentTotals:
         if batch > 0 and not self.table.has_batch(batch - 1):
             raise ValueError(f"Batch {batch} came before batch {batch - 1}")
         added = totals_by_kind(payments)
-        stored = self.table.read() if self.table.exists() else added.limit(0)
+        stored = KeysOf(payments, *PAYMENT_DAY_KEY).pick(self.table.read()) if batch > 0 else added.limit(0)
         earlier = stored.select(*PAYMENT_DAY_KEY, F.struct(*KIND_TOTALS.values()).alias("earlier"))
         totals = (
             F.coalesce(F.col("earlier")[total] + F.col(total), F.col("earlier")[total], total).cast(TOTAL).alias(total)

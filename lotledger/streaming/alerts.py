@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.money import TOTAL, or_zero
 from lotledger.functions.payments import entry_date, is_transfer
 from lotledger.operators.filters import has_positive_total
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import KeysOf, lookup
 from lotledger.operators.ordering import OrderedGroups
 from lotledger.rules import HALF_PENNY
 from lotledger.session import materialize
@@ -22,7 +22,7 @@ _SLOTS_PER_REACH = 8
 class OverpaymentAlerts(BatchwiseJob):
     """Keeps one alert per statement whose payments have at some time exceeded its total.
 
-    A late row can move or withdraw an alert, so each micro-batch judges its statements anew from their history.
+    A late row can move or withdraw an alert, so each micro-batch works out its statements anew from their history.
     """
 
     follows = "statement_payments"
@@ -41,11 +41,10 @@ class OverpaymentAlerts(BatchwiseJob):
         if not self.alerts.exists():
             self.alerts.replace(overpayments(self.history.read(), statements), batch=batch)
             return
-        touched = materialize(arrived.select("statement_no").distinct())
-        history = lookup(self.history.read(), touched, ["statement_no"], "left_semi")
-        alerts = materialize(overpayments(history, statements))
-        judged_anew = self.alerts.read().join(touched, "statement_no", "left_semi")
-        self.alerts.merge(alerts, judged_anew.join(alerts, "statement_no", "left_anti"), batch=batch)
+        touched = KeysOf(arrived, "statement_no")
+        alerts = materialize(overpayments(materialize(touched.pick(self.history.read())), touched.pick(statements)))
+        withdrawn = touched.pick(self.alerts.read()).join(alerts, "statement_no", "left_anti")
+        self.alerts.merge(alerts, withdrawn, batch=batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.money import sum_or_zero
 from lotledger.operators.edits import EDIT_ORDER, as_unedited, newer_edits
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import KeysOf
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.tables import KeyedTable
@@ -38,7 +38,7 @@ class VendorBalances(BatchwiseJob):
         edits = materialize(newer_edits(self.states.read(), rows.select(*_STATE_COLUMNS)))
         if not self.balances.has_batch(batch):
             moves = _contributions(edits, sign=1).union(_contributions(edits.select("replaced.*"), sign=-1))
-            stored = lookup(self.balances.read(), moves.select("vendor_ref").distinct(), ["vendor_ref"], "left_semi")
+            stored = KeysOf(moves, "vendor_ref").pick(self.balances.read())
             moved = materialize(_per_vendor(moves.unionByName(stored)))
             has_statements = F.col("statements") > 0
             self.balances.merge(moved.where(has_statements), moved.where(~has_statements), batch=batch)

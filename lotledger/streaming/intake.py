@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.money import sum_or_zero
 from lotledger.functions.payments import entry_date
+from lotledger.operators.joins import KeysOf
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import SCHEMAS
@@ -30,7 +31,8 @@ class PaymentIntake(BatchwiseJob):
     def add(self, rows: DataFrame, batch: int) -> None:
         if self.landed.has_batch(batch):
             return
-        known = self.ledger.reopened().statements.select("statement_no", F.lit(True).alias("is_known"))
+        statements = KeysOf(rows, "statement_no").pick(self.ledger.reopened().statements)
+        known = statements.select("statement_no", F.lit(True).alias("is_known"))
         status = (
             F.when(F.isnull("is_known"), "no_statement")
             .when(F.isnull("amount"), "no_amount")
@@ -38,11 +40,11 @@ class PaymentIntake(BatchwiseJob):
             .when(F.isnull("pay_date"), "no_pay_date")
             .otherwise(ACCEPTED)
         )
-        judged = materialize(rows.join(known, "statement_no", "left").select(*rows.columns, status.alias("status")))
+        checked = materialize(rows.join(known, "statement_no", "left").select(*rows.columns, status.alias("status")))
         is_accepted = F.col("status") == ACCEPTED
         with self.landed.draft(batch=batch) as version:
-            judged.where(is_accepted).drop("status").write.parquet(self.landed.path(version.name, "accepted"))
-            judged.where(~is_accepted).write.parquet(self.landed.path(version.name, "quarantine"))
+            checked.where(is_accepted).drop("status").write.parquet(self.landed.path(version.name, "accepted"))
+            checked.where(~is_accepted).write.parquet(self.landed.path(version.name, "quarantine"))
 
     def accepted(self) -> DataFrame:
         return self.landed.read_all("accepted", SCHEMAS[self.follows].toDDL())

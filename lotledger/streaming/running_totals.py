@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.functions.money import TOTAL
 from lotledger.functions.payments import entry_date, is_transfer
-from lotledger.operators.joins import join_department, lookup
+from lotledger.operators.joins import KeysOf, join_department
 from lotledger.operators.payments import totals_by_kind
 from lotledger.session import default_settings, materialize
 from lotledger.sources.ledger import Ledger
@@ -70,8 +70,9 @@ class TransferWindows(BatchwiseJob):
         if self.periods.has_batch(batch):
             return
         ledger, keys, amount = self.ledger.reopened(), self.periods.keys, F.col("amount")
+        transfers = rows.where(is_transfer() & amount.isNotNull())
         added = (
-            join_department(rows.where(is_transfer() & amount.isNotNull()), ledger.statements, ledger.auctions)
+            join_department(transfers, KeysOf(transfers, "statement_no").pick(ledger.statements), ledger.auctions)
             .groupBy("sale_type", entry_date().alias("day"))
             .agg(*self._figures(F.lit(1), (amount < 0).cast("int"), amount, amount))
             .withColumn("period_start", F.explode(F.sequence(F.date_sub("day", self.period_days - 1), "day")))
@@ -79,7 +80,7 @@ class TransferWindows(BatchwiseJob):
         )
         if self.periods.exists():
             added = materialize(added)
-            added = added.unionByName(lookup(self.periods.read(), added.select(*keys).distinct(), keys, "left_semi"))
+            added = added.unionByName(KeysOf(added, *keys).pick(self.periods.read()))
         combined = self._figures(*map(F.col, ("transfers", "reversals", "bank_transfer", "largest")))
         self.periods.merge(added.groupBy(*keys).agg(*combined), batch=batch)
 

@@ -20,6 +20,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    database_home = f"-Dderby.system.home={tmp_path_factory.mktemp('database')}"
     session = build_session(
         "local[*]",
         {
@@ -29,7 +30,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # The tests plan much and compute little, so quick compilation matters more than fast code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {database_home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

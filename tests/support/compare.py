@@ -1,13 +1,13 @@
 """Comparing results without regard to the order of their rows."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import SparkSession
 
 from lotledger.crosscheck import with_ledger_terms
+from lotledger.sources.reports import report_parts
 from lotledger.sources.schemas import SCHEMAS
 
 
@@ -45,11 +45,10 @@ def assert_matches_sql(result, source, sql: str) -> None:
 
 
 def plan_text(result) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def report_text(folder) -> str:
+def report_text(folder: str) -> str:
     """A written report: its parts joined in order."""
-    return "".join(part.read_bytes().decode("utf-8") for part in sorted(Path(folder).glob("part-*")))
+    return b"".join(Path(part).read_bytes() for part in report_parts(SparkSession.active(), folder)).decode("utf-8")

@@ -28,7 +28,7 @@ def row_of(text):
 
 @settings(max_examples=12, deadline=None, database=None)
 @given(st.lists(st.tuples(*[cell] * len(REPORT_COLUMNS)), max_size=20))
-@example([tuple(AWKWARD), *map(row_of, AWKWARD), row_of("long, " * 5000)])
+@example([tuple(AWKWARD), *map(row_of, AWKWARD), row_of('\x00"a,\x00'), row_of("long, " * 5000)])
 @example([])
 def test_every_cell_comes_back_unchanged(spark, tmp_path_factory, rows):
     path = tmp_path_factory.mktemp("snapshot") / "parts"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.extract import extract
 from lotledger.plans.edits import StoredStatements
-from lotledger.plans.reconciliation import ledger_orphans
+from lotledger.plans.orphans import ledger_orphans
 from lotledger.plans.refresh import StoredExtract, StoredPaymentTotals, paid_statements_refresh
 from lotledger.plans.staging import control_figures, ledger_load, staged_source, statement_dates
 from lotledger.plans.totals import payment_totals
