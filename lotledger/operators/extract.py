@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import clean_notes
 from lotledger.operators.filters import has_positive_total, is_sale_held, is_within_lookback, with_statement_date
-from lotledger.operators.joins import is_small, join_client, join_sale, join_vat_rate, lookup
+from lotledger.operators.joins import is_small, join_client, join_sale, join_vat_rate, within_key_ranges
 from lotledger.operators.lots import join_line_statement, net_total, statement_proceeds
 from lotledger.operators.payments import daily_transfers
 from lotledger.rules import HOUSE_RULES, ReportRules
@@ -54,20 +54,15 @@ class ReportPeriod:
         self.ledger = ledger
         self.rules = rules
         picked = materialize(reportable_statements(ledger, min(days), max(days), rules).drop("statement_date_text"))
-        self._keys, sales = picked.select("statement_no", "sale_id", *versions), picked.select("sale_id")
-        if is_small(self._keys):
-            self._keys, sales = F.broadcast(self._keys), F.broadcast(sales)
-        else:
-            # Taken from the auctions, the ids have a size that Spark knows in advance and may still find small.
-            sales = ledger.auctions.select("sale_id").join(sales.distinct(), "sale_id", "left_semi")
+        self._scope = _Scope(picked.select("statement_no", "sale_id", *versions))
 
         key = ["statement_no", *versions]
-        lines = join_line_statement(ledger.lines, self._keys, "inner", rules)
-        lots = join_vat_rate(lookup(ledger.lots, sales, ["sale_id"], "left_semi"), ledger.vat_rates)
+        lots = join_vat_rate(self._scope.lots(ledger.lots), ledger.vat_rates)
+        proceeds = statement_proceeds(self._scope.lines(ledger.lines, rules), lots, key)
         derived = {"amount": F.col("total"), "notes": clean_notes("notes"), "net_total": net_total(F.col("proceeds"))}
         statements = (
             join_client(picked, ledger.clients)
-            .join(statement_proceeds(lines, lots, key), key, "left")
+            .join(proceeds, key, "left")
             .withColumns(derived)
             .select(*(column for column in REPORT_COLUMNS if column not in ("pay_date", "bank_transfer")), *versions)
         )
@@ -77,9 +72,43 @@ class ReportPeriod:
         """The extract as of one of the days, from the given payments and the statements that meet ``version``."""
         statements = self.statements if version is None else self.statements.where(version)
         shown = statements.where(is_within_lookback(day, self.rules) & is_sale_held(day, self.rules))
-        transfers = daily_transfers(lookup(payments, self._keys, ["statement_no"], "left_semi"), self.rules)
+        transfers = daily_transfers(self.relevant_payments(payments), self.rules)
         return shown.join(transfers, "statement_no").select(*REPORT_COLUMNS)
 
     def run_on(self, day: date) -> DataFrame:
         """The extract that a run at the end of one of the days sees: only payments entered by then count."""
         return self.extract(day, self.ledger.entered_by(day).payments)
+
+    def relevant_payments(self, payments: DataFrame) -> DataFrame:
+        """At least those of the payments that belong to the period's statements."""
+        return self._scope.payments(payments)
+
+
+class _Scope:
+    """Filters the scans of the large tables, without a shuffle, towards some materialized statement keys.
+
+    Keys that measure as small are broadcast and filter exactly. Otherwise their ranges filter roughly, and
+    the joins that follow drop the rest.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+        self.ranges = None if is_small(keys) else within_key_ranges(keys, "statement_no")
+
+    def lines(self, lines: DataFrame, rules: ReportRules) -> DataFrame:
+        if self.ranges is None:
+            return join_line_statement(lines, F.broadcast(self.keys), "inner", rules)
+        return join_line_statement(lines.where(self.ranges), self.keys, "inner", rules)
+
+    def payments(self, payments: DataFrame) -> DataFrame:
+        if self.ranges is None:
+            return payments.join(F.broadcast(self.keys), "statement_no", "left_semi")
+        return payments.where(self.ranges)
+
+    def lots(self, lots: DataFrame) -> DataFrame:
+        sales = self.keys.select("sale_id")
+        if self.ranges is not None:
+            sales = materialize(sales.distinct())
+            if not is_small(sales):
+                return lots.where(within_key_ranges(sales, "sale_id"))
+        return lots.join(F.broadcast(sales), "sale_id", "left_semi")

@@ -4,9 +4,11 @@ No join here forces a broadcast of unknown size. Spark broadcasts a side when it
 and otherwise shuffles and splits oversized partitions.
 """
 
+import heapq
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import account_name, or_blank, sale_type
@@ -16,6 +18,10 @@ from lotledger.session import materialize
 MAX_BROADCAST_BYTES_SETTING = "spark.lotledger.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 16 << 20
 
+# Key ranges are found from at most about 2^KEY_CELL_BITS spans, which is all that is collected.
+KEY_CELL_BITS = 14
+MAX_KEY_RANGES = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, with null as a key like any other.
@@ -49,8 +55,25 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if it measures as small. A larger one is shuffled as usual."""
-    return F.broadcast(table) if is_small(table) else table
+    """Mark a materialized table for broadcast if it measures as small, and otherwise for a shuffled join."""
+    return table.hint("broadcast" if is_small(table) else "merge")
+
+
+def within_key_ranges(table: DataFrame, key: str) -> Column:
+    """A condition on an integer ``key`` that all its values in a materialized table meet, as a few ranges.
+
+    Put on the other side of a join, it drops rows before the shuffle and lets Parquet skip whole row groups.
+    It pays where keys rise with time, as statement numbers do, and loses no match where they do not.
+    """
+    lowest, highest = table.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(key, max(0, (highest - lowest).bit_length() - KEY_CELL_BITS))
+    spans = sorted(row[1:] for row in table.groupBy(cell).agg(F.min(key), F.max(key)).dropna().collect())
+    gaps = [(earlier[1], later[0]) for earlier, later in pairwise(spans)]
+    widest = sorted(heapq.nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [lowest, *chain.from_iterable(widest), highest]
+    return F.expr(" OR ".join(f"{key} BETWEEN {a} AND {b}" for a, b in zip(ends[::2], ends[1::2], strict=True)))
 
 
 class KeysOf:

@@ -45,6 +45,7 @@ class Schedule:
 
     @property
     def first_day(self) -> date:
+        """Without runs, a day so late that next to nothing is read for it."""
         return min(self.days, default=date.max)
 
     @property
@@ -114,8 +115,9 @@ class Replay:
 
     def __init__(self, ledger: Ledger, schedule: Schedule, rules: ReportRules = HOUSE_RULES):
         self.schedule = schedule
-        statements = ReportPeriod(ledger, [schedule.first_day, schedule.last_day], rules).statements
-        self.spells = materialize(report_spells(statements, ledger.payments, schedule, rules))
+        period = ReportPeriod(ledger, [schedule.first_day, schedule.last_day], rules)
+        payments = period.relevant_payments(ledger.payments)
+        self.spells = materialize(report_spells(period.statements, payments, schedule, rules))
 
     def new_rows(self, baseline: DataFrame | None = None) -> DataFrame:
         """The cells that each run reports, with its id and day. The first run is compared with ``baseline``."""

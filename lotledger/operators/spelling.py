@@ -1,8 +1,11 @@
 """Finding texts that are one typing slip apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.operators.joins import broadcast_if_small
+from lotledger.session import materialize
+
 
 def one_slip_pairs(texts: DataFrame) -> DataFrame:
     """Every pair of rows, as structs ``a`` and ``b``, whose ``text`` differs by one insertion, removal or replacement.
@@ -16,9 +19,12 @@ def one_slip_pairs(texts: DataFrame) -> DataFrame:
     shortened = texts.select("id", "text", F.explode(F.sequence(F.lit(1), F.length(text))).alias("at")).select(
         "id", "at", F.xxhash64(F.overlay(text, F.lit(""), at, 1)).alias("rest")
     )
-    # Spark's size estimate ignores the explode, so without the hint it might broadcast a side.
-    replaced = shortened.join(shortened.withColumnRenamed("id", "other_id").hint("merge"), ["rest", "at"])
-    inserted = shortened.join(texts.select(F.col("id").alias("other_id"), F.xxhash64(text).alias("rest")), "rest")
+    # Texts that share a shortened text and its position differ in one character, so the alphabet bounds the window.
+    sharers = F.count("*").over(Window.partitionBy("rest", "at"))
+    shared = materialize(shortened.withColumn("sharers", sharers).where(F.col("sharers") > 1).drop("sharers"))
+    replaced = shared.join(broadcast_if_small(shared.withColumnRenamed("id", "other_id")), ["rest", "at"])
+    unshortened = texts.select(F.col("id").alias("other_id"), F.xxhash64(text).alias("rest"))
+    inserted = shortened.join(broadcast_if_small(unshortened), "rest")
     candidates = (
         replaced.where(F.col("id") < F.col("other_id"))
         .select("id", "other_id")

@@ -130,7 +130,7 @@ def payments_on_hold(spark: SparkSession, source: str) -> DataFrame:
     return held.join(sent, "statement_no")
 
 
-def statement_number_gaps(spark: SparkSession, source: str, *, block_bits: int = 16) -> DataFrame:
+def statement_number_gaps(spark: SparkSession, source: str, *, block_bits: int = 12) -> DataFrame:
     """The stretches of numbers that are missing between statements, which may be statements lost or removed.
 
     Only a statement that starts or ends an unbroken stretch can border a gap. Those are found within fixed

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.money import sum_or_zero
 from lotledger.operators.edits import EDIT_ORDER, as_unedited, newer_edits
@@ -27,10 +28,13 @@ class VendorBalances(BatchwiseJob):
         super().__init__(ledger, location)
         self.states = KeyedTable(self.spark, f"{self.location}/statements", ["statement_no"])
         self.balances = KeyedTable(self.spark, f"{self.location}/balances", ["vendor_ref"])
+
+    def start(self, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         if not self.states.exists():
-            self.states.replace(as_unedited(ledger.statements).select(*_STATE_COLUMNS))
+            self.states.replace(as_unedited(self.ledger.statements).select(*_STATE_COLUMNS))
         if not self.balances.exists():
             self.balances.replace(_per_vendor(_contributions(self.states.read(), sign=1)))
+        return super().start(files_per_batch, **trigger)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         if self.states.has_batch(batch):

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators.extract import reportable_statements
-from lotledger.operators.joins import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small, lookup
+from lotledger.operators.extract import extract, reportable_statements
+from lotledger.operators.joins import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small, lookup, within_key_ranges
 from lotledger.plans.departments import top_vendors
 from lotledger.plans.totals import vat_liability_split
 from lotledger.rules import REPORT_DAY
 from lotledger.sources.ledger import Ledger
 from lotledger.streaming.running_totals import DISK_STATE_SETTINGS, PaymentTotals
 from tests.support.compare import plan_text
+from tests.support.frames import frame
 from tests.support.settings import session_settings
 
 TINY_SKEW_LIMITS = {
@@ -46,6 +47,21 @@ def test_filters_reach_the_scan_and_dates_are_parsed_once(spark, small_ledger):
     assert plan.count("January") == 1
 
 
+def test_a_large_extract_pushes_key_ranges_into_its_scans(spark, small_ledger, cluster_like):
+    pushed = "".join(re.findall("PushedFilters.*", plan_text(extract(Ledger(spark, small_ledger), REPORT_DAY))))
+    assert pushed.count("GreaterThanOrEqual(statement_no,100)") == 2
+    assert "LessThanOrEqual(sale_id,5)" in pushed
+
+
+@pytest.mark.parametrize("outliers", [[], [-(2**63), 2**63 - 1]])
+def test_key_ranges_keep_every_key_and_leave_out_the_wide_gaps(spark, outliers):
+    keys = [1, *range(10**6, 10**6 + 900, 3), *(2**power for power in range(21, 62)), *outliers]
+    table = frame(spark, [(key,) for key in [None, *keys]], "key bigint")
+    probes = frame(spark, [(key,) for key in [*keys, 3 * 2**59, 3 * 2**55]], "key bigint")
+    assert [row.key for row in probes.where(within_key_ranges(table, "key")).collect()] == keys
+    assert probes.where(within_key_ranges(table.limit(0), "key")).isEmpty()
+
+
 def test_only_the_needed_columns_are_read(spark, small_ledger):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_text(vat_liability_split(spark, small_ledger)))
     assert sorted(re.findall(r"(\w+):", scan) for scan in scans) == [
