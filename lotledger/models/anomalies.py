@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lotledger.functions.payments import entry_date, is_transfer
 from lotledger.functions.text import plain_form
 from lotledger.operators.filters import with_statement_date
-from lotledger.operators.joins import join_sale_type, lookup
+from lotledger.operators.joins import lookup
 from lotledger.operators.ordering import with_position
+from lotledger.operators.parents import join_sale_type
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 

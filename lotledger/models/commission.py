@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import sale_type
-from lotledger.operators.joins import broadcast_if_small, join_statement, lookup
+from lotledger.operators.joins import broadcast_if_small, lookup
 from lotledger.operators.lots import is_sold
+from lotledger.operators.parents import join_statement
 from lotledger.rules import TRAINING_END
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import is_on_hold, trim_or_blank
 from lotledger.operators.filters import payable_statements
-from lotledger.operators.joins import join_sale_type, lookup
+from lotledger.operators.joins import lookup
+from lotledger.operators.parents import join_sale_type
 from lotledger.rules import PREVIOUS_REPORT_DAY, TRAINING_END
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import clean_notes
 from lotledger.operators.filters import has_positive_total, is_sale_held, is_within_lookback, with_statement_date
-from lotledger.operators.joins import is_small, join_client, join_sale, join_vat_rate, within_key_ranges
+from lotledger.operators.joins import is_small, within_key_ranges
 from lotledger.operators.lots import join_line_statement, net_total, statement_proceeds
+from lotledger.operators.parents import join_client, join_sale, join_vat_rate
 from lotledger.operators.payments import daily_transfers
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize

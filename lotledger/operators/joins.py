@@ -1,8 +1,4 @@
-"""Joins from ledger rows to their parents, in shapes that let Spark split a hot key over many tasks.
-
-No join here forces a broadcast of unknown size. Spark broadcasts a side when it has measured it as small,
-and otherwise shuffles and splits oversized partitions.
-"""
+"""Ways of joining that hold up when one key has much of a table, or a side may be too large to broadcast."""
 
 import heapq
 from collections.abc import Sequence
@@ -11,7 +7,6 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import account_name, or_blank, sale_type
 from lotledger.session import materialize
 
 # The session setting for the largest table that is marked for broadcast, and its default.
@@ -88,39 +83,3 @@ class KeysOf:
 
     def pick(self, table: DataFrame) -> DataFrame:
         return lookup(table, self.values, self.keys, "left_semi")
-
-
-def join_sale(statements: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Add ``sale_no`` and ``sale_date``; both are null for an unknown auction."""
-    return statements.join(auctions, "sale_id", "left")
-
-
-def join_sale_type(rows: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Add the ``sale_type`` of each row's ``sale_id``; it is empty for an unknown auction."""
-    return join_sale(rows, auctions).withColumn("sale_type", sale_type()).drop("sale_no", "sale_date")
-
-
-def join_client(rows: DataFrame, clients: DataFrame) -> DataFrame:
-    """Add the ``account_name`` and ``payee`` of each row's ``vendor_ref``; both are null for an unknown vendor."""
-    vendors = clients.select(
-        F.col("client_ref").alias("vendor_ref"),
-        account_name().alias("account_name"),
-        F.col("payee_name").alias("payee"),
-    )
-    return rows.join(vendors, "vendor_ref", "left")
-
-
-def join_statement(rows: DataFrame, statements: DataFrame, how: str = "left") -> DataFrame:
-    """Add the ``sale_id`` and ``vendor_ref`` of each line's or payment's statement."""
-    return rows.join(statements.select("statement_no", "sale_id", "vendor_ref"), "statement_no", how)
-
-
-def join_department(payments: DataFrame, statements: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Add the ``vendor_ref`` and ``sale_type`` of each payment's statement. Without one, the type is empty."""
-    known = join_sale_type(statements, auctions).select("statement_no", "vendor_ref", "sale_type")
-    return payments.join(known, "statement_no", "left").withColumn("sale_type", or_blank("sale_type"))
-
-
-def join_vat_rate(lots: DataFrame, vat_rates: DataFrame) -> DataFrame:
-    """Add ``vat_shown_separately``; it is null for an unknown ``vat_id``."""
-    return lots.join(vat_rates, "vat_id", "left")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import TOTAL, join_amount, split_amount
-from lotledger.operators.joins import join_vat_rate, lookup
+from lotledger.operators.joins import lookup
+from lotledger.operators.parents import join_vat_rate
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY

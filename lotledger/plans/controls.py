@@ -9,8 +9,9 @@ from lotledger.functions.money import AMOUNT, TOTAL, or_zero
 from lotledger.functions.payments import is_transfer, payment_kind
 from lotledger.functions.text import is_on_hold
 from lotledger.operators.extract import reported_transfers
-from lotledger.operators.joins import join_statement, lookup
+from lotledger.operators.joins import lookup
 from lotledger.operators.ordering import OrderedGroups
+from lotledger.operators.parents import join_statement
 from lotledger.operators.payments import dated_payments
 from lotledger.operators.summaries import lower_median
 from lotledger.rules import HALF_PENNY, REPORT_DAY

@@ -11,8 +11,8 @@ from lotledger.functions.payments import payment_kind
 from lotledger.functions.text import or_blank, sale_type
 from lotledger.operators.extract import extract, reported_transfers
 from lotledger.operators.filters import payable_statements
-from lotledger.operators.joins import join_client, join_department, join_sale_type
 from lotledger.operators.lots import is_sold
+from lotledger.operators.parents import join_client, join_department, join_sale_type
 from lotledger.operators.payments import KIND_TOTALS, daily_payments, dated_payments, join_transfer_total
 from lotledger.operators.summaries import level_totals
 from lotledger.rules import HALF_PENNY, LEDGER_START, REPORT_DAY

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import month_start
 from lotledger.functions.money import sum_or_zero
 from lotledger.functions.payments import is_transfer
-from lotledger.operators.joins import join_department, join_statement
 from lotledger.operators.lots import is_sold
+from lotledger.operators.parents import join_department, join_statement
 from lotledger.operators.summaries import level_totals
 from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
@@ -18,7 +18,7 @@ from lotledger.sources.tables import Table
 # A HyperLogLog sketch with 2^14 registers has a standard error of about 0.8%.
 VENDOR_SKETCH_BITS = 14
 # A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 def distinct_vendors_estimate(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:

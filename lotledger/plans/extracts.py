@@ -15,7 +15,7 @@ from lotledger.operators.filters import (
     payable_statements,
     with_statement_date,
 )
-from lotledger.operators.joins import join_sale
+from lotledger.operators.parents import join_sale
 from lotledger.operators.payments import daily_transfers
 from lotledger.rules import HOUSE_RULES, PREVIOUS_REPORT_DAY, REPORT_DAY, ReportRules
 from lotledger.session import work_folder

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import sum_or_zero
-from lotledger.operators.joins import broadcast_if_small, join_statement
+from lotledger.operators.joins import broadcast_if_small
 from lotledger.operators.lots import is_sold
+from lotledger.operators.parents import join_statement
 from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import month_start
 from lotledger.functions.money import TOTAL, or_zero
 from lotledger.functions.payments import entry_date, payment_kind
-from lotledger.operators.joins import broadcast_if_small, join_statement, lookup
+from lotledger.operators.joins import broadcast_if_small, lookup
 from lotledger.operators.lots import (
     GOODS,
     SEPARATED,
@@ -17,6 +17,7 @@ from lotledger.operators.lots import (
     join_lot_totals,
     net_total,
 )
+from lotledger.operators.parents import join_statement
 from lotledger.operators.payments import dated_payments
 from lotledger.rules import HALF_PENNY
 from lotledger.session import materialize

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import dates, money, text
 from lotledger.functions.payments import entry_date
-from lotledger.operators import filters, joins, layout, lots, outbox, payments
+from lotledger.operators import filters, layout, lots, outbox, parents, payments
 from lotledger.operators.cells import to_cells, with_money_as_numbers
 from lotledger.operators.extract import REPORT_ORDER, extract
 from lotledger.operators.ordering import with_position
@@ -92,13 +92,13 @@ def transfer_days(spark: SparkSession, source: str) -> DataFrame:
 def statements_with_sale(spark: SparkSession, source: str) -> DataFrame:
     """Every statement with its auction's number and date."""
     ledger = Ledger(spark, source)
-    return joins.join_sale(ledger.statements, ledger.auctions).select("statement_no", *ledger.auctions.columns)
+    return parents.join_sale(ledger.statements, ledger.auctions).select("statement_no", *ledger.auctions.columns)
 
 
 def statements_with_vendor(spark: SparkSession, source: str) -> DataFrame:
     """Every statement with its vendor's account name and payee."""
     ledger = Ledger(spark, source)
-    named = joins.join_client(ledger.statements, ledger.clients)
+    named = parents.join_client(ledger.statements, ledger.clients)
     return named.select("statement_no", "vendor_ref", "account_name", "payee")
 
 
@@ -131,7 +131,7 @@ def lines_with_lot(spark: SparkSession, source: str) -> DataFrame:
 def lots_with_vat_flag(spark: SparkSession, source: str) -> DataFrame:
     """Every lot with the flag that decides whether its commission is deducted."""
     ledger = Ledger(spark, source)
-    return joins.join_vat_rate(ledger.lots, ledger.vat_rates).select(*LOT_KEY, "vat_id", "vat_shown_separately")
+    return parents.join_vat_rate(ledger.lots, ledger.vat_rates).select(*LOT_KEY, "vat_id", "vat_shown_separately")
 
 
 def goods_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -143,7 +143,7 @@ def net_totals(spark: SparkSession, source: str) -> DataFrame:
     """Every statement's proceeds, charges and net total, by the calculation that the extract uses."""
     ledger = Ledger(spark, source)
     lines = lots.join_line_statement(ledger.lines, ledger.statements, "inner")
-    proceeds = lots.statement_proceeds(lines, joins.join_vat_rate(ledger.lots, ledger.vat_rates))
+    proceeds = lots.statement_proceeds(lines, parents.join_vat_rate(ledger.lots, ledger.vat_rates))
     return (
         ledger.statements.join(proceeds, "statement_no", "left")
         .select("statement_no", "proceeds", "vendor_charges", "vendor_charges_vat")
@@ -188,7 +188,7 @@ def whole_report_layout(spark: SparkSession, source: str, *, as_of: date = REPOR
 def statement_recipients(spark: SparkSession, source: str) -> DataFrame:
     """Who is told, besides the master's recipients, when each statement is paid."""
     ledger = Ledger(spark, source)
-    keyed = joins.join_sale_type(ledger.statements, ledger.auctions).withColumnRenamed("sale_type", "route_key")
+    keyed = parents.join_sale_type(ledger.statements, ledger.auctions).withColumnRenamed("sale_type", "route_key")
     return outbox.route_recipients(keyed, ledger.routes).select("statement_no", "route_key", "recipients", "routed")
 
 

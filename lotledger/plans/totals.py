@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_uk_date
 from lotledger.functions.money import or_zero
-from lotledger.operators.joins import join_vat_rate
 from lotledger.operators.lots import (
     GOODS,
     SEPARATED,
@@ -17,6 +16,7 @@ from lotledger.operators.lots import (
     lot_totals,
     net_total,
 )
+from lotledger.operators.parents import join_vat_rate
 from lotledger.operators.payments import totals_by_kind
 from lotledger.sources.ledger import Ledger
 

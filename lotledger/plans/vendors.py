@@ -9,9 +9,9 @@ from lotledger.functions.money import PENNIES, TOTAL, or_zero, sum_or_zero, to_p
 from lotledger.functions.text import is_on_hold, trim_or_blank
 from lotledger.operators.extract import reported_transfers
 from lotledger.operators.filters import with_statement_date
-from lotledger.operators.joins import join_client, join_statement
 from lotledger.operators.lots import is_sold
 from lotledger.operators.ordering import OrderedGroups
+from lotledger.operators.parents import join_client, join_statement
 from lotledger.operators.payments import KIND_TOTALS, dated_payments, totals_by_kind
 from lotledger.rules import HALF_PENNY, REPORT_DAY
 from lotledger.session import work_folder

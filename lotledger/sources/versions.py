@@ -53,6 +53,14 @@ class Folder:
         if not self._fs.rename(hidden, self._child(name)):
             raise OSError(f"Could not publish {self.path}/{name}")
 
+    def set_extension(self, pattern: str, extension: str) -> None:
+        """Give the files that match a glob pattern another extension."""
+        for status in self._fs.globStatus(self._child(pattern)):
+            file = status.getPath()
+            renamed = self._hadoop_path(file.getParent(), f"{file.getName().rpartition('.')[0]}.{extension}")
+            if not self._fs.rename(file, renamed):
+                raise OSError(f"Could not rename {file}")
+
     @contextmanager
     def new_subfolder(self, prefix: str) -> Iterator[str]:
         """Make a folder with an unused name, and take that folder away again if the block fails."""

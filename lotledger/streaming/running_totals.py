@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.functions.money import TOTAL
 from lotledger.functions.payments import entry_date, is_transfer
-from lotledger.operators.joins import KeysOf, join_department
+from lotledger.operators.joins import KeysOf
+from lotledger.operators.parents import join_department
 from lotledger.operators.payments import totals_by_kind
 from lotledger.session import default_settings, materialize
 from lotledger.sources.ledger import Ledger

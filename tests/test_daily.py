@@ -93,7 +93,7 @@ def test_reports_written_by_many_tasks_join_up_in_order(spark, messy_ledger, clu
     records = sql_rows(messy_ledger, "SELECT sale_type, row_kind, record FROM records ORDER BY position")
     paths = {row.route_key: row.report_path for row in outbox.collect()}
     assert len({path.lower() for path in paths.values()}) == len(paths)
-    assert len(list(Path(paths["master"]).glob("part-*"))) > 1
+    assert len(list(Path(paths["master"]).glob("part-*.csv"))) > 1
     assert report_text(paths.pop("master")) == as_file([REPORT_HEADER, *(record for _, _, record in records)])
     for route_key, path in paths.items():
         own = [record for sale_type, kind, record in records if sale_type == route_key and kind != "separator"]
