@@ -52,7 +52,11 @@ def _run_figures(runs: DataFrame, replay: Replay) -> DataFrame:
 
 
 def transfer_report_history(spark: SparkSession, source: str) -> DataFrame:
-    """For each statement and payment day, when the requested runs showed it and how often they reported it."""
+    """For each statement and payment day, when the requested runs showed it and how often they reported it.
+
+    A row is reported when it first appears, when its rounded transfer changes, and when it returns after an
+    absence. More than one report means that a department was told of the same payment day again.
+    """
     ledger = Ledger(spark, source)
     schedule = Schedule.of(ledger.runs)
     statements = reportable_statements(ledger, schedule.first_day, schedule.last_day)

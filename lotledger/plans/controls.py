@@ -21,7 +21,10 @@ from lotledger.sources.schemas import PAYMENT_DAY_KEY
 
 
 def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
-    """Payments of one statement, day, kind and amount that stand more than once after their reversals."""
+    """Payments of one statement, day, kind and amount that stand more than once after their reversals.
+
+    ``excess`` is what was paid beyond one copy. A payment that was reversed and issued again is not listed.
+    """
     amount, standing = F.col("amount"), F.col("payments") - F.col("reversals")
     keys = ["statement_no", "pay_date", "pay_kind", "amount"]
     return (

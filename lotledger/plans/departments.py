@@ -21,7 +21,11 @@ from lotledger.sources.ledger import Ledger
 
 
 def settlement_rollup(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """The extract totalled by sale, by sale type and overall, counting a statement once however often it was paid."""
+    """The extract totalled by sale, by sale type and overall, counting a statement once however often it was paid.
+
+    The report's subtotals count a statement on each of its payment days, so use these figures for sums that must
+    add up.
+    """
     once = ("amount", "left_to_pay", "net_total")
     sums = [
         *(sum_or_zero(column, "bigint").alias(column) for column in ("statements", "paid_rows")),
@@ -39,7 +43,10 @@ def settlement_rollup(spark: SparkSession, source: str, *, as_of: date = REPORT_
 
 
 def auction_results(spark: SparkSession, source: str) -> DataFrame:
-    """For each auction, what was sold, what commission it earned and how far its vendors are settled."""
+    """For each auction, what was sold, what commission it earned and how far its vendors are settled.
+
+    Every auction has a row, with zeros where it has no lots or statements.
+    """
     ledger = Ledger(spark, source)
     sold = is_sold("hammer_ex_vat")
     offered = ledger.lots.groupBy("sale_id").agg(
@@ -61,7 +68,11 @@ def auction_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Month by month, how each department pays its vendors: by transfer, cheque or offset."""
+    """Month by month, how each department pays its vendors: by transfer, cheque or offset.
+
+    ``transfer_share`` is a share of entries, not of money. ``transfer_change`` is against the calendar month
+    before, and is null if the department paid nothing then.
+    """
     ledger = Ledger(spark, source)
     kind = F.col("pay_kind")
     totals = {"transfer": "bank_transfer", **KIND_TOTALS, "untyped": "untyped_total"}

@@ -37,7 +37,11 @@ class StoredStatements:
 
 
 def statement_merge(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Merge the edits into the stored statements, and return those that exist afterwards."""
+    """Merge the edits into the stored statements, and return those that exist afterwards.
+
+    A statement's last edit replaces, adds or removes its whole row, and is named in ``last_edit_id``. Merging the
+    same edits again changes nothing.
+    """
     ledger = Ledger(spark, source)
     stored = StoredStatements(spark, location or work_folder(spark, "statements"))
     stored.start_from(ledger.statements)
@@ -90,7 +94,11 @@ def new_entries_after_edits(spark: SparkSession, source: str, *, as_of: date = R
 def snapshot_changes(
     spark: SparkSession, source: str, *, as_of: date = NEXT_REPORT_DAY, previous: date = PREVIOUS_REPORT_DAY
 ) -> DataFrame:
-    """The rows added, removed and changed between an earlier run and a run after the edits, with the changed cells."""
+    """The rows added, removed and changed between an earlier run and a run after the edits, with the changed cells.
+
+    Unlike the daily report, this also shows what has disappeared. Rows are paired by statement and payment day, and
+    compared as the text that people see.
+    """
     ledger = Ledger(spark, source)
     old, new = F.col("old"), F.col("new")
     changed_cells = (F.when(old[column] != new[column], column) for column in sorted(REPORT_COLUMNS))

@@ -37,7 +37,11 @@ def paid_statements(
 def snapshot_export(
     spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, location: str | None = None
 ) -> DataFrame:
-    """Store the extract as a CSV snapshot, in place of any earlier one, and return the cells as read back."""
+    """Store the extract as a CSV snapshot, in place of any earlier one, and return the cells as read back.
+
+    Every cell is text as people see it, null being empty, and comes back exactly as it was written. That matters
+    because the next run takes any difference for a new row.
+    """
     baseline = Baseline(spark, location or work_folder(spark, "snapshot"))
     baseline.promote(to_cells(extract(Ledger(spark, source), as_of)), as_of)
     return baseline.read()
@@ -65,7 +69,10 @@ def new_entries(
 def unreported_transfers(
     spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, rules: ReportRules = HOUSE_RULES
 ) -> DataFrame:
-    """Every day's transfer total that the extract leaves out, with the first condition that it fails."""
+    """Every day's transfer total that the extract leaves out, with the first condition that it fails.
+
+    These rows and the extract together account for every non-zero transfer total exactly once.
+    """
     ledger = Ledger(spark, source)
     auctions = ledger.auctions.withColumn("has_auction", F.lit(True))
     conditions = {
@@ -88,7 +95,11 @@ def unreported_transfers(
 
 
 def transfers_missed_by_lookback(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
-    """Transfers entered after their statement had left the lookback, which no daily run can ever report."""
+    """Transfers entered after their statement had left the lookback, which no daily run can ever report.
+
+    There is one row per payment. ``days_after`` runs from the statement date to the day of entry, so back-dating a
+    payment does not hide it.
+    """
     ledger = Ledger(spark, source)
     return (
         ledger.payments.where(is_transfer(rules=rules) & (F.col("amount") != 0))

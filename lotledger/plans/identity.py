@@ -21,7 +21,11 @@ def plain_accounts(clients: DataFrame) -> DataFrame:
 
 
 def shared_payees(spark: SparkSession, source: str) -> DataFrame:
-    """Bank payees that several vendor accounts share, with the money transferred to them: a fraud control."""
+    """Bank payees that several vendor accounts share, with the money transferred to them: a fraud control.
+
+    Payees are compared without regard to case and spacing. One payee behind many different ``account_names``
+    deserves the closest look.
+    """
     ledger = Ledger(spark, source)
     received = (
         join_transfer_total(ledger.statements, ledger.payments)
@@ -67,7 +71,11 @@ def vendor_identity_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def similar_vendor_names(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs of account names that are one typing slip apart, as candidates for merging duplicate vendors."""
+    """Pairs of account names that are one typing slip apart, as candidates for merging duplicate vendors.
+
+    A slip is one character added, dropped or replaced, once case and spacing are evened out. Each pair comes once,
+    with the number of accounts under either name.
+    """
     names = materialize(
         plain_accounts(Ledger(spark, source).clients)
         .groupBy(F.col("name_key").alias("text"))

@@ -68,7 +68,10 @@ def ledger_links(ledger: Ledger) -> list[Link]:
 
 
 def ledger_orphans(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Count the rows without a parent on each link between ledger tables, and store those rows in quarantine."""
+    """Count the rows without a parent on each link between ledger tables, and store those rows in quarantine.
+
+    Each link has one row. A null key is counted apart, and is not an orphan.
+    """
     links = ledger_links(Ledger(spark, source))
     tallies = reduce(DataFrame.union, (link.tally() for link in links))
     tallies = materialize(tallies.groupBy("link", "is_null", "orphan_key").agg(F.sum("rows").alias("rows")))

@@ -44,7 +44,11 @@ def total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Statements whose stored balance disagrees with their total less all the payments entered."""
+    """Statements whose stored balance disagrees with their total less all the payments entered.
+
+    The balance is ``overstated`` or ``understated`` if it is off by more than half a penny, and ``not_comparable``
+    if it or the total is missing. Payments of every kind count.
+    """
     ledger = Ledger(spark, source)
     paid = ledger.payments.groupBy("statement_no").agg(F.sum("amount").alias("paid"))
     difference = F.col("difference")
@@ -59,7 +63,11 @@ def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def month_end_restatement(spark: SparkSession, source: str) -> DataFrame:
-    """How late entries changed each month's total of each payment kind after the month had closed."""
+    """How late entries changed each month's total of each payment kind after the month had closed.
+
+    A payment becomes known in the month of its entry, but not before its own month. ``restated_total`` is the
+    figure as it stood at the end of ``known_month``.
+    """
     by_known_month = Window.partitionBy("pay_month", "pay_kind").orderBy("known_month")
     return (
         dated_payments(Ledger(spark, source).payments)
@@ -74,7 +82,11 @@ def month_end_restatement(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hammer_mismatches(spark: SparkSession, source: str) -> DataFrame:
-    """Sold statement lines whose lot is missing, or whose lot's rows all show another hammer price."""
+    """Sold statement lines whose lot is missing, or whose lot's rows all show another hammer price.
+
+    Equal lines are listed once, with their ``copies``. Prices agree if they are within half a penny, and
+    ``lot_hammer`` is the lot's highest price.
+    """
     ledger = Ledger(spark, source)
     lines = ledger.lines.where(is_sold()).groupBy(*ledger.lines.columns).agg(F.count("*").alias("copies"))
     priced = join_line_lot(join_line_statement(lines, ledger.statements, "inner"), _price_ranges(ledger.lots))

@@ -67,7 +67,11 @@ def paid_statements_refresh(
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
 ) -> DataFrame:
-    """Store the extract of ``previous``, bring it up to ``as_of`` with later payments and edits, and return it."""
+    """Store the extract of ``previous``, bring it up to ``as_of`` with later payments and edits, and return it.
+
+    The result equals a fresh extract. ``row_state`` says whether the refresh inserted a row, updated it or left it
+    unchanged.
+    """
     ledger = Ledger(spark, source)
     stored = StoredExtract(spark, location or work_folder(spark, "paid-statements"))
     stored.start_from(ledger.entered_by(previous), previous)
@@ -116,7 +120,11 @@ class StoredPaymentTotals:
 def payment_totals_refresh(
     spark: SparkSession, source: str, *, previous: date = PREVIOUS_REPORT_DAY, location: str | None = None
 ) -> DataFrame:
-    """Store the totals of payments entered by ``previous``, merge in the later ones, and return what they touched."""
+    """Store the totals of payments entered by ``previous``, merge in the later ones, and return what they touched.
+
+    Payments are often back-dated, so a batch moves old totals. ``was_stored`` and ``previous_transfer`` show what
+    each touched total was before.
+    """
     payments = Ledger(spark, source).payments
     stored = StoredPaymentTotals(spark, location or work_folder(spark, "payment-totals"))
     stored.add(payments.where(entry_date() <= previous), batch=0)

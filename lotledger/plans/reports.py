@@ -26,7 +26,11 @@ def sale_type_reports(
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
 ) -> DataFrame:
-    """Write each department's CSV report of new transfers to a new folder, and return the records written."""
+    """Write each department's CSV report of new transfers to a new folder, and return the records written.
+
+    Rows go by sale date, sale number, statement and payment day. Each sale ends with a subtotal, and a spacer
+    stands between sales. ``position`` counts a department's records below the header.
+    """
     records = lay_out(materialize(new_entries(spark, source, as_of=as_of, previous=previous))).type_records
     write_type_reports(records, location or work_folder(spark, "sale-type-reports"))
     return records.select("sale_type", F.col("type_position").alias("position"), "row_kind", "record")
@@ -40,7 +44,10 @@ def master_report(
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
 ) -> DataFrame:
-    """Write all departments' reports as one CSV report to a new folder, and return the records written."""
+    """Write all departments' reports as one CSV report to a new folder, and return the records written.
+
+    Departments come in the order of their earliest sale, each closed by a separator. There is no grand total.
+    """
     records = lay_out(materialize(new_entries(spark, source, as_of=as_of, previous=previous))).records
     write_master_report(records, location or work_folder(spark, "master-report"))
     return records.select("position", "sale_type", "row_kind", "record")

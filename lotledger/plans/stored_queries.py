@@ -21,6 +21,7 @@ def param_query(ledger: Ledger, text: str, args: dict[str, Any] | list[Any]) ->
 
     The text refers to a table as ``{table_name}``. Statements also have ``statement_date``, auctions also have
     ``sale_type`` and ``is_standing``, and ``{daily_transfers}`` has each statement's transfer total per day.
+    Any other brace in the text is written twice.
     """
     derived = {
         "vendor_statements": lambda: with_statement_date(ledger.statements),

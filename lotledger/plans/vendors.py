@@ -23,7 +23,11 @@ AGE_BANDS = {"days_0_30": 30, "days_31_60": 60, "days_61_90": 90, "days_91_180":
 
 
 def vendor_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Each vendor's lifetime position: statements, lots sold, amounts due and payments by kind."""
+    """Each vendor's lifetime position: statements, lots sold, amounts due and payments by kind.
+
+    Statements without a vendor form one group. Each statement's stored amounts count once, however many lines and
+    payments it has.
+    """
     ledger = Ledger(spark, source)
     sold = ledger.lines.where(is_sold()).groupBy("statement_no").agg(F.count("*").alias("sold_lines"))
     vendors = (
@@ -43,7 +47,11 @@ def vendor_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def aged_payables(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY) -> DataFrame:
-    """What is still owed to each vendor, by the age of the statement."""
+    """What is still owed to each vendor, by the age of the statement.
+
+    It takes the positive stored balances. A statement dated ahead is in the youngest band, and one without a
+    readable date is ``undated``.
+    """
     ledger = Ledger(spark, source)
     age, owed = F.datediff(F.lit(as_of), "statement_date"), F.col("left_to_pay")
     band = F.when(age.isNull(), "undated")

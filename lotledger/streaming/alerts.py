@@ -79,7 +79,10 @@ def overpayments(payments: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def overpayment_alerts_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Raise an alert when the payments entered for a statement first exceed its total, and return the alerts."""
+    """Raise an alert when the payments entered for a statement first exceed its total, and return the alerts.
+
+    An alert stays when a later reversal corrects the overpayment; ``paid_final`` shows whether one did.
+    """
     return OverpaymentAlerts(Ledger(spark, source), location).catch_up()
 
 
@@ -144,5 +147,9 @@ class QuickReversals(BatchwiseJob):
 
 
 def quick_reversals_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Pair transfers with reversals entered within two days, so that departments learn what was withdrawn."""
+    """Pair transfers with reversals entered within two days, so that departments learn what was withdrawn.
+
+    A pair shares its statement and has exactly opposite amounts. Transfers equal in statement, amount and time of
+    entry are one event.
+    """
     return QuickReversals(Ledger(spark, source), location).catch_up()

@@ -38,5 +38,9 @@ class ReportFeed(BatchwiseJob):
 
 
 def incremental_feed(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Feed each requested run's new rows exactly once, and return the feed."""
+    """Feed each requested run's new rows exactly once, and return the feed.
+
+    A run sees the payments entered by its day and is compared with the run just before it, so a row that vanishes
+    and returns is fed again.
+    """
     return ReportFeed(Ledger(spark, source), location).catch_up()

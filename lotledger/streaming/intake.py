@@ -60,5 +60,9 @@ class PaymentIntake(BatchwiseJob):
 
 
 def payment_intake_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Land each arriving payment exactly once, and return what has landed per day of entry and status."""
+    """Land each arriving payment exactly once, and return what has landed per day of entry and status.
+
+    A payment goes to quarantine for the first thing it lacks: a known statement, an amount, a type or a day.
+    Payments have no key, so repeated rows are all kept.
+    """
     return PaymentIntake(Ledger(spark, source), location).catch_up()

@@ -99,5 +99,8 @@ class TransferWindows(BatchwiseJob):
 
 
 def transfer_windows_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
-    """Monitor each department's outgoing transfers over a rolling seven days, by when they were entered."""
+    """Monitor each department's outgoing transfers over a rolling seven days, by when they were entered.
+
+    There is a row for every period with a transfer, the unfinished ones too. Negative transfers are ``reversals``.
+    """
     return TransferWindows(Ledger(spark, source), location).catch_up()
