@@ -29,7 +29,7 @@ def level_totals(rows: DataFrame, levels: Mapping[str, Sequence[str]], *aggregat
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Per key, the number of non-null ``values`` and their exact lower median, for groups of any size."""
+    """Per key, the exact lower median of the non-null values, for groups of any size."""
     counts = rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count()
     ranked = (
         OrderedGroups.of(counts, keys, ["value"])
@@ -38,6 +38,4 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str)
         .rows.fillna(0, ["below", "above"])
     )
     reaches_half = F.col("below") + F.col("count") >= F.col("above")
-    return ranked.groupBy(*keys).agg(
-        F.sum("count").alias("values"), F.min(F.when(reaches_half, F.col("value"))).alias(name)
-    )
+    return ranked.groupBy(*keys).agg(F.min(F.when(reaches_half, F.col("value"))).alias(name))

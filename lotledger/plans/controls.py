@@ -9,7 +9,7 @@ from lotledger.functions.money import AMOUNT, TOTAL, or_zero
 from lotledger.functions.payments import is_transfer, payment_kind
 from lotledger.functions.text import is_on_hold
 from lotledger.operators.extract import reported_transfers
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import KeysOf, broadcast_if_small, lookup
 from lotledger.operators.ordering import OrderedGroups
 from lotledger.operators.parents import join_statement
 from lotledger.operators.payments import dated_payments
@@ -54,9 +54,9 @@ def reversal_matching(spark: SparkSession, source: str) -> DataFrame:
     stored = Ledger(spark, source).payments
     keys = ["statement_no", "pay_kind", "size"]
     payments = stored.where(F.col("statement_no").isNotNull() & (amount != 0))
-    reversed_on = payments.where(amount < 0).select("statement_no").distinct()
     timeline = (
-        lookup(payments, reversed_on, ["statement_no"], "left_semi")
+        KeysOf(payments.where(amount < 0), "statement_no")
+        .pick(payments)
         .groupBy(*stored.columns)
         .agg(F.count("*").alias("copies"))
         .withColumns({"pay_kind": payment_kind(), "size": F.abs(amount), "is_reversal": amount < 0})
@@ -85,15 +85,15 @@ def unusual_transfers(spark: SparkSession, source: str, *, min_transfers: int =
     """
     ledger = Ledger(spark, source)
     amount, usual = F.col("amount"), F.col("usual_amount")
-    transfers = materialize(
-        join_statement(ledger.payments.where(is_transfer() & (amount > 0)), ledger.statements, "inner")
-        .where(F.col("vendor_ref").isNotNull())
-        .select("vendor_ref", "statement_no", "pay_date", "entered_at", "amount")
-    )
-    medians = lower_median(transfers, ["vendor_ref"], amount, "usual_amount").where(F.col("values") >= min_transfers)
-    compared = materialize(lookup(transfers, medians.drop("values"), ["vendor_ref"], "inner"))
-    spread = lower_median(compared, ["vendor_ref"], F.abs(amount - usual).cast(AMOUNT), "spread").drop("values")
-    return lookup(compared, spread, ["vendor_ref"], "inner").where(amount > usual + spreads * F.col("spread"))
+    sent = join_statement(ledger.payments.where(is_transfer() & (amount > 0)), ledger.statements, "inner")
+    sent = materialize(sent.select("vendor_ref", "statement_no", "pay_date", "entered_at", "amount"))
+    regulars = sent.groupBy("vendor_ref").agg(F.count("vendor_ref").alias("sent")).where(F.col("sent") >= min_transfers)
+    transfers = KeysOf(regulars, "vendor_ref").pick(sent)
+    medians = lower_median(transfers, ["vendor_ref"], amount, "usual_amount")
+    compared = lookup(transfers, broadcast_if_small(materialize(medians)), ["vendor_ref"])
+    spread = lower_median(compared, ["vendor_ref"], F.abs(amount - usual).cast(AMOUNT), "spread")
+    above_usual = lookup(compared.where(amount > usual), spread, ["vendor_ref"])
+    return above_usual.where(amount > usual + spreads * F.col("spread"))
 
 
 def audit_sample(

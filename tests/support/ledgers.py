@@ -154,7 +154,8 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         rows += draw.choices(rows, k=len(rows) // 8)
         return draw.sample(rows, len(rows))
 
-    sale_numbers = ["CV1", "CV1", "CV2", "cv1", "VT1", "Z", "", None, 'Ж,"1', "/%1", "to010100 ", "PM281299"]
+    odd_numbers = ["cv1", "VT1", "VT1", "Z", "", None, 'Ж,"1', "/%1", "to010100 ", "PM281299"]
+    auctions = [(sale_id, number, day()) for sale_id, number in enumerate(["CV1", "CV1", "CV2"] * 6 + odd_numbers, 2)]
     numbers = [*range(-1, 70), *range(73, 150), 65_535, 65_536, 65_538, 2**62]
     statements = {number: statement() for number in numbers}
     edits = []
@@ -165,7 +166,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         edits.append((edit_id, datetime(2024, 7, pick(1, 2, 3)), draw.random() < 0.2, number, *values))
     lots = [(key(30), key(6), money(), pick(0, money()), money(), money(), often(key(4))) for _ in range(300)]
     return {
-        "auctions": [(1, "TO010100", "2100-01-01"), *((number, pick(*sale_numbers), day()) for number in range(2, 30))],
+        "auctions": [(1, "TO010100", "2100-01-01"), *auctions],
         "client_accounts": [(ref, name(), often("Dr"), name(), name(), pick(name(), text())) for ref in range(-1, 120)],
         "vendor_statements": [(number, *values) for number, values in statements.items()],
         "statement_payments": repeated([payment() for _ in range(900)]),

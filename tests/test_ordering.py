@@ -59,7 +59,7 @@ def test_no_window_gets_a_whole_large_group(spark):
 def test_lower_median_is_exact(spark):
     rows = skewed_rows()
     values = {group: [v for g, _, v in rows if g == group and v is not None] for group, _, _ in rows}
-    expected = [(group, len(found), statistics.median_low(found)) for group, found in values.items() if found]
+    expected = [(group, statistics.median_low(found)) for group, found in values.items() if found]
     assert bag(lower_median(frame(spark, rows, SCHEMA), ["grp"], F.col("value"), "median")) == bag(expected)
 
 
