@@ -23,7 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Use it where ``table`` is an aggregate and one key may hold much of ``rows``. Spark splits a skewed join
     only if both sides come straight from a shuffle. A plain join would reuse the aggregate's partitioning
-    and leave the hot key in one task; a null-safe join gets shuffles of its own.
+    and leave the hot key in one task; a null-safe join gets shuffles of its own. Two lookups in a row on the
+    same keys would share theirs, so materialize between them.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
