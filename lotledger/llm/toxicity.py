@@ -28,7 +28,7 @@ TOXIC_SCORE = 0.7
 # Hashes this wide almost never collide, so a long clean text does not hit a toxic word's weight by chance.
 FEATURE_BITS = 40
 # A word also counts by its first bytes, so that its inflected forms share what is learned.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
 # Word pairs at these distances: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
 
