@@ -2,18 +2,22 @@
 
 import argparse
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from lotledger.catalog import jobs
 from lotledger.plans.daily import DailyReport
+from lotledger.plans.staging import control_figures, stage
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import build_session
-from lotledger.sources.snapshots import Baseline, read_snapshot
+from lotledger.sources.database import LedgerDatabase
+from lotledger.sources.snapshots import Baseline
 
 logger = logging.getLogger("lotledger")
 
@@ -43,7 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     daily = commands.add_parser("daily", help="report what is new since the last successful run")
-    daily.add_argument("--source", required=True, help="folder of the ledger's Parquet tables")
+    _add_source_arguments(daily)
+    daily.add_argument("--routes", help="folder that holds report_routes.parquet; default: the source folder")
+    daily.add_argument("--stage", action="store_true", help="copy a source folder first, as is done for a database")
     daily.add_argument("--state", required=True, help="folder for the baseline and the run log")
     daily.add_argument("--output", required=True, help="folder for the reports and the outbox")
     daily.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
@@ -52,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--require-baseline", action="store_true", help="stop if there is no earlier run")
     daily.set_defaults(command=_daily)
 
+    staging = commands.add_parser("stage", help="copy the ledger as one consistent reading, with control figures")
+    _add_source_arguments(staging)
+    staging.add_argument("--location", required=True, help="folder for the staged copies")
+    staging.set_defaults(command=_stage)
+
     adopt = commands.add_parser("adopt", help="make an existing CSV snapshot the baseline")
     adopt.add_argument("snapshot", help="CSV file or folder with the report's header")
     adopt.add_argument("--state", required=True, help="the daily job's state folder")
@@ -69,9 +80,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_source_arguments(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder of the ledger's Parquet tables")
+    source.add_argument("--database", type=Path, help="JSON file with the database's url, properties and relations")
+
+
+def _source(arguments: argparse.Namespace) -> str | LedgerDatabase:
+    """A database is described in a file, which keeps its password off the command line."""
+    return arguments.source or LedgerDatabase(**json.loads(arguments.database.read_text("utf-8")))
+
+
+def _stage(arguments: argparse.Namespace) -> None:
+    copy = stage(build_session(), _source(arguments), arguments.location)
+    logger.info("Staged %s", copy.folder)
+    control_figures(copy).show(truncate=False)
+
+
 def _daily(arguments: argparse.Namespace) -> None:
     rules = ReportRules(lookback_days=arguments.lookback_days)
-    job = DailyReport(build_session(), arguments.source, arguments.state, arguments.output, rules)
+    job = DailyReport(
+        build_session(),
+        _source(arguments),
+        arguments.state,
+        arguments.output,
+        rules,
+        routes=arguments.routes,
+        staged=arguments.stage,
+    )
     outbox = job.run(
         arguments.as_of,
         strict=arguments.strict,
@@ -83,8 +119,7 @@ def _daily(arguments: argparse.Namespace) -> None:
 
 
 def _adopt(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    Baseline(spark, f"{arguments.state}/baseline").promote(read_snapshot(spark, arguments.snapshot), arguments.as_of)
+    Baseline(build_session(), f"{arguments.state}/baseline").adopt(arguments.snapshot, arguments.as_of)
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -1,5 +1,7 @@
 """Telling the kinds of payment apart."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,8 @@ def is_transfer(pay_type: Column | str = "pay_type", rules: ReportRules = HOUSE_
 def entry_date() -> Column:
     """The day on which a payment came into the ledger."""
     return F.col("entered_at").cast("date")
+
+
+def is_entered_by(day: date) -> Column:
+    """Whether a run at the end of ``day`` sees a payment. One without a time of entry is seen by every run."""
+    return F.isnull("entered_at") | (entry_date() <= day)

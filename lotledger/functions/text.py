@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotledger.rules import HOUSE_RULES, ReportRules
+
 SALE_TYPE_LENGTH = 2
 
 
@@ -24,9 +26,15 @@ def clean_notes(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"), F.lit(" "))
 
 
-def is_on_hold(notes: Column | str = "notes") -> Column:
-    """Whether a statement's notes have the word "hold", by which staff stop its payment."""
-    return or_blank(notes).rlike(r"(?i)\bhold\b")
+def is_on_hold(notes: Column | str = "notes", rules: ReportRules = HOUSE_RULES) -> Column:
+    """Whether a statement's notes stop its payment: they have a hold wording after their last release wording."""
+    since_release = F.regexp_replace(or_blank(notes), rf"(?is)\A.*{_any_wording(rules.release_wordings)}", "")
+    return since_release.rlike(f"(?i){_any_wording(rules.hold_wordings)}")
+
+
+def _any_wording(wordings: Sequence[str]) -> str:
+    choices = "|".join(r"\s+".join(map(re.escape, wording.split())) for wording in wordings)
+    return rf"\b(?:{choices or '(?!)'})\b"
 
 
 def is_one_of(text: Column | str, words: Sequence[str]) -> Column:

@@ -16,6 +16,7 @@ from lotledger.operators.filters import with_statement_date
 from lotledger.operators.joins import lookup
 from lotledger.operators.ordering import with_position
 from lotledger.operators.parents import join_sale_type
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 
@@ -27,11 +28,11 @@ VENDOR_PRIOR = 3
 _SHOWN = ("statement_no", "vendor_ref", "pay_date", "pay_type", "amount", "entered_at")
 
 
-def payment_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
+def payment_anomaly_scores(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Every distinct transfer with its ``copies``, ``anomaly_score``, ``main_reason`` and ``review_rank`` from 1."""
     traits = _traits()
     bands = F.array(*(band.cast("int") + MAX_BAND for band in traits.values())).alias("bands")
-    transfers = materialize(_transfers_in_context(Ledger(spark, source)).select(*_SHOWN, "copies", bands))
+    transfers = materialize(_transfers_in_context(Ledger(spark, source), rules).select(*_SHOWN, "copies", bands))
 
     parts = {
         name: F.coalesce(F.from_json(F.lit(json.dumps(scores)), "array<double>")[F.col("bands")[trait]], F.lit(0.0))
@@ -42,7 +43,7 @@ def payment_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     return with_position(scored.drop("bands"), [F.desc("anomaly_score"), *_SHOWN], "review_rank")
 
 
-def _transfers_in_context(ledger: Ledger) -> DataFrame:
+def _transfers_in_context(ledger: Ledger, rules: ReportRules) -> DataFrame:
     """Distinct transfers with their statement, how widely the payee is shared and the vendor's usual amount."""
     accounts = ledger.clients.select(F.col("client_ref").alias("vendor_ref"), plain_form("payee_name").alias("payee"))
     sharing = lookup(accounts, accounts.groupBy("payee").agg(F.count("payee").alias("payee_accounts")), ["payee"])
@@ -51,7 +52,8 @@ def _transfers_in_context(ledger: Ledger) -> DataFrame:
         .join(sharing, "vendor_ref", "left")
         .select("statement_no", "vendor_ref", "statement_date", "total", "payee_accounts", "sale_type")
     )
-    distinct = ledger.payments.where(is_transfer()).groupBy(*ledger.payments.columns).agg(F.count("*").alias("copies"))
+    sent = ledger.payments.where(is_transfer(rules=rules))
+    distinct = sent.groupBy(*sent.columns).agg(F.count("*").alias("copies"))
     size = F.log1p(F.abs("amount")).cast("decimal(8,5)")
     transfers = materialize(distinct.join(statements, "statement_no", "left").withColumn("size", size))
 

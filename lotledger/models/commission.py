@@ -10,27 +10,28 @@ from lotledger.functions.text import sale_type
 from lotledger.operators.joins import broadcast_if_small, lookup
 from lotledger.operators.lots import is_sold
 from lotledger.operators.parents import join_statement
-from lotledger.rules import TRAINING_END
+from lotledger.rules import HOUSE_RULES, TRAINING_END, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY
 
 # The share of charged lots that must bear exactly the same low fee for it to count as a minimum fee.
 MINIMUM_FEE_SHARE = 0.001
-# Rates and factors are rounded to this many places and kept below the limit, which bounds their histograms.
-RATIO_PLACES = 4
-RATIO_LIMIT = 10
+# Rates and factors are rounded to this many significant digits, so a histogram has 9,000 bins to a power of ten.
+RATIO_DIGITS = 4
 
 _AMOUNTS = ("hammer_ex_vat", "commission_ex_vat")
 
 
-def commission_model(spark: SparkSession, source: str, *, training_end: date = TRAINING_END) -> DataFrame:
+def commission_model(
+    spark: SparkSession, source: str, *, training_end: date = TRAINING_END, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """The expected commission beside the charged one, for every sold lot of the auctions from ``training_end`` on.
 
     The tariff is a rate per department times a factor per vendor, with a minimum fee. It is learned from the
     earlier auctions by alternating medians, so the odd charges that it is meant to expose do not distort it.
     """
-    lots = materialize(_charged_lots(Ledger(spark, source), training_end))
+    lots = materialize(_charged_lots(Ledger(spark, source), training_end, rules))
     tariff = Tariff.learn(lots.where("is_training"))
     return tariff.apply(lots.where(~F.col("is_training"))).select(*LOT_KEY, *_AMOUNTS, "expected_commission")
 
@@ -67,14 +68,14 @@ class Tariff:
         return rated.withColumn("expected_commission", expected)
 
 
-def _charged_lots(ledger: Ledger, training_end: date) -> DataFrame:
+def _charged_lots(ledger: Ledger, training_end: date, rules: ReportRules) -> DataFrame:
     """The distinct sold lots with a commission and a dated auction, with their department and vendor."""
     auctions = ledger.auctions.where(F.col("sale_date").isNotNull()).select(
         "sale_id", F.upper(sale_type()).alias("department"), (F.col("sale_date") < training_end).alias("is_training")
     )
     listed = join_statement(ledger.lines, ledger.statements, "inner")
     vendors = listed.groupBy(*LOT_KEY).agg(F.min("vendor_ref").alias("vendor_ref"))
-    charged = ledger.lots.where(is_sold("hammer_ex_vat") & F.col("commission_ex_vat").isNotNull())
+    charged = ledger.lots.where(is_sold("hammer_ex_vat", rules) & F.col("commission_ex_vat").isNotNull())
     return lookup(charged.select(*LOT_KEY, *_AMOUNTS).distinct(), vendors, LOT_KEY).join(auctions, "sale_id")
 
 
@@ -91,7 +92,9 @@ def _minimum_fee(training: DataFrame) -> float:
 
 
 def _binned(ratio: Column) -> Column:
-    return F.when(ratio.isNotNull(), F.round(F.least(F.greatest(ratio, F.lit(0)), F.lit(RATIO_LIMIT)), RATIO_PLACES))
+    """Bins that widen with the ratio, on both sides of zero, so that any ratio is kept to the same precision."""
+    width = F.pow(10, F.floor(F.log10(F.abs(ratio))) - (RATIO_DIGITS - 1))
+    return F.when(ratio == 0, 0.0).otherwise(F.rint(ratio / width) * width)
 
 
 def _median(rows: DataFrame, keys: list[str], ratio: Column, name: str) -> DataFrame:

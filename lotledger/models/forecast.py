@@ -1,6 +1,6 @@
 """The cash needed for bank transfers in the coming days."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from lotledger.functions.money import or_zero
 from lotledger.functions.payments import entry_date, is_transfer
 from lotledger.operators.payments import dated_payments
-from lotledger.rules import PREVIOUS_REPORT_DAY
+from lotledger.rules import HOUSE_RULES, PREVIOUS_REPORT_DAY, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 
-LEVEL_WEEKS = 13
-PATTERN_WEEKS = 52
-
 
 def transfer_forecast(
-    spark: SparkSession, source: str, *, as_of: date = PREVIOUS_REPORT_DAY, horizon_days: int = 28
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = PREVIOUS_REPORT_DAY,
+    horizon_days: int = 28,
+    level_weeks: int = 13,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """A forecast for each day after ``as_of``, from the transfers entered by then, beside what was really paid.
 
-    The forecast is the median of recent weekly totals, shared out over the weekdays as transfers usually are.
-    Medians and counts keep a few mistyped amounts from moving it.
+    The forecast is the median total of the last ``level_weeks`` weeks, shared out over the weekdays as the transfers
+    of all history are. Medians and counts keep a few mistyped amounts from moving it.
     """
     day, amount, is_known = F.col("pay_date"), F.col("amount"), entry_date() <= as_of
-    first_day, last_day = as_of - timedelta(weeks=PATTERN_WEEKS, days=-1), as_of + timedelta(days=horizon_days)
     daily = materialize(
         dated_payments(Ledger(spark, source).payments)
-        .where(is_transfer() & day.between(first_day, last_day))
+        .where(is_transfer(rules=rules))
         .groupBy(day)
         .agg(
             F.sum(amount).alias("actual"),
@@ -38,7 +40,7 @@ def transfer_forecast(
     )
     past = daily.where((day <= as_of) & (F.col("known_transfers") > 0))
     weeks = past.groupBy(F.floor(F.datediff(F.lit(as_of), day) / 7).alias("weeks_ago")).sum("known_amount")
-    level = weeks.where(F.col("weeks_ago") < LEVEL_WEEKS).agg(F.median("sum(known_amount)")).scalar()
+    level = weeks.where(F.col("weeks_ago") < level_weeks).agg(F.median("sum(known_amount)")).scalar()
     share = F.col("transfers") / past.agg(F.sum("known_transfers")).scalar()
     weekdays = past.groupBy(F.weekday(day).alias("weekday")).agg(F.sum("known_transfers").alias("transfers"))
     return (

@@ -13,7 +13,7 @@ from lotledger.functions.text import is_on_hold, trim_or_blank
 from lotledger.operators.filters import payable_statements
 from lotledger.operators.joins import lookup
 from lotledger.operators.parents import join_sale_type
-from lotledger.rules import PREVIOUS_REPORT_DAY, TRAINING_END
+from lotledger.rules import HOUSE_RULES, PREVIOUS_REPORT_DAY, TRAINING_END, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 
@@ -29,13 +29,14 @@ def late_payment_model(
     training_end: date = TRAINING_END,
     as_of: date = PREVIOUS_REPORT_DAY,
     grace_days: int = 14,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """The chance of being ``late`` for each statement dated from ``training_end`` to ``as_of``, beside the outcome.
 
     A logistic regression on the earlier statements learns the effects of department, holds, kind of vendor
     and size. Each vendor's own record then shifts the odds, by more the longer that record is.
     """
-    statements = materialize(_labelled_statements(Ledger(spark, source), as_of, grace_days))
+    statements = materialize(_labelled_statements(Ledger(spark, source), as_of, grace_days, rules))
     is_training = F.col("statement_date") < training_end
     scored = _fit(statements.where(is_training)).transform(statements)
     scored = scored.withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
@@ -53,13 +54,13 @@ def late_payment_model(
     )
 
 
-def _labelled_statements(ledger: Ledger, as_of: date, grace_days: int) -> DataFrame:
+def _labelled_statements(ledger: Ledger, as_of: date, grace_days: int, rules: ReportRules) -> DataFrame:
     first_paid = ledger.payments.where(F.col("amount") > 0).groupBy("statement_no").agg(F.min("pay_date").alias("paid"))
     vendors = ledger.clients.select(
         F.col("client_ref").alias("vendor_ref"), (trim_or_blank("company_name") != "").alias("is_company")
     )
     statements = payable_statements(ledger.statements).where(F.col("statement_date") <= as_of)
-    statements = statements.withColumn("on_hold", is_on_hold())
+    statements = statements.withColumn("on_hold", is_on_hold(rules=rules))
     return (
         join_sale_type(statements, ledger.auctions)
         .join(vendors, "vendor_ref", "left")

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.payments import is_transfer
 from lotledger.operators.filters import has_positive_total
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize, side_by_side
 from lotledger.sources.ledger import Ledger
 
 FEATURES = ("log_statements", "log_mean_total", "transfer_share", "open_share")
 
 
-def vendor_segments(spark: SparkSession, source: str, *, segments: int = 5, starts: int = 3) -> DataFrame:
+def vendor_segments(
+    spark: SparkSession, source: str, *, segments: int = 5, starts: int = 3, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Each vendor's four features and segment, by k-means on the features scaled to equal variance.
 
     K-means can settle on a poor grouping, so it is run from several starts and the tightest result is kept.
     """
-    vendors = materialize(vendor_features(Ledger(spark, source)))
+    vendors = materialize(vendor_features(Ledger(spark, source), rules))
     scales = vendors.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales, strict=True) if spread]
     if not scaled:
@@ -30,10 +33,10 @@ def vendor_segments(spark: SparkSession, source: str, *, segments: int = 5, star
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
-def vendor_features(ledger: Ledger) -> DataFrame:
+def vendor_features(ledger: Ledger, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """The features of every vendor, from the statements that owe the vendor something."""
     payments = ledger.payments.groupBy("statement_no").agg(
-        F.count("*").alias("payments"), F.count_if(is_transfer()).alias("transfers")
+        F.count("*").alias("payments"), F.count_if(is_transfer(rules=rules)).alias("transfers")
     )
     statements = F.count("*")
     return (

@@ -1,6 +1,6 @@
 """Applying statement edits, which may come twice and in any order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +38,14 @@ def apply_edits(statements: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(live_statements(deciding_edits(edits)))
 
 
-def newer_edits(states: DataFrame, edits: DataFrame) -> DataFrame:
+def newer_edits(states_of: Callable[[KeysOf], DataFrame], edits: DataFrame) -> DataFrame:
     """The deciding edits that are later than their statement's stored state, which they carry as ``replaced``.
 
-    ``states`` has one edit-shaped row per statement. It keeps deletions too, so that an outdated edit which
-    arrives late cannot bring a statement back.
+    ``states_of`` gives one edit-shaped row for each stored statement among some keys. Deletions are stored too, so
+    that an outdated edit which arrives late cannot bring a statement back.
     """
-    stored = KeysOf(edits, "statement_no").pick(states).select("statement_no", _all_but_key(states).alias("replaced"))
+    states = states_of(KeysOf(edits, "statement_no"))
+    stored = states.select("statement_no", _all_but_key(states).alias("replaced"))
     stored_order = F.struct(*(F.col("replaced")[column].alias(column) for column in EDIT_ORDER))
     return deciding_edits(edits).join(stored, "statement_no", "left").where(F.struct(*EDIT_ORDER) > stored_order)
 

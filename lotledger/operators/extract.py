@@ -1,21 +1,23 @@
 """The main extract: recent statements paid by bank transfer, one row per statement and payment day."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.money import to_pennies
+from lotledger.functions.payments import is_entered_by, is_transfer
 from lotledger.functions.text import clean_notes
-from lotledger.operators.filters import has_positive_total, is_sale_held, is_within_lookback, with_statement_date
-from lotledger.operators.joins import is_small, within_key_ranges
+from lotledger.operators.filters import has_bank_transfer, has_positive_total, is_sale_held, is_within_lookback
+from lotledger.operators.joins import Measured, within_key_ranges
 from lotledger.operators.lots import join_line_statement, net_total, statement_proceeds
 from lotledger.operators.parents import join_client, join_sale, join_vat_rate
 from lotledger.operators.payments import daily_transfers
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
-from lotledger.sources.schemas import REPORT_COLUMNS
+from lotledger.sources.schemas import PAYMENT_DAY_KEY, REPORT_COLUMNS
 
 REPORT_ORDER = ("sale_date", "sale_no", "statement_no", "pay_date")
 
@@ -24,7 +26,7 @@ def reportable_statements(
     ledger: Ledger, first_day: date, last_day: date, rules: ReportRules = HOUSE_RULES
 ) -> DataFrame:
     """The statements that a report from ``first_day`` to ``last_day`` may show, with their date and auction."""
-    recent = with_statement_date(ledger.statements).where(has_positive_total() & is_within_lookback(first_day, rules))
+    recent = ledger.statements_dated_after(first_day - timedelta(rules.lookback_days)).where(has_positive_total())
     return join_sale(recent, ledger.auctions).where(is_sale_held(last_day, rules))
 
 
@@ -54,47 +56,71 @@ class ReportPeriod:
     ):
         self.ledger = ledger
         self.rules = rules
-        picked = materialize(reportable_statements(ledger, min(days), max(days), rules).drop("statement_date_text"))
-        self._scope = _Scope(picked.select("statement_no", "sale_id", *versions))
+        picked = reportable_statements(ledger, min(days), max(days), rules).drop("statement_date_text")
+        self._scope = Scope(picked, versions)
 
         key = ["statement_no", *versions]
         lots = join_vat_rate(self._scope.lots(ledger.lots), ledger.vat_rates)
         proceeds = statement_proceeds(self._scope.lines(ledger.lines, rules), lots, key)
         derived = {"amount": F.col("total"), "notes": clean_notes("notes"), "net_total": net_total(F.col("proceeds"))}
-        statements = (
-            join_client(picked, ledger.clients)
+        self.statements = (
+            join_client(self._scope.statements, ledger.clients)
             .join(proceeds, key, "left")
             .withColumns(derived)
             .select(*(column for column in REPORT_COLUMNS if column not in ("pay_date", "bank_transfer")), *versions)
         )
-        self.statements = materialize(statements) if len(days) > 1 else statements
+
+    def materialized(self) -> "ReportPeriod":
+        """Compute ``statements`` once, for a period of which several extracts will be taken."""
+        self.statements = materialize(self.statements)
+        return self
 
     def extract(self, day: date, payments: DataFrame, version: Column | None = None) -> DataFrame:
         """The extract as of one of the days, from the given payments and the statements that meet ``version``."""
         statements = self.statements if version is None else self.statements.where(version)
-        shown = statements.where(is_within_lookback(day, self.rules) & is_sale_held(day, self.rules))
         transfers = daily_transfers(self.relevant_payments(payments), self.rules)
-        return shown.join(transfers, "statement_no").select(*REPORT_COLUMNS)
+        return statements.where(self._is_shown(day)).join(transfers, "statement_no").select(*REPORT_COLUMNS)
 
     def run_on(self, day: date) -> DataFrame:
         """The extract that a run at the end of one of the days sees: only payments entered by then count."""
         return self.extract(day, self.ledger.entered_by(day).payments)
 
+    def new_since(self, previous: date, day: date) -> DataFrame:
+        """The rows of ``run_on(day)`` that look like no row of ``run_on(previous)``, from one pass over the payments.
+
+        Within one reading of the ledger, only a row's transfer, and whether it is shown, can differ between runs.
+        """
+        totals = (
+            F.sum(F.when(is_entered_by(entered), F.col("amount"))).alias(name)
+            for name, entered in (("bank_transfer", day), ("before", previous))
+        )
+        transfers = self.relevant_payments(self.ledger.payments).where(is_transfer(rules=self.rules))
+        rows = self.statements.join(transfers.groupBy(*PAYMENT_DAY_KEY).agg(*totals), "statement_no")
+        shown_before = F.when(self._is_shown(previous) & (F.col("before") != 0), to_pennies("before"))
+        is_new = self._is_shown(day) & has_bank_transfer() & ~to_pennies("bank_transfer").eqNullSafe(shown_before)
+        return rows.where(is_new).select(*REPORT_COLUMNS)
+
     def relevant_payments(self, payments: DataFrame) -> DataFrame:
         """At least those of the payments that belong to the period's statements."""
         return self._scope.payments(payments)
 
+    def _is_shown(self, day: date) -> Column:
+        return is_within_lookback(day, self.rules) & is_sale_held(day, self.rules)
+
 
-class _Scope:
-    """Filters the scans of the large tables, without a shuffle, towards some materialized statement keys.
+class Scope:
+    """Materializes some ``statements``, and filters the scans of the large tables towards them without a shuffle.
 
     Keys that measure as small are broadcast and filter exactly. Otherwise their ranges filter roughly, and
     the joins that follow drop the rest.
     """
 
-    def __init__(self, keys: DataFrame):
-        self.keys = keys
-        self.ranges = None if is_small(keys) else within_key_ranges(keys, "statement_no")
+    def __init__(self, statements: DataFrame, versions: Sequence[str] = ()):
+        key = ["statement_no", "sale_id", *versions]
+        measured = Measured.of(statements, *key)
+        self.statements = measured.rows
+        self.keys = measured.rows.select(*key)
+        self.ranges = None if measured.is_small else within_key_ranges(self.keys, "statement_no")
 
     def lines(self, lines: DataFrame, rules: ReportRules) -> DataFrame:
         if self.ranges is None:
@@ -109,7 +135,8 @@ class _Scope:
     def lots(self, lots: DataFrame) -> DataFrame:
         sales = self.keys.select("sale_id")
         if self.ranges is not None:
-            sales = materialize(sales.distinct())
-            if not is_small(sales):
+            measured = Measured.of(sales.distinct())
+            sales = measured.rows
+            if not measured.is_small:
                 return lots.where(within_key_ranges(sales, "sale_id"))
         return lots.join(F.broadcast(sales), "sale_id", "left_semi")

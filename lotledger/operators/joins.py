@@ -2,9 +2,10 @@
 
 import heapq
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotledger.session import materialize
@@ -45,9 +46,7 @@ def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
 def is_small(table: DataFrame) -> bool:
     """Whether a materialized table is small enough to broadcast. Spark knows no size for it, so it is measured."""
-    lengths = [f"coalesce(octet_length(string({name})), 0)" for name, kind in table.dtypes if kind != "bigint"]
-    [size] = table.selectExpr(f"sum({' + '.join([str(8 * len(table.columns)), *lengths])})").first()
-    return (size or 0) <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+    return table.select(_fits_a_broadcast(table)).first()[0]
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -55,8 +54,35 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if is_small(table) else "merge")
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Materialized ``rows``, with what was observed as they were written, which spares a job to measure them."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "Measured":
+        """``is_small`` says whether the ``columns``, by default all, may be broadcast."""
+        seen, fits = Observation(), _fits_a_broadcast(rows.select(*columns) if columns else rows)
+        stored = materialize(rows.observe(seen, F.count("*").alias("count"), fits.alias("is_small")))
+        return cls(stored, **seen.get)
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows marked for broadcast if they are small, and otherwise for a shuffled join."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
+
+def _fits_a_broadcast(table: DataFrame) -> Column:
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name, kind in table.dtypes if kind != "bigint"]
+    size = F.expr(f"coalesce(sum({' + '.join([str(8 * len(table.columns)), *lengths])}), 0)")
+    return size <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def within_key_ranges(table: DataFrame, key: str) -> Column:
-    """A condition on an integer ``key`` that all its values in a materialized table meet, as a few ranges.
+    """A condition that all non-null values of ``key`` in a materialized table meet: a few ranges, or one for text.
 
     Put on the other side of a join, it drops rows before the shuffle and lets Parquet skip whole row groups.
     It pays where keys rise with time, as statement numbers do, and loses no match where they do not.
@@ -64,6 +90,8 @@ def within_key_ranges(table: DataFrame, key: str) -> Column:
     lowest, highest = table.agg(F.min(key), F.max(key)).first()
     if lowest is None:
         return F.lit(False)
+    if not isinstance(lowest, int):
+        return F.col(key).between(lowest, highest)
     cell = F.shiftright(key, max(0, (highest - lowest).bit_length() - KEY_CELL_BITS))
     spans = sorted(row[1:] for row in table.groupBy(cell).agg(F.min(key), F.max(key)).dropna().collect())
     gaps = [(earlier[1], later[0]) for earlier, later in pairwise(spans)]
@@ -75,12 +103,18 @@ def within_key_ranges(table: DataFrame, key: str) -> Column:
 class KeysOf:
     """The distinct keys of a batch, for picking the rows that it concerns out of much larger tables.
 
-    While the keys are few enough to broadcast, a table is filtered as it is scanned and is never shuffled whole.
+    The ranges of the integer keys are pushed into a table's scan, so that of a table stored in key order little
+    else is read. While the keys are few enough to broadcast, what is read is never shuffled either.
     """
 
     def __init__(self, batch: DataFrame, *keys: str):
         self.keys = keys
-        self.values = broadcast_if_small(materialize(batch.select(*keys).distinct()))
+        distinct = Measured.of(batch.select(*keys).distinct())
+        self.values = distinct.for_join
+        self._in_range = F.lit(True)
+        for key, kind in distinct.rows.dtypes:
+            if kind in ("int", "bigint"):
+                self._in_range &= within_key_ranges(distinct.rows, key) | F.isnull(key)
 
     def pick(self, table: DataFrame) -> DataFrame:
-        return lookup(table, self.values, self.keys, "left_semi")
+        return lookup(table.where(self._in_range), self.values, self.keys, "left_semi")

@@ -105,9 +105,9 @@ def lot_totals(
     return join_line_lot(lines, per_lot).groupBy(*line_keys, *lot_keys).agg(F.sum("matches").alias("matches"), *totals)
 
 
-def join_lot_totals(ledger: Ledger, measures: Sequence[Measure]) -> DataFrame:
+def join_lot_totals(ledger: Ledger, measures: Sequence[Measure], rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Every statement with its measures, which are null for a statement without lines."""
-    lines = join_line_statement(ledger.lines, ledger.statements, "inner")
+    lines = join_line_statement(ledger.lines, ledger.statements, "inner", rules)
     totals = lot_totals(lines, join_vat_rate(ledger.lots, ledger.vat_rates), measures)
     return ledger.statements.join(totals, "statement_no", "left")
 

@@ -12,7 +12,9 @@ from lotledger.sources.schemas import PAYMENT_DAY_KEY
 KIND_TOTALS = {"cheque": "cheque_total", "contra": "contra_total", "transfer": "bank_transfer"}
 
 
-def totals_by_kind(payments: DataFrame, keys: tuple[str, ...] = PAYMENT_DAY_KEY, *more: Column) -> DataFrame:
+def totals_by_kind(
+    payments: DataFrame, keys: tuple[str, ...] = PAYMENT_DAY_KEY, *more: Column, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Per key, the cheque, contra and transfer totals, followed by the aggregates in ``more``.
 
     A payment of another kind adds zero, so a total is null only if every payment of the group is of its
@@ -22,7 +24,7 @@ def totals_by_kind(payments: DataFrame, keys: tuple[str, ...] = PAYMENT_DAY_KEY,
         F.sum(F.when(F.col("pay_kind") == kind, F.col("amount")).otherwise(0)).alias(column)
         for kind, column in KIND_TOTALS.items()
     ]
-    return payments.withColumn("pay_kind", payment_kind()).groupBy(*keys).agg(*totals, *more)
+    return payments.withColumn("pay_kind", payment_kind(rules=rules)).groupBy(*keys).agg(*totals, *more)
 
 
 def daily_transfers(payments: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
@@ -31,9 +33,10 @@ def daily_transfers(payments: DataFrame, rules: ReportRules = HOUSE_RULES) -> Da
     return transfers.groupBy(*PAYMENT_DAY_KEY).agg(F.sum("amount").alias("bank_transfer")).where(has_bank_transfer())
 
 
-def join_transfer_total(statements: DataFrame, payments: DataFrame) -> DataFrame:
+def join_transfer_total(statements: DataFrame, payments: DataFrame, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Add ``bank_transfer``, the sum of all transfers ever made on each statement; null without any."""
-    totals = payments.where(is_transfer()).groupBy("statement_no").agg(F.sum("amount").alias("bank_transfer"))
+    transfers = payments.where(is_transfer(rules=rules))
+    totals = transfers.groupBy("statement_no").agg(F.sum("amount").alias("bank_transfer"))
     return statements.join(totals, "statement_no", "left")
 
 

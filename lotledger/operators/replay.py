@@ -5,7 +5,6 @@ and whether the statement is reportable. Its history is therefore a few *spells*
 it shows the same row. Working on spells keeps the cost independent of the number of runs.
 """
 
-from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,58 +16,59 @@ from lotledger.functions.payments import entry_date, is_transfer
 from lotledger.operators.cells import to_cells, unseen_rows
 from lotledger.operators.extract import ReportPeriod
 from lotledger.operators.filters import is_standing_sale
+from lotledger.operators.joins import Measured
 from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY, REPORT_COLUMNS
 
-MAX_RUNS = 5_000
-
 
 @dataclass(frozen=True)
 class Schedule:
-    """Requested runs in order of day, then id. A run is known by its index, from 0."""
+    """Any number of requested runs, in order of day, then id. A run is known by its index, from 0.
+
+    Runs of one day all see the same ledger, so whatever changes does so at some day's first run. ``calendar`` has a
+    row for every ``day`` from the first run's to the one after the last run's. It gives the first ``run`` on or after
+    that day, with its ``run_id`` and ``run_date``, and the ``date_before`` of the run before it. The last row stands
+    for the end of the schedule: its ``run`` is the number of runs.
+    """
 
-    run_ids: list[int]
-    days: list[date]
+    calendar: DataFrame
+    count: int
+    first_day: date
+    last_day: date
 
     @classmethod
     def of(cls, runs: DataFrame) -> "Schedule":
-        """Read the run requests. They are a job's parameters, so a list too long to be meant is refused."""
-        requests = runs.orderBy("run_date", "run_id").take(MAX_RUNS + 1)
-        if len(requests) > MAX_RUNS:
-            raise ValueError(f"More than {MAX_RUNS} runs were requested at once; replay them in several batches")
-        return cls([run.run_id for run in requests], [run.run_date for run in requests])
+        """Without runs, the first and last day are so late that next to nothing is read for them."""
+        days = materialize(runs.groupBy("run_date").agg(F.min("run_id").alias("run_id"), F.count("*").alias("runs")))
+        count, first_day, last_day = days.agg(F.sum("runs"), F.min("run_date"), F.max("run_date")).first()
+        end = days.where(F.col("run_date") == last_day).select(F.date_add("run_date", 1).alias("run_date"))
+        # The window sees one row per calendar day, however many runs there are.
+        earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+        calendar = (
+            days.unionByName(end, allowMissingColumns=True)
+            .withColumn("run", F.coalesce(F.sum("runs").over(earlier), F.lit(0)))
+            .withColumn("date_before", F.max("run_date").over(earlier))
+            .withColumn("day", F.explode(F.sequence(F.coalesce(F.date_add("date_before", 1), "run_date"), "run_date")))
+            .drop("runs")
+        )
+        return cls(Measured.of(calendar).for_join, count or 0, first_day or date.max, last_day or date.max)
 
     def __len__(self) -> int:
-        return len(self.days)
-
-    @property
-    def first_day(self) -> date:
-        """Without runs, a day so late that next to nothing is read for it."""
-        return min(self.days, default=date.max)
-
-    @property
-    def last_day(self) -> date:
-        return max(self.days, default=date.max)
+        return self.count
 
-    def run_id(self, index: Column) -> Column:
-        return F.get(F.lit(self.run_ids).cast("array<bigint>"), index)
+    def with_first_runs(self, rows: DataFrame, **days: Column) -> DataFrame:
+        """Add under each name the first run on or after the day given for it, as a struct of the calendar's columns.
 
-    def run_date(self, index: Column) -> Column:
-        return F.get(F.lit(self.days).cast("array<date>"), index)
-
-    def first_run_from(self, day: Column) -> Column:
-        """The index of the first run on or after ``day``; the number of runs if there is none."""
-
-        def search(days: list[date], beyond: int) -> Column:
-            if not days:
-                return F.lit(beyond)
-            middle = len(days) // 2
-            up_to_middle = search(days[:middle], bisect_left(self.days, days[middle]))
-            return F.when(day <= days[middle], up_to_middle).otherwise(search(days[middle + 1 :], beyond))
-
-        return search(sorted(set(self.days)), len(self))
+        Structs compare by their ``run``. A null day, like one after the last run, gets the end of the schedule.
+        """
+        end = F.date_add(F.lit(self.last_day), 1)
+        for name, day in days.items():
+            runs = self.calendar.select("day", F.struct("run", "run_id", "run_date", "date_before").alias(name))
+            within_calendar = F.greatest(F.least(day, end), F.lit(self.first_day))
+            rows = rows.withColumn("day", within_calendar).join(runs, "day").drop("day")
+        return rows
 
 
 def report_spells(
@@ -76,38 +76,40 @@ def report_spells(
 ) -> DataFrame:
     """The spells of each payment day of the reportable ``statements``, whose columns are kept.
 
-    A spell is shown by the runs ``first_run`` to ``last_run`` with the same rounded ``bank_transfer``.
-    ``is_new`` says that the run before it showed no equal row, and ``is_gone`` that the run after it shows none.
-    A payment day has at most one spell per run, which bounds the windows.
+    A spell is shown, with the same rounded ``bank_transfer``, from the run ``opened`` up to but not including the
+    run ``closed``. ``is_new`` says that the run before it showed no equal row, and ``is_gone`` that the run after it
+    shows none. A payment day has at most one spell per calendar day, which bounds the windows.
     """
-    by_run = Window.partitionBy(*PAYMENT_DAY_KEY).orderBy("seen_from")
+    by_run = Window.partitionBy(*PAYMENT_DAY_KEY).orderBy("seen_from.run")
     entered = (
-        payments.where(is_transfer(rules=rules))
-        .groupBy(*PAYMENT_DAY_KEY, schedule.first_run_from(entry_date()).alias("seen_from"))
+        schedule.with_first_runs(payments.where(is_transfer(rules=rules)), seen_from=entry_date())
+        .groupBy(*PAYMENT_DAY_KEY, "seen_from")
         .agg(F.sum("amount").alias("entered"))
     )
-    held_from = F.when(is_standing_sale(rules), 0).otherwise(schedule.first_run_from(F.col("sale_date")))
-    too_old_from = schedule.first_run_from(F.date_add("statement_date", rules.lookback_days))
+    timed = schedule.with_first_runs(
+        statements,
+        held_from=F.when(is_standing_sale(rules), schedule.first_day).otherwise(F.col("sale_date")),
+        too_old_from=F.date_add("statement_date", rules.lookback_days),
+    )
     spells = (
-        statements.join(entered, "statement_no")
+        timed.join(entered, "statement_no")
         .withColumns(
             {
                 "transferred": F.sum("entered").over(by_run),
-                "first_run": F.greatest("seen_from", held_from),
-                "last_run": F.least(F.lead("seen_from").over(by_run), too_old_from) - 1,
+                "opened": F.greatest("seen_from", "held_from"),
+                "closed": F.least(F.lead("seen_from").over(by_run), "too_old_from"),
             }
         )
-        .where((F.col("transferred") != 0) & (F.col("first_run") <= F.col("last_run")))
+        .where((F.col("transferred") != 0) & (F.col("opened.run") < F.col("closed.run")))
         .withColumn("bank_transfer", to_pennies("transferred"))
     )
-    start = F.struct(F.col("first_run").alias("run"), "bank_transfer")
-    follow_on = F.struct((F.col("last_run") + 1).alias("run"), "bank_transfer")
+    start, follow_on = F.struct("opened.run", "bank_transfer"), F.struct("closed.run", "bank_transfer")
     return spells.withColumns(
         {
             "is_new": ~start.eqNullSafe(F.lag(follow_on).over(by_run)),
             "is_gone": ~follow_on.eqNullSafe(F.lead(start).over(by_run)),
         }
-    ).drop("seen_from", "entered", "transferred")
+    ).drop("seen_from", "held_from", "too_old_from", "entered", "transferred")
 
 
 class Replay:
@@ -121,14 +123,12 @@ class Replay:
 
     def new_rows(self, baseline: DataFrame | None = None) -> DataFrame:
         """The cells that each run reports, with its id and day. The first run is compared with ``baseline``."""
-        run = F.col("first_run")
+        run = F.col("opened.run")
         appearing = to_cells(self.spells.where("is_new"))
         if baseline is not None:
             appearing = unseen_rows(appearing.where(run == 0), baseline).unionByName(appearing.where(run > 0))
-        return appearing.select(
-            self.schedule.run_id(run).alias("run_id"), self.schedule.run_date(run).alias("run_date"), *REPORT_COLUMNS
-        )
+        return appearing.select("opened.run_id", "opened.run_date", *REPORT_COLUMNS)
 
     def last_snapshot(self) -> DataFrame:
         """All the cells that the last run shows."""
-        return to_cells(self.spells.where(F.col("last_run") == len(self.schedule) - 1)).select(*REPORT_COLUMNS)
+        return to_cells(self.spells.where(F.col("closed.run") == len(self.schedule))).select(*REPORT_COLUMNS)

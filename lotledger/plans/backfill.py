@@ -1,20 +1,24 @@
 """Replaying a list of report days in one batch, each compared with the run before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import PENNIES, sum_or_zero
+from lotledger.functions.money import PENNIES, or_zero
 from lotledger.functions.text import sale_type
-from lotledger.operators.extract import reportable_statements
+from lotledger.operators.extract import Scope, reportable_statements
+from lotledger.operators.joins import lookup
 from lotledger.operators.replay import Replay, Schedule, report_spells
-from lotledger.session import work_folder
+from lotledger.rules import HOUSE_RULES, ReportRules
+from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY
 from lotledger.sources.snapshots import Baseline
 from lotledger.sources.tables import Table
 
 
-def report_backfill(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def report_backfill(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Catch up on all requested runs, starting without a baseline, and return each run's figures.
 
     ``location`` gets the table ``new_rows``, divided by run, and the last run's snapshot as ``baseline``.
@@ -22,36 +26,47 @@ def report_backfill(spark: SparkSession, source: str, *, location: str | None =
     """
     ledger = Ledger(spark, source)
     location = location or work_folder(spark, "backfill")
-    replay = Replay(ledger, Schedule.of(ledger.runs))
-    Table(spark, f"{location}/new_rows").replace(replay.new_rows(), partition_by=["run_id"])
+    replay = Replay(ledger, Schedule.of(ledger.runs), rules)
+    Table(spark, f"{location}/new_rows").replace(replay.new_rows().hint("rebalance", "run_id"), partition_by=["run_id"])
     if replay.schedule:
         Baseline(spark, f"{location}/baseline").promote(replay.last_snapshot(), replay.schedule.last_day)
     return _run_figures(ledger.runs, replay)
 
 
 def _run_figures(runs: DataFrame, replay: Replay) -> DataFrame:
-    run, is_new = F.col("run"), F.col("is_new")
-    starts, ended = run == F.col("first_run"), run > F.col("last_run")
-    spans = (
-        replay.spells.groupBy("first_run", "last_run", "is_new", "is_gone", sale_type().alias("sale_type"))
-        .agg(F.count("*").alias("spells"), F.sum("bank_transfer").alias("bank_transfer"))
-        .withColumn("run", F.explode(F.sequence("first_run", F.col("last_run") + 1)))
-        .withColumn("run_id", replay.schedule.run_id(run))
-    )
-    return (
-        runs.join(spans, "run_id", "left")
-        .groupBy("run_id", "run_date")
+    """Spells open and close only at a day's first run, and a snapshot's size is the running balance of the two."""
+
+    def event(moment: str, change: int, is_noticed: str) -> Column:
+        return F.struct(f"{moment}.run_id", F.lit(change).alias("change"), F.col(is_noticed).alias("is_noticed"))
+
+    is_new, is_gone = (F.col("is_noticed") & (F.col("change") == change) for change in (1, -1))
+    events = F.inline(F.array(event("opened", 1, "is_new"), event("closed", -1, "is_gone")))
+    changes = (
+        replay.spells.select(events, "bank_transfer", sale_type().alias("sale_type"))
+        .groupBy("run_id")
         .agg(
-            sum_or_zero(F.when(~ended, F.col("spells")), "bigint").alias("snapshot_rows"),
-            sum_or_zero(F.when(starts & is_new, F.col("spells")), "bigint").alias("new_rows"),
-            sum_or_zero(F.when(ended & F.col("is_gone"), F.col("spells")), "bigint").alias("gone_rows"),
-            sum_or_zero(F.when(starts & is_new, F.col("bank_transfer")), PENNIES).alias("new_transfer"),
-            F.count_distinct(F.when(starts & is_new, F.col("sale_type"))).alias("sale_types"),
+            F.sum("change").alias("change"),
+            F.count_if(is_new).alias("new_rows"),
+            F.count_if(is_gone).alias("gone_rows"),
+            F.sum(F.when(is_new, F.col("bank_transfer"))).alias("new_transfer"),
+            F.count_distinct(F.when(is_new, F.col("sale_type"))).alias("sale_types"),
         )
     )
+    figures = materialize(runs.join(changes, "run_id", "left"))
+    # The window sees one row per calendar day.
+    sizes = figures.groupBy("run_date").agg(F.sum(F.sum("change")).over(Window.orderBy("run_date")).alias("size"))
+    return lookup(figures, sizes, ["run_date"]).select(
+        "run_id",
+        "run_date",
+        or_zero("size", "bigint").alias("snapshot_rows"),
+        or_zero("new_rows", "bigint").alias("new_rows"),
+        or_zero("gone_rows", "bigint").alias("gone_rows"),
+        or_zero("new_transfer", PENNIES).alias("new_transfer"),
+        or_zero("sale_types", "bigint").alias("sale_types"),
+    )
 
 
-def transfer_report_history(spark: SparkSession, source: str) -> DataFrame:
+def transfer_report_history(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """For each statement and payment day, when the requested runs showed it and how often they reported it.
 
     A row is reported when it first appears, when its rounded transfer changes, and when it returns after an
@@ -59,16 +74,17 @@ def transfer_report_history(spark: SparkSession, source: str) -> DataFrame:
     """
     ledger = Ledger(spark, source)
     schedule = Schedule.of(ledger.runs)
-    statements = reportable_statements(ledger, schedule.first_day, schedule.last_day)
+    statements = reportable_statements(ledger, schedule.first_day, schedule.last_day, rules)
+    scope = Scope(statements.select("statement_no", "sale_id", "sale_no", "sale_date", "statement_date"))
     return (
-        report_spells(statements, ledger.payments, schedule)
+        report_spells(scope.statements, scope.payments(ledger.payments), schedule, rules)
         .groupBy(*PAYMENT_DAY_KEY)
         .agg(
-            schedule.run_date(F.min("first_run")).alias("first_run_date"),
-            schedule.run_date(F.max("last_run")).alias("last_run_date"),
-            F.sum(F.col("last_run") - F.col("first_run") + 1).alias("runs_present"),
+            F.min("opened.run_date").alias("first_run_date"),
+            F.max("closed.date_before").alias("last_run_date"),
+            F.sum(F.col("closed.run") - F.col("opened.run")).alias("runs_present"),
             F.count_if("is_new").alias("times_reported"),
-            F.min_by("bank_transfer", "first_run").alias("first_transfer"),
-            F.max_by("bank_transfer", "first_run").alias("last_transfer"),
+            F.min_by("bank_transfer", "opened.run").alias("first_transfer"),
+            F.max_by("bank_transfer", "opened.run").alias("last_transfer"),
         )
     )

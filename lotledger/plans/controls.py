@@ -14,13 +14,13 @@ from lotledger.operators.ordering import OrderedGroups
 from lotledger.operators.parents import join_statement
 from lotledger.operators.payments import dated_payments
 from lotledger.operators.summaries import lower_median
-from lotledger.rules import HALF_PENNY, REPORT_DAY
+from lotledger.rules import HALF_PENNY, HOUSE_RULES, REPORT_DAY, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY
 
 
-def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Payments of one statement, day, kind and amount that stand more than once after their reversals.
 
     ``excess`` is what was paid beyond one copy. A payment that was reversed and issued again is not listed.
@@ -30,7 +30,7 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     return (
         dated_payments(Ledger(spark, source).payments)
         .where(F.col("statement_no").isNotNull() & (amount != 0))
-        .withColumns({"pay_kind": payment_kind(), "is_reversal": amount < 0, "amount": F.abs(amount)})
+        .withColumns({"pay_kind": payment_kind(rules=rules), "is_reversal": amount < 0, "amount": F.abs(amount)})
         .groupBy(*keys)
         .agg(
             F.count_if(~F.col("is_reversal")).alias("payments"),
@@ -44,7 +44,7 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def reversal_matching(spark: SparkSession, source: str) -> DataFrame:
+def reversal_matching(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Each negative payment with the latest earlier payment that it reverses, and whether they share a day.
 
     Reversals and their candidates are sorted into one timeline per statement, kind and amount, so each
@@ -59,7 +59,7 @@ def reversal_matching(spark: SparkSession, source: str) -> DataFrame:
         .pick(payments)
         .groupBy(*stored.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumns({"pay_kind": payment_kind(), "size": F.abs(amount), "is_reversal": amount < 0})
+        .withColumns({"pay_kind": payment_kind(rules=rules), "size": F.abs(amount), "is_reversal": amount < 0})
     )
     original = F.col("original")
     status = F.when(original.isNull(), "unmatched").when(original.pay_date.eqNullSafe(F.col("pay_date")), "same_date")
@@ -77,7 +77,9 @@ def reversal_matching(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unusual_transfers(spark: SparkSession, source: str, *, min_transfers: int = 10, spreads: int = 20) -> DataFrame:
+def unusual_transfers(
+    spark: SparkSession, source: str, *, min_transfers: int = 10, spreads: int = 20, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Transfers far above what their vendor usually receives, such as a slipped decimal point.
 
     The usual amount is the vendor's median and the spread is the median distance from it. Both are exact, and
@@ -86,7 +88,7 @@ def unusual_transfers(spark: SparkSession, source: str, *, min_transfers: int =
     ledger = Ledger(spark, source)
     amount, usual = F.col("amount"), F.col("usual_amount")
     transfers = materialize(
-        join_statement(ledger.payments.where(is_transfer() & (amount > 0)), ledger.statements, "inner")
+        join_statement(ledger.payments.where(is_transfer(rules=rules) & (amount > 0)), ledger.statements, "inner")
         .where(F.col("vendor_ref").isNotNull())
         .select("vendor_ref", "statement_no", "pay_date", "entered_at", "amount")
     )
@@ -97,14 +99,20 @@ def unusual_transfers(spark: SparkSession, source: str, *, min_transfers: int =
 
 
 def audit_sample(
-    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, first_point: int = 50_000, interval: int = 100_000
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = REPORT_DAY,
+    first_point: int = 50_000,
+    interval: int = 100_000,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """A repeatable monetary-unit sample of the reported transfers.
 
     The transfers are laid end to end by size, and those that cover a selection point are drawn. Every pound
     has the same chance, and a transfer as large as the interval is always drawn.
     """
-    transfers = reported_transfers(Ledger(spark, source), as_of).select(*PAYMENT_DAY_KEY, "bank_transfer")
+    transfers = reported_transfers(Ledger(spark, source), as_of, rules).select(*PAYMENT_DAY_KEY, "bank_transfer")
     size = F.abs("bank_transfer")
 
     def points_up_to(pounds: Column) -> Column:
@@ -121,16 +129,16 @@ def audit_sample(
     )
 
 
-def payments_on_hold(spark: SparkSession, source: str) -> DataFrame:
+def payments_on_hold(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Statements whose notes still put them on hold, although money was sent by transfer or cheque and kept."""
     ledger = Ledger(spark, source)
     sent = (
-        ledger.payments.where(payment_kind().isin("transfer", "cheque"))
+        ledger.payments.where(payment_kind(rules=rules).isin("transfer", "cheque"))
         .groupBy("statement_no")
         .agg(F.sum("amount").alias("paid_out"), F.min(F.when(F.col("amount") > 0, F.col("entered_at"))).alias("since"))
         .where(F.col("paid_out") > HALF_PENNY)
     )
-    held = ledger.statements.where(is_on_hold()).select("statement_no", "vendor_ref", "total", "notes")
+    held = ledger.statements.where(is_on_hold(rules=rules)).select("statement_no", "vendor_ref", "total", "notes")
     return held.join(sent, "statement_no")
 
 

@@ -15,12 +15,14 @@ from lotledger.operators.lots import is_sold
 from lotledger.operators.parents import join_client, join_department, join_sale_type
 from lotledger.operators.payments import KIND_TOTALS, daily_payments, dated_payments, join_transfer_total
 from lotledger.operators.summaries import level_totals
-from lotledger.rules import HALF_PENNY, LEDGER_START, REPORT_DAY
+from lotledger.rules import HALF_PENNY, HOUSE_RULES, LEDGER_START, REPORT_DAY, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 
 
-def settlement_rollup(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def settlement_rollup(
+    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """The extract totalled by sale, by sale type and overall, counting a statement once however often it was paid.
 
     The report's subtotals count a statement on each of its payment days, so use these figures for sums that must
@@ -32,7 +34,7 @@ def settlement_rollup(spark: SparkSession, source: str, *, as_of: date = REPORT_
         *(sum_or_zero(column).alias(column) for column in (*once, "bank_transfer")),
     ]
     sales = (
-        extract(Ledger(spark, source), as_of)
+        extract(Ledger(spark, source), as_of, rules)
         .groupBy("statement_no", or_blank("sale_no").alias("sale_no"), *once)
         .agg(F.count("*").alias("paid_rows"), F.sum("bank_transfer").alias("bank_transfer"))
         .withColumn("statements", F.lit(1))
@@ -42,13 +44,13 @@ def settlement_rollup(spark: SparkSession, source: str, *, as_of: date = REPORT_
     return level_totals(sales, {"sale": ["sale_type", "sale_no"], "type": ["sale_type"]}, *sums)
 
 
-def auction_results(spark: SparkSession, source: str) -> DataFrame:
+def auction_results(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """For each auction, what was sold, what commission it earned and how far its vendors are settled.
 
     Every auction has a row, with zeros where it has no lots or statements.
     """
     ledger = Ledger(spark, source)
-    sold = is_sold("hammer_ex_vat")
+    sold = is_sold("hammer_ex_vat", rules)
     offered = ledger.lots.groupBy("sale_id").agg(
         F.count("*").alias("lots"),
         F.count_if(sold).alias("sold_lots"),
@@ -56,7 +58,7 @@ def auction_results(spark: SparkSession, source: str) -> DataFrame:
         F.sum(F.when(sold, F.col("commission_ex_vat"))).alias("commission"),
     )
     settled = (
-        join_transfer_total(ledger.statements, ledger.payments)
+        join_transfer_total(ledger.statements, ledger.payments, rules)
         .groupBy("sale_id")
         .agg(
             F.count("*").alias("statements"),
@@ -67,7 +69,7 @@ def auction_results(spark: SparkSession, source: str) -> DataFrame:
     return ledger.auctions.join(offered, "sale_id", "left").join(settled, "sale_id", "left").fillna(0)
 
 
-def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
+def payment_method_mix(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Month by month, how each department pays its vendors: by transfer, cheque or offset.
 
     ``transfer_share`` is a share of entries, not of money. ``transfer_change`` is against the calendar month
@@ -79,7 +81,7 @@ def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
     by_month = Window.partitionBy("sale_type").orderBy("pay_month")
     follows_on = F.lag("pay_month").over(by_month) == F.add_months("pay_month", -1)
     change = F.when(follows_on, F.col("bank_transfer") - F.lag("bank_transfer").over(by_month))
-    payments = dated_payments(ledger.payments).withColumn("pay_kind", payment_kind())
+    payments = dated_payments(ledger.payments).withColumn("pay_kind", payment_kind(rules=rules))
     return (
         join_department(payments, ledger.statements, ledger.auctions)
         .groupBy("sale_type", month_start("pay_date").alias("pay_month"))
@@ -92,7 +94,9 @@ def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_vendors(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, places: int = 10) -> DataFrame:
+def top_vendors(
+    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, places: int = 10, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """The vendors who received most by bank transfer in each department over the lookback.
 
     Spark applies the limit on places before the ranking's shuffle too, so no task sees a whole department.
@@ -101,7 +105,7 @@ def top_vendors(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, p
     ranking = Window.partitionBy("sale_type").orderBy(F.desc("bank_transfer"), "vendor_ref")
     transferred = F.sum("bank_transfer").cast(TOTAL).alias("bank_transfer")
     leaders = (
-        reported_transfers(ledger, as_of)
+        reported_transfers(ledger, as_of, rules)
         .where(F.col("vendor_ref").isNotNull())
         .groupBy("statement_no", sale_type().alias("sale_type"), "vendor_ref")
         .agg(transferred)

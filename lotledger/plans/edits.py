@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import parse_money
+from lotledger.functions.money import or_zero, parse_money
+from lotledger.functions.payments import is_transfer
+from lotledger.functions.text import plain_form
 from lotledger.operators.cells import to_cells
 from lotledger.operators.edits import EDIT_ORDER, as_unedited, deciding_edits, live_statements, newer_edits
 from lotledger.operators.extract import ReportPeriod
-from lotledger.operators.joins import differing_rows
+from lotledger.operators.joins import KeysOf, differing_rows
 from lotledger.operators.ordering import OrderedGroups
-from lotledger.rules import NEXT_REPORT_DAY, PREVIOUS_REPORT_DAY, REPORT_DAY
-from lotledger.session import work_folder
+from lotledger.rules import HOUSE_RULES, NEXT_REPORT_DAY, PREVIOUS_REPORT_DAY, REPORT_DAY, ReportRules
+from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY, REPORT_COLUMNS, STATEMENT_VALUES
 from lotledger.sources.tables import KeyedTable, Table
@@ -30,7 +32,7 @@ class StoredStatements:
             self.table.replace(as_unedited(statements))
 
     def merge(self, edits: DataFrame) -> None:
-        self.table.merge(newer_edits(self.table.read(), edits))
+        self.table.merge(newer_edits(self.table.read, edits))
 
     def read(self) -> DataFrame:
         return live_statements(self.table.read(), [F.col("edit_id").alias("last_edit_id")])
@@ -55,29 +57,78 @@ def statement_versions(spark: SparkSession, source: str, *, location: str | None
     An edit that changes nothing starts no version. A deletion ends a version without starting one.
     """
     ledger = Ledger(spark, source)
+    unedited = ledger.statements.join(ledger.edits.select("statement_no").distinct(), "statement_no", "left_anti")
+    only_versions = unedited.withColumn("version_no", F.lit(1))
+    history = _edited_versions(ledger).unionByName(only_versions, allowMissingColumns=True)
+    return Table(spark, location or work_folder(spark, "statement-versions")).replace(history)
+
+
+def payee_change_audit(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
+    """Every version that gives a statement to another vendor, with both payees and the money at stake.
+
+    ``transferred_before`` had been entered by the moment of the change, and ``left_to_pay`` may still go to the new
+    payee. A change stays listed if it is undone later, and a deletion between two versions does not hide it.
+    """
+    ledger = Ledger(spark, source)
+    key = ["statement_no", "version_no"]
+    versions = materialize(_edited_versions(ledger).select(*key, "valid_from", "vendor_ref", "left_to_pay"))
+    before = versions.selectExpr("statement_no", "version_no + 1 AS version_no", "vendor_ref AS old_vendor_ref")
+    changes = materialize(
+        versions.withColumnsRenamed({"valid_from": "changed_at", "vendor_ref": "new_vendor_ref"})
+        .join(before, key)
+        .where(~F.col("new_vendor_ref").eqNullSafe(F.col("old_vendor_ref")))
+    )
+    # Transfers join the changes in one timeline. Having no version, they come before a change of the same instant.
+    transfers = (
+        KeysOf(changes, "statement_no")
+        .pick(ledger.payments.where(is_transfer(rules=rules)))
+        .groupBy("statement_no", F.col("entered_at").alias("changed_at"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    timeline = changes.unionByName(transfers, allowMissingColumns=True)
+    audited = (
+        OrderedGroups.of(timeline, ["statement_no"], ["changed_at", "version_no"])
+        .before(transferred=(F.sum, F.col("amount")))
+        .rows.where(F.col("version_no").isNotNull())
+    )
+    for side in ("old", "new"):
+        payees = ledger.clients.selectExpr(f"client_ref AS {side}_vendor_ref", f"payee_name AS {side}_payee")
+        audited = audited.join(payees, f"{side}_vendor_ref", "left")
+    return audited.select(
+        *key,
+        "changed_at",
+        "old_vendor_ref",
+        "new_vendor_ref",
+        "old_payee",
+        "new_payee",
+        F.coalesce(plain_form("old_payee") == plain_form("new_payee"), F.lit(False)).alias("same_payee"),
+        or_zero("transferred").alias("transferred_before"),
+        "left_to_pay",
+    )
+
+
+def _edited_versions(ledger: Ledger) -> DataFrame:
+    """The versions of the statements that have edits."""
     edited = ledger.edits.select("statement_no").distinct()
     starting = as_unedited(ledger.statements.join(edited, "statement_no", "left_semi"))
     state = F.when(~F.col("is_deleted"), F.struct(*STATEMENT_VALUES)).alias("state")
     events = starting.unionByName(ledger.edits.distinct()).select("statement_no", *EDIT_ORDER, state)
     exists = F.col("state").isNotNull()
-    versions = (
+    version_no = (F.coalesce("earlier_versions", F.lit(0)) + 1).cast("int").alias("version_no")
+    return (
         OrderedGroups.of(events, ["statement_no"], EDIT_ORDER)
         .before(previous=(F.max, F.struct(*EDIT_ORDER, "state")))
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .before(earlier_versions=(F.sum, exists.cast("int")))
         .after(valid_to=(F.min, F.col("edited_at")))
         .rows.where(exists)
-        .select("statement_no", "earlier_versions", F.col("edited_at").alias("valid_from"), "valid_to", "state.*")
+        .select("statement_no", version_no, F.col("edited_at").alias("valid_from"), "valid_to", "state.*")
     )
-    unedited = ledger.statements.join(edited, "statement_no", "left_anti")
-    version_no = (F.coalesce("earlier_versions", F.lit(0)) + 1).cast("int").alias("version_no")
-    history = versions.unionByName(unedited, allowMissingColumns=True).select(
-        "statement_no", version_no, "valid_from", "valid_to", *STATEMENT_VALUES
-    )
-    return Table(spark, location or work_folder(spark, "statement-versions")).replace(history)
 
 
-def new_entries_after_edits(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def new_entries_after_edits(
+    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """The rows that the next report shows because of edits, marking the transfers that were reported before.
 
     Only an edited statement can differ, so both extracts are made for the edited statements alone.
@@ -85,14 +136,19 @@ def new_entries_after_edits(spark: SparkSession, source: str, *, as_of: date = R
     ledger = Ledger(spark, source)
     edited = ledger.statements.join(ledger.edits.select("statement_no").distinct(), "statement_no", "left_semi")
     return (
-        _changes_across_edits(ledger.replacing(vendor_statements=edited), as_of, ledger.payments, as_of)
+        _changes_across_edits(ledger.replacing(vendor_statements=edited), as_of, ledger.payments, as_of, rules)
         .where(F.col("new").isNotNull())
         .select("new.*", F.col("old").isNotNull().alias("reported_before"))
     )
 
 
 def snapshot_changes(
-    spark: SparkSession, source: str, *, as_of: date = NEXT_REPORT_DAY, previous: date = PREVIOUS_REPORT_DAY
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = NEXT_REPORT_DAY,
+    previous: date = PREVIOUS_REPORT_DAY,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """The rows added, removed and changed between an earlier run and a run after the edits, with the changed cells.
 
@@ -102,7 +158,7 @@ def snapshot_changes(
     ledger = Ledger(spark, source)
     old, new = F.col("old"), F.col("new")
     changed_cells = (F.when(old[column] != new[column], column) for column in sorted(REPORT_COLUMNS))
-    return _changes_across_edits(ledger, previous, ledger.entered_by(previous).payments, as_of).select(
+    return _changes_across_edits(ledger, previous, ledger.entered_by(previous).payments, as_of, rules).select(
         F.col("statement_no").cast("bigint"),
         F.nullif("pay_date", F.lit("")).cast("date").alias("pay_date"),
         F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_kind"),
@@ -112,7 +168,9 @@ def snapshot_changes(
     )
 
 
-def _changes_across_edits(ledger: Ledger, old_day: date, old_payments: DataFrame, new_day: date) -> DataFrame:
+def _changes_across_edits(
+    ledger: Ledger, old_day: date, old_payments: DataFrame, new_day: date, rules: ReportRules
+) -> DataFrame:
     """The cells that differ between an extract of the stored statements and one of the edited statements.
 
     A statement without edits is on both sides, and its lots are summed only once.
@@ -121,7 +179,8 @@ def _changes_across_edits(ledger: Ledger, old_day: date, old_payments: DataFrame
     replaced = ledger.edits.select("statement_no", F.lit("old").alias("side")).distinct()
     stored = ledger.statements.join(replaced, "statement_no", "left").fillna("both", ["side"])
     versions = stored.unionByName(live_statements(edits, [F.lit("new").alias("side")]))
-    period = ReportPeriod(ledger.replacing(vendor_statements=versions), [old_day, new_day], versions=["side"])
+    both_sides = ledger.replacing(vendor_statements=versions)
+    period = ReportPeriod(both_sides, [old_day, new_day], rules, versions=["side"]).materialized()
     old = period.extract(old_day, old_payments, F.col("side") != "new")
     new = period.extract(new_day, ledger.payments, F.col("side") != "old")
     return differing_rows(to_cells(old), to_cells(new), PAYMENT_DAY_KEY)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import month_start
 from lotledger.functions.money import sum_or_zero
 from lotledger.functions.payments import is_transfer
+from lotledger.operators.joins import Measured
 from lotledger.operators.lots import is_sold
 from lotledger.operators.parents import join_department, join_statement
 from lotledger.operators.summaries import level_totals
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.tables import Table
@@ -21,13 +23,15 @@ VENDOR_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
 
 
-def distinct_vendors_estimate(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def distinct_vendors_estimate(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """About how many different vendors were paid by transfer, per department, per month, per both and overall.
 
     One sketch per department and month is stored in ``location``, and every level is made from those alone.
     """
     sketches = (
-        _outgoing_transfers(Ledger(spark, source))
+        _outgoing_transfers(Ledger(spark, source), rules)
         .where(F.col("pay_date").isNotNull() & F.col("vendor_ref").isNotNull())
         .groupBy("sale_type", month_start("pay_date").alias("pay_month"))
         .agg(F.count("*").alias("transfers"), F.hll_sketch_agg("vendor_ref", VENDOR_SKETCH_BITS).alias("vendors"))
@@ -46,34 +50,41 @@ def combine_vendor_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def transfer_quantiles_estimate(
-    spark: SparkSession, source: str, *, percent_points: Sequence[int] = (25, 50, 75, 90, 99)
+    spark: SparkSession,
+    source: str,
+    *,
+    percent_points: Sequence[int] = (25, 50, 75, 90, 99),
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Typical and extreme transfer sizes per department, for setting approval limits.
 
-    Each estimate is an amount that was really transferred, to fifteen significant digits.
+    The sketch works in doubles, so its quantiles serve only as probes: each estimate is the stored amount nearest
+    to one.
     """
-    fractions = [point / 100 for point in percent_points]
+    transfers = materialize(_outgoing_transfers(Ledger(spark, source), rules).select("sale_type", "amount"))
+    amount, fractions = F.col("amount").cast("double"), [point / 100 for point in percent_points]
+    probes = transfers.groupBy("sale_type").agg(F.percentile_approx(amount, fractions, QUANTILE_ACCURACY).alias("at"))
+    nearest = (F.min_by("amount", F.struct(F.abs(amount - F.col("at")[n]), "amount")) for n in range(len(fractions)))
     points = F.lit(list(percent_points)).alias("percent_point")
     return (
-        _outgoing_transfers(Ledger(spark, source))
+        transfers.join(Measured.of(probes).for_join, "sale_type")
         .groupBy("sale_type")
-        .agg(
-            F.count("*").alias("transfers"),
-            F.percentile_approx("amount", fractions, QUANTILE_ACCURACY).alias("amount_estimate"),
-        )
+        .agg(F.count("*").alias("transfers"), F.array(*nearest).alias("amount_estimate"))
         .select("sale_type", "transfers", F.inline(F.arrays_zip(points, "amount_estimate")))
         .select("sale_type", "percent_point", "transfers", "amount_estimate")
     )
 
 
-def frequent_vendors_estimate(spark: SparkSession, source: str, *, min_share: float = 0.01) -> DataFrame:
+def frequent_vendors_estimate(
+    spark: SparkSession, source: str, *, min_share: float = 0.01, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """The trade vendors who account for at least ``min_share`` of all sold lots.
 
     Finding a line's vendor already reduces the lines to one count per statement. Adding those counts up costs
     less than feeding a sketch would, so the estimate here has no error at all.
     """
     ledger = Ledger(spark, source)
-    sold = ledger.lines.where(is_sold()).groupBy("statement_no").count()
+    sold = ledger.lines.where(is_sold(rules=rules)).groupBy("statement_no").count()
     vendors = materialize(
         join_statement(sold, ledger.statements, "inner")
         .where(F.col("vendor_ref").isNotNull())
@@ -84,6 +95,6 @@ def frequent_vendors_estimate(spark: SparkSession, source: str, *, min_share: fl
     return counted.where(F.col("line_estimate") >= min_share * F.col("all_lines"))
 
 
-def _outgoing_transfers(ledger: Ledger) -> DataFrame:
-    transfers = ledger.payments.where(is_transfer() & (F.col("amount") > 0))
+def _outgoing_transfers(ledger: Ledger, rules: ReportRules) -> DataFrame:
+    transfers = ledger.payments.where(is_transfer(rules=rules) & (F.col("amount") > 0))
     return join_department(transfers, ledger.statements, ledger.auctions)

@@ -35,7 +35,12 @@ def paid_statements(
 
 
 def snapshot_export(
-    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, location: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = REPORT_DAY,
+    location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Store the extract as a CSV snapshot, in place of any earlier one, and return the cells as read back.
 
@@ -43,7 +48,7 @@ def snapshot_export(
     because the next run takes any difference for a new row.
     """
     baseline = Baseline(spark, location or work_folder(spark, "snapshot"))
-    baseline.promote(to_cells(extract(Ledger(spark, source), as_of)), as_of)
+    baseline.promote(to_cells(extract(Ledger(spark, source), as_of, rules)), as_of)
     return baseline.read()
 
 
@@ -54,15 +59,22 @@ def new_entries(
     as_of: date = REPORT_DAY,
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
-    """The rows of the run for ``as_of`` that the stored snapshot of the run for ``previous`` does not have.
+    """The rows of the run for ``as_of`` that the snapshot stored in ``location`` does not have.
+
+    An empty location first gets the snapshot of the run for ``previous``. One that has a snapshot is only read, and
+    a snapshot with other columns raises ``SchemaMismatch``.
 
     A changed row comes again in full and a vanished row is not reported. Money is returned as the numbers
     that the cells show; the other columns stay text.
     """
-    period = ReportPeriod(Ledger(spark, source), [previous, as_of])
-    baseline = Baseline(spark, location or work_folder(spark, "snapshot"))
-    baseline.promote(to_cells(period.run_on(previous)), previous)
+    ledger, baseline = Ledger(spark, source), Baseline(spark, location or work_folder(spark, "snapshot"))
+    if baseline.day() is None:
+        period = ReportPeriod(ledger, [previous, as_of], rules).materialized()
+        baseline.promote(to_cells(period.run_on(previous)), previous)
+    else:
+        period = ReportPeriod(ledger, [as_of], rules)
     return with_money_as_numbers(unseen_rows(to_cells(period.run_on(as_of)), baseline.read()))
 
 

@@ -9,6 +9,7 @@ from lotledger.operators.graphs import connected_components
 from lotledger.operators.joins import lookup
 from lotledger.operators.payments import join_transfer_total
 from lotledger.operators.spelling import one_slip_pairs
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 
@@ -20,7 +21,7 @@ def plain_accounts(clients: DataFrame) -> DataFrame:
     )
 
 
-def shared_payees(spark: SparkSession, source: str) -> DataFrame:
+def shared_payees(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Bank payees that several vendor accounts share, with the money transferred to them: a fraud control.
 
     Payees are compared without regard to case and spacing. One payee behind many different ``account_names``
@@ -28,7 +29,7 @@ def shared_payees(spark: SparkSession, source: str) -> DataFrame:
     """
     ledger = Ledger(spark, source)
     received = (
-        join_transfer_total(ledger.statements, ledger.payments)
+        join_transfer_total(ledger.statements, ledger.payments, rules)
         .groupBy(F.col("vendor_ref").alias("client_ref"))
         .agg(F.sum("bank_transfer").alias("bank_transfer"))
     )

@@ -10,6 +10,7 @@ from lotledger.functions.money import sum_or_zero
 from lotledger.operators.joins import broadcast_if_small
 from lotledger.operators.lots import is_sold
 from lotledger.operators.parents import join_statement
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY
@@ -53,9 +54,9 @@ class Link:
         return self.children.join(own_keys, self.keys, "left_semi").select(F.lit(self.name).alias("link"), whole)
 
 
-def ledger_links(ledger: Ledger) -> list[Link]:
+def ledger_links(ledger: Ledger, rules: ReportRules = HOUSE_RULES) -> list[Link]:
     vendors = ledger.clients.withColumnRenamed("client_ref", "vendor_ref")
-    sold_lines = join_statement(ledger.lines.where(is_sold()), ledger.statements, "inner")
+    sold_lines = join_statement(ledger.lines.where(is_sold(rules=rules)), ledger.statements, "inner")
     return [
         Link("statement_auction", "statement", ledger.statements, ledger.auctions, ["sale_id"]),
         Link("statement_vendor", "statement", ledger.statements, vendors, ["vendor_ref"]),
@@ -67,12 +68,14 @@ def ledger_links(ledger: Ledger) -> list[Link]:
     ]
 
 
-def ledger_orphans(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def ledger_orphans(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Count the rows without a parent on each link between ledger tables, and store those rows in quarantine.
 
     Each link has one row. A null key is counted apart, and is not an orphan.
     """
-    links = ledger_links(Ledger(spark, source))
+    links = ledger_links(Ledger(spark, source), rules)
     tallies = reduce(DataFrame.union, (link.tally() for link in links))
     tallies = materialize(tallies.groupBy("link", "is_null", "orphan_key").agg(F.sum("rows").alias("rows")))
     is_orphan = F.col("orphan_key").isNotNull()

@@ -19,13 +19,13 @@ from lotledger.operators.lots import (
 )
 from lotledger.operators.parents import join_statement
 from lotledger.operators.payments import dated_payments
-from lotledger.rules import HALF_PENNY
+from lotledger.rules import HALF_PENNY, HOUSE_RULES, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import LOT_KEY
 
 
-def total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def total_reconciliation(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Statements whose stored total disagrees with the total recomputed from their lots.
 
     The recomputed total does not deduct commission whose VAT is not shown separately. A difference that
@@ -35,7 +35,7 @@ def total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     explained = _is_negligible(difference + or_zero("unseparated") + or_zero("unseparated_vat"))
     status = F.when(difference.isNull(), "not_comparable").when(explained, "unseparated_commission")
     return (
-        join_lot_totals(Ledger(spark, source), GOODS + SEPARATED + UNSEPARATED)
+        join_lot_totals(Ledger(spark, source), GOODS + SEPARATED + UNSEPARATED, rules)
         .withColumn("net_total", net_total())
         .withColumn("difference", (F.col("total") - F.col("net_total")).cast(TOTAL))
         .where(~_is_negligible(difference))
@@ -62,7 +62,7 @@ def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def month_end_restatement(spark: SparkSession, source: str) -> DataFrame:
+def month_end_restatement(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """How late entries changed each month's total of each payment kind after the month had closed.
 
     A payment becomes known in the month of its entry, but not before its own month. ``restated_total`` is the
@@ -73,7 +73,7 @@ def month_end_restatement(spark: SparkSession, source: str) -> DataFrame:
         dated_payments(Ledger(spark, source).payments)
         .groupBy(
             month_start("pay_date").alias("pay_month"),
-            payment_kind().alias("pay_kind"),
+            payment_kind(rules=rules).alias("pay_kind"),
             month_start(F.greatest("pay_date", entry_date())).alias("known_month"),
         )
         .agg(F.count("*").alias("entries"), F.sum("amount").alias("amount"))
@@ -81,15 +81,15 @@ def month_end_restatement(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def hammer_mismatches(spark: SparkSession, source: str) -> DataFrame:
+def hammer_mismatches(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Sold statement lines whose lot is missing, or whose lot's rows all show another hammer price.
 
     Equal lines are listed once, with their ``copies``. Prices agree if they are within half a penny, and
     ``lot_hammer`` is the lot's highest price.
     """
     ledger = Ledger(spark, source)
-    lines = ledger.lines.where(is_sold()).groupBy(*ledger.lines.columns).agg(F.count("*").alias("copies"))
-    priced = join_line_lot(join_line_statement(lines, ledger.statements, "inner"), _price_ranges(ledger.lots))
+    lines = ledger.lines.where(is_sold(rules=rules)).groupBy(*ledger.lines.columns).agg(F.count("*").alias("copies"))
+    priced = join_line_lot(join_line_statement(lines, ledger.statements, "inner", rules), _price_ranges(ledger.lots))
     suspects = materialize(priced.where(~_is_at_end_of_range()))
     return suspects.join(_matching_inner_price(suspects, ledger.lots), ledger.lines.columns, "left_anti").select(
         *ledger.lines.columns,
@@ -129,14 +129,15 @@ def _is_negligible(difference: Column) -> Column:
     return F.coalesce(F.abs(difference) <= HALF_PENNY, F.lit(False))
 
 
-def lot_settlement_exceptions(spark: SparkSession, source: str) -> DataFrame:
+def lot_settlement_exceptions(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Sold lots that were never put on a statement, or were settled more than once.
 
     Lines are only counted at first. Statement numbers are gathered afterwards, for the repeated lots alone.
     """
     ledger, key = Ledger(spark, source), list(LOT_KEY)
-    lines = join_statement(ledger.lines.where(is_sold()), ledger.statements, "inner").select(*key, "statement_no")
-    lots = ledger.lots.where(is_sold("hammer_ex_vat")).select(*key, "hammer_ex_vat")
+    sold = ledger.lines.where(is_sold(rules=rules))
+    lines = join_statement(sold, ledger.statements, "inner").select(*key, "statement_no")
+    lots = ledger.lots.where(is_sold("hammer_ex_vat", rules)).select(*key, "hammer_ex_vat")
     exceptions = materialize(
         lots.unionByName(lines, allowMissingColumns=True)
         .groupBy(*key)

@@ -12,7 +12,7 @@ from lotledger.operators.extract import extract
 from lotledger.operators.filters import is_within_lookback
 from lotledger.operators.joins import KeysOf, differing_rows, lookup
 from lotledger.operators.payments import KIND_TOTALS, totals_by_kind
-from lotledger.rules import NEXT_REPORT_DAY, PREVIOUS_REPORT_DAY
+from lotledger.rules import HOUSE_RULES, NEXT_REPORT_DAY, PREVIOUS_REPORT_DAY, ReportRules
 from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY, REPORT_COLUMNS
@@ -22,13 +22,14 @@ from lotledger.sources.tables import KeyedTable
 class StoredExtract:
     """The extract as a stored table. Each row knows what the latest refresh did to it."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, rules: ReportRules = HOUSE_RULES):
         self.table = KeyedTable(spark, location, PAYMENT_DAY_KEY)
+        self.rules = rules
 
     def start_from(self, ledger: Ledger, as_of: date) -> None:
         """Store the extract, unless the table already exists."""
         if not self.table.exists():
-            rows = extract(ledger, as_of).withColumns({"row_state": F.lit("inserted"), "batch": F.lit(0)})
+            rows = extract(ledger, as_of, self.rules).withColumns({"row_state": F.lit("inserted"), "batch": F.lit(0)})
             self.table.replace(rows, as_of=as_of.isoformat(), batch=0)
 
     def refresh(self, ledger: Ledger, as_of: date, changed: DataFrame | None = None) -> None:
@@ -44,11 +45,11 @@ class StoredExtract:
         if changed is not None and last_day <= as_of:
             held_since = ledger.auctions.where((F.col("sale_date") > last_day) & (F.col("sale_date") <= as_of))
             coming_in = ledger.statements.join(held_since, "sale_id", "left_semi").select("statement_no")
-            going_out = stored.where(~is_within_lookback(as_of)).select("statement_no")
+            going_out = stored.where(~is_within_lookback(as_of, self.rules)).select("statement_no")
             affected = KeysOf(changed.select("statement_no").union(coming_in).union(going_out), "statement_no")
             ledger, stored = ledger.replacing(vendor_statements=affected.pick(ledger.statements)), affected.pick(stored)
 
-        differences = materialize(differing_rows(stored, extract(ledger, as_of), PAYMENT_DAY_KEY))
+        differences = materialize(differing_rows(stored, extract(ledger, as_of, self.rules), PAYMENT_DAY_KEY))
         row_state = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("row_state")
         upserts = differences.where(F.col("new").isNotNull()).select("new.*", row_state, F.lit(batch).alias("batch"))
         self.table.merge(upserts, differences.where(F.col("new").isNull()), as_of=as_of.isoformat(), batch=batch)
@@ -66,6 +67,7 @@ def paid_statements_refresh(
     as_of: date = NEXT_REPORT_DAY,
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Store the extract of ``previous``, bring it up to ``as_of`` with later payments and edits, and return it.
 
@@ -73,7 +75,7 @@ def paid_statements_refresh(
     unchanged.
     """
     ledger = Ledger(spark, source)
-    stored = StoredExtract(spark, location or work_folder(spark, "paid-statements"))
+    stored = StoredExtract(spark, location or work_folder(spark, "paid-statements"), rules)
     stored.start_from(ledger.entered_by(previous), previous)
     paid_since = ledger.payments.where(entry_date() > previous).select("statement_no")
     edited = ledger.replacing(vendor_statements=apply_edits(ledger.statements, ledger.edits))
@@ -84,8 +86,9 @@ def paid_statements_refresh(
 class StoredPaymentTotals:
     """Totals per statement and payment day, to which batches of payments numbered from 0 are added."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, rules: ReportRules = HOUSE_RULES):
         self.table = KeyedTable(spark, location, PAYMENT_DAY_KEY)
+        self.rules = rules
 
     def add(self, payments: DataFrame, batch: int) -> None:
         """Add a batch to the totals of its keys. A batch that has been added before changes nothing."""
@@ -93,8 +96,8 @@ class StoredPaymentTotals:
             return
         if batch > 0 and not self.table.has_batch(batch - 1):
             raise ValueError(f"Batch {batch} came before batch {batch - 1}")
-        added = totals_by_kind(payments)
-        stored = KeysOf(payments, *PAYMENT_DAY_KEY).pick(self.table.read()) if batch > 0 else added.limit(0)
+        added = totals_by_kind(payments, rules=self.rules)
+        stored = self.table.read(KeysOf(payments, *PAYMENT_DAY_KEY)) if batch > 0 else added.limit(0)
         earlier = stored.select(*PAYMENT_DAY_KEY, F.struct(*KIND_TOTALS.values()).alias("earlier"))
         totals = (
             F.coalesce(F.col("earlier")[total] + F.col(total), F.col("earlier")[total], total).cast(TOTAL).alias(total)
@@ -118,7 +121,12 @@ class StoredPaymentTotals:
 
 
 def payment_totals_refresh(
-    spark: SparkSession, source: str, *, previous: date = PREVIOUS_REPORT_DAY, location: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    previous: date = PREVIOUS_REPORT_DAY,
+    location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Store the totals of payments entered by ``previous``, merge in the later ones, and return what they touched.
 
@@ -126,7 +134,7 @@ def payment_totals_refresh(
     each touched total was before.
     """
     payments = Ledger(spark, source).payments
-    stored = StoredPaymentTotals(spark, location or work_folder(spark, "payment-totals"))
+    stored = StoredPaymentTotals(spark, location or work_folder(spark, "payment-totals"), rules)
     stored.add(payments.where(entry_date() <= previous), batch=0)
     stored.add(payments.where(entry_date() > previous), batch=1)
     return stored.last_touched()

@@ -5,17 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.extract import extract
-from lotledger.operators.layout import lay_out, sale_amounts, sale_blocks, sale_type_order
+from lotledger.operators.cells import to_cells, with_money_as_numbers
+from lotledger.operators.extract import ReportPeriod, extract
+from lotledger.operators.layout import lay_out, sale_amounts, sale_blocks, sale_type_order, with_place_in_sale
 from lotledger.operators.ordering import with_position
 from lotledger.operators.outbox import run_problems
-from lotledger.plans.extracts import new_entries
-from lotledger.rules import PREVIOUS_REPORT_DAY, REPORT_DAY
+from lotledger.rules import HOUSE_RULES, PREVIOUS_REPORT_DAY, REPORT_DAY, ReportRules
 from lotledger.session import materialize, work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.reports import write_master_report, write_type_reports
 from lotledger.sources.schemas import MONEY_COLUMNS
 from lotledger.sources.tables import Table
+from lotledger.sources.versions import Versions
 
 
 def sale_type_reports(
@@ -25,15 +26,17 @@ def sale_type_reports(
     as_of: date = REPORT_DAY,
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
-    """Write each department's CSV report of new transfers to a new folder, and return the records written.
+    """Write each department's CSV report of new transfers, in place of earlier ones, and return the records.
 
     Rows go by sale date, sale number, statement and payment day. Each sale ends with a subtotal, and a spacer
     stands between sales. ``position`` counts a department's records below the header.
     """
-    records = lay_out(materialize(new_entries(spark, source, as_of=as_of, previous=previous))).type_records
-    write_type_reports(records, location or work_folder(spark, "sale-type-reports"))
-    return records.select("sale_type", F.col("type_position").alias("position"), "row_kind", "record")
+    layout = lay_out(materialize(_new_rows(Ledger(spark, source), as_of, previous, rules)))
+    with Versions(spark, location or work_folder(spark, "sale-type-reports")).draft() as version:
+        write_type_reports(layout, version.path)
+    return layout.type_records.select("sale_type", F.col("type_position").alias("position"), "row_kind", "record")
 
 
 def master_report(
@@ -43,22 +46,26 @@ def master_report(
     as_of: date = REPORT_DAY,
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
-    """Write all departments' reports as one CSV report to a new folder, and return the records written.
+    """Write all departments' reports as one CSV report, in place of any earlier one, and return the records.
 
     Departments come in the order of their earliest sale, each closed by a separator. There is no grand total.
     """
-    records = lay_out(materialize(new_entries(spark, source, as_of=as_of, previous=previous))).records
-    write_master_report(records, location or work_folder(spark, "master-report"))
-    return records.select("position", "sale_type", "row_kind", "record")
+    layout = lay_out(materialize(_new_rows(Ledger(spark, source), as_of, previous, rules)))
+    with Versions(spark, location or work_folder(spark, "master-report")).draft() as version:
+        write_master_report(layout, version.path)
+    return layout.records.select("position", "sale_type", "row_kind", "record")
 
 
-def sale_subtotals(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def sale_subtotals(
+    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """The subtotal of every block of one sale number in the whole extract, numbered in report order.
 
     Values are rounded to pennies before they are added, so a subtotal equals the sum of what a reader sees.
     """
-    blocks = materialize(sale_blocks(sale_amounts(extract(Ledger(spark, source), as_of))))
+    blocks = materialize(sale_blocks(sale_amounts(extract(Ledger(spark, source), as_of, rules))))
     types = sale_type_order(blocks).select("sale_type", "type_seq", "blocks_before")
     return with_position(blocks.join(types, "sale_type"), ["type_seq", "first_date", "sale_no"]).select(
         "sale_type",
@@ -78,9 +85,14 @@ def report_preflight(
     as_of: date = REPORT_DAY,
     previous: date = PREVIOUS_REPORT_DAY,
     location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Store and return the problems on which a strict daily run would stop. No rows means that it may go ahead."""
     ledger = Ledger(spark, source)
-    new_rows = new_entries(spark, source, as_of=as_of, previous=previous)
-    problems = run_problems(ledger.statements, new_rows, ledger.routes)
+    problems = run_problems(ledger.statements, _new_rows(ledger, as_of, previous, rules), ledger.routes)
     return Table(spark, location or work_folder(spark, "problems")).replace(problems)
+
+
+def _new_rows(ledger: Ledger, as_of: date, previous: date, rules: ReportRules) -> DataFrame:
+    rows = ReportPeriod(ledger, [previous, as_of], rules).new_since(previous, as_of)
+    return with_money_as_numbers(to_cells(with_place_in_sale(rows)))

@@ -30,6 +30,16 @@ vendors AS (
         FROM client_accounts
     )
 ),
+holds AS (
+    SELECT statement_no, regexp_matches(
+        string_split_regex(
+            regexp_replace(lower(coalesce(notes, '')), '\s+', ' ', 'g'),
+            '\b(hold (lifted|released|removed)|(release|off|no|not on|no longer on|do not) hold|do not withhold)\b'
+        )[-1],
+        '\b(hold|withhold|withheld|payment held|stop payment|do not pay)\b'
+    ) AS on_hold
+    FROM vendor_statements
+),
 routes AS (
     SELECT route_key, array_to_string(recipients, ', ') AS recipients
     FROM report_routes WHERE list_count(recipients) > 0
@@ -40,6 +50,21 @@ merged_statements AS (
     SELECT * EXCLUDE (edit_id, edited_at, is_deleted), edit_id AS last_edit_id FROM statement_edits
     QUALIFY row_number() OVER (PARTITION BY statement_no ORDER BY edited_at DESC, edit_id DESC) = 1 AND NOT is_deleted
 ),
+statement_changes AS (
+    SELECT statement_no, edited_at, edit_id,
+        CASE WHEN is_deleted IS NOT TRUE THEN struct_pack(
+            sale_id, vendor_ref, statement_date_text, total, left_to_pay, notes, vendor_charges, vendor_charges_vat
+        ) END AS state
+    FROM (SELECT * FROM vendor_statements UNION BY NAME SELECT * FROM statement_edits)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY statement_no ORDER BY edited_at NULLS FIRST, edit_id)
+),
+versions AS (
+    SELECT statement_no, CAST(count(state) OVER history AS INT) AS version_no, edited_at AS valid_from,
+        lead(edited_at) OVER history AS valid_to, state.*
+    FROM statement_changes
+    WINDOW history AS (PARTITION BY statement_no ORDER BY edited_at NULLS FIRST, edit_id)
+    QUALIFY state IS NOT NULL
+),
 -- Statements both as stored and as edited.
 either_statements AS (
     SELECT false AS edited, * FROM vendor_statements

@@ -1,7 +1,7 @@
 WITH balances AS (
-    SELECT vendor_ref, regexp_matches(lower(coalesce(notes, '')), '\bhold\b') AS on_hold,
+    SELECT vendor_ref, on_hold,
         total - (SELECT coalesce(sum(amount), 0) FROM payments WHERE statement_no = s.statement_no) AS balance
-    FROM vendor_statements s WHERE vendor_ref IS NOT NULL
+    FROM vendor_statements s JOIN holds USING (statement_no) WHERE vendor_ref IS NOT NULL
 )
 SELECT vendor_ref, count(*) FILTER (balance > 0.005) AS open_statements,
     coalesce(sum(balance) FILTER (balance > 0.005 AND NOT on_hold), 0) AS due,

@@ -1,16 +1 @@
-WITH events AS (
-    SELECT statement_no, edited_at, edit_id,
-        CASE WHEN is_deleted IS NOT TRUE THEN struct_pack(
-            sale_id, vendor_ref, statement_date_text, total, left_to_pay, notes, vendor_charges, vendor_charges_vat
-        ) END AS state
-    FROM (SELECT * FROM vendor_statements UNION BY NAME SELECT * FROM statement_edits)
-),
-changes AS (
-    SELECT * FROM events
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY statement_no ORDER BY edited_at NULLS FIRST, edit_id)
-)
-SELECT statement_no, CAST(count(state) OVER history AS INT) AS version_no, edited_at AS valid_from,
-    lead(edited_at) OVER history AS valid_to, state.*
-FROM changes
-WINDOW history AS (PARTITION BY statement_no ORDER BY edited_at NULLS FIRST, edit_id)
-QUALIFY state IS NOT NULL
+SELECT * FROM versions

@@ -181,7 +181,7 @@ def sale_type_sequence(spark: SparkSession, source: str, *, as_of: date = REPORT
 
 def whole_report_layout(spark: SparkSession, source: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """The records of a master report in which every row of the extract is new, as on a first run."""
-    rows = with_money_as_numbers(to_cells(extract(Ledger(spark, source), as_of)))
+    rows = with_money_as_numbers(to_cells(layout.with_place_in_sale(extract(Ledger(spark, source), as_of))))
     return layout.lay_out(materialize(rows)).records
 
 

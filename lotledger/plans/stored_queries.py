@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.functions.text import sale_type
 from lotledger.operators.filters import is_standing_sale, with_statement_date
 from lotledger.operators.payments import daily_transfers
-from lotledger.rules import REPORT_DAY
+from lotledger.rules import HOUSE_RULES, REPORT_DAY, ReportRules
 from lotledger.sources.ledger import Ledger
 
 
-def param_query(ledger: Ledger, text: str, args: dict[str, Any] | list[Any]) -> DataFrame:
+def param_query(
+    ledger: Ledger, text: str, args: dict[str, Any] | list[Any], *, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Run ``text`` with ``args`` bound to its ``:name`` or ``?`` markers. The query names the result's columns.
 
     The text refers to a table as ``{table_name}``. Statements also have ``statement_date``, auctions also have
     ``sale_type`` and ``is_standing``, and ``{daily_transfers}`` has each statement's transfer total per day.
     Any other brace in the text is written twice.
     """
+    about_sales = {"sale_type": sale_type(), "is_standing": is_standing_sale(rules)}
     derived = {
         "vendor_statements": lambda: with_statement_date(ledger.statements),
-        "auctions": lambda: ledger.auctions.withColumns({"sale_type": sale_type(), "is_standing": is_standing_sale()}),
-        "daily_transfers": lambda: daily_transfers(ledger.payments),
+        "auctions": lambda: ledger.auctions.withColumns(about_sales),
+        "daily_transfers": lambda: daily_transfers(ledger.payments, rules),
     }
     names = {name for _, name, _, _ in Formatter().parse(text) if name}
     views = {name: derived[name]() if name in derived else ledger.table(name) for name in names}
@@ -34,10 +37,15 @@ def param_query(ledger: Ledger, text: str, args: dict[str, Any] | list[Any]) ->
 
 
 def lookback_query(
-    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, lookbacks: Sequence[int] = (30, 180, 365)
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = REPORT_DAY,
+    lookbacks: Sequence[int] = (30, 180, 365),
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Paid statements per sale type over several lookback periods, from one stored query with a bound cutoff."""
     ledger = Ledger(spark, source)
     text = (resources.files(__package__) / "stored" / "paid_by_sale_type.sql").read_text("utf-8")
-    cutoffs = (as_of - timedelta(days=days) for days in lookbacks)
-    return reduce(DataFrame.union, (param_query(ledger, text, {"as_of": as_of, "cutoff": day}) for day in cutoffs))
+    periods = ({"as_of": as_of, "cutoff": as_of - timedelta(days=days)} for days in lookbacks)
+    return reduce(DataFrame.union, (param_query(ledger, text, period, rules=rules) for period in periods))

@@ -18,24 +18,25 @@ from lotledger.operators.lots import (
 )
 from lotledger.operators.parents import join_vat_rate
 from lotledger.operators.payments import totals_by_kind
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.sources.ledger import Ledger
 
 
-def payment_totals(spark: SparkSession, source: str) -> DataFrame:
+def payment_totals(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Every statement's payments per day, totalled as cheque, contra and bank transfer.
 
     This covers all history, unknown statements and undated payments included. The report shows only the transfers.
     """
-    return totals_by_kind(Ledger(spark, source).payments)
+    return totals_by_kind(Ledger(spark, source).payments, rules=rules)
 
 
-def statement_net_totals(spark: SparkSession, source: str) -> DataFrame:
+def statement_net_totals(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """What is due on every statement, recomputed from its sold lots, commission and charges.
 
     ``commission`` is only that of lots whose VAT is shown separately. Nothing is rounded or defaulted: a statement
     without a matched lot, or with an unknown charge, has a null ``net_total``.
     """
-    return join_lot_totals(Ledger(spark, source), GOODS + SEPARATED).select(
+    return join_lot_totals(Ledger(spark, source), GOODS + SEPARATED, rules).select(
         "statement_no",
         "goods",
         "goods_vat",
@@ -45,28 +46,28 @@ def statement_net_totals(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def vat_liability_split(spark: SparkSession, source: str) -> DataFrame:
+def vat_liability_split(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Each statement's hammer value, split into the part that bears VAT and the part that does not.
 
     There is one row per statement number on a line. A part without lots is null, and a lot whose VAT is unknown is
     in neither part.
     """
     ledger = Ledger(spark, source)
-    lines = join_line_statement(ledger.lines, ledger.statements)
+    lines = join_line_statement(ledger.lines, ledger.statements, rules=rules)
     return lot_totals(lines, ledger.lots, VAT_LIABILITY).drop("matches")
 
 
-def commission_split(spark: SparkSession, source: str) -> DataFrame:
+def commission_split(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Each statement's commission and its VAT, split by whether the VAT is shown separately.
 
     There is one row per statement number on a line. Only the separated part is deducted from the net total.
     """
     ledger = Ledger(spark, source)
-    lines = join_line_statement(ledger.lines, ledger.statements)
+    lines = join_line_statement(ledger.lines, ledger.statements, rules=rules)
     return lot_totals(lines, join_vat_rate(ledger.lots, ledger.vat_rates), SEPARATED + UNSEPARATED).drop("matches")
 
 
-def vat_summary(spark: SparkSession, source: str) -> DataFrame:
+def vat_summary(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Hammer, commission and their VAT per quarter of the statement date and VAT treatment, for the tax return.
 
     Only lots that are on a statement count. Undated statements and lots without a treatment get rows of their own.
@@ -75,7 +76,7 @@ def vat_summary(spark: SparkSession, source: str) -> DataFrame:
     as_stored = (Measure(column, column) for column in ("hammer_vat", "commission_ex_vat", "commission_vat"))
     measures = (*VAT_LIABILITY, *as_stored)
     quarters = ledger.statements.withColumn("quarter_start", F.trunc(parse_uk_date(), "quarter"))
-    lines = join_line_statement(ledger.lines, quarters, "inner").where("sold")
+    lines = join_line_statement(ledger.lines, quarters, "inner", rules).where("sold")
     totals = lot_totals(lines, ledger.lots, measures, line_keys=["quarter_start"], lot_keys=["vat_id"])
     return join_vat_rate(totals.where(F.col("matches") > 0), ledger.vat_rates).select(
         "quarter_start",

@@ -13,7 +13,7 @@ from lotledger.operators.lots import is_sold
 from lotledger.operators.ordering import OrderedGroups
 from lotledger.operators.parents import join_client, join_statement
 from lotledger.operators.payments import KIND_TOTALS, dated_payments, totals_by_kind
-from lotledger.rules import HALF_PENNY, REPORT_DAY
+from lotledger.rules import HALF_PENNY, HOUSE_RULES, REPORT_DAY, ReportRules
 from lotledger.session import work_folder
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.tables import Table
@@ -22,18 +22,18 @@ from lotledger.sources.tables import Table
 AGE_BANDS = {"days_0_30": 30, "days_31_60": 60, "days_61_90": 90, "days_91_180": 180}
 
 
-def vendor_summary(spark: SparkSession, source: str) -> DataFrame:
+def vendor_summary(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """Each vendor's lifetime position: statements, lots sold, amounts due and payments by kind.
 
     Statements without a vendor form one group. Each statement's stored amounts count once, however many lines and
     payments it has.
     """
     ledger = Ledger(spark, source)
-    sold = ledger.lines.where(is_sold()).groupBy("statement_no").agg(F.count("*").alias("sold_lines"))
+    sold = ledger.lines.where(is_sold(rules=rules)).groupBy("statement_no").agg(F.count("*").alias("sold_lines"))
     vendors = (
         with_statement_date(ledger.statements)
         .join(sold, "statement_no", "left")
-        .join(totals_by_kind(ledger.payments, ("statement_no",)), "statement_no", "left")
+        .join(totals_by_kind(ledger.payments, ("statement_no",), rules=rules), "statement_no", "left")
         .groupBy("vendor_ref")
         .agg(
             F.count("*").alias("statements"),
@@ -125,7 +125,7 @@ def _booked_statements(ledger: Ledger) -> DataFrame:
     return dated.select("statement_no", "vendor_ref", "statement_date", "total")
 
 
-def payment_proposal(spark: SparkSession, source: str) -> DataFrame:
+def payment_proposal(spark: SparkSession, source: str, *, rules: ReportRules = HOUSE_RULES) -> DataFrame:
     """What the next payment run should send each vendor, worked out from the payments and not the stored balances.
 
     Open statements are ``due`` unless their notes put them on hold. Whatever the vendor owes back, on overpaid
@@ -135,7 +135,7 @@ def payment_proposal(spark: SparkSession, source: str) -> DataFrame:
     paid = ledger.payments.groupBy("statement_no").agg(F.sum("amount").alias("paid"))
     balance, on_hold = F.col("balance"), F.col("on_hold")
     vendors = (
-        ledger.statements.select("statement_no", "vendor_ref", "total", is_on_hold().alias("on_hold"))
+        ledger.statements.select("statement_no", "vendor_ref", "total", is_on_hold(rules=rules).alias("on_hold"))
         .where(F.col("vendor_ref").isNotNull())
         .join(paid, "statement_no", "left")
         .withColumn("balance", F.col("total") - or_zero("paid"))
@@ -155,32 +155,43 @@ def payment_proposal(spark: SparkSession, source: str) -> DataFrame:
 
 
 def remittance_advices(
-    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, location: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = REPORT_DAY,
+    location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Store and return one advice per vendor and payment day, listing all the statements that it paid.
 
     An advice is one record, so it must fit in a task. ``remittance_advice_pages`` has no such limit.
     """
     ledger = Ledger(spark, source)
-    advices = _advices(_advice_entries(ledger, as_of), ledger.clients)
+    advices = _advices(_advice_entries(ledger, as_of, rules), ledger.clients)
     return Table(spark, location or work_folder(spark, "advices")).replace(advices)
 
 
 def remittance_advice_pages(
-    spark: SparkSession, source: str, *, as_of: date = REPORT_DAY, page_size: int = 20, location: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: date = REPORT_DAY,
+    page_size: int = 20,
+    location: str | None = None,
+    rules: ReportRules = HOUSE_RULES,
 ) -> DataFrame:
     """Store and return the advices cut into numbered pages, each with its own total, for vendors of any size."""
     ledger = Ledger(spark, source)
-    numbered = OrderedGroups.of(_advice_entries(ledger, as_of), ["vendor_ref", "pay_date"], ["statement_no"])
+    numbered = OrderedGroups.of(_advice_entries(ledger, as_of, rules), ["vendor_ref", "pay_date"], ["statement_no"])
     page = F.call_function("div", F.coalesce("earlier", F.lit(0)), F.lit(page_size)) + 1
     entries = numbered.before(earlier=(F.sum, F.lit(1))).rows.withColumn("page", page)
     pages = _advices(entries, ledger.clients, "page").withColumnRenamed("advice_total", "page_total")
     return Table(spark, location or work_folder(spark, "advice-pages")).replace(pages)
 
 
-def _advice_entries(ledger: Ledger, as_of: date) -> DataFrame:
+def _advice_entries(ledger: Ledger, as_of: date, rules: ReportRules) -> DataFrame:
     return (
-        reported_transfers(ledger, as_of)
+        reported_transfers(ledger, as_of, rules)
         .where(F.col("vendor_ref").isNotNull() & F.col("pay_date").isNotNull())
         .select("vendor_ref", "pay_date", "statement_no", "sale_no", to_pennies("bank_transfer").alias("bank_transfer"))
     )

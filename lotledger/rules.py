@@ -16,7 +16,7 @@ NEXT_REPORT_DAY = date(2024, 7, 7)
 
 @dataclass(frozen=True)
 class ReportRules:
-    """What the report counts as a recent statement, a held sale, a sold lot and a bank transfer."""
+    """What the report counts as a recent statement, a held sale, a sold lot, a bank transfer and a hold."""
 
     lookback_days: int = 180
     # Sale numbers of the auctions that are dated far ahead but sell all year.
@@ -25,6 +25,20 @@ class ReportRules:
     # Payment types that are not bank transfers.
     cheque_types: tuple[str, ...] = ("cheque",)
     contra_types: tuple[str, ...] = ("contra", "xko")
+    # Wordings in a statement's notes by which staff stop its payment, and let it go ahead. The last one counts.
+    hold_wordings: tuple[str, ...] = ("hold", "withhold", "withheld", "payment held", "stop payment", "do not pay")
+    release_wordings: tuple[str, ...] = (
+        "hold lifted",
+        "hold released",
+        "hold removed",
+        "release hold",
+        "off hold",
+        "no hold",
+        "not on hold",
+        "no longer on hold",
+        "do not hold",
+        "do not withhold",
+    )
 
 
 HOUSE_RULES = ReportRules()

@@ -2,40 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lotledger.functions.payments import entry_date
+from lotledger.functions.dates import month_start
+from lotledger.functions.payments import is_entered_by
+from lotledger.operators.filters import with_statement_date
 from lotledger.session import side_by_side
-from lotledger.sources.schemas import SCHEMAS, check_schema
+from lotledger.sources.schemas import SCHEMAS, check_identifiers, check_schema, source_schema
+from lotledger.sources.versions import Folder
+
+_STATEMENTS = "vendor_statements"
+# A record of this name beside the tables says that the statements carry their date and are divided by its month.
+_BY_MONTH = "statements_by_month.json"
 
 
 class Ledger:
     """The tables in ``folder``, each a file or folder named ``<table>.parquet``, under their declared schemas.
 
     A table is opened when it is first used, so a job needs only the tables that it reads. DataFrames given
-    by table name stand in for the stored tables.
+    by table name stand in for the stored tables, and ``schemas`` for the declared ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = SCHEMAS, **tables: DataFrame
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.schemas = {**SCHEMAS, **schemas}
         self._given = tables
         self._tables = dict(tables)
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> Ledger:
+        """A ledger whose named tables may differ as ``source_schema`` allows. Other differences raise at once."""
+
+        def schema_of(name: str) -> StructType:
+            found = spark.read.parquet(cls(spark, folder).path(name)).schema
+            check_schema(name, found, accepted := source_schema(name, found))
+            return accepted
+
+        schemas = side_by_side(spark, schema_of, names)
+        check_identifiers(schemas)
+        return cls(spark, folder, dict(zip(names, schemas, strict=True)))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            schema = self.schemas[name]
+            self._tables[name] = self.spark.read.schema(schema).parquet(self.path(name)).drop("statement_month")
         return self._tables[name]
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Store a table that this ledger does not have yet. Statements are dated once, here, and divided by month."""
+        if name != _STATEMENTS:
+            rows.write.parquet(self.path(name))
+            return
+        dated = with_statement_date(rows).withColumn("statement_month", month_start("statement_date"))
+        # Rebalancing gives each month few files, and still spreads a large month over many tasks.
+        by_month = dated.hint("rebalance", "statement_month").sortWithinPartitions("statement_month", "statement_no")
+        by_month.write.partitionBy("statement_month").parquet(self.path(name))
+        if Folder(self.spark, self.path(name)).names():
+            Folder(self.spark, self.folder).write_record(_BY_MONTH, {})
+        else:
+            # Without rows a divided table gets no file at all, and so would lose its columns.
+            rows.limit(0).write.parquet(self.path(name), mode="append")
+
+    def statements_dated_after(self, day: date) -> DataFrame:
+        """The statements whose ``statement_date`` is after ``day``. Of a staged ledger only those months are read."""
+        if _STATEMENTS in self._given or not Folder(self.spark, self.folder).has(_BY_MONTH):
+            return with_statement_date(self.statements).where(F.col("statement_date") > day)
+        schema = f"{self.schemas[_STATEMENTS].toDDL()}, statement_date date, statement_month date"
+        is_later = (F.col("statement_month") >= day.replace(day=1)) & (F.col("statement_date") > day)
+        return self.spark.read.schema(schema).parquet(self.path(_STATEMENTS)).where(is_later).drop("statement_month")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(self.schemas[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches a file or a folder.
@@ -43,20 +92,25 @@ class Ledger:
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail on a missing or mistyped column, which a plain read would fill with nulls or find only later."""
-        spark = self.spark
-        side_by_side(spark, lambda name: check_schema(name, spark.read.parquet(self.path(name)).schema), names)
+
+        def check(name: str) -> None:
+            check_schema(name, self.spark.read.parquet(self.path(name)).schema, self.schemas[name])
+
+        side_by_side(self.spark, check, names)
 
     def replacing(self, **tables: DataFrame) -> Ledger:
         """The same ledger with other contents for some tables."""
-        return Ledger(self.spark, self.folder, **{**self._given, **tables})
+        return Ledger(self.spark, self.folder, self.schemas, **{**self._given, **tables})
 
     def reopened(self) -> Ledger:
         """The same ledger with its stored tables listed afresh, for a long-running job to see new files."""
-        return Ledger(self.spark, self.folder, **self._given)
+        return Ledger(self.spark, self.folder, self.schemas, **self._given)
 
     def entered_by(self, day: date) -> Ledger:
-        """The ledger as a run at the end of ``day`` sees it: without the payments entered later."""
-        return self.replacing(statement_payments=self.payments.where(entry_date() <= day))
+        """The ledger as a run at the end of ``day`` sees it: without the payments known to be entered later."""
+        if "entered_at" not in self.payments.columns:
+            return self
+        return self.replacing(statement_payments=self.payments.where(is_entered_by(day)))
 
     @property
     def auctions(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """The declared schemas of the ledger's tables, and the columns of the report."""
 
+from collections.abc import Iterable
+from itertools import chain
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -12,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -95,14 +99,50 @@ MONEY_COLUMNS = ("amount", "left_to_pay", "net_total", "bank_transfer")
 PAYMENT_DAY_KEY = ("statement_no", "pay_date")
 LOT_KEY = ("sale_id", "lot_no")
 
+# The columns that identify something, each with what it identifies.
+IDENTIFIERS = {
+    "sale_id": "auction",
+    "statement_no": "statement",
+    "client_ref": "vendor",
+    "vendor_ref": "vendor",
+    "lot_no": "lot",
+    "vat_id": "VAT rate",
+}
+
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise ``SchemaMismatch`` if ``found`` lacks a declared column of ``table`` or gives it another type."""
+def check_schema(table: str, found: StructType, declared: StructType) -> None:
+    """Raise ``SchemaMismatch`` if ``found`` lacks a ``declared`` column of ``table`` or gives it another type."""
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
-        for field in SCHEMAS[table]
+        for field in declared
         if types.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
+def source_schema(table: str, found: StructType) -> StructType:
+    """The declared schema of ``table``, changed in the ways in which a source that holds ``found`` may differ.
+
+    Its identifiers may be text, such as lot ``12A``; its payment dates may have a time of day, which then keeps
+    payments apart; and it need not record when a payment was entered. The daily report takes all of these.
+    """
+    types = {field.name.lower(): field.dataType for field in found}
+    columns = {field.name: field.dataType for field in SCHEMAS[table]}
+    for name in columns.keys() & types.keys():
+        if name in IDENTIFIERS and isinstance(types[name], StringType):
+            columns[name] = _TEXT
+        elif name == "pay_date" and isinstance(types[name], TimestampNTZType | TimestampType):
+            columns[name] = types[name]
+    if table == "statement_payments" and "entered_at" not in types:
+        del columns["entered_at"]
+    return _schema(**columns)
+
+
+def check_identifiers(schemas: Iterable[StructType]) -> None:
+    """Raise ``SchemaMismatch`` if something is identified by text in one table and by a number in another."""
+    types = {}
+    for field in chain.from_iterable(schemas):
+        if (thing := IDENTIFIERS.get(field.name)) and types.setdefault(thing, field.dataType) != field.dataType:
+            raise SchemaMismatch(f"Each {thing} is identified by text in one table and by a number in another")

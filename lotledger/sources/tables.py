@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import KeysOf, lookup
 from lotledger.sources.versions import Version, Versions
 
-MAX_CHANGE_SETS = 16
+# A table that is made up of more writes than this has its smaller ones folded together.
+MAX_LAYERS = 8
 
 
-class _Stored:
-    """Parquet data in committed versions, each of which notes the table's schema."""
+class Table:
+    """A table whose contents are those of its latest committed write."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -23,21 +24,36 @@ class _Stored:
         self.versions = Versions(spark, location)
 
     def exists(self) -> bool:
-        return bool(self.versions.names())
+        return self.versions.count() > 0
 
     def has_batch(self, batch: int) -> bool:
         return self.versions.has_batch(batch)
 
     def notes(self) -> dict[str, Any]:
         """What was noted with the latest write."""
-        return self._latest().notes
+        return {name: value for name, value in self._latest().notes.items() if name not in ("schema", "beneath")}
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Make ``rows`` the whole table, and return it as stored."""
+        self._write(rows, rows.schema, partition_by, **notes)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        latest = self._latest()
+        return self._scan(self._schema(latest), *self._layers(latest))
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier writes that are no longer part of the table, and of abandoned ones."""
+        latest = self._latest()
+        earlier = (name for name in self.versions.names() if name < latest.name and name not in self._layers(latest))
+        return [*map(self.versions.path, earlier), *self.versions.abandoned()]
 
     def _write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str] = (), **notes: Any) -> None:
         with self.versions.draft(schema=schema.jsonValue(), **notes) as version:
             rows.write.partitionBy(*partition_by).parquet(version.path)
 
-    def _scan(self, schema: StructType, name: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.versions.path(name)).select(*schema.names)
+    def _scan(self, schema: StructType, *names: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.versions.path, names)).select(*schema.names)
 
     def _latest(self) -> Version:
         latest = self.versions.latest()
@@ -49,92 +65,101 @@ class _Stored:
     def _schema(version: Version) -> StructType:
         return StructType.fromJson(version.notes["schema"])
 
+    @staticmethod
+    def _layers(version: Version | None) -> list[str]:
+        """The writes that make up a version, oldest first."""
+        return [*version.notes.get("beneath", []), version.name] if version else []
 
-class Table(_Stored):
-    """A table whose contents are those of its latest committed write."""
+    def _first_to_fold(self, layers: Sequence[str]) -> int | None:
+        """If there are too many layers, the place of the oldest that is no larger than all the newer ones together.
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
-        self._write(rows, rows.schema, partition_by, **notes)
-        return self.read()
+        So a layer is rewritten only into one of twice its size, and a row only a logarithmic number of times.
+        """
+        sizes = [self.versions.size(name) for name in layers] if len(layers) > MAX_LAYERS else []
+        return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), None)
 
-    def read(self) -> DataFrame:
-        latest = self._latest()
-        return self._scan(self._schema(latest), latest.name)
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier writes that are no longer part of the table."""
-        latest = self._latest()
-        earlier = (name for name in self.versions.names() if name < latest.name)
-        return [self.versions.path(name) for name in earlier if name not in self._layers(latest)]
-
-    @staticmethod
-    def _layers(version: Version) -> list[str]:
-        """The writes that make up a version: a full one, then any change sets."""
-        return [*version.notes.get("beneath", []), version.name]
+class AppendTable(Table):
+    """A table that grows by numbered batches, each of which counts once however often it is delivered.
 
+    Rows are stored in the given ``order``, so that a filter on those columns reads little else.
+    """
 
-class AppendTable(_Stored):
-    """A table that grows by numbered batches, each of which counts once however often it is delivered."""
+    def __init__(self, spark: SparkSession, location: str, order: Sequence[str] = ()):
+        super().__init__(spark, location)
+        self.order = list(order)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if not self.has_batch(batch):
-            self._write(rows, rows.schema, batch=batch)
+        if self.has_batch(batch):
+            return
+        self._write(self._sorted(rows), rows.schema, beneath=self._layers(self.versions.latest()), batch=batch)
+        layers = self._layers(self._latest())
+        if (first := self._first_to_fold(layers)) is not None:
+            folded = self._sorted(self._scan(rows.schema, *layers[first:]))
+            self._write(folded, rows.schema, beneath=layers[:first], batch=batch)
 
-    def read(self) -> DataFrame:
-        return self.versions.read_all("data", self._schema(self._latest()))
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.order) if self.order else rows
 
 
 class KeyedTable(Table):
-    """A table with one row per key, null counting as a value.
+    """A table with one row per key, null counting as a value, stored in key order.
 
-    A merge writes only the rows that change, so its cost follows the change and not the table. Readers lay
-    the change sets over the last full write; ``compact`` folds them into it.
+    A merge writes only the rows that change, so its cost follows the change and not the table. Readers lay the
+    change sets over the last full write. Change sets are folded together as they pile up, and into the full write
+    once they outgrow it.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         super().__init__(spark, location)
         self.keys = list(keys)
 
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+        return super().replace(rows.orderBy(*self.keys), partition_by, **notes)
+
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, **notes: Any) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``. No key may be in both."""
         latest = self.versions.latest()
         if latest is None:
-            self._write(upserts, upserts.schema, **notes)
+            self._write(upserts.sortWithinPartitions(*self.keys), upserts.schema, **notes)
             return
         schema = self._schema(latest)
         changes = upserts.select(*[F.col(f.name).cast(f.dataType) for f in schema], F.lit(False).alias("_deleted"))
         if deletes is not None:
             removals = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        base, *change_sets = self._layers(latest)
-        if len(change_sets) >= MAX_CHANGE_SETS:
-            changes = self._newest([*(self._changes(latest, name) for name in change_sets), changes])
-            change_sets = []
-        self._write(changes, schema, beneath=[base, *change_sets], **notes)
+        self._write(changes.sortWithinPartitions(*self.keys), schema, beneath=self._layers(latest), **notes)
+
+        latest = self._latest()
+        layers = self._layers(latest)
+        if (first := self._first_to_fold(layers)) == 0:
+            self.compact()
+        elif first is not None:
+            folded = self._newest(self._changes(latest, layers[first:])).orderBy(*self.keys)
+            self._write(folded, schema, beneath=layers[:first], **notes)
 
     def compact(self) -> None:
         """Rewrite the table as one full write, so that readers have no change sets to apply."""
-        kept = {name: value for name, value in self.notes().items() if name not in ("schema", "beneath")}
-        self.replace(self.read(), **kept)
+        self.replace(self.read(), **self.notes())
 
-    def read(self) -> DataFrame:
-        latest = self._latest()
+    def read(self, wanted: KeysOf | None = None) -> DataFrame:
+        """The rows of the ``wanted`` keys, which are picked out of each layer's scan; by default all rows."""
+        latest, pick = self._latest(), wanted.pick if wanted else lambda rows: rows
         base, *change_sets = self._layers(latest)
-        rows = self._scan(self._schema(latest), base)
+        rows = pick(self._scan(self._schema(latest), base))
         if not change_sets:
             return rows
-        changes = self._newest([self._changes(latest, name) for name in change_sets])
+        changes = pick(self._changes(latest, change_sets))
+        changes = self._newest(changes) if len(change_sets) > 1 else changes
         untouched = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted"))
-
-    def _changes(self, latest: Version, name: str) -> DataFrame:
-        return self._scan(self._schema(latest).add("_deleted", "boolean"), name)
-
-    def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        values = [column for column in change_sets[0].columns if column not in self.keys]
-        numbered = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(change_sets)))
-        newest = F.min_by(F.struct(*values), "_age").alias("newest")
-        return reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
+
+    def _changes(self, latest: Version, names: Sequence[str]) -> DataFrame:
+        """The rows of the change sets, each with the ``_age`` of its set: 0 for the last."""
+        schema = self._schema(latest).add("_deleted", "boolean")
+        aged = (self._scan(schema, name).withColumn("_age", F.lit(age)) for age, name in enumerate(reversed(names)))
+        return reduce(DataFrame.union, aged)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.min_by(F.struct(*changes.drop(*self.keys, "_age").columns), "_age").alias("newest")
+        return changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")

@@ -1,12 +1,15 @@
 """All-or-nothing writes on any Hadoop-compatible file system.
 
-Data is never overwritten in place. Each write goes to a new folder and takes effect when a small commit
-record appears, so a job that stops half way leaves the earlier data whole. A location has one writer at a time.
+Data is never overwritten in place. Each write goes to a new folder and takes effect when a small commit record
+appears, so a job that stops half way leaves the earlier data whole. Commits are numbered from 1 without gaps. Where
+renaming is atomic, as on HDFS and local disks, only one writer can take a number; elsewhere use one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -14,6 +17,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Readers, Spark's among them, pass over a name that starts like this.
+HIDDEN = "_"
+MAX_CONCURRENT_RENAMES = 32
+
+_RECORD = "record.json"
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer committed to the same location while this one was writing."""
@@ -27,13 +36,21 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made: set[str] = set()
 
-    def names(self) -> list[str]:
-        """The visible entries, sorted; none if the folder does not exist."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The visible entries, or else the hidden ones, sorted; none if the folder does not exist."""
         if not self._fs.exists(self._root):
             return []
         found = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if not name.startswith(".") and name.startswith(HIDDEN) == hidden)
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of all the files in an entry."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
     def read_record(self, name: str) -> dict[str, Any]:
         stream = self._fs.open(self._child(name))
@@ -44,34 +61,62 @@ class Folder:
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
         """Write a JSON file that readers see either whole or not at all."""
-        hidden = self._child(f"_{name}")
-        stream = self._fs.create(hidden, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if not self._fs.rename(hidden, self._child(name)):
-            raise OSError(f"Could not publish {self.path}/{name}")
+        self._create(HIDDEN + name, record)
+        self.reveal(name)
+
+    def claim(self, name: str, record: dict[str, Any]) -> bool:
+        """Publish a folder that holds ``record``, unless another writer has taken the name. Says whether this one did.
+
+        A file would not do: on a local disk, renaming one file onto another replaces it.
+        """
+        with self.new_subfolder(HIDDEN + name) as unpublished:
+            self._create(f"{unpublished}/{_RECORD}", record)
+        self._fs.rename(self._child(unpublished), self._child(name))
+        return self.read_record(f"{name}/{_RECORD}") == json.loads(json.dumps(record))
+
+    def reveal(self, name: str) -> None:
+        """Take away the mark that hides the entry ``name``, if it still has it."""
+        if self.has(HIDDEN + name):
+            self._rename(self._child(HIDDEN + name), self._child(name))
 
     def set_extension(self, pattern: str, extension: str) -> None:
-        """Give the files that match a glob pattern another extension."""
-        for status in self._fs.globStatus(self._child(pattern)):
+        """Give the files that match a glob pattern another extension, many at a time, as each may be a copy."""
+
+        def rename(status) -> None:
             file = status.getPath()
-            renamed = self._hadoop_path(file.getParent(), f"{file.getName().rpartition('.')[0]}.{extension}")
-            if not self._fs.rename(file, renamed):
-                raise OSError(f"Could not rename {file}")
+            self._rename(file, self._hadoop_path(file.getParent(), f"{file.getName().rpartition('.')[0]}.{extension}"))
+
+        with ThreadPoolExecutor(MAX_CONCURRENT_RENAMES) as pool:
+            list(pool.map(rename, self._fs.globStatus(self._child(pattern))))
 
     @contextmanager
     def new_subfolder(self, prefix: str) -> Iterator[str]:
-        """Make a folder with an unused name, and take that folder away again if the block fails."""
+        """Make a folder with an unused name, give that name, and take the folder away again if the block fails."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._child(name))
+        self._made.add(name)
         try:
-            yield f"{self.path}/{name}"
+            yield name
         except (Exception, KeyboardInterrupt, SystemExit):
-            self._fs.delete(self._child(name), True)
+            self.discard(name)
             raise
 
+    def discard(self, name: str) -> None:
+        """Remove a folder that this object's ``new_subfolder`` made. Any other name raises ``KeyError``."""
+        self._made.remove(name)
+        self._fs.delete(self._child(name), True)
+
+    def _create(self, name: str, record: dict[str, Any]) -> None:
+        stream = self._fs.create(self._child(name), False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+
+    def _rename(self, old, new) -> None:
+        if not self._fs.rename(old, new):
+            raise OSError(f"Could not rename {old} to {new}")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -86,26 +131,40 @@ class Version:
 
 
 class Versions:
-    """The committed writes to one location, oldest first."""
+    """The committed writes to one location. Finding the latest takes time logarithmic in their number."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._commits = Folder(spark, f"{self._folder.path}/_commits")
 
+    def count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not self._commits.has(_numbered(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
+    def newest_first(self) -> Iterator[Version]:
+        for number in range(self.count(), 0, -1):
+            record = self._commits.read_record(f"{_numbered(number)}/{_RECORD}")
+            yield Version(record["name"], self.path(record["name"]), record["notes"])
+
+    def latest(self) -> Version | None:
+        return next(self.newest_first(), None)
+
     def names(self) -> list[str]:
-        return [name.removesuffix(".json") for name in self._commits.names()]
+        """Oldest first."""
+        return sorted(version.name for version in self.newest_first())
 
     def path(self, name: str, dataset: str = "data") -> str:
         """Where a version keeps a dataset. Several datasets of one version are committed together."""
         return f"{self._folder.path}/{name}/{dataset}"
 
-    def get(self, name: str) -> Version:
-        return Version(name, self.path(name), self._commits.read_record(f"{name}.json"))
-
-    def latest(self) -> Version | None:
-        names = self.names()
-        return self.get(names[-1]) if names else None
+    def size(self, name: str) -> int:
+        return self._folder.size(name)
 
     def has_batch(self, batch: int) -> bool:
         """Whether the write noted as ``batch`` has been committed. Writers number their batches in rising order."""
@@ -116,14 +175,23 @@ class Versions:
         """The rows of a Parquet dataset in all the versions together."""
         return self._spark.read.schema(schema).parquet(*(self.path(name, dataset) for name in self.names()))
 
+    def abandoned(self) -> list[str]:
+        """The folders of killed writers. Their numbers have been taken since, so they can never be committed."""
+        committed = {name.partition("-")[0]: name for name in self.names()}
+        lost = (name for name in self._folder.names() if committed.get(name.partition("-")[0], name) != name)
+        return [f"{self._folder.path}/{name}" for name in lost]
+
     @contextmanager
     def draft(self, **notes: Any) -> Iterator[Version]:
         """A new version to write to. It is committed, with its notes, only if the block ends without an error."""
-        earlier = len(self.names())
-        with self._folder.new_subfolder(f"{earlier + 1:010d}") as folder:
-            name = folder.rpartition("/")[2]
+        number = _numbered(self.count() + 1)
+        with self._folder.new_subfolder(number) as name:
             version = Version(name, self.path(name), notes)
             yield version
-            if len(self.names()) != earlier:
-                raise ConcurrentWrite(f"{self._folder.path} changed during this write")
-        self._commits.write_record(f"{name}.json", version.notes)
+        if not self._commits.claim(number, {"name": name, "notes": version.notes}):
+            self._folder.discard(name)
+            raise ConcurrentWrite(f"{self._folder.path} changed during this write")
+
+
+def _numbered(number: int) -> str:
+    return f"{number:010d}"

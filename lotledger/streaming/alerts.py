@@ -10,7 +10,7 @@ from lotledger.functions.payments import entry_date, is_transfer
 from lotledger.operators.filters import has_positive_total
 from lotledger.operators.joins import KeysOf, lookup
 from lotledger.operators.ordering import OrderedGroups
-from lotledger.rules import HALF_PENNY
+from lotledger.rules import HALF_PENNY, HOUSE_RULES, ReportRules
 from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.tables import AppendTable, KeyedTable
@@ -29,7 +29,7 @@ class OverpaymentAlerts(BatchwiseJob):
 
     def __init__(self, ledger: Ledger, location: str | None = None):
         super().__init__(ledger, location)
-        self.history = AppendTable(self.spark, f"{self.location}/history")
+        self.history = AppendTable(self.spark, f"{self.location}/history", order=["statement_no"])
         self.alerts = KeyedTable(self.spark, f"{self.location}/alerts", ["statement_no"])
 
     def add(self, rows: DataFrame, batch: int) -> None:
@@ -43,7 +43,7 @@ class OverpaymentAlerts(BatchwiseJob):
             return
         touched = KeysOf(arrived, "statement_no")
         alerts = materialize(overpayments(materialize(touched.pick(self.history.read())), touched.pick(statements)))
-        withdrawn = touched.pick(self.alerts.read()).join(alerts, "statement_no", "left_anti")
+        withdrawn = self.alerts.read(touched).join(alerts, "statement_no", "left_anti")
         self.alerts.merge(alerts, withdrawn, batch=batch)
 
     def read(self) -> DataFrame:
@@ -89,67 +89,79 @@ def overpayment_alerts_stream(spark: SparkSession, source: str, *, location: str
 class QuickReversals(BatchwiseJob):
     """Appends each pair of a transfer and a reversal of it that was entered at most ``reach`` later.
 
-    A pair is appended by the micro-batch that brings its second event. Earlier events are kept with their day
-    of entry, so that a micro-batch reads only those entered around the same days as its own.
+    A pair is appended by the micro-batch that brings its second event. Earlier events are kept in order of their
+    day of entry, and a micro-batch reads only those of its own statements from around each of its own days.
     """
 
     follows = "statement_payments"
 
-    def __init__(self, ledger: Ledger, location: str | None = None, reach: timedelta = timedelta(hours=48)):
-        super().__init__(ledger, location)
+    def __init__(
+        self,
+        ledger: Ledger,
+        location: str | None = None,
+        rules: ReportRules = HOUSE_RULES,
+        reach: timedelta = timedelta(hours=48),
+    ):
+        super().__init__(ledger, location, rules)
         self.reach = reach
-        self.events = AppendTable(self.spark, f"{self.location}/events")
+        self.events = AppendTable(self.spark, f"{self.location}/events", order=["day", "statement_no"])
         self.pairs = AppendTable(self.spark, f"{self.location}/pairs")
 
     def add(self, rows: DataFrame, batch: int) -> None:
         if self.events.has_batch(batch):
             return
-        transfers = rows.where(is_transfer() & F.col("statement_no").isNotNull() & (F.col("amount") != 0))
+        transfers = rows.where(is_transfer(rules=self.rules) & F.isnotnull("statement_no") & (F.col("amount") != 0))
         arrived = transfers.select("statement_no", "amount", "entered_at").distinct()
-        new = materialize(arrived.withColumn("day", entry_date()))
-        known = new.limit(0)
+        new = materialize(arrived.withColumn("day", F.unix_date(entry_date())))
         if self.events.exists():
-            margin = self.reach.days + 1
-            first_day, last_day = new.agg(F.date_sub(F.min("day"), margin), F.date_add(F.max("day"), margin)).first()
-            known = self.events.read().where(F.col("day").between(first_day, last_day))
+            known = materialize(self.earlier_events(new))
             new = materialize(new.join(known, new.columns, "left_anti"))
-        events = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-        self.pairs.append(self._new_pairs(events), batch)
+            pairs = self._pairs(new.unionByName(known), new).union(self._pairs(new, known))
+        else:
+            pairs = self._pairs(new, new)
+        self.pairs.append(pairs, batch)
         self.events.append(new, batch)
 
+    def earlier_events(self, new: DataFrame) -> DataFrame:
+        """The stored events that a ``new`` one may repeat or pair with."""
+        day, margin = F.col("day"), self.reach.days + 1
+        near = new.select("statement_no", F.explode(F.sequence(day - margin, day + margin)).alias("day"))
+        return KeysOf(near, "statement_no", "day").pick(self.events.read())
+
     def read(self) -> DataFrame:
         return self.pairs.read()
 
-    def _new_pairs(self, events: DataFrame) -> DataFrame:
-        """Join on short time slots as well, so that a busy statement's events meet only their neighbours in time."""
+    def _pairs(self, paying: DataFrame, reversing: DataFrame) -> DataFrame:
+        """Pair the transfers among the events ``paying`` with the reversals among the events ``reversing``.
+
+        The join is on short time slots as well, so that a busy statement's events meet only their neighbours in time.
+        """
         amount, time = F.col("amount"), F.col("entered_at")
         slot_seconds = max(1, int(self.reach.total_seconds()) // _SLOTS_PER_REACH)
 
         def slot(moment: Column) -> Column:
             return F.floor((moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") / slot_seconds)
 
-        paid = events.where(amount > 0).select(
-            "statement_no", amount, slot(time).alias("slot"), time.alias("paid_at"), "is_new"
-        )
-        reversals = events.where(amount < 0).select(
+        paid = paying.where(amount > 0).select("statement_no", amount, slot(time).alias("slot"), time.alias("paid_at"))
+        reversals = reversing.where(amount < 0).select(
             "statement_no",
             (-amount).alias("amount"),
             F.explode(F.sequence(slot(time - F.lit(self.reach)), slot(time))).alias("slot"),
             time.alias("reversed_at"),
-            F.col("is_new").alias("is_new_reversal"),
         )
         return (
             paid.join(reversals, ["statement_no", "amount", "slot"])
             .where(F.col("reversed_at").between(F.col("paid_at"), F.col("paid_at") + F.lit(self.reach)))
-            .where(F.col("is_new") | F.col("is_new_reversal"))
             .select("statement_no", "amount", "paid_at", "reversed_at")
         )
 
 
-def quick_reversals_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def quick_reversals_stream(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Pair transfers with reversals entered within two days, so that departments learn what was withdrawn.
 
     A pair shares its statement and has exactly opposite amounts. Transfers equal in statement, amount and time of
     entry are one event.
     """
-    return QuickReversals(Ledger(spark, source), location).catch_up()
+    return QuickReversals(Ledger(spark, source), location, rules).catch_up()

@@ -39,10 +39,10 @@ class VendorBalances(BatchwiseJob):
     def add(self, rows: DataFrame, batch: int) -> None:
         if self.states.has_batch(batch):
             return
-        edits = materialize(newer_edits(self.states.read(), rows.select(*_STATE_COLUMNS)))
+        edits = materialize(newer_edits(self.states.read, rows.select(*_STATE_COLUMNS)))
         if not self.balances.has_batch(batch):
             moves = _contributions(edits, sign=1).union(_contributions(edits.select("replaced.*"), sign=-1))
-            stored = KeysOf(moves, "vendor_ref").pick(self.balances.read())
+            stored = self.balances.read(KeysOf(moves, "vendor_ref"))
             moved = materialize(_per_vendor(moves.unionByName(stored)))
             has_statements = F.col("statements") > 0
             self.balances.merge(moved.where(has_statements), moved.where(~has_statements), batch=batch)

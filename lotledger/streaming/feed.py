@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.replay import Replay, Schedule
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import REPORT_COLUMNS
 from lotledger.sources.snapshots import Baseline, write_snapshot
@@ -20,15 +21,15 @@ class ReportFeed(BatchwiseJob):
 
     follows = "report_runs"
 
-    def __init__(self, ledger: Ledger, location: str | None = None):
-        super().__init__(ledger, location)
+    def __init__(self, ledger: Ledger, location: str | None = None, rules: ReportRules = HOUSE_RULES):
+        super().__init__(ledger, location, rules)
         self.baseline = Baseline(self.spark, f"{self.location}/baseline")
 
     def add(self, rows: DataFrame, batch: int) -> None:
         versions = self.baseline.versions
         if versions.has_batch(batch) or not (schedule := Schedule.of(rows)):
             return
-        replay = Replay(self.ledger.reopened(), schedule)
+        replay = Replay(self.ledger.reopened(), schedule, self.rules)
         with versions.draft(as_of=schedule.last_day.isoformat(), batch=batch) as version:
             replay.new_rows(self.baseline.read()).write.parquet(versions.path(version.name, "feed"))
             write_snapshot(replay.last_snapshot(), version.path)
@@ -37,10 +38,12 @@ class ReportFeed(BatchwiseJob):
         return self.baseline.versions.read_all("feed", _FEED_SCHEMA)
 
 
-def incremental_feed(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def incremental_feed(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Feed each requested run's new rows exactly once, and return the feed.
 
     A run sees the payments entered by its day and is compared with the run just before it, so a row that vanishes
     and returns is fed again.
     """
-    return ReportFeed(Ledger(spark, source), location).catch_up()
+    return ReportFeed(Ledger(spark, source), location, rules).catch_up()

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.money import sum_or_zero
 from lotledger.functions.payments import entry_date
 from lotledger.operators.joins import KeysOf
-from lotledger.session import materialize
 from lotledger.sources.ledger import Ledger
-from lotledger.sources.schemas import SCHEMAS
-from lotledger.sources.versions import Versions
+from lotledger.sources.tables import AppendTable
 from lotledger.streaming.job import BatchwiseJob
 
 ACCEPTED = "accepted"
@@ -18,7 +16,7 @@ ACCEPTED = "accepted"
 class PaymentIntake(BatchwiseJob):
     """Lands every payment either in the accepted table or, with the reason, in quarantine.
 
-    One commit appends a micro-batch to both tables, so a row is never in both or in neither, even if its
+    Both are stored as one table, in order of status, so a row is never in both or in neither, even if its
     statement turns up between a stop and the retry.
     """
 
@@ -26,7 +24,7 @@ class PaymentIntake(BatchwiseJob):
 
     def __init__(self, ledger: Ledger, location: str | None = None):
         super().__init__(ledger, location)
-        self.landed = Versions(self.spark, f"{self.location}/landed")
+        self.landed = AppendTable(self.spark, f"{self.location}/landed", order=["status", "entered_at"])
 
     def add(self, rows: DataFrame, batch: int) -> None:
         if self.landed.has_batch(batch):
@@ -40,17 +38,14 @@ class PaymentIntake(BatchwiseJob):
             .when(F.isnull("pay_date"), "no_pay_date")
             .otherwise(ACCEPTED)
         )
-        checked = materialize(rows.join(known, "statement_no", "left").select(*rows.columns, status.alias("status")))
-        is_accepted = F.col("status") == ACCEPTED
-        with self.landed.draft(batch=batch) as version:
-            checked.where(is_accepted).drop("status").write.parquet(self.landed.path(version.name, "accepted"))
-            checked.where(~is_accepted).write.parquet(self.landed.path(version.name, "quarantine"))
+        checked = rows.join(known, "statement_no", "left").select(*rows.columns, status.alias("status"))
+        self.landed.append(checked, batch)
 
     def accepted(self) -> DataFrame:
-        return self.landed.read_all("accepted", SCHEMAS[self.follows].toDDL())
+        return self.landed.read().where(F.col("status") == ACCEPTED).drop("status")
 
     def quarantine(self) -> DataFrame:
-        return self.landed.read_all("quarantine", f"{SCHEMAS[self.follows].toDDL()}, status string")
+        return self.landed.read().where(F.col("status") != ACCEPTED)
 
     def read(self) -> DataFrame:
         landed = self.accepted().withColumn("status", F.lit(ACCEPTED)).unionByName(self.quarantine())

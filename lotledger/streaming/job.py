@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import work_folder
 from lotledger.sources.ledger import Ledger
 
@@ -18,9 +19,10 @@ class StreamJob(ABC):
 
     follows: str
 
-    def __init__(self, ledger: Ledger, location: str | None = None):
+    def __init__(self, ledger: Ledger, location: str | None = None, rules: ReportRules = HOUSE_RULES):
         self.spark = ledger.spark
         self.ledger = ledger
+        self.rules = rules
         self.location = location or work_folder(ledger.spark, type(self).__name__)
 
     @abstractmethod

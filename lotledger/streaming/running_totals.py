@@ -9,6 +9,7 @@ from lotledger.functions.payments import entry_date, is_transfer
 from lotledger.operators.joins import KeysOf
 from lotledger.operators.parents import join_department
 from lotledger.operators.payments import totals_by_kind
+from lotledger.rules import HOUSE_RULES, ReportRules
 from lotledger.session import default_settings, materialize
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.schemas import PAYMENT_DAY_KEY
@@ -32,13 +33,14 @@ class PaymentTotals(StreamJob):
 
     follows = "statement_payments"
 
-    def __init__(self, ledger: Ledger, location: str | None = None):
-        super().__init__(ledger, location)
+    def __init__(self, ledger: Ledger, location: str | None = None, rules: ReportRules = HOUSE_RULES):
+        super().__init__(ledger, location, rules)
         self.totals = KeyedTable(self.spark, f"{self.location}/totals", PAYMENT_DAY_KEY)
 
     def sink(self, arrivals: DataFrame) -> DataStreamWriter:
         activity = [F.count("*").alias("entries"), F.max("entered_at").alias("last_entered")]
-        updates = totals_by_kind(arrivals, PAYMENT_DAY_KEY, *activity).writeStream.outputMode("update")
+        totals = totals_by_kind(arrivals, PAYMENT_DAY_KEY, *activity, rules=self.rules)
+        updates = totals.writeStream.outputMode("update")
         return updates.foreachBatch(lambda changed, batch: self.totals.merge(changed, batch=batch))
 
     def start(self, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
@@ -49,9 +51,11 @@ class PaymentTotals(StreamJob):
         return self.totals.read()
 
 
-def payment_totals_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def payment_totals_stream(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Keep cheque, contra and transfer totals per statement and day current, however far back-dated a payment is."""
-    return PaymentTotals(Ledger(spark, source), location).catch_up()
+    return PaymentTotals(Ledger(spark, source), location, rules).catch_up()
 
 
 class TransferWindows(BatchwiseJob):
@@ -62,8 +66,10 @@ class TransferWindows(BatchwiseJob):
 
     follows = "statement_payments"
 
-    def __init__(self, ledger: Ledger, location: str | None = None, period_days: int = 7):
-        super().__init__(ledger, location)
+    def __init__(
+        self, ledger: Ledger, location: str | None = None, rules: ReportRules = HOUSE_RULES, period_days: int = 7
+    ):
+        super().__init__(ledger, location, rules)
         self.period_days = period_days
         self.periods = KeyedTable(self.spark, f"{self.location}/periods", ["sale_type", "period_start"])
 
@@ -71,9 +77,11 @@ class TransferWindows(BatchwiseJob):
         if self.periods.has_batch(batch):
             return
         ledger, keys, amount = self.ledger.reopened(), self.periods.keys, F.col("amount")
-        transfers = rows.where(is_transfer() & amount.isNotNull())
+        transfers = rows.where(is_transfer(rules=self.rules) & amount.isNotNull())
+        paid = KeysOf(transfers, "statement_no").pick(ledger.statements)
+        statements = materialize(paid.select("statement_no", "sale_id", "vendor_ref"))
         added = (
-            join_department(transfers, KeysOf(transfers, "statement_no").pick(ledger.statements), ledger.auctions)
+            join_department(transfers, statements, KeysOf(statements, "sale_id").pick(ledger.auctions))
             .groupBy("sale_type", entry_date().alias("day"))
             .agg(*self._figures(F.lit(1), (amount < 0).cast("int"), amount, amount))
             .withColumn("period_start", F.explode(F.sequence(F.date_sub("day", self.period_days - 1), "day")))
@@ -81,7 +89,7 @@ class TransferWindows(BatchwiseJob):
         )
         if self.periods.exists():
             added = materialize(added)
-            added = added.unionByName(KeysOf(added, *keys).pick(self.periods.read()))
+            added = added.unionByName(self.periods.read(KeysOf(added, *keys)))
         combined = self._figures(*map(F.col, ("transfers", "reversals", "bank_transfer", "largest")))
         self.periods.merge(added.groupBy(*keys).agg(*combined), batch=batch)
 
@@ -98,9 +106,11 @@ class TransferWindows(BatchwiseJob):
         ]
 
 
-def transfer_windows_stream(spark: SparkSession, source: str, *, location: str | None = None) -> DataFrame:
+def transfer_windows_stream(
+    spark: SparkSession, source: str, *, location: str | None = None, rules: ReportRules = HOUSE_RULES
+) -> DataFrame:
     """Monitor each department's outgoing transfers over a rolling seven days, by when they were entered.
 
     There is a row for every period with a transfer, the unfinished ones too. Negative transfers are ``reversals``.
     """
-    return TransferWindows(Ledger(spark, source), location).catch_up()
+    return TransferWindows(Ledger(spark, source), location, rules).catch_up()

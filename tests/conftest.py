@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lotledger.session import build_session
+from tests.support.compare import plain_rows
 from tests.support.ledgers import messy_tables, small_tables, write_ledger
 from tests.support.settings import CLUSTER_LIKE, session_settings
 
@@ -58,6 +59,13 @@ def make_ledger(tmp_path_factory):
     return lambda **tables: write_ledger(tmp_path_factory.mktemp("ledger"), **tables)
 
 
+@pytest.fixture
+def worked(spark, make_ledger):
+    """A job's ``plain_rows`` on the given tables, beside the small ledger's auctions, clients, rates and routes."""
+    parents = {name: small_tables()[name] for name in ("auctions", "client_accounts", "vat_rates", "report_routes")}
+    return lambda job, **tables: plain_rows(job(spark, make_ledger(**parents | tables)))
+
+
 @pytest.fixture
 def cluster_like(spark):
     with session_settings(spark, CLUSTER_LIKE):

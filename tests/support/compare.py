@@ -1,6 +1,9 @@
 """Comparing results without regard to the order of their rows."""
 
 from collections import Counter
+from configparser import ConfigParser
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -10,6 +13,9 @@ from lotledger.crosscheck import with_ledger_terms
 from lotledger.sources.reports import report_parts
 from lotledger.sources.schemas import SCHEMAS
 
+RESULT_SHAPES = ConfigParser()
+RESULT_SHAPES.read_string(Path(__file__).with_name("result_shapes.ini").read_text())
+
 
 def _frozen(value):
     if isinstance(value, dict):
@@ -22,6 +28,20 @@ def bag(rows) -> Counter:
     return Counter(map(_frozen, rows if isinstance(rows, list) else rows.collect()))
 
 
+def _plain(value):
+    if isinstance(value, tuple):
+        return tuple(map(_plain, value))
+    if isinstance(value, date):
+        return value.isoformat().removesuffix("T00:00:00")
+    return float(value) if isinstance(value, Decimal) else value
+
+
+def plain_rows(result) -> list[tuple]:
+    """The sorted rows, nulls first, in the form that is easiest to write by hand: floats, and days as text."""
+    rows = (_plain(_frozen(row)) for row in result.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def run_sql(source, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the ledger in ``source``."""
     with duckdb.connect() as database:
@@ -37,11 +57,22 @@ def sql_rows(source, query: str) -> list[tuple]:
     return run_sql(source, with_ledger_terms(query))[1]
 
 
-def assert_matches_sql(result, source, sql: str) -> None:
+def assert_has_shape(job_name: str, result, rows: Counter) -> None:
+    """The result has the column names and types that the job promises, and its ``rows`` have no key twice."""
+    shape = RESULT_SHAPES[job_name]
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == " ".join(shape["columns"].split())
+    if "key" in shape:
+        places = [result.columns.index(name) for name in shape["key"].split(", ")]
+        assert len({tuple(row[place] for place in places) for row in rows}) == rows.total()
+
+
+def assert_matches_sql(result, source, sql: str) -> Counter:
+    """Returns the rows, for further checks."""
     columns, rows = run_sql(source, sql)
     assert result.columns == columns
     found, expected = bag(result), bag(rows)
     assert (list((found - expected).items())[:3], list((expected - found).items())[:3]) == ([], [])
+    return found
 
 
 def plan_text(result) -> str:

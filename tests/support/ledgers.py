@@ -40,6 +40,23 @@ def read_tables(folder: Path) -> dict[str, list[tuple]]:
     return {t: [tuple(row.values()) for row in pq.read_table(folder / f"{t}.parquet").to_pylist()] for t in SCHEMAS}
 
 
+def statement(number, total=100, day="1/6/2024", vendor=10, sale=1, left=0, notes=None, charges=0, charges_vat=0):
+    return number, sale, vendor, day, total, left, notes, charges, charges_vat
+
+
+def payment(number, amount, day="2024-06-05", kind="bacs", entered=None):
+    """A payment that is entered at the start of its day, unless ``entered`` says otherwise."""
+    return number, day, kind, amount, entered or day
+
+
+def lot(number, hammer, vat=0, fee=0, fee_vat=0, rate=1, sale=1):
+    return sale, number, hammer, vat, fee, fee_vat, rate
+
+
+def edit(edit_id, july_day, edited, is_deleted=False):
+    return edit_id, f"2024-07-{july_day:02d}", is_deleted, *edited
+
+
 def small_tables() -> dict[str, list[tuple]]:
     """Twelve statements, each there for one rule of the report as of 2024-06-30."""
     payments = [
@@ -139,11 +156,11 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def name():
         return often("".join(pick("a", "B", "é", "Ж", "👍", " ", "\t") for _ in range(draw.randrange(1, 6))), "", " ")
 
-    def statement():
+    def statement_values():
         charges = often(pick(0, "1.255")), often(0)
         return often(key(30)), often(key(40)), date_text(), money(), money(), text(), *charges
 
-    def payment():
+    def any_payment():
         entered = datetime.combine(day() or date(2024, 7, 9), datetime.min.time())
         entered += timedelta(hours=pick(0, 0, 9, 24), microseconds=pick(0, 0, 1, -1))
         pay_type = often(pick("bacs", "bacs", "FASTER", "", " cheque"), "Cheque ", "contra", "XKO", "cheque\t")
@@ -157,19 +174,21 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     odd_numbers = ["cv1", "VT1", "VT1", "Z", "", None, 'Ж,"1', "/%1", "to010100 ", "PM281299"]
     auctions = [(sale_id, number, day()) for sale_id, number in enumerate(["CV1", "CV1", "CV2"] * 6 + odd_numbers, 2)]
     numbers = [*range(-1, 70), *range(73, 150), 65_535, 65_536, 65_538, 2**62]
-    statements = {number: statement() for number in numbers}
+    statements = {number: statement_values() for number in numbers}
     edits = []
     for edit_id in draw.sample(range(1000), 90):
         number = key(160)
-        stored = statements.get(number, statement())
-        values = pick(stored, statement(), (*stored[:4], money(), *stored[5:]), (*stored[:5], text(), *stored[6:]))
+        stored = statements.get(number, statement_values())
+        values = pick(
+            stored, statement_values(), (*stored[:4], money(), *stored[5:]), (*stored[:5], text(), *stored[6:])
+        )
         edits.append((edit_id, datetime(2024, 7, pick(1, 2, 3)), draw.random() < 0.2, number, *values))
     lots = [(key(30), key(6), money(), pick(0, money()), money(), money(), often(key(4))) for _ in range(300)]
     return {
         "auctions": [(1, "TO010100", "2100-01-01"), *auctions],
         "client_accounts": [(ref, name(), often("Dr"), name(), name(), pick(name(), text())) for ref in range(-1, 120)],
         "vendor_statements": [(number, *values) for number, values in statements.items()],
-        "statement_payments": repeated([payment() for _ in range(900)]),
+        "statement_payments": repeated([any_payment() for _ in range(900)]),
         "statement_lines": repeated([(key(150), key(6), money()) for _ in range(500)]),
         "auction_lots": repeated([*lots, (1, 2, LARGEST_AMOUNT, f"-{LARGEST_AMOUNT}", "99999999999.9999", 1, 1)]),
         "vat_rates": [(1, 1), (2, 0), (3, -1), (4, None)],

@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 
 from lotledger.plans.backfill import report_backfill
-from lotledger.plans.daily import DailyReport, RunRefused, daily_report
+from lotledger.plans.daily import DailyReport, RunRefused, daily_report, daily_report_restart
+from lotledger.plans.extracts import new_entries, snapshot_export
+from lotledger.plans.reports import master_report, report_preflight, sale_type_reports
 from lotledger.plans.steps import whole_report_layout
 from lotledger.rules import REPORT_DAY
 from lotledger.sources.reports import read_report_details
 from lotledger.sources.schemas import REPORT_HEADER, SchemaMismatch
+from lotledger.sources.snapshots import Baseline
 from lotledger.sources.tables import Table
-from tests.support.compare import bag, report_text, sql_rows
+from lotledger.sources.versions import Folder, Versions
+from tests.support.compare import bag, plain_rows, report_text, sql_rows
 from tests.support.ledgers import small_tables, write_table
 
 SEPARATOR = ",".join(["~~~~~~"] * 14)
@@ -206,3 +210,83 @@ def test_a_backfill_can_be_repeated_and_the_daily_job_carries_on_from_it(spark,
     assert job.baseline.day() == date(2024, 6, 12)
     job.run(REPORT_DAY)
     assert reported_statements(job) == [104]
+
+
+class Killed(BaseException):
+    """Stands for the death of the process: nothing catches it to clean up."""
+
+
+def visible_outputs(job):
+    return [str(path) for path in Path(job.output).iterdir() if not path.name.startswith("_")]
+
+
+def test_the_retry_of_a_killed_run_leaves_one_visible_set_of_reports(job_on, small_ledger):
+    def kill(step):
+        if step == "sale_types":
+            raise Killed
+
+    job = job_on(small_ledger)
+    with pytest.raises(Killed):
+        job.run(REPORT_DAY, on_step=kill)
+    [partial] = Path(job.output).iterdir()
+    assert (partial / "sale_types").is_dir() and visible_outputs(job) == []
+
+    job.run(REPORT_DAY)
+    assert visible_outputs(job) == [job.outputs()]
+    assert report_text(f"{job.outputs()}/master") == as_file(MASTER)
+    reports, snapshot = job.abandoned()
+    assert reports == str(partial) and not job.baseline.versions.latest().path.startswith(snapshot)
+
+
+def test_reports_committed_just_before_a_kill_are_still_published(job_on, small_ledger, monkeypatch):
+    claim = Folder.claim
+
+    def claim_and_die(*arguments):
+        claim(*arguments)
+        raise Killed
+
+    job = job_on(small_ledger)
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Folder, "claim", claim_and_die)
+        job.run(REPORT_DAY)
+    assert job.abandoned() == []
+    assert report_text(job.outbox().where("route_key = 'master'").first().report_path) == as_file(MASTER)
+
+
+def test_the_restart_drill_loses_and_repeats_nothing(spark, small_ledger):
+    assert plain_rows(daily_report_restart(spark, small_ledger)) == [
+        (1, True, "2024-05-31", 1, 1, 2),
+        (2, False, "2024-05-31", 1, None, None),
+        (3, True, "2024-06-30", 6, 5, 3),
+        (4, True, "2024-06-30", 6, 0, 1),
+    ]
+
+
+def test_new_entries_reads_a_stored_snapshot_and_never_replaces_it(spark, small_ledger, tmp_path):
+    snapshot_export(spark, small_ledger, as_of=date(2024, 6, 9), location=str(tmp_path))
+    assert [row.statement_no for row in new_entries(spark, small_ledger, location=str(tmp_path)).collect()] == ["102"]
+    baseline = Baseline(spark, str(tmp_path))
+    with baseline.versions.draft(as_of="2024-06-29") as version:
+        Path(version.path).write_text("Sale,Vendor\r\n", newline="")
+    with pytest.raises(SchemaMismatch):
+        new_entries(spark, small_ledger, location=str(tmp_path))
+    assert (baseline.day(), baseline.versions.count()) == (date(2024, 6, 29), 2)
+
+
+@pytest.mark.parametrize(
+    ("report", "folder", "lines"), [(master_report, "", MASTER[4:]), (sale_type_reports, "/report=CV", MASTER[4:11])]
+)
+def test_a_report_can_be_written_again_in_one_location(spark, small_ledger, tmp_path, report, folder, lines):
+    assert report(spark, small_ledger, previous=REPORT_DAY, location=str(tmp_path)).isEmpty()
+    report(spark, small_ledger, location=str(tmp_path))
+    assert report_text(Versions(spark, str(tmp_path)).latest().path + folder) == as_file([MASTER[0], *lines])
+
+
+def test_the_preflight_minds_empty_amounts_and_routes_only_in_new_rows(worked):
+    tables = small_tables() | {"report_routes": [("CV", ["cv@example.com"]), ("TO", [None])]}
+    tables["vendor_statements"].append((112, 1, 10, "", 1, 0, None, 0, 0))
+    assert worked(report_preflight, **tables) == [
+        (104, "empty_net_total", None),
+        (104, "no_route", "TO"),
+        (112, "unreadable_date", ""),
+    ]

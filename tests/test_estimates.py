@@ -7,6 +7,7 @@ import pytest
 from lotledger.plans.estimates import combine_vendor_sketches, distinct_vendors_estimate, transfer_quantiles_estimate
 from lotledger.sources.tables import Table
 from tests.support.compare import bag, sql_rows
+from tests.support.ledgers import LARGEST_AMOUNT, payment
 
 
 @pytest.fixture(params=["messy", "empty", "sf0.1"])
@@ -46,3 +47,9 @@ def test_quantiles_are_real_amounts_near_their_position(spark, source):
         first, last = bisect_left(amounts[sale_type], estimate) + 1, bisect_right(amounts[sale_type], estimate)
         slack = 0.002 * count + 1
         assert first <= last and first - slack <= count * percent / 100 <= last + slack
+
+
+@pytest.mark.parametrize("amount", ["12345678901234.5678", LARGEST_AMOUNT])
+def test_an_estimate_is_a_stored_amount_to_its_last_digit(spark, make_ledger, amount):
+    rows = transfer_quantiles_estimate(spark, make_ledger(statement_payments=[payment(1, amount)])).collect()
+    assert [str(row.amount_estimate) for row in rows] == [amount] * 5

@@ -98,6 +98,14 @@ def test_a_known_tariff_is_recovered(spark, make_ledger):
     assert [row.expected_commission for row in rows] == pytest.approx([float(row.commission_ex_vat) for row in rows])
 
 
+@pytest.mark.parametrize("rate", [12.5, -0.25, 0.00002])
+def test_a_rate_of_any_size_or_sign_is_recovered(spark, make_ledger, rate):
+    auctions = [(1, "AA1", "2024-01-01"), (2, "AA2", "2024-04-01")]
+    lots = [(sale, n, n * 1000, 0, round(n * 1000 * rate, 4), 0, 1) for sale in (1, 2) for n in (1, 2, 3)]
+    rows = sorted(commission_model(spark, make_ledger(auctions=auctions, auction_lots=lots)).collect())
+    assert [row.expected_commission for row in rows] == pytest.approx([n * 1000 * rate for n in (1, 2, 3)])
+
+
 def test_commission_on_odd_ledgers(spark, odd_source):
     checked_commissions(spark, odd_source)
 
@@ -129,6 +137,14 @@ def test_later_entries_do_not_change_the_forecast(spark, test_data, make_ledger)
     assert bag(next(forecasts)) == bag(next(forecasts))
 
 
+def test_weekdays_are_learned_from_all_history_and_the_level_from_chosen_weeks(spark, make_ledger):
+    paid = {"2020-01-06": 1, "2020-01-13": 1, "2024-05-21": 900, "2024-05-28": 100}
+    source = make_ledger(statement_payments=[(1, day, "bacs", amount, day) for day, amount in paid.items()])
+    for level_weeks, level in ((1, 100), (2, 500)):
+        rows = sorted(transfer_forecast(spark, source, horizon_days=5, level_weeks=level_weeks).collect())
+        assert [row.forecast for row in rows] == [0, 0, level / 2, level / 2, 0]
+
+
 def test_forecast_on_odd_ledgers(spark, odd_source):
     checked_forecast(spark, odd_source)
 

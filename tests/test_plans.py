@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.extract import extract, reportable_statements
-from lotledger.operators.joins import MAX_BROADCAST_BYTES_SETTING, broadcast_if_small, lookup, within_key_ranges
+from lotledger.operators.joins import MAX_BROADCAST_BYTES_SETTING, KeysOf, broadcast_if_small, lookup, within_key_ranges
 from lotledger.plans.departments import top_vendors
+from lotledger.plans.reports import master_report
 from lotledger.plans.totals import vat_liability_split
 from lotledger.rules import REPORT_DAY
 from lotledger.sources.ledger import Ledger
+from lotledger.sources.tables import AppendTable, KeyedTable
 from lotledger.streaming.running_totals import DISK_STATE_SETTINGS, PaymentTotals
 from tests.support.compare import plan_text
 from tests.support.frames import frame
@@ -80,3 +82,26 @@ def test_streaming_state_is_kept_on_disk_without_changing_the_session(spark, sma
     query.awaitTermination()
     assert any(metric.startswith("rocksdb") for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert [spark.conf.get(key, None) for key in DISK_STATE_SETTINGS] == [None, None]
+
+
+def test_the_keys_of_a_batch_are_pushed_into_the_scan_of_every_layer(spark, small_ledger, tmp_path):
+    ledger, states = Ledger(spark, small_ledger), KeyedTable(spark, str(tmp_path / "states"), ["statement_no"])
+    history = AppendTable(spark, str(tmp_path / "history"), order=["statement_no"])
+    for batch in range(3):
+        states.merge(ledger.statements)
+        history.append(ledger.payments, batch)
+    keys = KeysOf(frame(spark, [(101,), (109,), (None,)], "statement_no bigint"), "statement_no")
+    for rows in (keys.pick(ledger.statements), keys.pick(history.read()), states.read(keys)):
+        scans = re.findall("PushedFilters.*", plan_text(rows))
+        assert len(scans) == plan_text(rows).count("ReadSchema")
+        assert all("LessThanOrEqual(statement_no,101)" in scan for scan in scans)
+        assert {row.statement_no for row in rows.collect()} == {101, 109}
+
+
+def test_the_master_report_takes_few_spark_jobs(spark, small_ledger):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "master")
+    try:
+        master_report(spark, small_ledger)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("master")) <= 30

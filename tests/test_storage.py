@@ -1,8 +1,11 @@
 """All-or-nothing tables, and the jobs that keep their results in them."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -31,7 +34,7 @@ SCHEMA = "key int, value string"
 
 
 def test_merges_act_like_a_dictionary_through_folding_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     draw, expected = random.Random(5), {}
     table = KeyedTable(spark, str(tmp_path), ["key"])
     for batch in range(9):
@@ -149,3 +152,44 @@ def test_a_full_refresh_sees_changes_to_other_tables(spark, small_ledger, make_l
     stored.refresh(ledger, REPORT_DAY)
     assert bag(stored.read().drop("row_state")) == bag(extract(ledger, REPORT_DAY))
     assert bag(stored.read().where("row_state != 'unchanged'").select("statement_no")) == bag([(102,)])
+
+
+def test_only_one_of_many_racing_writers_takes_a_number(spark, tmp_path):
+    everyone_has_written = Barrier(6)
+
+    def write(writer):
+        with suppress(ConcurrentWrite):
+            with Versions(spark, str(tmp_path)).draft(writer=writer):
+                everyone_has_written.wait()
+            return writer
+
+    with ThreadPoolExecutor(6) as pool:
+        [winner] = filter(None, pool.map(write, range(1, 7)))
+    versions = Versions(spark, str(tmp_path))
+    assert (versions.count(), versions.latest().notes, versions.abandoned()) == (1, {"writer": winner}, [])
+
+
+def folders_read(rows):
+    return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+
+def test_many_batches_are_read_from_few_folders_and_a_large_one_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 4)
+    appended = AppendTable(spark, str(tmp_path / "appended"), order=["id"])
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"])
+    for table, add in ((appended, appended.append), (keyed, keyed.merge)):
+        add(spark.range(-100_000, 1), batch=0)
+        first = folders_read(table.read())
+        for batch in range(1, 15):
+            add(spark.range(batch, batch + 1, numPartitions=1), batch=batch)
+            assert first < folders_read(table.read()) and len(folders_read(table.read())) <= 5
+        assert table.read().where("id >= 0").agg(F.count("*"), F.sum("id")).first() == (15, 105)
+        assert table.has_batch(14) and not table.has_batch(15)
+
+
+def test_changes_that_outgrow_the_first_write_become_the_new_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for size in (1, 1000, 10):
+        table.merge(spark.range(size))
+    assert (len(folders_read(table.read())), table.read().count()) == (1, 1000)

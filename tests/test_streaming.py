@@ -25,8 +25,8 @@ from lotledger.streaming.running_totals import (
     payment_totals_stream,
     transfer_windows_stream,
 )
-from tests.support.compare import assert_matches_sql, bag
-from tests.support.ledgers import messy_tables, small_tables, write_table
+from tests.support.compare import assert_matches_sql, bag, plain_rows
+from tests.support.ledgers import messy_tables, payment, small_tables, write_table
 
 STREAMS = {
     ReportFeed: incremental_feed,
@@ -65,14 +65,14 @@ def trial(spark, make_ledger, tmp_path):
 
 
 def stop_at_next_commit(patch, after_publishing):
-    publish = Folder.write_record
+    publish = Folder.claim
 
     def stop(folder, name, record):
         if after_publishing:
             publish(folder, name, record)
         raise OSError("stop made up for the test")
 
-    patch.setattr(Folder, "write_record", stop)
+    patch.setattr(Folder, "claim", stop)
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -114,3 +114,21 @@ def test_a_vendor_left_without_statements_has_no_balance(trial):
     outdated = (1, "2024-07-01T00:00", True, 101, *[None] * 8)
     stream = trial(VendorBalances, small_tables()).deliver([moved]).deliver([outdated, moved])
     assert bag(stream.catch_up().where("vendor_ref IN (11, 12)")) == bag([(12, 2, 1, 590, 7)])
+
+
+def test_a_batch_reads_only_the_earlier_events_near_its_own(trial):
+    days = ["2023-01-01", "2023-01-02", "2023-09-09", "2024-06-04", "2024-06-05"]
+    earlier = [payment(number, (-1) ** n, day) for n, day in enumerate(days) for number in (1, 2)]
+    stream = trial(QuickReversals, {}).deliver(earlier)
+    stream.catch_up()
+    job = stream.new_job()
+    oldest_and_newest = job.events.read().where("statement_no = 1 AND amount > 0 AND month(entered_at) != 9")
+    near = plain_rows(job.earlier_events(oldest_and_newest).select("statement_no", "entered_at"))
+    assert near == [(1, day) for day in days if day != "2023-09-09"]
+
+    late = [payment(1, 1, "2022-12-31"), payment(1, -1, "2024-06-07"), earlier[0]]
+    assert plain_rows(stream.deliver(late).catch_up().where("statement_no = 1").select("paid_at", "reversed_at")) == [
+        ("2022-12-31", "2023-01-02"),
+        ("2023-01-01", "2023-01-02"),
+        ("2024-06-05", "2024-06-07"),
+    ]
