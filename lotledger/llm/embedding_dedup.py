@@ -4,8 +4,9 @@ Every vector lives in its nearest cell and visits the next nearest ones. Two vec
 visits the other's home. The number of visits is raised until a target recall is reached, both for neighbours placed
 right at the threshold and for a sample of the vectors searched by brute force against all the others.
 
-Equal vectors are indexed once. A crowded cell is cut into tiles for different tasks, and a tile returns counts and a
-forest, never its pairs.
+Equal vectors are indexed once. Vectors within half the linking angle of one point, a *ball*, all link with each other
+by the triangle inequality, so a large group of near copies is counted without comparing its members. What remains
+of a crowded cell is cut into tiles for different tasks, and a tile returns counts and a forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -23,22 +24,24 @@ from lotledger.llm.arrays import flat_lists, list_array
 from lotledger.llm.components import Forest, smallest_reachable
 from lotledger.llm.frames import bounded_sample
 from lotledger.llm.multi_index import MultiIndex, unit_vectors
-from lotledger.llm.tasks import Batches, map_batches, ship_library
-from lotledger.operators.joins import broadcast_if_small, lookup
+from lotledger.llm.tasks import Batches, map_batches
+from lotledger.operators.joins import Measured, lookup
 from lotledger.session import materialize
 
 MIN_COSINE = 0.95
 
 _ROWS_AT_ONCE = 1024
-_TILE_RESULT = "node long, n_links long, other long"
+# A ball is laid around a group that has at least this many vectors of the sample.
+_MIN_BALL_SAMPLE = 8
+_LINKS = "node long, n_links long, other long"
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The grid has about ``cell_size`` vectors to a cell, and a tile at most about ``block_size`` to a side.
 
-    The codebooks are fitted on at most ``sample_values`` numbers (vectors times their length), and recall is
-    measured with ``recall_queries`` of those vectors. Every vector is indexed and searched for.
+    The codebooks are fitted on at most ``sample_values`` numbers (vectors times their length). Of those vectors,
+    ``recall_queries`` measure the recall and may each start a ball. Every vector is indexed and searched for.
     """
 
     target_recall: float = 0.95
@@ -51,11 +54,12 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """An index, the number of cells that a vector visits, and the recall that was measured with them."""
+    """An index, the number of cells that a vector visits, the recall measured with them, and the balls' centers."""
 
     index: MultiIndex
     visits: int
     measured_recall: float
+    pivots: np.ndarray
 
 
 def embedding_groups(
@@ -104,7 +108,7 @@ def plan_search(vectors: DataFrame, min_cosine: float, settings: SearchSettings
         if ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1).mean() >= settings.target_recall:
             recall = _measured_recall(vectors, sample[queries], nodes[queries], index, visits, min_cosine)
             if recall >= settings.target_recall:
-                return SearchPlan(index, visits, recall)
+                return SearchPlan(index, visits, recall, _pivots(sample, settings.recall_queries, min_cosine))
         if visits == index.cells:
             raise ValueError("A recall above 1 cannot be reached")
         visits = min(index.cells, math.ceil(1.25 * visits))
@@ -115,6 +119,17 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def _pivots(sample: np.ndarray, limit: int, min_cosine: float) -> np.ndarray:
+    """The mean directions of the dense groups around the first ``limit`` vectors of the sample."""
+    pivots, taken = [np.empty((0, sample.shape[1]))], np.zeros(len(sample), bool)
+    for row, vector in enumerate(sample[:limit]):
+        if not taken[row] and (near := sample @ vector >= min_cosine).sum() >= _MIN_BALL_SAMPLE:
+            total = sample[near].sum(axis=0)
+            pivots.append(total / np.linalg.norm(total))
+            taken |= near
+    return np.vstack(pivots)
+
+
 def _neighbours_at(vectors: np.ndarray, cosine: float) -> np.ndarray:
     """For each unit vector another, in a random direction, with exactly this cosine: the hardest link to find."""
     sideways = np.random.default_rng(0).normal(size=vectors.shape)
@@ -147,54 +162,76 @@ def _measured_recall(
 
 
 def _search(vectors: DataFrame, plan: SearchPlan, min_cosine: float, settings: SearchSettings) -> DataFrame:
-    context = vectors.sparkSession.sparkContext
-    ship_library(context)
-    index, visits = context.broadcast(plan.index), plan.visits
+    """Rows of a ``node``, some of its ``n_links``, and one ``other`` node of its group."""
+    shared = vectors.sparkSession.sparkContext.broadcast(plan)
 
-    @F.arrow_udf("array<int>")
-    def cells_of(lists: pa.Array) -> pa.Array:
-        cells = index.value.nearest_cells(unit_vectors(lists, index.value.width), visits)
-        return list_array(cells.astype(np.int32).ravel(), np.arange(len(lists) + 1) * cells.shape[1])
+    def locate(batches: Batches) -> Batches:
+        index, visits, pivots = shared.value.index, shared.value.visits, shared.value.pivots
+        for block in _blocks(batches):
+            units = unit_vectors(block["embedding"], index.width)
+            cells = index.nearest_cells(units, visits).astype(np.int32)
+            # Ball 0 stands for none: it wins unless a pivot is nearer than half the angle that links.
+            nearness = np.column_stack([np.full(len(block), math.sqrt((1 + min_cosine) / 2) + 1e-9), units @ pivots.T])
+            balls = nearness.argmax(axis=1) * (block["embedding"].value_lengths().to_numpy() == index.width)
+            cell_lists = list_array(cells.ravel(), np.arange(len(block) + 1) * cells.shape[1])
+            yield block.append_column("cells", cell_lists).append_column("ball", pa.array(balls))
 
     # The cells are stored, so that a task that is run again cannot break a tie between two of them differently.
-    indexed = materialize(vectors.withColumn("cells", cells_of("embedding")))
+    indexed = materialize(map_batches(vectors, locate, f"{vectors.schema.toDDL()}, cells array<int>, ball long"))
     tiles = _tiles(indexed.withColumn("cell", F.explode("cells")), settings.block_size)
-    return tiles.groupBy("cell", "tile").applyInArrow(lambda tile: _compare(tile, min_cosine), _TILE_RESULT)
+    compared = tiles.groupBy("cell", "row", "column").applyInArrow(lambda tile: _compare(tile, min_cosine), _LINKS)
+
+    members = indexed.where(F.col("ball") > 0)
+    balls = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("node").alias("other"))
+    return compared.union(members.join(F.broadcast(balls), "ball").selectExpr("node", "size - copies", "other"))
 
 
 def _tiles(visitors: DataFrame, block_size: int) -> DataFrame:
-    """Deal a cell's visitors and its residents into blocks, with a ``tile`` for each block of one and of the other."""
-    is_home = F.col("cell") == F.col("cells")[0]
-    sizes = visitors.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_size).cast("int").alias("rows"),
-        F.ceil(F.count_if(is_home) / block_size).cast("int").alias("columns"),
-    )
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("rows") > 1)))
-    rows, columns = F.coalesce("rows", F.lit(1)), F.greatest("columns", F.lit(1))
-    row, column = F.pmod(F.hash("node"), rows), F.pmod(F.hash("node"), columns)
-    visiting = F.sequence(row.cast("long") * columns, (row.cast("long") + 1) * columns - 1)
-    residing = F.sequence(column.cast("long"), rows.cast("long") * columns - 1, columns.cast("long"))
-    return (
-        visitors.join(crowded, "cell", "left")
-        .withColumn("tile", F.explode(F.when(is_home, F.array_union(visiting, residing)).otherwise(visiting)))
-        .withColumn("visits", F.floor(F.col("tile") / columns) == row)
-        .withColumn("resides", is_home & (F.col("tile") % columns == column))
-        .drop("rows", "columns")
-    )
+    """Give each vector the tiles, by ``row`` and ``column``, in which it ``visits`` or ``resides``.
+
+    Most cells are one tile. In a crowded one, the visitors and the residents of each ball are dealt into blocks, and
+    there is a tile for each block of visitors with each block of residents, unless both are of the same ball.
+    """
+    ball, is_home = F.col("ball"), F.col("cell") == F.col("cells")[0]
+    sizes = visitors.groupBy("cell", "ball").agg(F.count("*").alias("row"), F.count_if(is_home).alias("column"))
+    block_counts = F.struct(*(F.ceil(F.col(side) / block_size).alias(side) for side in ("row", "column")))
+    by_ball = F.map_from_entries(F.collect_list(F.struct(ball, block_counts))).alias("blocks")
+    crowded = sizes.groupBy("cell").agg(F.sum("row").alias("size"), by_ball).where(F.col("size") > block_size)
+
+    def own(side: str) -> Column:
+        return F.shiftleft(ball, 32) + F.pmod(F.hash("node"), F.col("blocks")[ball][side])
+
+    def partners(side: str) -> Column:
+        def numbered(entry: Column) -> Column:
+            first, count = F.shiftleft(entry.key, 32), entry.value[side]
+            return F.when((count > 0) & ((entry.key != ball) | (ball == 0)), F.sequence(first, first + count - 1))
+
+        return F.flatten(F.array_compact(F.transform(F.map_entries("blocks"), numbered)))
+
+    def tile(*values: Column | int) -> Column:
+        names = ("row", "column", "visits", "resides")
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values, strict=True)))
+
+    visiting = F.transform(partners("column"), lambda column: tile(own("row"), column, True, False))
+    residing = F.transform(partners("row"), lambda row: tile(row, own("column"), False, True))
+    tiles = F.when(F.isnull("blocks"), F.array(tile(0, 0, True, is_home))).when(is_home, F.concat(visiting, residing))
+    with_blocks = visitors.join(Measured.of(crowded).for_join, "cell", "left")
+    return with_blocks.select(*visitors.columns, F.inline(tiles.otherwise(visiting)))
 
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each vector with a link in the tile: how many rows it links to here, and one node of its group."""
     embeddings = tile["embedding"].combine_chunks()
     units, lengths = unit_vectors(embeddings), embeddings.value_lengths().to_numpy()
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    nodes, copies, balls = (tile[name].to_numpy() for name in ("node", "copies", "ball"))
     cells = flat_lists(tile["cells"].combine_chunks())[0].reshape(len(tile), -1)
     guests, hosts = np.flatnonzero(tile["visits"].to_numpy()), np.flatnonzero(tile["resides"].to_numpy())
 
     similar = (units[guests] @ units[hosts].T >= min_cosine) & (lengths[guests, None] == lengths[hosts])
     # A pair meets twice if each visits the other's home. It then counts where the smaller node is the guest.
     counts_here = (nodes[guests, None] < nodes[hosts]) | ~_visits(cells[hosts], cells[guests, 0]).T
-    guest, host = np.nonzero(similar & counts_here)
+    in_one_ball = (balls[guests, None] == balls[hosts]) & (balls[hosts] > 0)
+    guest, host = np.nonzero(similar & counts_here & ~in_one_ball)
     guest, host = guests[guest], hosts[host]
 
     n_links = np.bincount(guest, copies[host], len(tile)) + np.bincount(host, copies[guest], len(tile))

@@ -65,6 +65,19 @@ def test_crowded_cells_count_every_link_once(spark, cluster_like):
     assert [row.component_id for row in found] == smallest_reachable(linked)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    generator = np.random.default_rng(2)
+    center = generator.normal(size=16)
+    others = np.vstack([center + 0.3 * generator.normal(size=(20, 16)), generator.normal(size=(500, 16))])
+    vectors = np.vstack([others, center + 0.02 * generator.normal(size=(100_000, 16))]).astype(np.float32)
+    found = embedding_groups(embeddings(spark, vectors)).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    of_others = units[:520] @ units.T >= 0.95
+    expected = np.append(of_others.sum(axis=1), 100_000 + of_others[:, 520:].sum(axis=0)) - 1
+    assert (found <= expected).all() and (found[520:] >= 99_999).all()
+    assert found[:520].sum() >= 0.9 * expected[:520].sum()
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     lone = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     lone += [[1.0, 2.0, 0.0], [3.0]]
