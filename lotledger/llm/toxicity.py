@@ -80,7 +80,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of the bias alone."""
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return text_function(lambda texts: pa.array(shared.value.probabilities(texts)), "double")(text)
+        probability = text_function(lambda texts: pa.array(shared.value.probabilities(texts)), "double")
+        return probability(F.make_valid_utf8(text))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings()) -> ToxicityModel:
@@ -91,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
     """
     chosen = bounded_sample(known_labels(labels), ["doc_id"], settings.max_examples)
     examples = materialize(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
