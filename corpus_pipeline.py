@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus's folder. All but the last
 return the columns of the documents. Run it with ``python corpus_pipeline.py CORPUS OUTPUT``.
+
+Every stage reads texts of any length whole, takes nulls in any column, and turns an empty table into an empty one.
+Further columns, of any name, pass through all but the last. Repeated rows stay until the near-duplicate stage.
 """
 
 import argparse

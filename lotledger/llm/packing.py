@@ -32,7 +32,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Path, end_id: int, capacity: int = CA
 
     A piece has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian, 32 bits each). A null or empty text is the end id alone. Every row gives its own pieces, whether
-    its id is unique, repeated or null. Other columns are ignored.
+    its id is unique, repeated or null. Other columns are ignored, and no rows give no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
 

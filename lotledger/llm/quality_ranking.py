@@ -104,7 +104,11 @@ def bradley_terry_weights(
 
 
 def rank_quality(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
-    """``doc_id`` and ``strength`` of every row, repeated or null ids too, computed once. Other columns are ignored."""
+    """``doc_id`` and ``strength`` of every row, computed once.
+
+    A text of any length is read whole, and a null one is empty. Repeated and null ids are kept, other columns are
+    ignored, and no rows give no rows.
+    """
     return materialize(docs.select("doc_id", ranker.strength("text").alias("strength")))
 
 

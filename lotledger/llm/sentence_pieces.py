@@ -231,8 +231,9 @@ class PieceModel:
 def encode_pieces(docs: DataFrame, model_file: Path, markers: bool = True) -> DataFrame:
     """``doc_id`` and the ``ids`` of its whole ``text`` (little-endian, 32 bits each), between begin and end ids.
 
-    A null text is empty. Every row is encoded, whether its id is unique, repeated or null. Other columns are
-    ignored, and no rows give no rows.
+    A null text is empty, and neither a text nor a word is ever truncated. Of pairs that tie, the leftmost merges.
+    Every row is encoded, whether its id is unique, repeated or null. Other columns are ignored, and no rows give no
+    rows.
     """
     serialized = _checked_broadcast(docs, model_file)
 

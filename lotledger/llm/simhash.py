@@ -65,9 +65,9 @@ def simhash_groups(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``fingerprint``, and as ``component_id`` the smallest id that its links lead to.
 
-    Null and empty texts have the fingerprint zero, and so are one group. Every row is kept, whether its id is
-    unique, repeated or null; a null id names a group only if it has no other. Other columns are ignored, and no
-    rows give no rows.
+    All shingles of a text vote, however long it is, and a tied bit is 0. Null and empty texts have the fingerprint
+    zero, and so are one group. Every row is kept, whether its id is unique, repeated or null; a null id names a
+    group only if it has no other. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     return group_fingerprints(prints, max_distance, shape)

@@ -104,8 +104,9 @@ class TokenStore:
     ) -> TokenStore:
         """Store the ids of every whole ``text``, followed by ``end_id``, in a folder that holds no store yet.
 
-        A null or empty text is the end id alone. Rows that share a ``doc_id`` are all stored, in the order of their
-        texts, and null ids come first. Other columns are ignored. No rows give an empty store.
+        A null or empty text is the end id alone, and a very long one gets a block to itself. Rows that share a
+        ``doc_id`` are all stored, in the order of their texts, and null ids come first. Other columns are ignored,
+        and no rows give an empty store.
         """
         spark = docs.sparkSession
         definition = spark.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
@@ -118,8 +119,8 @@ class TokenStore:
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": arrays})
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        drawn = bounded_sample(texts, ["doc_id"], settings.sample_documents)
-        short = drawn.where(F.octet_length("text") <= settings.short_bytes)
+        if_short = F.when(F.octet_length("text") <= settings.short_bytes, F.col("text"))
+        short = bounded_sample(texts.withColumn("text", if_short), ["doc_id"], settings.sample_documents).dropna()
         samples = sorted(bytes(row.ids) for row in map_batches(short, serialized, "doc_id long, ids binary").collect())
         codec = Codec.train(samples, id_bytes, settings.dictionary_bytes)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.frames import let
 from lotledger.llm.json_schema import schema_violations
-from lotledger.operators.joins import broadcast_if_small, lookup
+from lotledger.operators.joins import Measured, lookup
 from lotledger.session import materialize
 
 CALLS_TYPE = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -36,8 +36,9 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     dependency`` and ``unmet dependency`` for a call; ``no such call`` and ``repeated result`` for a result. Of calls
     or results that share an id, the earliest counts, and ties go by content. Repeated rows get the same output.
 
-    A null text is JSON null, null arguments are an empty object, and a null id matches nothing. A null conversation
-    or turn is a value like any other, and sorts first. Other columns are ignored, and no rows give no rows.
+    A text is written whole, however long or empty, and a null one as JSON null. Null arguments are an empty object,
+    and a null id matches nothing. A null conversation or turn is a value like any other, and sorts first. Other
+    columns are ignored, and no rows give no rows.
     """
     calls = F.array_compact(F.coalesce(F.col("tool_calls"), F.array().cast(CALLS_TYPE)))
     rows = messages.select(*MESSAGE_COLUMNS).withColumn("tool_calls", calls)
@@ -116,7 +117,7 @@ def _call_problems(each_call: DataFrame, links: DataFrame, tools: DataFrame) ->
     declared = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
     schemas = declared.select("name", F.try_parse_json(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
     calls = each_call.withColumns({"tool_call_id": F.col("call.id"), "name": F.col("call.name")})
-    calls = lookup(lookup(calls, broadcast_if_small(materialize(schemas)), ["name"]), links, _CALL_KEY)
+    calls = lookup(lookup(calls, Measured.of(schemas).for_join, ["name"]), links, _CALL_KEY)
 
     arguments = _parsed(F.col("call.arguments"))
     is_repeat = F.col("caller").isNotNull() & ~F.col("caller").eqNullSafe(F.struct("turn", "message", "place"))

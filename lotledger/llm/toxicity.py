@@ -116,13 +116,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row, repeated or null ids too."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row.
+
+    A text of any length is scored whole, and a feature counts once however often it occurs. Null and empty texts
+    score alike. Repeated and null ids are kept, other columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns unchanged."""
+    """The rows that ``score_toxicity`` does not predict as toxic, with all their columns, of any name, unchanged."""
     return docs.where(model.score("text") < threshold)
 
 
