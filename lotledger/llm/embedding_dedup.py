@@ -40,14 +40,16 @@ _LINKS = "node long, n_links long, other long"
 class SearchSettings:
     """The grid has about ``cell_size`` vectors to a cell, and a tile at most about ``block_size`` to a side.
 
-    The codebooks are fitted on at most ``sample_values`` numbers (vectors times their length). Of those vectors,
-    ``recall_queries`` measure the recall and may each start a ball. Every vector is indexed and searched for.
+    The codebooks are fitted on ``sample_per_codeword`` vectors for each codeword, but on no more than
+    ``sample_values`` numbers in all. Of those vectors, ``recall_queries`` measure the recall and may each start a
+    ball. Every vector is indexed and searched for.
     """
 
     target_recall: float = 0.95
     cell_size: int = 256
     block_size: int = 1024
     max_codewords: int = 4096
+    sample_per_codeword: int = 256
     sample_values: int = 4_000_000
     recall_queries: int = 500
 
@@ -95,10 +97,12 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
 def plan_search(vectors: DataFrame, min_cosine: float, settings: SearchSettings = SearchSettings()) -> SearchPlan:
     """Fit the index to a non-empty table of ``distinct_vectors``, and find the visits that reach the target recall."""
     count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
-    drawn = bounded_sample(vectors.where(F.size("embedding") == width), ["node"], 1 + settings.sample_values // width)
+    codewords = min(math.ceil(math.sqrt(count / settings.cell_size)), settings.max_codewords)
+    sample_size = min(settings.sample_per_codeword * codewords, 1 + settings.sample_values // width)
+    drawn = bounded_sample(vectors.where(F.size("embedding") == width), ["node"], sample_size)
     table = drawn.select("node", "embedding").toArrow()
     sample, nodes = unit_vectors(table["embedding"].combine_chunks()), table["node"].to_numpy()
-    index = MultiIndex.fit(sample, min(math.ceil(math.sqrt(count / settings.cell_size)), settings.max_codewords))
+    index = MultiIndex.fit(sample, codewords)
 
     origins = np.resize(sample, (8 * settings.recall_queries, width))
     farthest, visits = _neighbours_at(origins, min_cosine), 1
