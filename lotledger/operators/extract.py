@@ -65,7 +65,7 @@ class ReportPeriod:
         derived = {"amount": F.col("total"), "notes": clean_notes("notes"), "net_total": net_total(F.col("proceeds"))}
         self.statements = (
             join_client(self._scope.statements, ledger.clients)
-            .join(proceeds, key, "left")
+            .join(self._scope.per_statement(proceeds), key, "left")
             .withColumns(derived)
             .select(*(column for column in REPORT_COLUMNS if column not in ("pay_date", "bank_transfer")), *versions)
         )
@@ -132,6 +132,10 @@ class Scope:
             return payments.join(F.broadcast(self.keys), "statement_no", "left_semi")
         return payments.where(self.ranges)
 
+    def per_statement(self, totals: DataFrame) -> DataFrame:
+        """Mark for broadcast a table with one number for each of the keys, if the keys are small enough for it."""
+        return F.broadcast(totals) if self.ranges is None else totals
+
     def lots(self, lots: DataFrame) -> DataFrame:
         sales = self.keys.select("sale_id")
         if self.ranges is not None:

@@ -55,8 +55,9 @@ class Ledger:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            schema = self.schemas[name]
-            self._tables[name] = self.spark.read.schema(schema).parquet(self.path(name)).drop("statement_month")
+            # Spark adds to any schema the columns by which a table's folders are divided.
+            rows = self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+            self._tables[name] = rows.drop("statement_month")
         return self._tables[name]
 
     def write(self, name: str, rows: DataFrame) -> None:
