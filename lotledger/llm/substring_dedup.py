@@ -5,19 +5,23 @@ the period, both land on one of them. So two equal windows, wherever they start,
 same offset that starts on a cover position in both texts: an anchor. For windows of 50 words, 6 positions in 31 are
 anchors, and no match is missed.
 
-1. Only the anchors are hashed and shuffled, to find those that occur in more than one document.
-2. Each such anchor is extended, to the left and right, into the windows that contain it. Equal windows meet by a
-   128-bit digest, and all but those of the smallest ``doc_id`` are repeats. Occurrences are never paired.
+1. Only the anchors are hashed and shuffled. Each is extended, left and right, as far as a window through it can
+   reach, and carries a hash of that stretch. Where an earlier document has the same anchor and stretch, all those
+   windows are repeats. This settles copies and the inside of long passages.
+2. Where documents share an anchor but differ in its stretch, the windows through it are hashed one by one, to 128
+   bits. Of equal windows, all but those of the smallest ``doc_id`` are repeats.
 3. The words that a repeat covers are cut out.
 
-A task settles what repeats within its own rows before either shuffle, so however many documents have a passage, its
-hash gets about one document's rows from each task.
+Occurrences are never paired. A task decides what it can among its own rows before either shuffle, so however many
+documents have a passage, its hash gets about one row from each task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +48,10 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-_CHUNK_BYTES = 4 << 20
-# A task remembers this many repeated hashes from chunk to chunk. One that it forgets is settled by the shuffle.
-_REMEMBERED_HASHES = 100_000
-_OCCURRENCE_SCHEMA = "high long, low long, doc_id long, position int, settled boolean"
+# What a task knows of an occurrence: nothing, that its windows must be compared, or that it is a repeat.
+_OPEN, _CONTESTED, _REPEATED = range(3)
+_LOT_ROWS = 1 << 20
+_OCCURRENCE_SCHEMA = "high long, low long, doc_id long, state long, position int, more array<int>"
 _CUT_COLUMNS = "n_words long, n_removed long, removed_spans array<struct<start long, stop long>>"
 
 
@@ -68,6 +72,11 @@ class Anchoring:
     def is_anchor(self, positions: np.ndarray) -> np.ndarray:
         return np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])[positions % self.period]
 
+    def windows_through(self, words: Words, text: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``words`` the first and the last window start that contain each anchor of a text."""
+        first, last = np.maximum(anchors - (self.period - 1), 0), np.minimum(anchors, words.counts[text] - self.window)
+        return words.bounds[text] + first, words.bounds[text] + last
+
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Cut from each text the words of every ``window`` that a document with a smaller ``doc_id`` also has.
@@ -76,9 +85,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     exclusive ``stop`` count words from 0. Windows are judged on the input, not on what is left. A cut takes the
     white space after it along; the rest of the text stays as it was.
 
-    A null text stays null and has no words. Nothing is cut for repeating within one document, and rows that share
-    an id are taken to be copies of one document. Rows with a null id take no part and stay whole. Other columns are
-    ignored, and no rows give no rows.
+    A null text stays null and has no words, like an empty one; a very long one is searched whole. Nothing is cut for
+    repeating within one document, and rows that share an id are taken to be copies of one document. Rows with a null
+    id take no part and stay whole. Other columns are ignored, and no rows give no rows.
     """
     return _cut_repeats(docs.select("doc_id", "text"), window)
 
@@ -94,13 +103,10 @@ def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     anchoring = Anchoring(window)
     # Both joins take these same rows, so Spark shuffles the texts once and reads that shuffle twice.
     named = docs.where(F.col("doc_id").isNotNull())
-    same_hash = Window.partitionBy("high", "low")
-    first_doc, last_doc = F.min("doc_id").over(same_hash), F.max("doc_id").over(same_hash)
-
     anchors = map_batches(named.select("doc_id", "text"), lambda rows: _anchors(rows, anchoring), _OCCURRENCE_SCHEMA)
-    anchored = named.join(_positions(anchors, first_doc < last_doc), "doc_id")
-    windows = map_batches(anchored, lambda rows: _extended(rows, anchoring), _OCCURRENCE_SCHEMA)
-    marked = named.join(_positions(windows, first_doc < F.col("doc_id")), "doc_id", "left")
+    anchored = named.join(_shared_anchors(anchors).hint("shuffle_hash"), "doc_id")
+    windows = map_batches(anchored, lambda rows: _windows(rows, anchoring), _OCCURRENCE_SCHEMA)
+    marked = named.join(_repeated_windows(windows).hint("shuffle_hash"), "doc_id", "left")
 
     everything = marked.unionByName(docs.where(F.col("doc_id").isNull()), allowMissingColumns=True)
     kept_fields = everything.drop("positions").schema.toNullable().fields
@@ -108,89 +114,140 @@ def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     return map_batches(everything, lambda rows: (_cut(chunk, window) for chunk in text_chunks(rows)), schema)
 
 
-def _positions(occurrences: DataFrame, matches: Column) -> DataFrame:
-    """For each document, the positions that its task settled or that match. There are no more than it has words."""
-    found = occurrences.withColumn("found", F.col("settled") | matches).where("found")
-    return found.groupBy("doc_id").agg(F.collect_list("position").alias("positions")).hint("shuffle_hash")
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """For each document, the anchors whose whole stretch is ``repeated`` and those whose windows are ``contested``."""
+    same_anchor = Window.partitionBy("high")
+
+    def varies(column: str) -> Column:
+        return F.min(column).over(same_anchor) < F.max(column).over(same_anchor)
+
+    is_disputed = F.bool_or(F.col("state") == _CONTESTED).over(same_anchor)
+    return (
+        anchors.withColumns({"is_shared": varies("doc_id"), "is_disputed": is_disputed, "differs": varies("low")})
+        .where(F.col("is_shared") | F.col("is_disputed") | (F.col("state") == _REPEATED))
+        .withColumn("is_repeat", _is_repeat())
+        .withColumn("is_contested", ~F.col("is_repeat") & (F.col("is_disputed") | F.col("differs")))
+        .where(F.col("is_repeat") | F.col("is_contested"))
+        .groupBy("doc_id")
+        .agg(_positions("is_repeat").alias("repeated"), _positions("is_contested").alias("contested"))
+    )
+
+
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    repeats = windows.withColumn("is_repeat", _is_repeat()).where("is_repeat")
+    return repeats.groupBy("doc_id").agg(_positions("is_repeat").alias("positions"))
+
 
+def _is_repeat() -> Column:
+    return (F.col("state") == _REPEATED) | (F.min("doc_id").over(Window.partitionBy("high", "low")) < F.col("doc_id"))
 
-class _TaskMemory:
-    """Finds, for each occurrence of a hash, the first and the last document that its task has seen with it."""
 
-    def __init__(self):
-        self._repeated = (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))
+def _positions(condition: str) -> Column:
+    """Those of one document's rows that meet a condition. There are no more than the document has words."""
+    of_row = F.concat(F.array("position"), F.coalesce("more", F.array()))
+    return F.flatten(F.collect_list(F.when(F.col(condition), of_row)))
 
-    def document_range(self, high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count = len(high)
-        high, low, doc_ids = map(np.concatenate, zip((high, low, doc_ids), self._repeated, strict=True))
-        order = np.argsort(high)
-        high, low, doc_ids = high[order], low[order], doc_ids[order]
-        bounds = run_bounds(high, low)
-        first, last = np.minimum.reduceat(doc_ids, bounds[:-1]), np.maximum.reduceat(doc_ids, bounds[:-1])
 
-        sizes = np.diff(bounds)
-        notable = np.flatnonzero((first < last) | (order[bounds[:-1]] >= count))
-        notable = notable[np.argsort(-sizes[notable], kind="stable")[:_REMEMBERED_HASHES]]
-        self._repeated = (high[bounds[notable]], low[bounds[notable]], first[notable])
+class _Occurrences(NamedTuple):
+    """Columns of hashed runs of words. For an anchor, ``high`` is its own hash and ``low`` that of its stretch."""
 
-        group = np.empty(len(order), np.int64)
-        group[order] = row_of(bounds)
-        return first[group[:count]], last[group[:count]]
+    high: np.ndarray
+    low: np.ndarray
+    doc_id: np.ndarray
+    position: np.ndarray
+
+    def earliest(self, *hashes: np.ndarray) -> np.ndarray:
+        """For each row, a row of the smallest ``doc_id`` among those with the same ``hashes``."""
+        order = np.argsort(hashes[0])
+        bounds = run_bounds(*(values[order] for values in hashes))
+        group, doc_ids = row_of(bounds), self.doc_id[order]
+        is_first = doc_ids == np.minimum.reduceat(doc_ids, bounds[:-1])[group]
+        of_group, of_row = np.empty(len(bounds), np.int64), np.empty(len(order), np.int64)
+        of_group[group[is_first]] = order[is_first]
+        of_row[order] = of_group[group]
+        return of_row
+
+    def for_shuffle(self, state: np.ndarray, is_witness: np.ndarray) -> pa.RecordBatch:
+        """Only a witness keeps its hashes, for other tasks to match; other rows go under a hash of their document.
+
+        Rows that then differ only in position become one, with the further positions as ``more``.
+        """
+        of_document = mix(self.doc_id.view(np.uint64))
+        high, low = np.where(is_witness, self.high, of_document), np.where(is_witness, self.low, 0)
+        order = np.argsort(high + mix(low + of_document) + state.astype(np.uint64))
+        columns = {"high": high.view(np.int64), "low": low.view(np.int64), "doc_id": self.doc_id, "state": state}
+        bounds = run_bounds(*(values[order] for values in columns.values()))
+        leading, further = order[bounds[:-1]], np.diff(bounds) - 1
+        position = self.position.astype(np.int32)
+        more = list_array(position[np.delete(order, bounds[:-1])], bounds_of(further))
+        rows = {name: values[leading] for name, values in columns.items()} | {"position": position[leading]}
+        return pa.record_batch(rows | {"more": pc.if_else(further > 0, more, None)})
+
+
+def _in_lots(found: Iterable[_Occurrences]) -> Iterator[_Occurrences]:
+    """The occurrences of several chunks together, so that more of them can be decided within the task."""
+    lot = []
+    for part in chain(found, [None]):
+        lot += [] if part is None else [part]
+        if lot and (part is None or sum(len(rows.high) for rows in lot) >= _LOT_ROWS):
+            yield _Occurrences(*map(np.concatenate, zip(*lot, strict=True)))
+            lot = []
 
 
 def _anchors(batches: Batches, anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
-    memory = _TaskMemory()
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    def hashed(chunk: pa.RecordBatch) -> _Occurrences:
         words = Words.of(chunk["text"])
-        starts = np.where(words.counts >= anchoring.window, words.counts - anchoring.anchor_words + 1, 0)
-        text, position = row_of(bounds_of(starts)), ranges(0, starts)
+        counts = np.where(words.counts >= anchoring.window, words.counts - anchoring.anchor_words + 1, 0)
+        text, position = row_of(bounds_of(counts)), ranges(0, counts)
         chosen = anchoring.is_anchor(position)
         text, position = text[chosen], position[chosen]
-        high = WindowHasher(words)(words.bounds[text] + position, anchoring.anchor_words)
-        low, doc_ids = np.zeros_like(high), chunk["doc_id"].to_numpy().astype(np.int64)[text]
-        first, last = memory.document_range(high, low, doc_ids)
-        yield _occurrences(high, low, doc_ids, position, settled=first < last, witness=doc_ids == first)
+        start, (first, last) = words.bounds[text] + position, anchoring.windows_through(words, text, position)
+        stretch = WindowHasher(words, seed=1)(first, last + anchoring.window - first)
+        return _Occurrences(WindowHasher(words)(start, anchoring.anchor_words), stretch, _ids(chunk)[text], position)
+
+    for rows in _in_lots(map(hashed, text_chunks(batches))):
+        earliest = rows.earliest(rows.high)
+        is_witness = rows.doc_id == rows.doc_id[earliest]
+        differs = ~is_witness & (rows.low != rows.low[earliest])
+        is_contested = differs | is_witness & np.isin(earliest, earliest[differs], kind="table")
+        yield rows.for_shuffle(np.select([is_contested, is_witness], [_CONTESTED, _OPEN], _REPEATED), is_witness)
 
 
-def _extended(batches: Batches, anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
-    memory, window = _TaskMemory(), anchoring.window
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+def _windows(batches: Batches, anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
+    window, known = anchoring.window, []
+
+    def hashed(chunk: pa.RecordBatch) -> _Occurrences:
         words = Words.of(chunk["text"])
-        anchors, bounds = flat_lists(chunk["positions"])
-        text = row_of(bounds)
-        leftmost = words.bounds[text] + np.maximum(anchors - (anchoring.period - 1), 0)
-        rightmost = np.minimum(words.bounds[text] + anchors, words.bounds[text + 1] - window)
-        starts = np.flatnonzero(_covered(leftmost, rightmost + 1, len(words.starts)))
-
-        text = words.text_numbers()[starts]
-        high, low = (WindowHasher(words, seed)(starts, window) for seed in (1, 2))
-        doc_ids, position = chunk["doc_id"].to_numpy().astype(np.int64)[text], starts - words.bounds[text]
-        repeat = memory.document_range(high, low, doc_ids)[0] < doc_ids
-        # Of a run of settled windows, the ends and one in every window's length cover the same words as all.
-        inner = np.zeros(len(starts), bool)
-        inner[1:-1] = repeat[:-2] & repeat[1:-1] & repeat[2:] & (starts[2:] - starts[:-2] == 2)
-        rows = _occurrences(high, low, doc_ids, position, settled=repeat, witness=~repeat)
-        yield rows.filter(~inner | (position % window == 0))
-
-
-def _occurrences(
-    high: np.ndarray,
-    low: np.ndarray,
-    doc_ids: np.ndarray,
-    position: np.ndarray,
-    settled: np.ndarray,
-    witness: np.ndarray,
-) -> pa.RecordBatch:
-    """Only a ``witness`` keeps its hash, for other tasks to match. The other rows go under one of their document."""
-    return pa.record_batch(
-        {
-            "high": np.where(witness, high, mix(doc_ids.view(np.uint64))).view(np.int64),
-            "low": np.where(witness, low, 0).view(np.int64),
-            "doc_id": doc_ids,
-            "position": position.astype(np.int32),
-            "settled": settled,
-        }
-    )
+        text = words.text_numbers()
+
+        def reached(anchors: pa.Array) -> np.ndarray:
+            positions, bounds = flat_lists(anchors)
+            first, last = anchoring.windows_through(words, row_of(bounds), positions)
+            return _covered(first, last + 1, len(text))
+
+        def located(starts: np.ndarray, high: np.ndarray, low: np.ndarray) -> _Occurrences:
+            return _Occurrences(high, low, _ids(chunk)[text[starts]], starts - words.bounds[text[starts]])
+
+        is_repeat = reached(chunk["repeated"])
+        # Of a run of repeats, the last and one in every window's length cover the same words as all.
+        runs = run_bounds(is_repeat, text)
+        suffices = ranges(0, np.diff(runs)) % window == 0
+        suffices[runs[1:] - 1] = True
+        starts = np.flatnonzero(is_repeat & suffices)
+        unhashed = located(starts, *np.zeros((2, len(starts)), np.uint64))
+        known.append(unhashed.for_shuffle(np.full(len(starts), _REPEATED), np.zeros(len(starts), bool)))
+        starts = np.flatnonzero(reached(chunk["contested"]) & ~is_repeat)
+        return located(starts, *(WindowHasher(words, seed)(starts, window) for seed in (2, 3)))
+
+    for rows in _in_lots(map(hashed, text_chunks(batches))):
+        is_witness = rows.doc_id == rows.doc_id[rows.earliest(rows.high, rows.low)]
+        yield rows.for_shuffle(np.where(is_witness, _OPEN, _REPEATED), is_witness)
+        while known:
+            yield known.pop()
+
+
+def _ids(chunk: pa.RecordBatch) -> np.ndarray:
+    return chunk["doc_id"].to_numpy().astype(np.int64)
 
 
 def _cut(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:

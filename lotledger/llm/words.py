@@ -113,5 +113,5 @@ class WindowHasher:
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
         self._inverse_powers = np.cumprod(np.full(len(hashes), pow(base, -1, 1 << 64), np.uint64))
 
-    def __call__(self, first_words: np.ndarray, length: int) -> np.ndarray:
+    def __call__(self, first_words: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return mix((self._sums[first_words + length] - self._sums[first_words]) * self._inverse_powers[first_words])
