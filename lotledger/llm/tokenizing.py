@@ -20,8 +20,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 ID_TYPE = np.dtype("<u4")
 # Each chunk is looked up in the whole memo, so tokenizing takes larger chunks than other work on words.
-ENCODING_CHUNK_BYTES = 8 << 20
-MEMO_WORDS = 1_000_000
+ENCODING_CHUNK_BYTES = 6 << 20
+MEMO_WORDS = 800_000
 
 _LIBRARY_CALL_BYTES = 16 << 10
 _PROBE_WORDS = ["It's", "a", "12", "...", "naïve", "(test)", "of", "white", "space", "日本"]
@@ -60,6 +60,8 @@ class WordMemo:
         ids_by_number = pa.concat_arrays([self._ids, new_ids])
         self._words, self._ids = numbered.dictionary[: self._capacity], ids_by_number[: self._capacity]
         data, word_bounds = flat_bytes(ids_by_number.take(numbered.indices[known:]))
+        # Arrow would keep the look-up's hash table for reuse, in every one of an executor's worker processes.
+        pa.default_memory_pool().release_unused()
         return data.view(ID_TYPE), word_bounds[text_bounds] // ID_TYPE.itemsize
 
 
