@@ -49,10 +49,11 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
-    A null or empty text has no words and fails the fixed rules; such a row has no distance. A null language or
-    source is a value like any other. Documents with equal ratios count once in an estimate, so a flood of copies
-    cannot become the norm, and they share one verdict. Every row is judged by its own text, whether its id is
-    unique, repeated or null. Other columns are ignored, and no rows give no rows.
+    A null or empty text has no words and fails the fixed rules; such a row has no distance. A very long text is
+    counted whole, and its length is not held against it. A null language or source is a value like any other.
+    Documents with equal ratios count once in an estimate, so a flood of copies cannot become the norm, and they
+    share one verdict. Every row is judged by its own text, whether its id is unique, repeated or null. Other
+    columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 

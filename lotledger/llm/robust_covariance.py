@@ -25,8 +25,6 @@ from lotledger.session import materialize
 
 # Bands per unit of log(1 + squared distance).
 _BANDS = 64
-# Quartiles are exact on values rounded to this many places, which bounds the different values that they count.
-_QUARTILE_PLACES = 3
 # The interquartile range of the standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -35,11 +33,13 @@ _NORMAL_IQR = 1.349
 class RobustCovariance:
     """``min_spreads`` has each coordinate's smallest standard deviation, and ``support`` is the share of points used.
 
-    The steps end when the logarithm of no group's determinant changes by ``tolerance``, or after ``max_steps``.
+    The starting quartiles are read off histograms with bins of ``resolution``. The steps end when the logarithm of
+    no group's determinant changes by ``tolerance``, or after ``max_steps``.
     """
 
     min_spreads: tuple[float, ...]
     support: float = 0.6
+    resolution: float = 0.01
     tolerance: float = 0.001
     max_steps: int = 20
 
@@ -70,11 +70,21 @@ class RobustCovariance:
         return list(combinations_with_replacement(self._axes, 2))
 
     def _start(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rounded = [F.round(F.col("point")[i], _QUARTILE_PLACES) for i in self._axes]
-        groups = points.groupBy(*keys).agg(
-            F.count("*").alias("n_points"),
-            F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded)).alias("quartiles"),
+        values = points.select(*keys, F.posexplode("point").alias("axis", "value"))
+        rounded = F.rint(F.col("value") / self.resolution) * self.resolution
+        of_axis = Window.partitionBy(*keys, "axis")
+        histograms = (
+            values.groupBy(*keys, "axis", rounded.alias("value"))
+            .count()
+            .withColumn("n_points", F.sum("count").over(of_axis))
+            .withColumn("reached", F.sum("count").over(of_axis.orderBy("value")) / F.col("n_points"))
         )
+
+        def quantile(axis: int, share: float) -> Column:
+            return F.min(F.when((F.col("axis") == axis) & (F.col("reached") >= share), F.col("value")))
+
+        per_axis = (F.array(*(quantile(axis, share) for share in (0.25, 0.5, 0.75))) for axis in self._axes)
+        groups = histograms.groupBy(*keys, "n_points").agg(F.array(*per_axis).alias("quartiles"))
         quartiles = F.col("quartiles")
 
         def covariance(i: int, j: int) -> Column:
