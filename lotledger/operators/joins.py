@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.session import materialize
@@ -65,9 +65,11 @@ class Measured:
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "Measured":
         """``is_small`` says whether the ``columns``, by default all, may be broadcast."""
-        seen, fits = Observation(), _fits_a_broadcast(rows.select(*columns) if columns else rows)
-        stored = materialize(rows.observe(seen, F.count("*").alias("count"), fits.alias("is_small")))
-        return cls(stored, **seen.get)
+        observed = rows.observe("size", F.count("*"), _fits_a_broadcast(rows.select(*columns) if columns else rows))
+        stored = materialize(observed)
+        # An Observation object would leave the session unserializable, which breaks MLlib models that refer to it.
+        figures = observed._jdf.queryExecution().observedMetrics().apply("size")
+        return cls(stored, figures.getLong(0), figures.getBoolean(1))
 
     @property
     def for_join(self) -> DataFrame:
