@@ -78,18 +78,18 @@ def payee_change_audit(spark: SparkSession, source: str, *, rules: ReportRules =
         .join(before, key)
         .where(~F.col("new_vendor_ref").eqNullSafe(F.col("old_vendor_ref")))
     )
-    # Transfers join the changes in one timeline. Having no version, they come before a change of the same instant.
+    # Transfers join the changes in one timeline. As version 0, they come before a change of the same instant.
     transfers = (
         KeysOf(changes, "statement_no")
         .pick(ledger.payments.where(is_transfer(rules=rules)))
         .groupBy("statement_no", F.col("entered_at").alias("changed_at"))
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount").alias("amount"), F.lit(0).alias("version_no"))
     )
     timeline = changes.unionByName(transfers, allowMissingColumns=True)
     audited = (
         OrderedGroups.of(timeline, ["statement_no"], ["changed_at", "version_no"])
         .before(transferred=(F.sum, F.col("amount")))
-        .rows.where(F.col("version_no").isNotNull())
+        .rows.where(F.col("version_no") > 0)
     )
     for side in ("old", "new"):
         payees = ledger.clients.selectExpr(f"client_ref AS {side}_vendor_ref", f"payee_name AS {side}_payee")
