@@ -10,8 +10,10 @@ from importlib import resources
 
 def crosscheck_sql(job: Callable) -> str | None:
     """The whole SQL statement for a job under its default arguments; ``None`` if its result is not fixed."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return with_ledger_terms(file.read_text("utf-8")) if file.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    if package and (file := resources.files(package) / "sql" / f"{job.__name__}.sql").is_file():
+        return with_ledger_terms(file.read_text("utf-8"))
+    return None
 
 
 def with_ledger_terms(query: str) -> str:
