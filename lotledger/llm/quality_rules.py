@@ -34,15 +34,15 @@ class QualityRules:
     """The fixed limits, and how far a document may be from its group.
 
     A normal group would keep the share ``confidence`` of its points. Most clean texts have no symbol or repeated
-    line at all, so every coordinate is granted a standard deviation of ``min_spread``; otherwise a single symbol
-    would be infinitely far out. A group with fewer than ``min_group_points`` is held against the whole corpus.
+    line at all, so each of the ``RATIOS`` is granted the standard deviation in ``min_spreads``; otherwise a single
+    symbol would be infinitely far out. A group with fewer than ``min_group_points`` is held against the whole corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     confidence: float = 0.9999
     support: float = 0.6
-    min_spread: float = 0.09
+    min_spreads: tuple[float, ...] = (0.08, 0.03, 0.1, 0.1, 0.05)
     min_group_points: int = 50
 
 
@@ -71,7 +71,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     point = F.array(*(F.log1p(F.col(count) / F.greatest(base, F.lit(1))) for count, base in RATIOS))
     rows = counted.withColumns({"base_failed": (F.col("n_words") < rules.min_words) | too_repetitive, "point": point})
 
-    estimator = RobustCovariance((rules.min_spread,) * len(RATIOS), rules.support)
+    estimator = RobustCovariance(rules.min_spreads, rules.support)
     points = materialize(rows.where(~F.col("base_failed")).select(*GROUP, "point").distinct())
     estimates = estimator.fit(_in_group_and_corpus(points), ["whole_corpus", *GROUP])
     of_groups = estimates.where(~F.col("whole_corpus") & (F.col("n_points") >= rules.min_group_points))

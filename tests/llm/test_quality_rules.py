@@ -59,11 +59,13 @@ def corpus(spark):
     """Documents, and for each whether it should be kept."""
     junk = {
         "symbols": " ".join(f"{word}$$" for word in prose(1, 90)),
+        "menu": " ".join(word + " |" * (place % 2) for place, word in enumerate(prose(4, 90))),
         "shouting": " ".join(prose(2, 90)).upper(),
         "run together": " ".join(word * 4 for word in prose(3, 90)),
     }
     cases = [(" ".join(prose(seed, 60 + seed)), "en", "web", True) for seed in range(10, 110)]
     cases += [(" ".join(prose(5, 40_000)), "en", "web", True), (" ".join(prose(6, 50)), None, None, True)]
+    cases += [(" ".join([*prose(9, 90), "$5", "&", "10%"]), "en", "web", True)]
     cases += [(text, "en", "web", False) for text in [*junk.values(), " ".join(prose(7, 49)), *ODD_TEXTS]]
     cases += [(junk["shouting"], "en", "web", False)] * 200 + [(junk["symbols"], None, None, False)]
     # Symbols are the norm of this source, and their absence is what stands out.
