@@ -13,14 +13,14 @@ anchors, and no match is missed.
 3. The words that a repeat covers are cut out.
 
 Occurrences are never paired. A task decides what it can among its own rows before either shuffle, so however many
-documents have a passage, its hash gets about one row from each task.
+documents have a passage, its hash gets about one row from each chunk of some thousand documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -50,8 +50,10 @@ DIFFERENCE_COVERS = {
 
 # What a task knows of an occurrence: nothing, that its windows must be compared, or that it is a repeat.
 _OPEN, _CONTESTED, _REPEATED = range(3)
-_LOT_ROWS = 1 << 20
-_OCCURRENCE_SCHEMA = "high long, low long, doc_id long, state long, position int, more array<int>"
+# The more text a chunk has, the more is decided within it.
+_CHUNK_BYTES = 8 << 20
+_TAGS = 1 << 20
+_OCCURRENCE_SCHEMA = "high long, low long, doc_id long, state long, position long, more array<long>"
 _CUT_COLUMNS = "n_words long, n_removed long, removed_spans array<struct<start long, stop long>>"
 
 
@@ -86,8 +88,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     white space after it along; the rest of the text stays as it was.
 
     A null text stays null and has no words, like an empty one; a very long one is searched whole. Nothing is cut for
-    repeating within one document, and rows that share an id are taken to be copies of one document. Rows with a null
-    id take no part and stay whole. Other columns are ignored, and no rows give no rows.
+    repeating within one document, or between rows that share an id; each of those is judged by its own text. Rows
+    with a null id take no part and stay whole. Other columns are ignored, and no rows give no rows.
     """
     return _cut_repeats(docs.select("doc_id", "text"), window)
 
@@ -178,34 +180,46 @@ class _Occurrences(NamedTuple):
         columns = {"high": high.view(np.int64), "low": low.view(np.int64), "doc_id": self.doc_id, "state": state}
         bounds = run_bounds(*(values[order] for values in columns.values()))
         leading, further = order[bounds[:-1]], np.diff(bounds) - 1
-        position = self.position.astype(np.int32)
-        more = list_array(position[np.delete(order, bounds[:-1])], bounds_of(further))
-        rows = {name: values[leading] for name, values in columns.items()} | {"position": position[leading]}
+        more = list_array(self.position[np.delete(order, bounds[:-1])], bounds_of(further))
+        rows = {name: values[leading] for name, values in columns.items()} | {"position": self.position[leading]}
         return pa.record_batch(rows | {"more": pc.if_else(further > 0, more, None)})
 
 
-def _in_lots(found: Iterable[_Occurrences]) -> Iterator[_Occurrences]:
-    """The occurrences of several chunks together, so that more of them can be decided within the task."""
-    lot = []
-    for part in chain(found, [None]):
-        lot += [] if part is None else [part]
-        if lot and (part is None or sum(len(rows.high) for rows in lot) >= _LOT_ROWS):
-            yield _Occurrences(*map(np.concatenate, zip(*lot, strict=True)))
-            lot = []
+class _Chunk:
+    """Rows with their words. A position is a word's place in its text above a hash of that text.
+
+    The hash keeps apart the positions of rows that share an id but differ in text.
+    """
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.rows = rows
+        self.words = Words.of(rows["text"])
+        texts = np.split(self.words.data, self.words.text_starts[1:])
+        self._tags = np.array([zlib.crc32(text) % _TAGS for text in texts])
+
+    def occurrences(self, text: np.ndarray, start: np.ndarray, high: np.ndarray, low: np.ndarray) -> _Occurrences:
+        position = (start - self.words.bounds[text]) * _TAGS + self._tags[text]
+        return _Occurrences(high, low, self.rows["doc_id"].to_numpy().astype(np.int64)[text], position)
+
+    def places(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text, and the word's place in it, of each position that a column lists for its own row."""
+        positions, bounds = flat_lists(self.rows[column])
+        text, (place, tag) = row_of(bounds), np.divmod(positions, _TAGS)
+        is_own = (tag == self._tags[text]) & (place < self.words.counts[text])
+        return text[is_own], place[is_own]
 
 
 def _anchors(batches: Batches, anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
-    def hashed(chunk: pa.RecordBatch) -> _Occurrences:
-        words = Words.of(chunk["text"])
+    for chunk in map(_Chunk, text_chunks(batches, _CHUNK_BYTES)):
+        words = chunk.words
         counts = np.where(words.counts >= anchoring.window, words.counts - anchoring.anchor_words + 1, 0)
-        text, position = row_of(bounds_of(counts)), ranges(0, counts)
-        chosen = anchoring.is_anchor(position)
-        text, position = text[chosen], position[chosen]
-        start, (first, last) = words.bounds[text] + position, anchoring.windows_through(words, text, position)
+        text, place = row_of(bounds_of(counts)), ranges(0, counts)
+        chosen = anchoring.is_anchor(place)
+        text, place = text[chosen], place[chosen]
+        start, (first, last) = words.bounds[text] + place, anchoring.windows_through(words, text, place)
         stretch = WindowHasher(words, seed=1)(first, last + anchoring.window - first)
-        return _Occurrences(WindowHasher(words)(start, anchoring.anchor_words), stretch, _ids(chunk)[text], position)
+        rows = chunk.occurrences(text, start, WindowHasher(words)(start, anchoring.anchor_words), stretch)
 
-    for rows in _in_lots(map(hashed, text_chunks(batches))):
         earliest = rows.earliest(rows.high)
         is_witness = rows.doc_id == rows.doc_id[earliest]
         differs = ~is_witness & (rows.low != rows.low[earliest])
@@ -214,66 +228,50 @@ def _anchors(batches: Batches, anchoring: Anchoring) -> Iterator[pa.RecordBatch]
 
 
 def _windows(batches: Batches, anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
-    window, known = anchoring.window, []
+    for chunk in map(_Chunk, text_chunks(batches, _CHUNK_BYTES)):
+        words, text = chunk.words, chunk.words.text_numbers()
+        reaches = (anchoring.windows_through(words, *chunk.places(column)) for column in ("repeated", "contested"))
+        is_repeat, is_contested = (_covered(first, last + 1, len(text)) for first, last in reaches)
 
-    def hashed(chunk: pa.RecordBatch) -> _Occurrences:
-        words = Words.of(chunk["text"])
-        text = words.text_numbers()
-
-        def reached(anchors: pa.Array) -> np.ndarray:
-            positions, bounds = flat_lists(anchors)
-            first, last = anchoring.windows_through(words, row_of(bounds), positions)
-            return _covered(first, last + 1, len(text))
-
-        def located(starts: np.ndarray, high: np.ndarray, low: np.ndarray) -> _Occurrences:
-            return _Occurrences(high, low, _ids(chunk)[text[starts]], starts - words.bounds[text[starts]])
-
-        is_repeat = reached(chunk["repeated"])
         # Of a run of repeats, the last and one in every window's length cover the same words as all.
         runs = run_bounds(is_repeat, text)
-        suffices = ranges(0, np.diff(runs)) % window == 0
+        suffices = ranges(0, np.diff(runs)) % anchoring.window == 0
         suffices[runs[1:] - 1] = True
-        starts = np.flatnonzero(is_repeat & suffices)
-        unhashed = located(starts, *np.zeros((2, len(starts)), np.uint64))
-        known.append(unhashed.for_shuffle(np.full(len(starts), _REPEATED), np.zeros(len(starts), bool)))
-        starts = np.flatnonzero(reached(chunk["contested"]) & ~is_repeat)
-        return located(starts, *(WindowHasher(words, seed)(starts, window) for seed in (2, 3)))
+        start = np.flatnonzero(is_repeat & suffices)
+        known = chunk.occurrences(text[start], start, *np.zeros((2, len(start)), np.uint64))
+        yield known.for_shuffle(np.full(len(start), _REPEATED), is_witness=np.zeros(len(start), bool))
 
-    for rows in _in_lots(map(hashed, text_chunks(batches))):
+        start = np.flatnonzero(is_contested & ~is_repeat)
+        hashes = (WindowHasher(words, seed)(start, anchoring.window) for seed in (2, 3))
+        rows = chunk.occurrences(text[start], start, *hashes)
         is_witness = rows.doc_id == rows.doc_id[rows.earliest(rows.high, rows.low)]
         yield rows.for_shuffle(np.where(is_witness, _OPEN, _REPEATED), is_witness)
-        while known:
-            yield known.pop()
-
-
-def _ids(chunk: pa.RecordBatch) -> np.ndarray:
-    return chunk["doc_id"].to_numpy().astype(np.int64)
 
 
-def _cut(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    words = Words.of(chunk["text"])
-    positions, bounds = flat_lists(chunk["positions"])
-    starts = words.bounds[row_of(bounds)] + positions
+def _cut(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    chunk = _Chunk(rows)
+    words, (text, place) = chunk.words, chunk.places("positions")
+    starts = words.bounds[text] + place
     removed, text = _covered(starts, starts + window, len(words.starts)), words.text_numbers()
     runs = run_bounds(removed, text)
     is_cut = removed[runs[:-1]]
     first, stop = runs[:-1][is_cut], runs[1:][is_cut]
     text = text[first]
 
-    sizes = pc.binary_length(chunk["text"]).fill_null(0).to_numpy()
+    sizes = pc.binary_length(rows["text"]).fill_null(0).to_numpy()
     text_ends = words.text_starts + sizes
     cut_from, cut_to = words.starts[first], np.minimum(np.append(words.starts, len(words.data))[stop], text_ends[text])
     edges = np.sort(np.concatenate([words.text_starts, cut_from, cut_to, text_ends]))
     kept = np.repeat(np.arange(len(edges)) % 2 == 0, np.diff(edges, append=len(words.data)))
-    kept_sizes = sizes - np.bincount(text, cut_to - cut_from, len(chunk)).astype(np.int64)
+    kept_sizes = sizes - np.bincount(text, cut_to - cut_from, len(rows)).astype(np.int64)
     remaining = binary_array(words.data[kept], bounds_of(kept_sizes)).view(pa.string())
 
     spans = pa.StructArray.from_arrays([first - words.bounds[text], stop - words.bounds[text]], ["start", "stop"])
-    columns = {name: chunk[name] for name in chunk.schema.names if name != "positions"}
-    columns["text"] = pc.if_else(chunk["text"].is_null(), chunk["text"], remaining)
+    columns = {name: rows[name] for name in rows.schema.names if name != "positions"}
+    columns["text"] = pc.if_else(rows["text"].is_null(), rows["text"], remaining)
     columns["n_words"] = words.counts
-    columns["n_removed"] = np.bincount(text, stop - first, len(chunk)).astype(np.int64)
-    columns["removed_spans"] = list_array(spans, bounds_of(np.bincount(text, minlength=len(chunk))))
+    columns["n_removed"] = np.bincount(text, stop - first, len(rows)).astype(np.int64)
+    columns["removed_spans"] = list_array(spans, bounds_of(np.bincount(text, minlength=len(rows))))
     return pa.record_batch(columns)
 
 

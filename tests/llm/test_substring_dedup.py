@@ -65,6 +65,8 @@ def test_other_columns_white_space_and_odd_rows_are_kept(spark):
         (2, " x\n\na  b\tc\ny a b c ", " x\n\ny "),
         (3, "a b c", ""),
         (3, "a b c", ""),
+        (3, "not the same text a b c", "not the same text "),
+        (3, None, None),
         (4, "p q r p q r", "p q r p q r"),
         (4, "p q r p q r", "p q r p q r"),
         (5, None, None),
