@@ -63,7 +63,7 @@ class Tariff:
     def apply(self, lots: DataFrame) -> DataFrame:
         """Add ``expected_commission``. An unseen department gets the house's rate, and an unseen vendor no discount."""
         rate = F.coalesce("usual_rate", F.lit(self.house_rate)) * F.coalesce("factor", F.lit(1.0))
-        expected = F.greatest(F.col("hammer_ex_vat") * rate, F.lit(self.minimum_fee))
+        expected = F.greatest(F.col("hammer_ex_vat") * rate, F.lit(self.minimum_fee or None))
         rated = lookup(lookup(lots, self.vendors, ["vendor_ref"]), self.departments, ["department"])
         return rated.withColumn("expected_commission", expected)
 
