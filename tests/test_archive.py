@@ -6,11 +6,13 @@ import pytest
 
 from lotledger.operators.extract import extract
 from lotledger.plans.archive import DIVIDED_TABLES, LedgerArchive, ledger_archive
+from lotledger.plans.daily import DailyReport
 from lotledger.rules import REPORT_DAY
 from lotledger.sources.ledger import Ledger
 from lotledger.sources.versions import Folder
-from tests.support.compare import bag
-from tests.support.ledgers import lot, payment, statement
+from tests.support.compare import bag, report_text
+from tests.support.ledgers import lot, payment, small_tables, statement
+from tests.test_daily import MASTER, as_file
 
 
 def test_only_old_settled_statements_go_and_a_shared_lot_stays(worked):
@@ -66,3 +68,14 @@ def test_stopped_and_repeated_moves_lose_no_row_and_leave_the_report_as_it_was(s
         assert bag(archive.archived(table)) == archived[table]
         assert bag(archive.live().table(table)) + archived[table] == bag(ledger.table(table))
     assert bag(extract(archive.live(), REPORT_DAY)) == bag(extract(ledger, REPORT_DAY))
+
+
+def test_the_daily_job_runs_on_the_live_rows(spark, make_ledger, tmp_path):
+    tables = small_tables()
+    tables["vendor_statements"].append(statement(1, day="1/1/2023"))
+    archive = LedgerArchive(Ledger(spark, make_ledger(**tables)), f"{tmp_path}/archive")
+    archive.move(REPORT_DAY)
+    assert archive.archived("vendor_statements").count() == 1
+    job = DailyReport(spark, archive.live(), f"{tmp_path}/state", f"{tmp_path}/output")
+    job.run(REPORT_DAY)
+    assert report_text(f"{job.outputs()}/master") == as_file(MASTER)
