@@ -56,16 +56,18 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     each_call = involved.select(*_MESSAGE_KEY, F.posexplode("tool_calls").alias("place", "call"))
     links = _links(each_call, involved).hint("shuffle_hash")
 
-    linked = lookup(lookup(involved, links, _CALL_KEY), _call_problems(each_call, links, tools), _MESSAGE_KEY)
-    is_first_result = F.col("result").eqNullSafe(F.struct("turn", "message"))
-    answers = F.col("caller").isNotNull() & is_first_result
-    result_problem = F.when(F.col("caller").isNull(), "no such call").when(~is_first_result, "repeated result")
-    own_problems = _problems(F.col("tool_call_id"), F.array(F.when(is_result, result_problem)))
+    # All the linking is done on keys. The texts are shuffled once, to meet what was found about their message.
+    findings = (
+        _call_problems(each_call, links, tools)
+        .unionByName(_placed_results(involved.where(is_result), links), allowMissingColumns=True)
+        .groupBy(*_MESSAGE_KEY)
+        .agg(F.sort_array(F.collect_set("problem")).alias("problems"), F.min("answers").alias("answers"))
+    )
     with_tools = _formatted(
-        linked,
-        slot=F.when(answers, F.col("caller.turn")).otherwise(F.col("turn")),
-        step=F.when(answers, F.col("caller.place") + 1).otherwise(0),
-        problems=F.sort_array(F.concat(own_problems, F.coalesce("problems", F.array()))),
+        lookup(involved, findings.hint("shuffle_hash"), _MESSAGE_KEY),
+        slot=F.when(F.isnull("answers"), F.col("turn")).otherwise(F.col("answers.turn")),
+        step=F.coalesce(F.col("answers.place") + 1, F.lit(0)),
+        problems=F.coalesce("problems", F.array()),
     )
     return with_tools.union(_formatted(rows.where(~uses_tools), F.col("turn"), F.lit(0), F.array()))
 
@@ -112,33 +114,43 @@ def _links(each_call: DataFrame, messages: DataFrame) -> DataFrame:
     return materialize(lookup(callers, results.hint("shuffle_hash"), _CALL_KEY))
 
 
+def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
+    """For each result, the call that it ``answers``, or else its ``problem``."""
+    is_first = F.col("result").eqNullSafe(F.struct("turn", "message"))
+    fault = F.when(F.isnull("caller"), "no such call").when(~is_first, "repeated result")
+    return lookup(results, links, _CALL_KEY).select(
+        *_MESSAGE_KEY, _problem(F.col("tool_call_id"), fault), F.when(is_first, F.col("caller")).alias("answers")
+    )
+
+
 def _call_problems(each_call: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """The ``problems`` of each message's calls. Their number is bounded by the size of that one message."""
+    """A row for each ``problem`` of a call. Their number for one message is bounded by that message's size."""
     declared = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
     schemas = declared.select("name", F.try_parse_json(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
-    calls = each_call.withColumns({"tool_call_id": F.col("call.id"), "name": F.col("call.name")})
-    calls = lookup(lookup(calls, Measured.of(schemas).for_join, ["name"]), links, _CALL_KEY)
-
     arguments = _parsed(F.col("call.arguments"))
-    is_repeat = F.col("caller").isNotNull() & ~F.col("caller").eqNullSafe(F.struct("turn", "message", "place"))
     faults = F.array(
         F.when(F.col("schema").isNull(), "unknown tool"),
         F.when(arguments.isNull(), "invalid JSON"),
-        F.when(is_repeat, "repeated id").when(F.col("result").isNull(), "no result"),
         F.when(F.col("call.circular"), "circular dependency"),
     )
     violations = F.coalesce(F.when(arguments.isNotNull(), schema_violations(arguments, F.col("schema"))), F.array())
-    own = calls.select(*_MESSAGE_KEY, F.explode(_problems(F.col("call.id"), F.concat(faults, violations))))
+    checked = lookup(each_call.withColumn("name", F.col("call.name")), Measured.of(schemas).for_join, ["name"]).select(
+        *_MESSAGE_KEY, "place", F.col("call.id").alias("tool_call_id"), F.concat(faults, violations).alias("faults")
+    )
+    is_repeat = F.col("caller").isNotNull() & ~F.col("caller").eqNullSafe(F.struct("turn", "message", "place"))
+    of_link = F.when(is_repeat, "repeated id").when(F.col("result").isNull(), "no result")
+    each_fault = F.explode(F.array_compact(F.array_append("faults", of_link)))
+    faulty = lookup(checked, links, _CALL_KEY).withColumn("fault", each_fault)
+    own = faulty.select(*_MESSAGE_KEY, _problem(F.col("tool_call_id"), F.col("fault")))
 
     needs = each_call.select(*_MESSAGE_KEY, "call.id", F.explode("call.depends_on").alias("tool_call_id"))
     is_met = (F.col("caller.turn") < F.col("turn")) | (F.col("caller.message") == F.col("message"))
     unmet = lookup(needs, links, _CALL_KEY).where(~F.coalesce(is_met, F.lit(False)))
-    of_needs = unmet.select(*_MESSAGE_KEY, F.explode(_problems(F.col("id"), F.lit(["unmet dependency"]))))
-    return own.union(of_needs).groupBy(*_MESSAGE_KEY).agg(F.collect_set("col").alias("problems"))
+    return own.union(unmet.select(*_MESSAGE_KEY, _problem(F.col("id"), F.lit("unmet dependency"))))
 
 
-def _problems(call_id: Column, faults: Column) -> Column:
-    return F.transform(F.array_compact(faults), lambda fault: F.format_string("%s: %s", call_id, fault))
+def _problem(call_id: Column, fault: Column) -> Column:
+    return F.concat(F.coalesce(call_id, F.lit("null")), F.lit(": "), fault).alias("problem")
 
 
 def _parsed(arguments: Column) -> Column:
