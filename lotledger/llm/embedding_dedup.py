@@ -83,9 +83,11 @@ def embedding_groups(
         groups = smallest_reachable(vectors.select("node", F.col("node").alias("first_id")), found)
         to_others = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        outcome = vectors.join(groups.join(to_others, "node", "left"), "node").withColumn("n_links", n_links)
-        linked = lookup(rows.where(usable), outcome, ["embedding"])
-        result = result.union(linked.select("vec_id", "n_links", "component_id"))
+        # Rows find their vector's outcome by 128 bits of hash, which spares shuffling the vectors again.
+        digest = {f"hash_{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)}
+        outcome = vectors.withColumns(digest).join(groups.join(to_others, "node", "left"), "node")
+        linked = lookup(rows.where(usable).withColumns(digest), outcome, list(digest))
+        result = result.union(linked.select("vec_id", n_links, "component_id"))
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
