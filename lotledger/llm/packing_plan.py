@@ -48,7 +48,8 @@ class Stock:
         change = min(self.counts[length], MAX_COMPLEMENT) - before
         sizes = range(1, MAX_COMPLEMENT + 1)
         for _ in range(abs(change)):
-            for size in sizes if change > 0 else reversed(sizes):
+            # In this order, each size is updated from the ways that do not use the piece.
+            for size in reversed(sizes) if change > 0 else sizes:
                 self._ways[size, length:] += np.sign(change) * self._ways[size - 1, :-length]
 
     def longest(self, limit: int) -> int:

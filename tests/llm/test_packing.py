@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lotledger.llm.packing import assemble_sequences, cut_pieces, place_pieces
@@ -35,7 +35,8 @@ def fills_piece_by_piece(lengths: list[int], capacity: int) -> list[int]:
 
 
 @given(st.lists(st.integers(1, 12), max_size=12), st.integers(0, 12), st.integers(0, 30))
-@settings(deadline=None, max_examples=300)
+@example([1, 7, 8], 0, 16)
+@settings(deadline=None, max_examples=1000)
 def test_a_complement_is_found_exactly_when_the_stock_has_one(lengths, taken, gap):
     stock = Stock(Counter(lengths), 30)
     for length in lengths[:taken]:
