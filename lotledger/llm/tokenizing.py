@@ -10,7 +10,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from lotledger.llm.arrays import binary_array, bounds_of, flat_bytes
 from lotledger.llm.words import WHITE_SPACE, Words, chunks_of
@@ -19,11 +20,13 @@ from lotledger.llm.words import WHITE_SPACE, Words, chunks_of
 Encoded = tuple[np.ndarray, np.ndarray]
 
 ID_TYPE = np.dtype("<u4")
-# Each chunk is looked up in the whole memo, so tokenizing takes larger chunks than other work on words.
+# A word is looked up once per chunk, so tokenizing takes larger chunks than other work on words.
 ENCODING_CHUNK_BYTES = 6 << 20
-MEMO_WORDS = 800_000
+MEMO_WORDS = 1_000_000
 
 _LIBRARY_CALL_BYTES = 16 << 10
+_WORDS_PER_TEXT = 64
+_WORD_END = "\n"
 _PROBE_WORDS = ["It's", "a", "12", "...", "naïve", "(test)", "of", "white", "space", "日本"]
 
 
@@ -50,18 +53,18 @@ class WordMemo:
     def __init__(self, encode_words: Callable[[pa.Array], Encoded], capacity: int = MEMO_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._words = self._ids = pa.array([], pa.binary())
+        self._ids: dict[bytes, bytes] = {}
 
     def encode(self, words: pa.Array, text_bounds: np.ndarray) -> Encoded:
         """The ids of the texts that consist of the binary ``words`` between ``text_bounds``."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = binary_array(*self._encode_words(numbered.dictionary[known:]))
-        ids_by_number = pa.concat_arrays([self._ids, new_ids])
-        self._words, self._ids = numbered.dictionary[: self._capacity], ids_by_number[: self._capacity]
-        data, word_bounds = flat_bytes(ids_by_number.take(numbered.indices[known:]))
-        # Arrow would keep the look-up's hash table for reuse, in every one of an executor's worker processes.
-        pa.default_memory_pool().release_unused()
+        numbered = words.dictionary_encode()
+        different = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._ids.get, different)), pa.binary())
+        is_new = ids.is_null().to_numpy(zero_copy_only=False)
+        new_ids = binary_array(*self._encode_words(numbered.dictionary.filter(is_new)))
+        room = self._capacity - len(self._ids)
+        self._ids.update(zip(different[is_new][:room], new_ids[:room].to_numpy(zero_copy_only=False), strict=True))
+        data, word_bounds = flat_bytes(pc.replace_with_mask(ids, is_new, new_ids).take(numbered.indices))
         return data.view(ID_TYPE), word_bounds[text_bounds] // ID_TYPE.itemsize
 
 
@@ -76,7 +79,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if self._drops_white_space() else None
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._memo = None
+        if self._drops_white_space():
+            self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
+            self._memo = WordMemo(self._encode_words)
 
     @staticmethod
     @functools.lru_cache(maxsize=1)
@@ -85,10 +92,6 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return TextEncoder(definition)
 
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array) -> Encoded:
         """A null text has no ids, like an empty one."""
         if self._memo is None:
@@ -96,6 +99,13 @@ class TextEncoder:
         words = Words.of(texts)
         return self._memo.encode(words.as_binary(), words.bounds)
 
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """The library is quicker on many words in one text. A token of its own marks where each word ends."""
+        data, bounds = flat_bytes(pc.binary_join_element_wise(words, b"", _WORD_END.encode()))
+        ids, _ = self._encode_each(binary_array(data, np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])))
+        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
+        return ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
+
     def _encode_each(self, texts: pa.Array) -> Encoded:
         counts = []
 
