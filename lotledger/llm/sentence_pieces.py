@@ -33,6 +33,8 @@ MAX_ROUND_SYMBOLS = 128
 _NO_PIECE = -1
 _NO_RANK = (1 << 30) - 1
 _SYMBOL_BITS = 32
+# Merge rounds are cheap, so only the frequent words are worth a worker's memory.
+_MEMO_WORDS = 150_000
 _WORD_CHUNK_BYTES = 256 << 10
 _PROBE = "  Mixed CASE,   ﬁne ① spacing\tand\nbytes: naïve 日本語 🦜 12345 <s> unbelievably long-winded "
 
@@ -106,7 +108,7 @@ class PieceModel:
 
     @functools.cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        return WordMemo(self._encode_words, _MEMO_WORDS)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of each text, without begin and end ids. A word takes along the spaces before it."""
