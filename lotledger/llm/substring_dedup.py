@@ -110,7 +110,7 @@ def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     windows = map_batches(anchored, lambda rows: _windows(rows, anchoring), _OCCURRENCE_SCHEMA)
     marked = named.join(_repeated_windows(windows).hint("shuffle_hash"), "doc_id", "left")
 
-    everything = marked.unionByName(docs.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    everything = docs.where(F.col("doc_id").isNull()).unionByName(marked, allowMissingColumns=True)
     kept_fields = everything.drop("positions").schema.toNullable().fields
     schema = StructType(kept_fields + StructType.fromDDL(_CUT_COLUMNS).fields)
     return map_batches(everything, lambda rows: (_cut(chunk, window) for chunk in text_chunks(rows)), schema)

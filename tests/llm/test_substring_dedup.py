@@ -87,4 +87,6 @@ def test_the_job_equals_its_sql_and_shuffles_the_texts_once(spark, sample_corpus
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_corpus}/documents.parquet").create_view("documents")
         assert bag(result) == bag(database.sql(crosscheck_sql(repeated_passages)).fetchall())
-    assert "ReusedExchange" in plan_text(result)
+    with_other_columns = remove_repeats(spark.read.parquet(f"{sample_corpus}/documents.parquet"))
+    with_other_columns.collect()
+    assert "ReusedExchange" in plan_text(result) and "ReusedExchange" in plan_text(with_other_columns)
