@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lotledger.llm.arrays import binary_array, bounds_of, flat_bytes, row_of, run_bounds
 from lotledger.llm.tasks import Batches, map_batches
-from lotledger.llm.tokenizing import ENCODING_CHUNK_BYTES, ID_TYPE, Encoded, WordMemo, with_markers
+from lotledger.llm.tokenizing import ID_TYPE, Encoded, WordMemo, with_markers
 from lotledger.llm.words import chunks_of, text_chunks
 
 SPACE_MARK = "▁"
@@ -240,7 +240,7 @@ def encode_pieces(docs: DataFrame, model_file: Path, markers: bool = True) -> Da
     serialized = _checked_broadcast(docs, model_file)
 
     def encode(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             model = PieceModel.shared(serialized.value)
             encoded = model.encode(chunk["text"])
             ids = binary_array(*(with_markers(encoded, model.begin_id, model.end_id) if markers else encoded))
