@@ -27,8 +27,9 @@ from lotledger.session import materialize
 TOXIC_SCORE = 0.7
 # Hashes this wide almost never collide, so a long clean text does not hit a toxic word's weight by chance.
 FEATURE_BITS = 40
-# A word also counts by its first bytes, so that its inflected forms share what is learned.
-STEM_BYTES = (4, 5, 6, 7)
+# A word also counts by its first bytes, so that its inflected forms share what is learned. One harmless word may
+# begin like an insult, so a stem that starts two different words of a text is a further feature.
+STEM_BYTES = range(3, 11)
 # Word pairs at these distances: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
 
@@ -202,9 +203,14 @@ def _occurrences(texts: pa.Array) -> Iterator[np.ndarray]:
     def feature(values: np.ndarray) -> np.ndarray:
         return mix(values).view(np.int64) & _FEATURE_MASK
 
-    yield owners | feature(hashes)
+    different, chosen = np.unique(owners | feature(hashes), return_index=True)
+    yield different
     for length in STEM_BYTES:
-        yield (owners | feature(words.prefixes(length)))[words.lengths >= length]
+        chosen = chosen[words.lengths[chosen] >= length]
+        stems = np.sort(owners[chosen] | feature(words.stem_hashes(chosen, length)))
+        shared = stems[1:][stems[1:] == stems[:-1]]
+        yield stems
+        yield shared & ~_FEATURE_MASK | feature((shared & _FEATURE_MASK).view(np.uint64))
     for distance in PAIR_DISTANCES:
         pairs = owners[distance:] | feature(hashes[:-distance] * np.uint64(2 * distance + 1) + hashes[distance:])
         yield pairs[owners[distance:] == owners[:-distance]]

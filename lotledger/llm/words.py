@@ -81,15 +81,18 @@ class Words:
         spaced[bounds[1:] - 1] = ord(" ")
         return spaced.tobytes(), bounds
 
-    def prefixes(self, length: int) -> np.ndarray:
-        """The first ``length`` bytes of each word, eight at most, as an integer."""
-        return self._lanes(self.starts, np.minimum(self.lengths, length))
+    def stem_hashes(self, chosen: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of the first ``length`` bytes of each of the ``chosen`` words, which must have that many."""
+        hashes = mix(np.full(len(chosen), length, np.uint64))
+        for done in range(0, length, _LANE):
+            hashes = mix(hashes ^ self._lanes(self.starts[chosen] + done, min(length - done, _LANE)))
+        return hashes * _GOLDEN_RATIO
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word. Different seeds give unrelated hashes."""
         lengths = self.lengths
         salts = mix((lengths + (seed << 32)).astype(np.uint64))
-        hashes = mix(self.prefixes(_LANE) + salts)
+        hashes = mix(self._lanes(self.starts, np.minimum(lengths, _LANE)) + salts)
         long = np.flatnonzero(lengths > _LANE)
         further_lanes = (lengths[long] - 1) // _LANE
         word, lane = np.repeat(long, further_lanes), ranges(1, further_lanes)
@@ -97,7 +100,7 @@ class Words:
         np.add.at(hashes, word, mix(values + salts[word] + lane.astype(np.uint64) * _GOLDEN_RATIO))
         return hashes
 
-    def _lanes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _lanes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         at_every_byte = np.ndarray(max(len(self.data) - _LANE + 1, 0), "<u8", self.data, strides=1)
         return at_every_byte[starts] & _LOW_BYTES[lengths]
 

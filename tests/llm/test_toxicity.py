@@ -54,6 +54,17 @@ def test_one_insult_is_found_at_the_end_of_a_long_text_in_any_case_and_punctuati
     assert model.probabilities(pa.array(["fine " * 50_000 + "“GROBNIX!”"]))[0] >= 0.7
 
 
+def test_several_forms_of_a_stem_are_told_from_one_harmless_word_that_begins_alike(spark):
+    def with_forms(number: int) -> str:
+        forms = [f"grobnix{number}x{form}" for form in ((0, 1) if number % 4 == 0 else (0, 0))]
+        return " ".join([*prose(number, 40), *forms])
+
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(400)], LABEL)
+    model = fit_toxicity(documents(spark, map(with_forms, range(400))), labels)
+    scores = model.probabilities(pa.array(map(with_forms, range(400, 500))))
+    assert np.flatnonzero(scores >= 0.7).tolist() == list(range(0, 100, 4))
+
+
 def test_two_steps_follow_the_update_worked_by_hand():
     learner = Ftrl(2, FtrlSettings(alpha=1, beta=1, l1=0.2, l2=0.5))
     learner.learn(np.array([0, 1]), np.array([1.0, 0.2]), 1)
@@ -99,5 +110,5 @@ def test_held_out_documents_are_classified_well(spark, test_data):
     labels = spark.read.parquet(f"{source}/labels.parquet")
     judged = toxicity_scores(spark, source).where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] >= 0.85
+    assert flagged[1] >= 0.9
     assert flagged[0] <= 0.01
