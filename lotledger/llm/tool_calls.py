@@ -5,17 +5,17 @@ result, the ``tool_call_id`` that it answers. A call may depend on calls of earl
 Turns are already in causal order, so sorting each message's calls by their dependencies, and putting each result
 straight after its call's message, orders the whole conversation topologically.
 
-Everything is a built-in Spark function. No conversation is gathered: the joins are on a call's identifier, and
-messages without tool use are never shuffled.
+Everything is a built-in Spark function. No conversation is gathered: the joins are on a call's identifier. Only keys
+and faults are stored. A result is shuffled once, to meet its call; a message with calls is shuffled only if the faulty
+ones are too many to broadcast, and a message without tool use never.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import let
+from lotledger.llm.frames import as_table, let
 from lotledger.llm.json_schema import schema_violations
 from lotledger.operators.joins import Measured, lookup
-from lotledger.session import materialize
 
 CALLS_TYPE = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 MESSAGE_COLUMNS = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
@@ -42,34 +42,25 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     calls = F.array_compact(F.coalesce(F.col("tool_calls"), F.array().cast(CALLS_TYPE)))
     rows = messages.select(*MESSAGE_COLUMNS).withColumn("tool_calls", calls)
+    rows = rows.withColumn("message", F.xxhash64(F.to_json(F.struct(*MESSAGE_COLUMNS))))
     is_result = F.col("role").eqNullSafe(TOOL_ROLE) | F.col("tool_call_id").isNotNull()
-    uses_tools = is_result | (F.size("tool_calls") > 0)
-
-    involved = materialize(
-        rows.where(uses_tools).withColumns(
-            {
-                "message": F.xxhash64(F.to_json(F.struct(*MESSAGE_COLUMNS))),
-                "tool_calls": _in_dependency_order(F.col("tool_calls")),
-            }
-        )
-    )
-    each_call = involved.select(*_MESSAGE_KEY, F.posexplode("tool_calls").alias("place", "call"))
-    links = _links(each_call, involved).hint("shuffle_hash")
 
-    # All the linking is done on keys. The texts are shuffled once, to meet what was found about their message.
-    findings = (
-        _call_problems(each_call, links, tools)
-        .unionByName(_placed_results(involved.where(is_result), links), allowMissingColumns=True)
-        .groupBy(*_MESSAGE_KEY)
-        .agg(F.sort_array(F.collect_set("problem")).alias("problems"), F.min("answers").alias("answers"))
-    )
-    with_tools = _formatted(
-        lookup(involved, findings.hint("shuffle_hash"), _MESSAGE_KEY),
-        slot=F.when(F.isnull("answers"), F.col("turn")).otherwise(F.col("answers.turn")),
-        step=F.coalesce(F.col("answers.place") + 1, F.lit(0)),
-        problems=F.coalesce("problems", F.array()),
-    )
-    return with_tools.union(_formatted(rows.where(~uses_tools), F.col("turn"), F.lit(0), F.array()))
+    each_call = as_table(_checked_calls(_calling(rows), tools), "calls")
+    links = as_table(_links(each_call, rows), "links").hint("shuffle_hash")
+    faulty = Measured.of(_call_problems(each_call, links)).for_join
+
+    def judged(some: DataFrame) -> DataFrame:
+        without_calls = some.where(F.size("tool_calls") == 0)
+        found = lookup(_calling(some), faulty, _MESSAGE_KEY).unionByName(without_calls, allowMissingColumns=True)
+        problems = F.coalesce("problems", F.array())
+        return found.withColumns({"slot": F.col("turn"), "step": F.lit(0), "problems": problems})
+
+    return _formatted(_placed_results(judged(rows.where(is_result)), links).unionByName(judged(rows.where(~is_result))))
+
+
+def _calling(messages: DataFrame) -> DataFrame:
+    """The messages that make calls, with those in dependency order."""
+    return messages.where(F.size("tool_calls") > 0).withColumn("tool_calls", _in_dependency_order(F.col("tool_calls")))
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -99,58 +90,74 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, start, take_ready, lambda state: F.concat(state.taken, state.waiting))
 
 
-def _links(each_call: DataFrame, messages: DataFrame) -> DataFrame:
-    """For each identifier of a conversation, its first ``caller`` and that call's first ``result``, if any."""
-    callers = (
-        each_call.where(F.col("call.id").isNotNull())
-        .groupBy("conv_id", F.col("call.id").alias("tool_call_id"))
-        .agg(F.min(F.struct("turn", "message", "place")).alias("caller"))
+def _checked_calls(calling: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each call's ``place`` in its message, identifier and dependencies, and the ``faults`` that it has on its own."""
+    declared = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
+    schemas = declared.select("name", F.try_parse_json(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
+    # An inner explode would add a filter that orders each message's calls a second time.
+    each_call = calling.select(*_MESSAGE_KEY, F.posexplode_outer("tool_calls").alias("place", "call"))
+    parsed = each_call.select(*_MESSAGE_KEY, "place", "call.*").withColumn("arguments", _parsed(F.col("arguments")))
+    arguments, schema = F.col("arguments"), F.col("schema")
+    faults = F.array(
+        F.when(schema.isNull(), "unknown tool"),
+        F.when(arguments.isNull(), "invalid JSON"),
+        F.when(F.col("circular"), "circular dependency"),
     )
-    results = (
-        messages.where(F.col("tool_call_id").isNotNull())
-        .groupBy(*_CALL_KEY)
-        .agg(F.min(F.struct("turn", "message")).alias("result"))
+    violations = F.coalesce(F.when(arguments.isNotNull(), schema_violations(arguments, schema)), F.array())
+    return lookup(parsed, Measured.of(schemas).for_join, ["name"]).select(
+        *_MESSAGE_KEY,
+        "place",
+        F.col("id").alias("tool_call_id"),
+        "depends_on",
+        F.concat(F.array_compact(faults), violations).alias("faults"),
     )
-    return materialize(lookup(callers, results.hint("shuffle_hash"), _CALL_KEY))
+
+
+def _links(each_call: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each identifier of a conversation, its first ``caller`` and that call's first ``result``, if any."""
+
+    def first(rows: DataFrame, name: str, *order: str) -> DataFrame:
+        named = rows.where(F.col("tool_call_id").isNotNull())
+        return named.groupBy(*_CALL_KEY).agg(F.min(F.struct(*order)).alias(name))
+
+    callers = first(each_call, "caller", "turn", "message", "place")
+    results = first(messages, "result", "turn", "message")
+    return lookup(callers, results.hint("shuffle_hash"), _CALL_KEY)
 
 
 def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
-    """For each result, the call that it ``answers``, or else its ``problem``."""
+    """Move each call's first result behind that call's message. Any other result stays, and gets a problem."""
     is_first = F.col("result").eqNullSafe(F.struct("turn", "message"))
     fault = F.when(F.isnull("caller"), "no such call").when(~is_first, "repeated result")
-    return lookup(results, links, _CALL_KEY).select(
-        *_MESSAGE_KEY, _problem(F.col("tool_call_id"), fault), F.when(is_first, F.col("caller")).alias("answers")
-    )
+    problems = F.array_compact(F.array_append("problems", _problem(F.col("tool_call_id"), fault)))
+    placed = {
+        "slot": F.when(is_first, F.col("caller.turn")).otherwise(F.col("slot")),
+        "step": F.when(is_first, F.col("caller.place") + 1).otherwise(F.col("step")),
+        "problems": F.sort_array(problems),
+    }
+    return lookup(results, links, _CALL_KEY).withColumns(placed).drop("caller", "result")
 
 
-def _call_problems(each_call: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """A row for each ``problem`` of a call. Their number for one message is bounded by that message's size."""
-    declared = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
-    schemas = declared.select("name", F.try_parse_json(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
-    arguments = _parsed(F.col("call.arguments"))
-    faults = F.array(
-        F.when(F.col("schema").isNull(), "unknown tool"),
-        F.when(arguments.isNull(), "invalid JSON"),
-        F.when(F.col("call.circular"), "circular dependency"),
-    )
-    violations = F.coalesce(F.when(arguments.isNotNull(), schema_violations(arguments, F.col("schema"))), F.array())
-    checked = lookup(each_call.withColumn("name", F.col("call.name")), Measured.of(schemas).for_join, ["name"]).select(
-        *_MESSAGE_KEY, "place", F.col("call.id").alias("tool_call_id"), F.concat(faults, violations).alias("faults")
-    )
+def _call_problems(each_call: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``problems`` of each message that has a faulty call. Their number is bounded by that message's size."""
     is_repeat = F.col("caller").isNotNull() & ~F.col("caller").eqNullSafe(F.struct("turn", "message", "place"))
     of_link = F.when(is_repeat, "repeated id").when(F.col("result").isNull(), "no result")
-    each_fault = F.explode(F.array_compact(F.array_append("faults", of_link)))
-    faulty = lookup(checked, links, _CALL_KEY).withColumn("fault", each_fault)
-    own = faulty.select(*_MESSAGE_KEY, _problem(F.col("tool_call_id"), F.col("fault")))
+    each_fault = F.explode(F.array_compact(F.array_append("faults", of_link))).alias("fault")
+    call_id = F.col("tool_call_id").alias("id")
+    own = lookup(each_call, links, _CALL_KEY).select(*_MESSAGE_KEY, call_id, each_fault)
 
-    needs = each_call.select(*_MESSAGE_KEY, "call.id", F.explode("call.depends_on").alias("tool_call_id"))
+    needs = each_call.select(*_MESSAGE_KEY, call_id, F.explode("depends_on").alias("tool_call_id"))
     is_met = (F.col("caller.turn") < F.col("turn")) | (F.col("caller.message") == F.col("message"))
     unmet = lookup(needs, links, _CALL_KEY).where(~F.coalesce(is_met, F.lit(False)))
-    return own.union(unmet.select(*_MESSAGE_KEY, _problem(F.col("id"), F.lit("unmet dependency"))))
+    return (
+        own.union(unmet.select(*_MESSAGE_KEY, "id", F.lit("unmet dependency")))
+        .groupBy(*_MESSAGE_KEY)
+        .agg(F.sort_array(F.collect_set(_problem(F.col("id"), F.col("fault")))).alias("problems"))
+    )
 
 
 def _problem(call_id: Column, fault: Column) -> Column:
-    return F.concat(F.coalesce(call_id, F.lit("null")), F.lit(": "), fault).alias("problem")
+    return F.concat(F.coalesce(call_id, F.lit("null")), F.lit(": "), fault)
 
 
 def _parsed(arguments: Column) -> Column:
@@ -158,7 +165,7 @@ def _parsed(arguments: Column) -> Column:
     return F.try_parse_json(F.coalesce(arguments, F.lit("{}")))
 
 
-def _formatted(rows: DataFrame, slot: Column, step: Column, problems: Column) -> DataFrame:
+def _formatted(rows: DataFrame) -> DataFrame:
     def canonical(call: Column) -> Column:
         needs = F.sort_array(F.array_distinct(F.array_compact(call.depends_on)))
         return F.struct(
@@ -174,12 +181,5 @@ def _formatted(rows: DataFrame, slot: Column, step: Column, problems: Column) ->
         "tool_call_id",
         F.when(F.size("tool_calls") > 0, F.transform("tool_calls", canonical)).alias("tool_calls"),
     )
-    return rows.select(
-        "conv_id",
-        "turn",
-        "role",
-        slot.alias("slot"),
-        step.alias("step"),
-        F.to_json(record, {"ignoreNullFields": "true"}).alias("json"),
-        problems.cast("array<string>").alias("problems"),
-    )
+    text = F.to_json(record, {"ignoreNullFields": "true"})
+    return rows.select("conv_id", "turn", "role", "slot", "step", text.alias("json"), "problems")

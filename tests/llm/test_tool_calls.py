@@ -116,6 +116,28 @@ def test_each_fault_is_named_on_its_message(formatted):
     assert bag([(*row[:3], row.problems) for row in rows]) == bag([(*message[:3], found) for message, found in cases])
 
 
+def test_a_result_that_also_calls_is_placed_and_has_the_problems_of_both(formatted):
+    rows = formatted(
+        [
+            asks(1, 0, call("a")),
+            (1, 5, "tool", "first", [call("b", name="teleport")], "a"),
+            (1, 6, "tool", "again", [call("c")], "a"),
+        ]
+    )
+    assert [(row.turn, row.slot, row.step, row.problems) for row in rows] == [
+        (0, 0, 0, []),
+        (5, 0, 1, ["b: no result", "b: unknown tool"]),
+        (6, 6, 0, ["a: repeated result", "c: no result"]),
+    ]
+
+
+def test_few_faulty_calls_are_broadcast_to_their_messages(spark):
+    messages = frame(spark, [asks(1, 0, call("a")), answers(1, 1, "a"), asks(1, 2, call("b"))], MESSAGE)
+    result = format_chats(messages, frame(spark, [("anything", None)], "name string, parameters string"))
+    assert "BroadcastHashJoin" in plan_text(result) and "SortMergeJoin" not in plan_text(result)
+    assert [row.problems for row in result.orderBy("turn").collect()] == [[], [], ["b: no result"]]
+
+
 def test_any_text_survives_and_no_messages_give_no_rows(formatted):
     rows = formatted([(1, turn, "user", text, None, None) for turn, text in enumerate(ODD_TEXTS)])
     assert [json.loads(row.json)["content"] for row in rows] == ODD_TEXTS
