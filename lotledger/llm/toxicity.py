@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import distinct, mix, run_bounds
+from lotledger.llm.arrays import distinct, mix
 from lotledger.llm.frames import bounded_sample, known_labels
 from lotledger.llm.tasks import ship_library, text_function
 from lotledger.llm.words import WHITE_SPACE, Words, chunks_of
@@ -174,14 +174,19 @@ def _numbered_features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         present = distinct(np.concatenate(list(_occurrences(texts[rows]))))
         later_texts = np.searchsorted(present >> FEATURE_BITS, np.arange(1, rows.stop - rows.start))
         per_text += np.split(present & _FEATURE_MASK, later_texts)
-    found = np.concatenate(per_text)
-    found.sort()
-    repeats = found[1:][found[1:] == found[:-1]]
-    vocabulary = np.append(_BIAS, repeats[run_bounds(repeats)[:-1]])
+    vocabulary = np.append(_BIAS, _repeated(np.concatenate(per_text)))
     located = (_find(vocabulary, np.append(_BIAS, features)) for features in per_text)
     return vocabulary, [places[known] for places, known in located]
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Each value that occurs twice or more, once, in ascending order. Sorts ``values`` in place, to spare a copy."""
+    values.sort()
+    is_second = values[1:] == values[:-1]
+    is_second[1:] &= values[1:-1] != values[:-2]
+    return values[1:][is_second]
+
+
 def _feature_values(examples: Sequence[np.ndarray], labels: np.ndarray, size: int, prior: float) -> np.ndarray:
     """What a feature's presence counts for: how far the toxic share of its texts is from that of all features.
 
@@ -207,8 +212,8 @@ def _occurrences(texts: pa.Array) -> Iterator[np.ndarray]:
     yield different
     for length in STEM_BYTES:
         chosen = chosen[words.lengths[chosen] >= length]
-        stems = np.sort(owners[chosen] | feature(words.stem_hashes(chosen, length)))
-        shared = stems[1:][stems[1:] == stems[:-1]]
+        stems = owners[chosen] | feature(words.stem_hashes(chosen, length))
+        shared = _repeated(stems)
         yield stems
         yield shared & ~_FEATURE_MASK | feature((shared & _FEATURE_MASK).view(np.uint64))
     for distance in PAIR_DISTANCES:
