@@ -2,7 +2,9 @@
 
 Every vector lives in its nearest cell and visits the next nearest ones. Two vectors are compared, exactly, if either
 visits the other's home. The number of visits is raised until a target recall is reached, both for neighbours placed
-right at the threshold and for a sample of the vectors searched by brute force against all the others.
+right at the threshold and for a sample of the vectors searched by brute force against all the others. Both are
+measured on vectors that the codebooks were not fitted on, since those that they were fitted on sit more firmly in
+their cells. Dense groups and the other vectors must each reach the target, so that neither hides the other's misses.
 
 Equal vectors are indexed once. Vectors within half the linking angle of one point, a *ball*, all link with each other
 by the triangle inequality, so a large group of near copies is counted without comparing its members. What remains
@@ -33,6 +35,8 @@ MIN_COSINE = 0.95
 _ROWS_AT_ONCE = 1024
 # A ball is laid around a group that has at least this many vectors of the sample.
 _MIN_BALL_SAMPLE = 8
+# For each brute-force query, this many neighbours are placed at the threshold.
+_PROBES_PER_QUERY = 8
 _LINKS = "node long, n_links long, other long"
 
 
@@ -41,8 +45,9 @@ class SearchSettings:
     """The grid has about ``cell_size`` vectors to a cell, and a tile at most about ``block_size`` to a side.
 
     The codebooks are fitted on ``sample_per_codeword`` vectors for each codeword, but on no more than
-    ``sample_values`` numbers in all. Of those vectors, ``recall_queries`` measure the recall and may each start a
-    ball. Every vector is indexed and searched for.
+    ``sample_values`` numbers in all or half of the vectors. Of those, ``recall_queries`` may each start a ball. Of
+    the rest, up to ``recall_queries`` in dense groups and as many outside them are searched by brute force to measure
+    the recall. Every vector is indexed and searched for.
     """
 
     target_recall: float = 0.95
@@ -98,26 +103,37 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
 
 def plan_search(vectors: DataFrame, min_cosine: float, settings: SearchSettings = SearchSettings()) -> SearchPlan:
     """Fit the index to a non-empty table of ``distinct_vectors``, and find the visits that reach the target recall."""
+    if settings.target_recall > 1:
+        raise ValueError("A recall above 1 cannot be reached")
     count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
     codewords = min(math.ceil(math.sqrt(count / settings.cell_size)), settings.max_codewords)
-    sample_size = min(settings.sample_per_codeword * codewords, 1 + settings.sample_values // width)
-    drawn = bounded_sample(vectors.where(F.size("embedding") == width), ["node"], sample_size)
-    table = drawn.select("node", "embedding").toArrow()
-    sample, nodes = unit_vectors(table["embedding"].combine_chunks()), table["node"].to_numpy()
-    index = MultiIndex.fit(sample, codewords)
-
-    origins = np.resize(sample, (8 * settings.recall_queries, width))
+    comparable = vectors.where(F.size("embedding") == width).selectExpr("node", "embedding", "xxhash64(embedding) key")
+    half = math.ceil(comparable.count() / 2)
+    sample_size = min(settings.sample_per_codeword * codewords, 1 + settings.sample_values // width, half)
+    fitted = bounded_sample(comparable, ["node"], sample_size).toArrow()
+    sample = unit_vectors(fitted["embedding"].combine_chunks())
+    index, pivots = MultiIndex.fit(sample, codewords), _pivots(sample, settings.recall_queries, min_cosine)
+    if index.cells == 1:
+        return SearchPlan(index, 1, 1.0, pivots)
+
+    held_out = _held_out(comparable, fitted["key"].to_numpy(), pivots, min_cosine, settings.recall_queries)
+    units = unit_vectors(held_out["embedding"].combine_chunks())
+    nodes, groups = held_out["node"].to_numpy(), held_out["group"].to_numpy()
+    kinds = [np.flatnonzero(kind) for kind in (groups == 0, groups > 0) if kind.any()]
+    probes = np.concatenate([np.resize(rows, _PROBES_PER_QUERY * settings.recall_queries) for rows in kinds])
+    queries = np.concatenate([rows[: settings.recall_queries] for rows in kinds])
+
+    origins = units[probes]
     farthest, visits = _neighbours_at(origins, min_cosine), 1
-    queries = slice(settings.recall_queries)
-    while True:
+    while visits < index.cells:
         ours, theirs = index.nearest_cells(origins, visits), index.nearest_cells(farthest, visits)
-        if ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1).mean() >= settings.target_recall:
-            recall = _measured_recall(vectors, sample[queries], nodes[queries], index, visits, min_cosine)
-            if recall >= settings.target_recall:
-                return SearchPlan(index, visits, recall, _pivots(sample, settings.recall_queries, min_cosine))
-        if visits == index.cells:
-            raise ValueError("A recall above 1 cannot be reached")
-        visits = min(index.cells, math.ceil(1.25 * visits))
+        met = ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1)
+        if _recall(met, groups[probes]) >= settings.target_recall:
+            linked, shares = _shares_found(comparable, units[queries], nodes[queries], index, visits, min_cosine)
+            if (recall := _recall(shares, groups[queries][linked])) >= settings.target_recall:
+                return SearchPlan(index, visits, recall, pivots)
+        visits = math.ceil(1.25 * visits)
+    return SearchPlan(index, index.cells, 1.0, pivots)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -144,27 +160,55 @@ def _neighbours_at(vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * sideways
 
 
-def _measured_recall(
+def _held_out(vectors: DataFrame, fitted: np.ndarray, pivots: np.ndarray, min_cosine: float, queries: int) -> pa.Table:
+    """Vectors whose ``key`` is not ``fitted``, in random order, with the ``group`` of the pivot they link with, or 0.
+
+    Those with and without a group are drawn separately, so that there are enough of each however large a group is.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((fitted, pivots))
+
+    def label(batches: Batches) -> Batches:
+        fitted, pivots = shared.value
+        for block in _blocks(batches):
+            nearness = np.column_stack([np.full(len(block), min_cosine), unit_vectors(block["embedding"]) @ pivots.T])
+            labelled = pa.record_batch({"key": block["key"], "group": nearness.argmax(axis=1)})
+            yield labelled.filter(~np.isin(block["key"].to_numpy(), fitted))
+
+    labels = materialize(map_batches(vectors, label, "key long, group long"))
+    scattered = bounded_sample(labels.where(F.col("group") == 0), ["key"], _PROBES_PER_QUERY * queries)
+    dense = bounded_sample(labels.where(F.col("group") > 0), ["key"], queries)
+    return vectors.join(F.broadcast(scattered.union(dense)), "key").toArrow().sort_by("key")
+
+
+def _recall(shares: np.ndarray, groups: np.ndarray) -> float:
+    """The mean share outside the dense groups or, if lower, in them, each counting once. It is 1 without shares."""
+    present, place = np.unique(groups, return_inverse=True)
+    means = np.bincount(place, shares) / np.bincount(place)
+    return min((float(means[kind].mean()) for kind in (present == 0, present > 0) if kind.any()), default=1.0)
+
+
+def _shares_found(
     vectors: DataFrame, queries: np.ndarray, nodes: np.ndarray, index: MultiIndex, visits: int, min_cosine: float
-) -> float:
-    """Of the queries' links to all vectors, by brute force, the share that the search finds. It is 1 without links."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the queries that have links, by brute force, and the share of each one's that the search finds."""
     shared = vectors.sparkSession.sparkContext.broadcast((index, queries, index.nearest_cells(queries, visits)))
 
     def count(batches: Batches) -> Batches:
         index, queries, query_cells = shared.value
-        links = found = 0
+        links, found = np.zeros((2, len(queries)), np.int64)
         for block in _blocks(batches):
             units = unit_vectors(block["embedding"])
             linked = (units @ queries.T >= min_cosine) & (block["node"].to_numpy()[:, None] != nodes)
             has_link = linked.any(axis=1)
             cells = index.nearest_cells(units[has_link], visits)
             compared = _visits(cells, query_cells[:, 0]) | _visits(query_cells, cells[:, 0]).T
-            links, found = links + linked.sum(), found + (linked[has_link] & compared).sum()
-        yield pa.record_batch({"links": [links], "found": [found]})
+            links += linked.sum(axis=0)
+            found += (linked[has_link] & compared).sum(axis=0)
+        yield pa.record_batch({"place": np.arange(len(queries)), "links": links, "found": found}).filter(links > 0)
 
-    comparable = vectors.where(F.size("embedding") == index.width).select("node", "embedding")
-    links, found = map_batches(comparable, count, "links long, found long").groupBy().sum().first()
-    return found / links if links else 1.0
+    counts = map_batches(vectors.select("node", "embedding"), count, "place long, links long, found long")
+    shares = counts.groupBy("place").agg((F.sum("found") / F.sum("links")).alias("share")).toArrow().sort_by("place")
+    return shares["place"].to_numpy(), shares["share"].to_numpy()
 
 
 def _search(vectors: DataFrame, plan: SearchPlan, min_cosine: float, settings: SearchSettings) -> DataFrame:

@@ -21,6 +21,15 @@ def links_by_brute_force(vectors: np.ndarray) -> np.ndarray:
     return units @ units.T >= 0.95
 
 
+def threshold_pairs(width: int, pairs: int, near_copies: int) -> np.ndarray:
+    """Pairs that only just link, followed by one group of different near copies."""
+    generator = np.random.default_rng(3)
+    origins, sideways = np.linalg.qr(generator.normal(size=(pairs, width, 2))).Q.transpose(2, 0, 1)
+    partners = 0.9501 * origins + np.sqrt(1 - 0.9501**2) * sideways
+    crowd = generator.normal(size=width) + 0.02 * generator.normal(size=(near_copies, width))
+    return np.vstack([origins, partners, crowd]).astype(np.float32)
+
+
 @pytest.fixture(scope="module")
 def hard_pairs() -> np.ndarray:
     """Pairs whose cosines lie closely around the threshold."""
@@ -51,6 +60,25 @@ def test_links_near_the_threshold_reach_the_recall_and_none_is_false(spark, hard
     assert plan.measured_recall == pytest.approx(found.sum() / expected.sum(), abs=0.03)
 
 
+@pytest.mark.parametrize(
+    "width, near_copies, settings",
+    [
+        pytest.param(64, 3000, SearchSettings(), id="a third are near copies"),
+        pytest.param(64, 54_000, SearchSettings(), id="most are near copies"),
+        pytest.param(512, 0, SearchSettings(sample_values=100_000), id="wide vectors and a capped sample"),
+    ],
+)
+def test_pairs_at_the_threshold_reach_the_recall_that_is_reported(spark, width, near_copies, settings):
+    rows = embeddings(spark, threshold_pairs(width, 3000, near_copies))
+    found = embedding_groups(rows, settings=settings).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert (found[:6000] <= 1).all() and (found[6000:] == near_copies - 1).all()
+    # The target, less two and a half standard errors of a share of 3,000 pairs.
+    assert found[:6000].mean() >= 0.94
+    plan = plan_search(distinct_vectors(rows), 0.95, settings)
+    assert plan.visits < plan.index.cells / 2
+    assert plan.measured_recall == pytest.approx(found[:6000].mean(), abs=0.025)
+
+
 def test_crowded_cells_count_every_link_once(spark, cluster_like):
     generator = np.random.default_rng(1)
     crowd = generator.normal(size=8) + 0.2 * generator.normal(size=(300, 8))
