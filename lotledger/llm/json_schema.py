@@ -1,86 +1,205 @@
 """Checking JSON values against JSON Schemas that are data themselves, in built-in Spark functions.
 
-The keywords are those that tool definitions use: ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``,
-``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``, ``additionalProperties`` and ``items``.
-Others are ignored. Values are checked level by level, to any depth, by one expression of fixed size.
+The keywords are those that tool definitions use: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``,
+``exclusiveMinimum``, ``exclusiveMaximum``, ``minLength``, ``maxLength``, ``pattern`` (a Java regular expression),
+``minItems``, ``maxItems``, ``required``, ``properties``, ``additionalProperties``, ``items``, ``allOf``, ``anyOf``,
+``oneOf``, ``not`` and ``$ref`` (a pointer into the same schema). Any other rule that a value meets is reported as an
+``unsupported keyword``, so that an unchecked value never looks valid. Annotations such as ``description`` are ignored.
+
+Values are checked level by level, to any depth, by one expression of fixed size. The way down collects *claims*
+against the value, each in the *scope* of the nearest branch of a choice above it. The way back up settles each choice
+by how many of its branches have no claim that stands.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotledger.llm.frames import let
 
 _MEMBERS = "map<string, variant>"
-_NODES = "array<struct<path string, value variant, schema variant>>"
+_NODES = "array<struct<id string, scope string, path string, value variant, schema variant, refs array<string>>>"
+_CLAIMS = "array<struct<scope string, path string, rule string, branches array<string>>>"
 # JSON's types, by the first character of a value's text. Any other character starts a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_CHOICES = ["anyOf", "oneOf", "not"]
+_STRUCTURE = ["required", "properties", "additionalProperties", "allOf", "$defs", "definitions"]
+_ANNOTATIONS = ["$schema", "$comment", "title", "description", "default", "examples"]
+_FLAGS = ["deprecated", "readOnly", "writeOnly"]
+# The scope of claims that lie in no branch of a choice.
+_OUTERMOST = ""
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
     """What the variant ``value`` breaks in the variant ``schema``, as sorted texts like ``$.days: maximum``."""
 
-    def state(nodes: Column, violations: Column) -> Column:
-        return F.struct(nodes.cast(_NODES).alias("nodes"), violations.cast("array<string>").alias("violations"))
+    def state(nodes: Column, claims: Column) -> Column:
+        return F.struct(nodes.cast(_NODES).alias("nodes"), claims.cast(f"array<{_CLAIMS}>").alias("claims"))
 
     def descend(level: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(level.nodes, _own_violations))
-        return state(F.flatten(F.transform(level.nodes, _children)), F.concat(level.violations, found))
+        found = F.flatten(F.transform(level.nodes, lambda node: _own_claims(node, schema)))
+        below = F.flatten(F.transform(level.nodes, lambda node: _children(node, schema)))
+        return F.when(F.size(level.nodes) > 0, state(below, F.concat(F.array(found), level.claims))).otherwise(level)
+
+    def walk(level: Column, _: Column) -> Column:
+        # Between two references, a level that has a schema lies one object deeper in it than the level above.
+        levels = F.sequence(F.lit(0), _occurrences(schema, r"\{"))
+        return F.when(F.size(level.nodes) > 0, F.aggregate(levels, level, descend)).otherwise(level)
+
+    # A reference is followed at most once at each depth of the value.
+    refs = _occurrences(schema, r'"\$ref"')
+    walks = F.sequence(F.lit(0), F.when(refs > 0, refs * (1 + _occurrences(value, r"[\[{]"))).otherwise(0))
+    root = _node(F.lit("root"), F.lit(_OUTERMOST), F.lit("$"), value, schema, F.array())
+    return F.aggregate(walks, state(F.array(root), F.array()), walk, lambda last: _settled(last.claims))
+
+
+def _settled(levels: Column) -> Column:
+    """The texts of the outermost claims that stand, given each level's claims from the deepest up."""
+
+    def ascend(standing: Column, claims: Column) -> Column:
+        def stands(claim: Column) -> Column:
+            matched = F.size(F.array_except(claim.branches, standing.scope))
+            return (
+                F.when(claim.rule == "anyOf", matched == 0)
+                .when(claim.rule == "oneOf", matched != 1)
+                .when(claim.rule == "not", matched > 0)
+                .otherwise(True)
+            )
+
+        return F.concat(standing, F.filter(claims, stands))
+
+    outermost = F.filter(F.aggregate(levels, F.array().cast(_CLAIMS), ascend), lambda claim: claim.scope == _OUTERMOST)
+    return F.sort_array(F.array_distinct(F.transform(outermost, lambda one: F.concat_ws(": ", one.path, one.rule))))
+
 
-    # A level that has a schema lies one object deeper in the schema than the level above.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = state(F.array(_node(F.lit("$"), value, schema)), F.array())
-    return F.aggregate(levels, start, descend, lambda last: F.sort_array(last.violations))
+def _node(*fields: Column) -> Column:
+    """A value and a schema for it. ``refs`` are the references followed since the last step into the value."""
+    names = ("id", "scope", "path", "value", "schema", "refs")
+    return F.struct(*(field.alias(name) for name, field in zip(names, fields, strict=True)))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _claim(scope: Column, path: Column, rule: Column, branches: Column) -> Column:
+    return F.struct(scope.alias("scope"), path.alias("path"), rule.alias("rule"), branches.alias("branches"))
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
     return F.try_variant_get(node.schema, f"$.{name}", kind)
 
 
-def _own_violations(node: Column) -> Column:
-    def check(kind: Column) -> Column:
-        number = F.when(kind == "number", node.value.try_cast("double"))
-        length = F.when(kind == "string", F.length(node.value.try_cast("string")))
-        items = F.array_size(node.value.try_cast("array<variant>"))
-        one_type = _keyword(node, "type", "string")
-        types = F.coalesce(_keyword(node, "type", "array<string>"), F.when(one_type.isNotNull(), F.array(one_type)))
-        is_integer = F.array_contains(types, "integer") & (number % 1).eqNullSafe(0)
-        choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice))
-        broken = {
-            "not allowed": F.to_json(node.schema) == "false",
-            "type": ~(F.array_contains(types, kind) | is_integer),
-            "enum": ~F.array_contains(choices, F.to_json(node.value)),
-            "minimum": number < _keyword(node, "minimum", "double"),
-            "maximum": number > _keyword(node, "maximum", "double"),
-            "minLength": length < _keyword(node, "minLength", "long"),
-            "maxLength": length > _keyword(node, "maxLength", "long"),
-            "minItems": items < _keyword(node, "minItems", "long"),
-            "maxItems": items > _keyword(node, "maxItems", "long"),
-        }
-        texts = [F.when(is_broken, F.concat(node.path, F.lit(f": {rule}"))) for rule, is_broken in broken.items()]
-        return F.array_compact(F.array(*texts))
+def _occurrences(value: Column, pattern: str) -> Column:
+    return F.regexp_count(F.to_json(value), F.lit(pattern))
 
+
+def _kind(value: Column) -> Column:
     types_by_initial = F.create_map(*(F.lit(part) for entry in _TYPES.items() for part in entry))
-    kind = F.coalesce(F.try_element_at(types_by_initial, F.left(F.to_json(node.value), F.lit(1))), F.lit("number"))
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(node.value.try_cast(_MEMBERS)))
-    missing = F.transform(absent, lambda key: F.format_string("%s.%s: required", node.path, key))
-    return F.concat(let(kind, check), F.coalesce(missing, F.array()))
+    return F.coalesce(F.try_element_at(types_by_initial, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
+
+
+def _child_id(node: Column, step: Column | str, place: Column | int) -> Column:
+    return F.concat_ws("/", node.id, F.lit(step), F.lit(place))
 
 
-def _children(node: Column) -> Column:
-    """The members or items of a value that its schema says something about."""
+def _own_claims(node: Column, root: Column) -> Column:
+    def plain(path: Column, rule: Column | str, scope: Column = node.scope) -> Column:
+        return _claim(scope, path, F.lit(rule), F.array().cast("array<string>"))
 
-    def member(entry: Column) -> Column:
+    def of_keyword(entry: Column, kind: Column) -> Column:
+        schemas = F.coalesce(entry.value.try_cast("array<variant>"), F.array(entry.value))
+        branches = F.transform(schemas, lambda _, place: _child_id(node, entry.key, place))
+        unsupported = plain(node.path, F.concat(F.lit("unsupported keyword "), entry.key), F.lit(_OUTERMOST))
+        checked = let(
+            _is_broken(node, kind, entry.key, entry.value, root),
+            lambda broken: F.when(broken.isNull(), unsupported).when(broken, plain(node.path, entry.key)),
+        )
+        return F.when(entry.key.isin(_CHOICES), _claim(node.scope, node.path, entry.key, branches)).otherwise(checked)
+
+    def is_rule(entry: Column) -> Column:
+        return ~entry.key.isin(_STRUCTURE + _ANNOTATIONS + _FLAGS) & ~entry.key.startswith("x-")
+
+    rules = F.filter(F.map_entries(node.schema.try_cast(_MEMBERS)), is_rule)
+    broken = let(_kind(node.value), lambda kind: F.transform(rules, lambda entry: of_keyword(entry, kind)))
+    forbidden = F.array(F.when(F.to_json(node.schema) == "false", plain(node.path, "not allowed")))
+    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(node.value.try_cast(_MEMBERS)))
+    missing = F.transform(absent, lambda key: plain(F.concat_ws(".", node.path, key), "required"))
+    claims = F.concat(F.coalesce(broken, forbidden), F.coalesce(missing, F.array()))
+    return F.filter(claims, lambda claim: claim.isNotNull())
+
+
+def _is_broken(node: Column, kind: Column, name: Column, operand: Column, root: Column) -> Column:
+    """Whether the node's value, of the JSON type ``kind``, breaks one keyword. Null if that cannot be checked."""
+    number, text = node.value.try_cast("double"), node.value.try_cast("string")
+    is_number, is_text, is_array = (kind == wanted for wanted in ("number", "string", "array"))
+    items = F.array_size(node.value.try_cast("array<variant>"))
+    limit, word = F.when(_kind(operand) != "boolean", operand.try_cast("double")), operand.try_cast("string")
+    types = F.coalesce(operand.try_cast("array<string>"), F.array(word))
+    is_integer = F.array_contains(types, "integer") & is_number & (number % 1).eqNullSafe(0)
+    choices = F.transform(operand.try_cast("array<variant>"), lambda choice: F.to_json(choice))
+    # Matching against a malformed pattern would fail the whole job, so it is compiled on trial first.
+    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), word).isNotNull()
+    broken = {
+        "type": ~(F.array_contains(types, kind) | is_integer),
+        "enum": ~F.array_contains(choices, F.to_json(node.value)),
+        "const": F.to_json(node.value) != F.to_json(operand),
+        "minimum": is_number & (number < limit),
+        "maximum": is_number & (number > limit),
+        "exclusiveMinimum": is_number & (number <= limit),
+        "exclusiveMaximum": is_number & (number >= limit),
+        "minLength": is_text & (F.length(text) < limit),
+        "maxLength": is_text & (F.length(text) > limit),
+        "pattern": is_text & F.when(compiles, ~F.regexp_like(text, word)),
+        "minItems": is_array & (items < limit),
+        "maxItems": is_array & (items > limit),
+        "items": F.when(_kind(operand) != "array", False),
+        "$ref": F.when(_referred(node, root).isNotNull(), False),
+        # An inner identifier would change what the references beneath it point to.
+        "$id": F.when(F.to_json(node.schema) == F.to_json(root), False),
+    }
+    first, *others = broken
+    return reduce(lambda cases, key: cases.when(name == key, broken[key]), others, F.when(name == first, broken[first]))
+
+
+def _referred(node: Column, root: Column) -> Column:
+    """The part of ``root`` that the node's ``$ref`` points to. Null if there is none or it leads in a circle."""
+
+    def step(part: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        item = F.get(part.try_cast("array<variant>"), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(part.try_cast(_MEMBERS), key), item)
+
+    ref = _keyword(node, "$ref", "string")
+    pointer = F.try_url_decode(F.replace(ref, F.lit("+"), F.lit("%2B")))
+    target = F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, step)
+    return F.when(ref.rlike("^#(/|$)") & ~F.array_contains(node.refs, ref), target)
+
+
+def _children(node: Column, root: Column) -> Column:
+    """The members or items of a value that its schema says something about, and the value under each subschema."""
+    no_refs = F.array().cast("array<string>")
+
+    def member(entry: Column, place: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry.key)
         schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat_ws(".", node.path, entry.key), entry.value, schema)
+        path = F.concat_ws(".", node.path, entry.key)
+        return _node(_child_id(node, "member", place), node.scope, path, entry.value, schema, no_refs)
 
     def item(value: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node.path, place), value, _keyword(node, "items"))
-
-    members = F.transform(F.map_entries(node.value.try_cast(_MEMBERS)), member)
-    items = F.transform(node.value.try_cast("array<variant>"), item)
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child.schema.isNotNull())
+        path = F.format_string("%s[%d]", node.path, place)
+        return _node(_child_id(node, "item", place), node.scope, path, value, _keyword(node, "items"), no_refs)
+
+    def under(name: str, schemas: Column, refs: Column = node.refs) -> Column:
+        def branch(schema: Column, place: Column) -> Column:
+            own_id = _child_id(node, name, place)
+            child = _node(own_id, own_id if name in _CHOICES else node.scope, node.path, node.value, schema, refs)
+            return F.when(schema.isNotNull(), child)
+
+        return F.transform(schemas, branch)
+
+    children = [
+        F.transform(F.map_entries(node.value.try_cast(_MEMBERS)), member),
+        F.transform(node.value.try_cast("array<variant>"), item),
+        *(under(name, _keyword(node, name, "array<variant>")) for name in ("allOf", "anyOf", "oneOf")),
+        under("not", F.array(_keyword(node, "not"))),
+        under("$ref", F.array(_referred(node, root)), F.concat(node.refs, F.array(_keyword(node, "$ref", "string")))),
+    ]
+    return F.filter(F.concat(*(F.coalesce(some, F.array()) for some in children)), lambda one: one.schema.isNotNull())

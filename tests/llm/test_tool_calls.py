@@ -164,3 +164,46 @@ def test_schema_rules_are_checked_at_every_depth(spark):
     values = frame(spark, [(value,) for value in cases], "value string")
     found = values.select("value", schema_violations(F.parse_json("value"), F.parse_json(F.lit(json.dumps(FORECAST)))))
     assert dict(found.collect()) == cases
+
+
+def assert_violations(spark, cases):
+    """Each case is a schema, a value and the expected texts."""
+    rows = [(place, json.dumps(schema), json.dumps(value)) for place, (schema, value, _) in enumerate(cases)]
+    violations = schema_violations(F.parse_json("value"), F.parse_json("schema"))
+    found = dict(frame(spark, rows, "place int, schema string, value string").select("place", violations).collect())
+    assert [(schema, value, found[place]) for place, (schema, value, _) in enumerate(cases)] == cases
+
+
+def test_patterns_constants_bounds_choices_and_references_are_checked(spark):
+    between = {"exclusiveMinimum": 0, "exclusiveMaximum": 5}
+    one = {"oneOf": [{"type": "integer"}, {"minimum": 2}]}
+    nested = {"items": {"anyOf": [{"type": "null"}, {"required": ["n"], "properties": {"n": one}}]}}
+    chain = {"properties": {"next": {"$ref": "#"}, "n": {"$ref": "#/$defs/a~1b"}}, "$defs": {"a/b": between}}
+    deep = json.loads('{"next":' * 30 + '{"n": 0}' + "}" * 30)
+    cases = [
+        ({"items": {"pattern": "b+c$"}}, ["abbc", "abcd", 7], ["$[1]: pattern"]),
+        ({"items": {"const": {"a": 1, "b": None}}}, [{"b": None, "a": 1.0}, {"a": 1}], ["$[1]: const"]),
+        ({"items": {"const": None}}, [None, 0], ["$[1]: const"]),
+        ({"items": between}, [0, 0.5, 5, "0"], ["$[0]: exclusiveMinimum", "$[2]: exclusiveMaximum"]),
+        ({"items": one}, [1, 2.5, 3, 1.5], ["$[2]: oneOf", "$[3]: oneOf"]),
+        (nested, [None, {"n": 1}, {"n": 3}, {}], ["$[2]: anyOf", "$[3]: anyOf"]),
+        ({"items": {"allOf": [between, {"not": {"const": 2}}]}}, [1, 2, 5], ["$[1]: not", "$[2]: exclusiveMaximum"]),
+        ({"allOf": [{"anyOf": [True, False]}, {"anyOf": [False, True]}]}, 1, []),
+        ({"allOf": [between], "items": {"$ref": "#/allOf/0"}}, [0], ["$[0]: exclusiveMinimum"]),
+        (chain, {"next": {"n": 1}}, []),
+        (chain, deep, ["$" + ".next" * 30 + ".n: exclusiveMinimum"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_a_rule_that_cannot_be_checked_is_reported(spark):
+    cases = [
+        ({"properties": {"n": {"multipleOf": 2}}}, {"n": 3}, ["$.n: unsupported keyword multipleOf"]),
+        ({"anyOf": [{"uniqueItems": True}, False]}, [1, 1], ["$: unsupported keyword uniqueItems"]),
+        ({"pattern": "("}, "a", ["$: unsupported keyword pattern"]),
+        ({"items": [{"type": "string"}]}, [1], ["$: unsupported keyword items"]),
+        ({"minimum": 3, "exclusiveMinimum": True}, 3, ["$: unsupported keyword exclusiveMinimum"]),
+        *(({"$ref": ref}, 1, ["$: unsupported keyword $ref"]) for ref in ("#", "#/absent", "#name", "other.json")),
+        ({"$id": "a", "title": "A", "x-tag": 1, "properties": {"format": {"description": "B"}}}, {"format": 1}, []),
+    ]
+    assert_violations(spark, cases)
