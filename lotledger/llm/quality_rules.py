@@ -36,13 +36,16 @@ class QualityRules:
     A normal group would keep the share ``confidence`` of its points. Most clean texts have no symbol or repeated
     line at all, so each of the ``RATIOS`` is granted the standard deviation in ``min_spreads``; otherwise a single
     symbol would be infinitely far out. A group with fewer than ``min_group_points`` is held against the whole corpus.
+
+    The two repetition spreads leave room for clean texts with a refrain. However tight a group is, duplicate lines
+    alone reject only above about 58%, and repeated words alone only through ``max_repeat_percent``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     confidence: float = 0.9999
     support: float = 0.6
-    min_spreads: tuple[float, ...] = (0.08, 0.03, 0.1, 0.1, 0.05)
+    min_spreads: tuple[float, ...] = (0.08, 0.03, 0.09, 0.1, 0.05)
     min_group_points: int = 50
 
 

@@ -92,6 +92,18 @@ def test_the_filter_returns_the_kept_rows_unchanged(corpus, cluster_like):
     assert bag(kept) == bag(corpus.where("expected"))
 
 
+def test_half_the_lines_duplicated_with_many_repeated_words_is_rejected_but_a_refrain_is_not(spark):
+    def with_refrain(times: int) -> str:
+        verses = [" ".join(words) for words in np.array_split(prose(1, 154), 9)]
+        return "\n".join(verses + [" ".join(prose(2, 6))] * times)
+
+    texts = [with_refrain(11), with_refrain(6), *(" ".join(prose(seed, 60 + seed)) for seed in range(10, 110))]
+    repetitive, *others = judge_quality(documents(spark, texts)).orderBy("doc_id").collect()
+    assert (repetitive.n_dup_lines, repetitive.n_repeat_words, repetitive.n_words) == (10, 66, 220)
+    assert not repetitive.base_failed and not repetitive.kept
+    assert all(row.kept for row in others)
+
+
 @pytest.mark.parametrize("texts, kept", [([], []), ([" ".join(prose(0, 60)), None], [True, False])])
 def test_an_empty_table_and_a_lone_document_are_judged(spark, texts, kept):
     assert [row.kept for row in judge_quality(documents(spark, texts)).orderBy("doc_id").collect()] == kept
