@@ -1,10 +1,13 @@
 """Running this package's numpy code inside Spark tasks."""
 
+import ctypes
 import functools
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,7 +25,12 @@ Batches = Iterable[pa.RecordBatch]
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        with releasing_memory():
+            yield from function(batches)
+
+    return rows.mapInArrow(task, schema)
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
@@ -30,13 +38,30 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
     ship_library(SparkSession.active().sparkContext)
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in chunks_of(texts):
-                yield function(texts[rows])
+        with releasing_memory():
+            for texts in batches:
+                for rows in chunks_of(texts):
+                    yield function(texts[rows])
 
     return F.arrow_udf(in_chunks, result_type)
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back to the system when the block ends.
+
+    Spark reuses its Python workers, and Arrow's allocator and numpy's each keep what was freed, out of the other's
+    reach. A worker would otherwise carry the peaks of both through all later steps, even those that run no Python.
+    """
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has this call.
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(ctypes.c_size_t(0))
+
+
 @functools.cache
 def ship_library(context: SparkContext) -> None:
     """Let executors import this library, from an archive in the shared folder. ``--py-files`` makes it needless."""

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from lotledger.llm.arrays import binary_array, bounds_of, flat_bytes
-from lotledger.llm.words import WHITE_SPACE, Words, chunks_of
+from lotledger.llm.words import WHITE_SPACE, binary_words, chunks_of, word_hashes
 
 # The ids of several texts in one array, and the bounds of each text's ids.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -23,6 +23,8 @@ ID_TYPE = np.dtype("<u4")
 # A word is looked up once per chunk, so tokenizing takes larger chunks than other work on words.
 ENCODING_CHUNK_BYTES = 6 << 20
 MEMO_WORDS = 1_000_000
+# Where texts have few spaces, words are as long as lines, and their number alone bounds nothing.
+MEMO_BYTES = 40 << 20
 
 _LIBRARY_CALL_BYTES = 16 << 10
 _WORDS_PER_TEXT = 64
@@ -47,26 +49,55 @@ def with_markers(encoded: Encoded, begin: int | None = None, end: int | None = N
 class WordMemo:
     """Remembers the ids of the first ``capacity`` different words, among which the frequent ones soon are.
 
-    Any other word is encoded again in each chunk that has it.
+    Words and ids take at most ``max_bytes``. Any other word is encoded again in each chunk that has it. They lie in
+    flat arrays, since Python objects would take several times the room for as long as the worker lives.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Encoded], capacity: int = MEMO_WORDS):
+    def __init__(
+        self, encode_words: Callable[[pa.Array], Encoded], capacity: int = MEMO_WORDS, max_bytes: int = MEMO_BYTES
+    ):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._ids: dict[bytes, bytes] = {}
+        self._free_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+        # The words' hashes in ascending order, and for each the place of its word.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, words: pa.Array, text_bounds: np.ndarray) -> Encoded:
         """The ids of the texts that consist of the binary ``words`` between ``text_bounds``."""
         numbered = words.dictionary_encode()
-        different = numbered.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._ids.get, different)), pa.binary())
+        different, hashes = numbered.dictionary, word_hashes(numbered.dictionary)
+        ids = self._recall(different, hashes)
         is_new = ids.is_null().to_numpy(zero_copy_only=False)
-        new_ids = binary_array(*self._encode_words(numbered.dictionary.filter(is_new)))
-        room = self._capacity - len(self._ids)
-        self._ids.update(zip(different[is_new][:room], new_ids[:room].to_numpy(zero_copy_only=False), strict=True))
+        new_words = different.filter(is_new)
+        new_ids = binary_array(*self._encode_words(new_words))
+        self._remember(new_words, hashes[is_new], new_ids)
         data, word_bounds = flat_bytes(pc.replace_with_mask(ids, is_new, new_ids).take(numbered.indices))
         return data.view(ID_TYPE), word_bounds[text_bounds] // ID_TYPE.itemsize
 
+    def _recall(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """Each word's ids, or null. A hash only finds a candidate; the words themselves are compared."""
+        if not len(self._words):
+            return pa.nulls(len(words), pa.binary())
+        order, places = np.argsort(hashes), np.empty(len(words), np.int32)
+        places[order] = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(places), words), places, None))
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        needed = np.cumsum(pc.binary_length(words).to_numpy() + pc.binary_length(ids).to_numpy(), dtype=np.int64)
+        count = min(self._capacity - len(self._words), int(np.searchsorted(needed, self._free_bytes, "right")))
+        if not count:
+            return
+        order = np.argsort(hashes[:count])
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes, self._places, self._words, self._ids = (
+            np.insert(self._hashes, slots, hashes[order]),
+            np.insert(self._places, slots, len(self._words) + order),
+            pa.concat_arrays([self._words, words[:count]]),
+            pa.concat_arrays([self._ids, ids[:count]]),
+        )
+        self._free_bytes -= int(needed[count - 1])
+
 
 class TextEncoder:
     """Gives the ids that a tokenizer of the ``tokenizers`` library gives without special tokens or truncation.
@@ -96,8 +127,7 @@ class TextEncoder:
         """A null text has no ids, like an empty one."""
         if self._memo is None:
             return self._encode_each(texts.fill_null(""))
-        words = Words.of(texts)
-        return self._memo.encode(words.as_binary(), words.bounds)
+        return self._memo.encode(*binary_words(texts))
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         """The library is quicker on many words in one text. A token of its own marks where each word ends."""

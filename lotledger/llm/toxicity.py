@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import distinct, mix
 from lotledger.llm.frames import bounded_sample, known_labels
-from lotledger.llm.tasks import ship_library, text_function
+from lotledger.llm.tasks import releasing_memory, ship_library, text_function
 from lotledger.llm.words import WHITE_SPACE, Words, chunks_of
 from lotledger.session import materialize
 
@@ -36,6 +36,7 @@ PAIR_DISTANCES = (1, 2)
 _BIAS = -1
 _FEATURE_MASK = (1 << FEATURE_BITS) - 1
 _SIEVE_MASK = (1 << 20) - 1
+_PART_MASK = (1 << 3) - 1
 _SEPARATORS = WHITE_SPACE + string.punctuation
 # The Latin-1, general and CJK punctuation blocks.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -153,6 +154,7 @@ class Ftrl:
         self._squares[coordinates] = grown
 
 
+@releasing_memory()
 def _learn_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
     shard = shard.sort_by("draw")
     labels = shard["label"].to_numpy()
@@ -169,14 +171,20 @@ def _learn_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
 
 def _numbered_features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The bias and the features that two texts or more have, and for each text the places of its own among them."""
-    per_text = []
-    for rows in chunks_of(texts):
-        present = distinct(np.concatenate(list(_occurrences(texts[rows]))))
+    chunks = [(rows, distinct(np.concatenate(list(_occurrences(texts[rows]))))) for rows in chunks_of(texts)]
+    # The features are never held twice: they are searched in parts, and a chunk is let go once it is numbered.
+    repeated = (
+        _repeated(np.concatenate([present[present & _PART_MASK == part] & _FEATURE_MASK for _, present in chunks]))
+        for part in range(_PART_MASK + 1)
+    )
+    vocabulary, examples = np.sort(np.concatenate([[_BIAS], *repeated])), []
+    while chunks:
+        rows, present = chunks.pop(0)
         later_texts = np.searchsorted(present >> FEATURE_BITS, np.arange(1, rows.stop - rows.start))
-        per_text += np.split(present & _FEATURE_MASK, later_texts)
-    vocabulary = np.append(_BIAS, _repeated(np.concatenate(per_text)))
-    located = (_find(vocabulary, np.append(_BIAS, features)) for features in per_text)
-    return vocabulary, [places[known] for places, known in located]
+        for features in np.split(present & _FEATURE_MASK, later_texts):
+            places, known = _find(vocabulary, np.append(_BIAS, features))
+            examples.append(places[known])
+    return vocabulary, examples
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:

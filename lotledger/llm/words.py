@@ -105,6 +105,22 @@ class Words:
         return at_every_byte[starts] & _LOW_BYTES[lengths]
 
 
+def binary_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, and the bounds of each text's. Splitting takes many times a text's room, so it goes by chunks."""
+    found, counts = [pa.array([], pa.binary())], np.empty(len(texts), np.int64)
+    for rows in chunks_of(texts):
+        words = Words.of(texts[rows])
+        found.append(words.as_binary())
+        counts[rows] = words.counts
+    return pa.concat_arrays(found), bounds_of(counts)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value, taken as one word whatever its bytes are."""
+    data, bounds = flat_bytes(words)
+    return Words(np.pad(data, (0, _LANE)), bounds[:-1], bounds[:-1], bounds[1:], np.arange(len(bounds))).hashes()
+
+
 class WindowHasher:
     """Hashes of runs of consecutive words, each in constant time, from the prefix sums of a polynomial."""
 
